@@ -1,0 +1,26 @@
+"""What shoppers are searching for right now."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from clickloom.functions.text import words
+from clickloom.functions.times import parse_time
+from clickloom.operators.sliding import Windows
+from clickloom.streaming.job import StreamJob
+from clickloom.streaming.windows import window_aggregates
+
+SEARCH_WINDOWS = Windows(size=15, slide=5)
+
+
+def action_seconds() -> Column:
+    return parse_time("action_time")
+
+
+def start_recent_search_words(
+    job: StreamJob, actions: DataFrame, windows: Windows = SEARCH_WINDOWS
+) -> StreamingQuery:
+    """Deliver ``window_end, word, n`` to ``counts`` when event time passes a window's end."""
+    searches = actions.where(F.isnotnull("search_keywords")).withColumn("ts", action_seconds())
+    searched = searches.where(F.isnotnull("ts")).select("ts", F.explode(words("search_keywords", " ")).alias("word"))
+    return job.start_output("counts", window_aggregates(job, searched, ["word"], windows, F.count("*").alias("n")))
