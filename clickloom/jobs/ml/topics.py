@@ -1,20 +1,20 @@
 """Latent Dirichlet allocation for a vocabulary of any size.
 
 Spark's own LDA gathers the words-by-topics matrix on one machine to score documents, and that matrix grows with
-the corpus. Here it is a table. Documents are split into blocks, and an iteration is two shuffles: each block
-attributes its words to topics, then each word's counts are summed over the blocks and sent back to those that use
-it. The updates are expectation-maximisation on smoothed counts (Asuncion et al., "On Smoothing and Inference for
-Topic Models", 2009).
+the corpus. Here it stays spread over the cluster. Documents are split into blocks and words into shards, and an
+iteration is two shuffles: each block attributes its words to topics, then each shard sums its words' counts and
+sends them back to the blocks that use them. The updates are expectation-maximisation on smoothed counts (Asuncion
+et al., "On Smoothing and Inference for Topic Models", 2009).
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickloom.jobs.ml.samples import SEED
@@ -23,123 +23,146 @@ from clickloom.plans.scratch import materialize
 ENTRIES_PER_BLOCK = 4_000_000
 ITERATIONS_PER_CHECKPOINT = 5
 
-# How many occurrences of a word each topic accounts for. Every block that uses the word has such a row.
-_COUNTS_SCHEMA = "block bigint, word_index bigint, counts array<float>"
+# What a block and a shard tell each other about the words they share: the words' indexes as packed int64, and how
+# many of their occurrences each topic accounts for as packed float32.
+_MESSAGE_SCHEMA = "block int, shard int, words binary, counts binary"
 # The topics' totals travel with the words, under an index that sorts before all of theirs.
 _ALL_WORDS = -1
 
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """``refinements`` is how often a document's mixture is improved within one iteration."""
+    """``refinements`` is how often a document's mixture is improved within one iteration.
+
+    The smoothing counts are the priors that Spark's own EM optimiser uses for 50 topics.
+    """
 
     topics: int = 50
     iterations: int = 10
-    refinements: int = 10
-    topic_smoothing: float = 0.1
-    word_smoothing: float = 0.01
+    refinements: int = 5
+    topic_smoothing: float = 1.0
+    word_smoothing: float = 0.1
     seed: int = SEED
 
 
-def fit_mixtures(
-    vectors: DataFrame, vocabulary_size: int, settings: TopicSettings = TopicSettings()
-) -> DataFrame:
+def fit_mixtures(vectors: DataFrame, vocabulary_size: int, settings: TopicSettings = TopicSettings()) -> DataFrame:
     """``title, topic, weight`` for every stored term vector; a document's weights sum to 1."""
     entries = vectors.agg(F.sum(F.size("entries.n"))).first()[0] or 0
-    blocks = max(vectors.sparkSession.sparkContext.defaultParallelism, math.ceil(entries / ENTRIES_PER_BLOCK))
+    parts = max(vectors.sparkSession.sparkContext.defaultParallelism, math.ceil(entries / ENTRIES_PER_BLOCK))
+    block_of = partial(_Block, settings=settings, vocabulary_size=vocabulary_size, shards=parts)
+
+    def by(rows: DataFrame, part: str) -> GroupedData:
+        return rows.repartitionById(parts, part).groupBy(part)
+
+    def summed(counts: DataFrame) -> DataFrame:
+        return by(counts, "shard").applyInArrow(_sum_over_blocks, _MESSAGE_SCHEMA)
+
     documents = vectors.selectExpr(
         "title",
         f"shiftrightunsigned(xxhash64({settings.seed}, title), 1) AS seed",
-        f"pmod(xxhash64(title), {blocks}) AS block",
+        f"pmod(hash(title), {parts}) AS block",
         "entries.word_index AS words",
         "entries.n AS occurrences",
     )
-    by_block = documents.groupBy("block")
-    block_of = partial(_Block, settings=settings, vocabulary_size=vocabulary_size)
-
-    def summed_over_blocks(counts: DataFrame) -> DataFrame:
-        shards = counts.withColumn("shard", F.pmod("word_index", F.lit(blocks))).groupBy("shard")
-        return shards.applyInArrow(_sum_per_word, _COUNTS_SCHEMA)
-
-    model = summed_over_blocks(by_block.applyInArrow(lambda docs: block_of(docs).guess(), _COUNTS_SCHEMA))
+    blocks = by(documents, "block")
+    model = summed(blocks.applyInArrow(lambda rows: block_of(rows).guess(), _MESSAGE_SCHEMA))
     for iteration in range(1, settings.iterations):
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             model = materialize(model)
-        paired = by_block.cogroup(model.groupBy("block"))
-        model = summed_over_blocks(
-            paired.applyInArrow(lambda docs, known: block_of(docs).recount(known), _COUNTS_SCHEMA)
-        )
-    mixtures = by_block.cogroup(model.groupBy("block")).applyInArrow(
-        lambda docs, known: block_of(docs).mixtures(known), "title string, weights array<double>"
+        paired = blocks.cogroup(by(model, "block"))
+        model = summed(paired.applyInArrow(lambda rows, known: block_of(rows).recount(known), _MESSAGE_SCHEMA))
+    mixtures = blocks.cogroup(by(model, "block")).applyInArrow(
+        lambda rows, known: block_of(rows).mixtures(known), "title string, weights array<double>"
     )
     return materialize(mixtures).select("title", F.posexplode("weights").alias("topic", "weight"))
 
 
 class _Block:
-    """The documents of one block, with their words renumbered to the block's own vocabulary."""
+    """The documents of one block, with their words renumbered to positions in ``own_words``."""
 
-    def __init__(self, documents: pa.Table, settings: TopicSettings, vocabulary_size: int):
-        self.table = documents
+    def __init__(self, rows: pa.Table, settings: TopicSettings, vocabulary_size: int, shards: int):
+        self.rows = rows
         self.settings = settings
         self.vocabulary_size = vocabulary_size
-        words = documents["words"].combine_chunks()
-        self.own_words, positions = np.unique(words.flatten().to_numpy(), return_inverse=True)
-        occurrences = documents["occurrences"].combine_chunks().flatten().to_numpy().astype(np.float32)
+        self.shards = shards
+        words = rows["words"].combine_chunks()
+        self.own_words, positions = np.unique(np.append(words.flatten().to_numpy(), _ALL_WORDS), return_inverse=True)
+        occurrences = rows["occurrences"].combine_chunks().flatten().to_numpy().astype(np.float32)
         ends = np.cumsum(words.value_lengths().to_numpy())[:-1]
-        self.documents = list(zip(np.split(positions, ends), np.split(occurrences, ends)))
+        self.documents = list(zip(np.split(positions[:-1], ends), np.split(occurrences, ends)))
 
     def guess(self) -> pa.Table:
         """Starting counts, from a random mixture for each document."""
         counts = np.zeros((len(self.own_words), self.settings.topics), np.float32)
-        for (words, occurrences), seed in zip(self.documents, self.table["seed"].to_pylist()):
+        for (words, occurrences), seed in zip(self.documents, self.rows["seed"].to_pylist()):
             mixture = np.random.default_rng(seed).dirichlet(np.ones(self.settings.topics))
-            counts[words] += np.outer(occurrences, mixture)
-        return self._as_table(counts)
+            counts[words] += np.outer(occurrences, mixture.astype(np.float32))
+        return self._to_shards(counts)
 
     def recount(self, model: pa.Table) -> pa.Table:
         """The block's counts when every occurrence is shared among the topics by how well they explain it."""
-        counts = np.zeros((len(self.own_words), self.settings.topics), np.float32)
-        for (words, occurrences), (chances, mixture) in zip(self.documents, self._infer(model)):
-            counts[words] += chances * np.outer(occurrences / (chances @ mixture), mixture)
-        return self._as_table(counts)
-
-    def mixtures(self, model: pa.Table) -> pa.Table:
-        weights = np.array([mixture for _, mixture in self._infer(model)], np.float64)
-        return pa.table({"title": self.table["title"], "weights": _to_lists(weights / weights.sum(1, keepdims=True))})
-
-    def _infer(self, model: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each document, the chance of its words under each topic, and its unnormalised mixture."""
-        known = _to_matrix(model["counts"])[np.argsort(model["word_index"].to_numpy())]
-        totals, counts, smoothing = known[0], known[1:], self.settings.word_smoothing
-        all_chances = (counts + smoothing) / (totals + smoothing * self.vocabulary_size)
+        chances = self._word_chances(model)
+        shares = np.zeros_like(chances)
         for words, occurrences in self.documents:
-            chances = all_chances[words]
-            mixture = np.ones(self.settings.topics, np.float32)
-            for _ in range(self.settings.refinements):
-                mixture = self.settings.topic_smoothing + mixture * ((occurrences / (chances @ mixture)) @ chances)
-            yield chances, mixture
-
-    def _as_table(self, counts: np.ndarray) -> pa.Table:
-        return pa.table(
-            {
-                "block": pa.repeat(self.table["block"][0], len(counts) + 1),
-                "word_index": np.append(self.own_words, _ALL_WORDS),
-                "counts": _to_lists(np.vstack([counts, counts.sum(0, np.float64).astype(np.float32)])),
-            }
-        )
-
-
-def _sum_per_word(shard: pa.Table) -> pa.Table:
-    """Replace each block's counts of a word with their sum over all blocks."""
-    shard = shard.sort_by([("word_index", "ascending"), ("block", "ascending")])
-    _, starts, blocks = np.unique(shard["word_index"].to_numpy(), return_index=True, return_counts=True)
-    sums = np.add.reduceat(_to_matrix(shard["counts"]), starts, dtype=np.float64).astype(np.float32)
-    return shard.select(["block", "word_index"]).append_column("counts", _to_lists(np.repeat(sums, blocks, axis=0)))
+            own_chances = chances[words]
+            mixture = self._mixture(own_chances, occurrences)
+            shares[words] += np.outer(occurrences / (own_chances @ mixture), mixture)
+        return self._to_shards(shares * chances)
 
-
-def _to_matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+    def mixtures(self, model: pa.Table) -> pa.Table:
+        chances = self._word_chances(model)
+        found = (self._mixture(chances[words], occurrences).astype(np.float64) for words, occurrences in self.documents)
+        return pa.table({"title": self.rows["title"], "weights": [mixture / mixture.sum() for mixture in found]})
+
+    def _word_chances(self, model: pa.Table) -> np.ndarray:
+        """The probability of each of the block's words under each topic."""
+        _, words, counts = zip(*_unpack(model))
+        known = np.concatenate(counts)[np.argsort(np.concatenate(words))]
+        smoothing = self.settings.word_smoothing
+        return (known + smoothing) / (known[0] + smoothing * self.vocabulary_size)
+
+    def _mixture(self, chances: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+        """A document's smoothed word count per topic."""
+        mixture = np.ones(self.settings.topics, np.float32)
+        for _ in range(self.settings.refinements):
+            mixture = self.settings.topic_smoothing + mixture * ((occurrences / (chances @ mixture)) @ chances)
+        return mixture
+
+    def _to_shards(self, counts: np.ndarray) -> pa.Table:
+        counts[0] = counts.sum(0, np.float64)
+        homes = self.own_words % self.shards
+        by_shard = np.argsort(homes, kind="stable")
+        shards, starts = np.unique(homes[by_shard], return_index=True)
+        block = self.rows["block"][0].as_py()
+        pieces = zip(shards, np.split(by_shard, starts[1:]))
+        return _pack((block, shard, self.own_words[piece], counts[piece]) for shard, piece in pieces)
+
+
+def _sum_over_blocks(received: pa.Table) -> pa.Table:
+    """Answer each block with the sum, over all blocks, of the counts of its words."""
+    messages = list(_unpack(received))
+    shard, known_words = received["shard"][0].as_py(), np.unique(np.concatenate([words for _, words, _ in messages]))
+    sums = np.zeros((len(known_words), messages[0][2].shape[1]))
+    for _, words, counts in messages:
+        sums[np.searchsorted(known_words, words)] += counts
+    sums = sums.astype(np.float32)
+    return _pack((block, shard, words, sums[np.searchsorted(known_words, words)]) for block, words, _ in messages)
+
+
+def _pack(messages: Iterable[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.Table:
+    blocks, shards, words, counts = zip(*messages)
+    return pa.table(
+        {
+            "block": pa.array(blocks, pa.int32()),
+            "shard": pa.array(shards, pa.int32()),
+            "words": [array.tobytes() for array in words],
+            "counts": [array.tobytes() for array in counts],
+        }
+    )
 
 
-def _to_lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+def _unpack(messages: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each message's block, words and words-by-topics counts."""
+    for block, words, counts in zip(messages["block"], messages["words"], messages["counts"]):
+        indexes = np.frombuffer(words.as_buffer(), np.int64)
+        yield block.as_py(), indexes, np.frombuffer(counts.as_buffer(), np.float32).reshape(len(indexes), -1)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from clickloom.functions.text import words
 from clickloom.sources.files import read_lines
@@ -71,6 +72,7 @@ def start_word_counters(job: StreamJob, lines: DataFrame, match: str) -> Streami
         batch.deliver("counters", counters)
         batch.carry("counters", counters)
 
+    job.declare("counters", StructType.fromDDL(_COUNTER_SCHEMA))
     return job.start(lines.select(F.explode(words("line")).alias("word")), count)
 
 
@@ -80,4 +82,4 @@ def read_counter_totals(job: StreamJob) -> DataFrame:
         F.max("total_words").alias("total_words"),
         F.sum("words").alias("batch_words_sum"),
         F.sum("matches").alias("total_matches"),
-    )
+    ).fillna(0)

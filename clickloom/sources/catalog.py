@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.sources.files import read_csv
+from clickloom.sources.files import parse_delimited, read_lines
 
 
 def query_views(spark: SparkSession, sql: str, **views: DataFrame) -> DataFrame:
@@ -54,9 +54,9 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {self._qualified(name)} ({schema}) USING parquet")
 
     def load_delimited(self, name: str, path: str, separator: str = "\t") -> None:
-        """Append header-less delimited files, whose fields follow the table's columns."""
+        """Append delimited files without header or quoting, whose fields follow the table's columns."""
         schema = self.table(name).schema.toDDL()
-        rows = read_csv(self.spark, path, schema, header=False, separator=separator)
+        rows = parse_delimited(read_lines(self.spark, path), schema, separator)
         rows.write.insertInto(self._qualified(name))
 
     def replace(self, name: str, df: DataFrame) -> None:

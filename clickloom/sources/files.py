@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickloom.functions.text import non_empty
+
 # Under these options text survives a round trip, with its quotes and the white space around it.
 _CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -29,9 +31,9 @@ def split_fields(lines: DataFrame, separator: str, names: Sequence[str | None])
 
 
 def parse_delimited(lines: DataFrame, schema: str, separator: str = ",") -> DataFrame:
-    """Replace ``line`` with trimmed, typed fields. Unreadable ones are null. Works on streams too."""
+    """Replace ``line`` with trimmed, typed fields. Empty or unreadable ones are null. Works on streams too."""
     fields = StructType.fromDDL(schema)
-    typed = {field.name: F.trim(field.name).try_cast(field.dataType) for field in fields}
+    typed = {field.name: non_empty(F.trim(field.name)).try_cast(field.dataType) for field in fields}
     return split_fields(lines, separator, fields.names).withColumns(typed).drop("n_fields")
 
 

@@ -75,14 +75,22 @@ def backfill(start: Callable[..., StreamingQuery], *logs: StoredLog, **options:
     """
     job = _new_job(start, logs, delay=max(DEFAULT_DELAY, *(log.disorder() for log in logs)))
     streams = [log.stream() for log in logs]
-    # The closing tick takes effect after the batch that reads it, so it may share that batch with the last rows.
-    if not all(log.fits_one_batch for log in logs):
-        start(job, *streams, **options).awaitTermination()
-    job.clock.close()
-    start(job, *streams, **options).awaitTermination()
+    run_to_end(job, lambda: start(job, *streams, **options), all(log.fits_one_batch for log in logs))
     return job
 
 
+def run_to_end(job: StreamJob, start: Callable[[], StreamingQuery], in_one_batch: bool = False) -> None:
+    """Work off all input, then close the job's clock and flush what was still open.
+
+    The closing tick takes effect after the batch that reads it. So if the input comes ``in_one_batch``, the tick
+    can share that batch and the query starts only once.
+    """
+    if not in_one_batch:
+        start().awaitTermination()
+    job.clock.close()
+    start().awaitTermination()
+
+
 def drain(start: Callable[..., StreamingQuery], *logs: StoredLog, **options: object) -> StreamJob:
     """Like :func:`backfill`, for jobs that do not wait for event time and so have nothing to flush."""
     job = _new_job(start, logs)

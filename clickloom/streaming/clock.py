@@ -31,23 +31,19 @@ class EventClock:
         self.folder = folder
 
     def watermarked(self, events: DataFrame, delay: int, seconds: str = "ts") -> DataFrame:
-        """Add ``event_time``, with a watermark ``delay`` seconds behind the newest event.
-
-        The columns must be numbers or text. Filter before calling this: Spark moves later filters ahead of the
-        watermark, where they would also drop the tick.
-        """
-        # For the same reason the tick has no nulls; joins filter those out of their keys.
-        tick = self.spark.readStream.text(f"{self.folder}/*").select(
-            *(F.lit(0).cast(field.dataType).alias(field.name) for field in events.schema),
-            F.lit(_CLOSING_SECOND).alias(EVENT_TIME),
-        )
-        timed = events.withColumn(EVENT_TIME, clock_seconds(seconds)).unionByName(tick)
+        """Add ``event_time``, with a watermark ``delay`` seconds behind the newest event."""
+        tick = self.spark.readStream.text(f"{self.folder}/*").select(F.lit(_CLOSING_SECOND).alias(EVENT_TIME))
+        timed = events.withColumn(EVENT_TIME, clock_seconds(seconds)).unionByName(tick, allowMissingColumns=True)
+        is_event = F.unix_seconds(EVENT_TIME) <= LAST_SECOND
+        # Every column is made to depend on the event time. That keeps Spark from moving a later filter ahead of the
+        # watermark, where it would drop the tick, and gives the state the same schema in batches with and without it.
         return (
             timed.withColumn(EVENT_TIME, F.timestamp_seconds(EVENT_TIME))
             .withWatermark(EVENT_TIME, f"{delay} seconds")
-            .where(F.unix_seconds(EVENT_TIME) <= LAST_SECOND)
+            .where(is_event)
+            .withColumns({name: F.when(is_event, timed[name]) for name in events.columns})
         )
 
     def close(self) -> None:
         """End event time for good. Every event that arrives after the next micro-batch is late."""
-        StoragePath(self.spark, f"{self.folder}/closed").write_text("closed\n")
+        StoragePath(self.spark, f"{self.folder}/closed").write_text("closed")

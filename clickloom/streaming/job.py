@@ -82,7 +82,7 @@ class StreamJob:
 
     def start_output(self, output: str, stream: DataFrame, mode: str = "append") -> StreamingQuery:
         """Deliver a stream as it is."""
-        self._schemas[output] = stream.schema
+        self.declare(output, stream.schema)
         return self.start(stream, lambda batch: batch.deliver(output, batch.rows), mode)
 
     def start_routes(self, stream: DataFrame, **conditions: Column) -> StreamingQuery:
@@ -90,6 +90,10 @@ class StreamJob:
         self._schemas |= dict.fromkeys(conditions, stream.schema)
         return self.start(stream, lambda batch: batch.route(batch.rows, **conditions))
 
+    def declare(self, output: str, schema: StructType) -> None:
+        """Make an output readable, as empty, before its first delivery."""
+        self._schemas[output] = schema
+
     def deliver(self, output: str, rows: DataFrame, batch_id: int) -> None:
         if output in self._sinks:
             self._sinks[output](rows, batch_id)

@@ -40,7 +40,7 @@ def start_sliding_report(
         with cached(batch.rows) as panes:
             # Spark commits its state only when the batch is computed, so it is, even if nothing is due.
             panes.count()
-            if batch.until // windows.slide > batch.since // windows.slide:
+            if _closed_by(batch.until, windows) > _closed_by(batch.since, windows):
                 deliver_closed_windows(batch, output, panes, windows, report)
 
     counts = F.count("*").alias("n")
@@ -52,7 +52,8 @@ def deliver_closed_windows(
 ) -> None:
     """Report the windows that ``batch`` closes, and carry over the panes that later windows hold."""
     panes = batch.with_carried("panes", new_panes)
-    batch.deliver(output, report(panes, windows.ending_in(batch.since, batch.until)))
+    closed = windows.ending_in(_closed_by(batch.since, windows), _closed_by(batch.until, windows))
+    batch.deliver(output, report(panes, closed))
     batch.carry("panes", _in_open_windows(panes, windows, batch.until))
 
 
@@ -75,7 +76,7 @@ def start_revised_report(
     replaces the count of a pane's events; it must never fall as events are added.
     """
     # A window stays open to events of its first pane, which ended almost a whole window earlier.
-    delay = max(job.delay, windows.size - windows.slide + (wait or 0) + lateness)
+    delay = max(job.delay, windows.size - windows.slide + (wait or 0) + lateness + 1)
 
     def due(watermark: int) -> int:
         return FOREVER if wait is None else watermark + delay - wait
@@ -104,8 +105,14 @@ def _pane_stream(
     return _with_window_end(panes).withColumnRenamed("window_end", "pane_end")
 
 
+def _closed_by(watermark: int, windows: Windows) -> int:
+    """The last window end that a watermark closes. Those before 1970 close along with the clock's first pane."""
+    end = watermark - watermark % windows.slide
+    return end if end > 0 else -FOREVER
+
+
 def _in_open_windows(panes: DataFrame, windows: Windows, watermark: int) -> DataFrame:
-    return panes.where(F.col("pane_end") > watermark - windows.size + windows.slide)
+    return panes.where(F.col("pane_end") > _closed_by(watermark, windows) - windows.size + windows.slide)
 
 
 def _by_window(job: StreamJob, events: DataFrame, keys: Sequence[str], windows: Windows, delay: int) -> GroupedData:

@@ -2,17 +2,119 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from clickloom.session import build_session
+from clickloom.sources.database import Database
+from clickloom.sources.files import watch_folder
+from clickloom.sources.tables import SCHEMAS
+from clickloom.streaming.job import StreamJob
+
+# A row is a tuple of all columns, or a dict of some of them.
+Rows = Iterable[Sequence | Mapping]
+
+
+def session_for_tests(folder: Path) -> SparkSession:
+    """A local session. Its time zone is far from UTC and has summer time, so a job that leans on it fails."""
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "Australia/Adelaide",
+        "spark.sql.warehouse.dir": f"{folder}/warehouse",
+    }
+    spark = build_session("clickloom-tests", "local[4]", settings)
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
+def embedded_database(spark: SparkSession) -> Database:
+    """An empty SQL database inside Spark's own process."""
+    return Database(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=2)
 
 
 def data_dir(scale: str = "sf0.01") -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def table_of(spark: SparkSession, schema: str, rows: Rows) -> DataFrame:
+    return spark.createDataFrame(_arrow_table(schema, rows), StructType.fromDDL(SCHEMAS.get(schema, schema)))
+
+
+def land(folder: Path, table: str, rows: Rows) -> None:
+    """Add a file to a stored table, newer than its others."""
+    directory = folder / f"{table}.parquet"
+    directory.mkdir(parents=True, exist_ok=True)
+    number = len(list(directory.iterdir())) + 1
+    file = directory / f"part-{number}.parquet"
+    pq.write_table(_arrow_table(table, rows), file)
+    os.utime(file, (number, number))
+
+
+def _arrow_table(schema: str, rows: Rows) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    records = [row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
+
+
+class LiveRun:
+    """A streaming job that is fed by hand. It is stopped after each delivery and resumed for the next."""
+
+    def __init__(
+        self, spark: SparkSession, folder: Path, start: Callable, *tables: str, delay: int = 0, **options: object
+    ):
+        self.spark, self.folder, self.tables = spark, folder, tables
+        self._start, self._delay, self._options = start, delay, options
+        self.job = self._new_job()
+
+    def push(self, *deliveries: Rows) -> StreamingQuery:
+        """Deliver rows to each input and work them off."""
+        for table, rows in zip(self.tables, deliveries, strict=True):
+            land(self.folder, table, rows)
+        return self.resume()
+
+    def close(self) -> None:
+        self.job.clock.close()
+        self.resume()
+
+    def resume(self) -> StreamingQuery:
+        self.job = self._new_job()
+        streams = (watch_folder(self.spark, f"{self.folder}/{name}.parquet", SCHEMAS[name]) for name in self.tables)
+        query = self._start(self.job, *streams, **self._options)
+        query.awaitTermination()
+        return query
+
+    def delivered(self, output: str, *columns: str) -> list[tuple]:
+        if not (self.folder / "job" / "outputs" / output).exists():
+            return []
+        return rows_of(self.job.read(output).select(*columns or "*"))
+
+    def _new_job(self) -> StreamJob:
+        return StreamJob(self.spark, f"{self.folder}/job", delay=self._delay)
+
+
+def each_query(cases: Sequence[tuple[Callable, str]]) -> pytest.MarkDecorator:
+    """Run a test for each ``query`` and the SQL that states its ``expected`` result."""
+    return pytest.mark.parametrize(("query", "expected"), cases, ids=[query.__name__ for query, _ in cases])
+
+
+def final_plan(df: DataFrame) -> str:
+    """The physical plan that a run of ``df`` ended with."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_sql(sql: str, folder: str | Path) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as connection:
