@@ -10,7 +10,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _PLAIN_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_WEB_LOG_TIME = r"\A(\d\d)/(\d\d)/(\d{4}):(\d\d:\d\d:\d\d)\z"
+_WEB_LOG_TIME = r"\A\d\d/\d\d/\d{4}:\d\d:\d\d:\d\d\z"
 
 # How many characters of ``yyyy-MM-dd_HH:mm`` identify each period.
 _KEY_LENGTHS = {"month": 7, "day": 10, "hour": 13, "minute": 16}
@@ -25,8 +25,8 @@ def parse_time(text: ColumnOrName) -> Column:
 def parse_web_log_time(text: ColumnOrName) -> Column:
     """Epoch seconds of a real time written exactly ``dd/MM/yyyy:HH:mm:ss``, else null."""
     text = as_column(text)
-    plain = F.regexp_replace(text, _WEB_LOG_TIME, "$3-$2-$1 $4")
-    return F.when(text.rlike(_WEB_LOG_TIME), _utc_seconds(plain))
+    date = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    return F.when(text.rlike(_WEB_LOG_TIME), _utc_seconds(F.concat_ws(" ", date, text.substr(12, 8))))
 
 
 def _utc_seconds(plain_time: Column) -> Column:

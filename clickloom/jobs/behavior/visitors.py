@@ -19,7 +19,7 @@ def count_traffic(events: DataFrame, size: int = HOUR) -> DataFrame:
     """``window_end, pv, uv, bitmap_uv``: the three streaming counts below, side by side, from a table."""
     views = events.where((F.col("behavior") == VIEW) & F.isnotnull("ts"))
     users = views.groupBy(Windows.tumbling(size).pane_end("ts").alias("window_end"), "user_id").count()
-    bits = users.groupBy("window_end", user_bit(F.col("user_id")).alias("bit")).agg(
+    bits = users.groupBy("window_end", user_bit().alias("bit")).agg(
         F.sum("count").alias("pv"), F.count("user_id").alias("uv")
     )
     return bits.groupBy("window_end").agg(
@@ -51,7 +51,7 @@ def start_bitmap_visitors(
     """
     marks = (
         events_of(events, VIEW, "user_id", "ts")
-        .select("ts", user_bit(F.col("user_id"), bits).alias("bit"))
+        .select("ts", user_bit(bits).alias("bit"))
         .selectExpr("ts", "bit div 64 AS word", "shiftleft(1L, int(bit % 64)) AS mask")
     )
 
@@ -65,27 +65,26 @@ def start_bitmap_visitors(
     )
 
 
-def user_bit(user_id: Column, bits: int = BITMAP_BITS) -> Column:
-    """A user's position in the bitmap: a polynomial hash of the id's decimal text."""
-    return F.aggregate(
-        F.split(user_id.cast("string"), ""),
-        F.lit(0).cast("bigint"),
-        lambda so_far, char: (so_far * HASH_MULTIPLIER + F.ascii(char)) % bits,
+def user_bit(bits: int = BITMAP_BITS) -> Column:
+    """A user's position in the bitmap: a polynomial hash of the decimal text of ``user_id``.
+
+    Written out term by term, from the last character backwards, it stays inside generated code.
+    """
+    longest_id = len(str(-(2**63)))
+    terms = (
+        f"ascii(substring(string(user_id), {-power - 1}, 1)) * {pow(HASH_MULTIPLIER, power, bits)}L"
+        for power in range(longest_id)
     )
+    return F.expr(f"({' + '.join(terms)}) % {bits}")
 
 
-def estimate_category_visitors(events: DataFrame, precision: int = 14) -> DataFrame:
+def estimate_category_visitors(events: DataFrame, relative_error: float = 0.015) -> DataFrame:
     """Views and estimated visitors per category and UTC day, and over all days under a null ``visit_date``.
 
-    A count takes ``2**precision`` HyperLogLog registers however many users come; 14 is off by about 1%. The overall
-    figure merges the daily sketches, so the log is read once.
+    A count is a HyperLogLog of a few kilobytes however many users come, with a standard error of at most
+    ``relative_error``. Unlike that of ``hll_sketch_agg``, its estimate does not depend on the order of the rows.
     """
-    daily = (
-        events_of(events, VIEW, "user_id", "category_id", "ts")
-        .groupBy("category_id", utc_date("ts").alias("visit_date"))
-        .agg(F.count("*").alias("views"), F.hll_sketch_agg("user_id", precision).alias("sketch"))
-    )
-    levels = daily.groupingSets([["category_id", "visit_date"], ["category_id"]], "category_id", "visit_date")
-    return levels.agg(
-        F.sum("views").alias("views"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("visitors")
-    )
+    views = events_of(events, VIEW, "user_id", "category_id", "ts").withColumn("visit_date", utc_date("ts"))
+    levels = views.groupingSets([["category_id", "visit_date"], ["category_id"]], "category_id", "visit_date")
+    visitors = F.approx_count_distinct("user_id", relative_error)
+    return levels.agg(F.count("*").alias("views"), visitors.alias("visitors"))

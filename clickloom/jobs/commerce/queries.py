@@ -32,7 +32,7 @@ HOMEWARE_SEEKERS = replace(
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's user, start, length, steps, search phrases and clicked categories."""
-    return sessions.as_text(sessions.summarize_sessions(_actions(spark, data_dir), AUGUST))
+    return sessions.summarize_sessions(_actions(spark, data_dir), AUGUST)
 
 
 def session_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,8 @@ def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 def session_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 100 random sessions, spread evenly over days and by traffic over hours."""
-    return sessions.sample_sessions(materialize(_selected(spark, data_dir)))
+    sample = sessions.sample_sessions(materialize(_selected(spark, data_dir)))
+    return sessions.describe_sample(sample, _actions(spark, data_dir), AUGUST)
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:

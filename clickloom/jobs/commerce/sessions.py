@@ -9,6 +9,7 @@ from clickloom.functions.times import DAY, HOUR, floor_to, format_time, parse_ti
 from clickloom.jobs.commerce.parameters import TaskParameters
 from clickloom.operators.joins import join_lookup
 from clickloom.operators.sampling import quota_sample
+from clickloom.plans.scratch import materialize
 
 # Stands in the id columns of an action that is not a click.
 NO_CLICK = -1
@@ -34,47 +35,39 @@ def clicked_category() -> Column:
 
 
 def summarize_sessions(actions: DataFrame, parameters: TaskParameters) -> DataFrame:
-    """One row per session in the period, with the sets of its search phrases and clicked categories.
-
-    A session that shows several users belongs to the smallest id. Spark computes only the columns that are used.
-    """
-    return (
-        timed_actions(in_period(actions, parameters))
-        .groupBy("session_id")
-        .agg(
-            F.min("user_id").alias("user_id"),
-            F.min("ts").alias("start_ts"),
-            (F.max("ts") - F.min("ts")).alias("visit_length"),
-            F.count("*").alias("step_length"),
-            F.collect_set(non_empty("search_keywords")).alias("keywords"),
-            F.collect_set(clicked_category()).alias("categories"),
-        )
+    """One row per session in the period, with its distinct search phrases and clicked categories as text."""
+    summaries = _per_session(
+        actions,
+        parameters,
+        comma_joined(F.collect_set(non_empty("search_keywords"))).alias("keywords"),
+        comma_joined(F.collect_set(clicked_category())).alias("categories"),
     )
-
-
-def as_text(sessions: DataFrame) -> DataFrame:
-    """Sessions in the form for a report: ``start_time`` written out and the sets sorted and joined."""
-    texts = {
-        "start_ts": format_time("start_ts"),
-        "keywords": comma_joined("keywords"),
-        "categories": comma_joined("categories"),
-    }
-    return sessions.withColumns(texts).withColumnRenamed("start_ts", "start_time")
+    return summaries.withColumn("start_ts", format_time("start_ts")).withColumnRenamed("start_ts", "start_time")
 
 
 def select_sessions(actions: DataFrame, users: DataFrame, parameters: TaskParameters) -> DataFrame:
-    """The summaries of the sessions that pass every filter, each with the profile of its registered user."""
+    """The sessions that pass every filter, with their start, lengths and the profile of their registered user."""
     profile_filters = {"professional": parameters.professionals, "city": parameters.cities, "sex": parameters.sex}
     profiles = users.select("user_id", "age", *profile_filters).where(
         F.col("age").between(parameters.start_age, parameters.end_age)
         & all_of(F.col(name).isin(*wanted) for name, wanted in profile_filters.items() if wanted)
     )
-    set_filters = {"keywords": parameters.keywords, "categories": parameters.categories}
-    sessions = summarize_sessions(actions, parameters).where(
-        F.isnotnull("user_id")
-        & all_of(F.arrays_overlap(name, F.lit(list(wanted))) for name, wanted in set_filters.items() if wanted)
+    action_filters = {"search_keywords": parameters.keywords, "click_category_id": parameters.categories}
+    passes = all_of(F.bool_or(F.col(name).isin(*wanted)) for name, wanted in action_filters.items() if wanted)
+    sessions = _per_session(actions, parameters, passes.alias("passes")).where("passes AND user_id IS NOT NULL")
+    return join_lookup(sessions.drop("passes"), profiles, ["user_id"])
+
+
+def _per_session(actions: DataFrame, parameters: TaskParameters, *further: Column) -> DataFrame:
+    """A session that shows several users belongs to the one with the smallest id."""
+    by_session = timed_actions(in_period(actions, parameters)).groupBy("session_id")
+    return by_session.agg(
+        F.min("user_id").alias("user_id"),
+        F.min("ts").alias("start_ts"),
+        (F.max("ts") - F.min("ts")).alias("visit_length"),
+        F.count("*").alias("step_length"),
+        *further,
     )
-    return join_lookup(sessions, profiles, ["user_id"])
 
 
 def length_distribution(sessions: DataFrame) -> DataFrame:
@@ -96,16 +89,24 @@ def length_distribution(sessions: DataFrame) -> DataFrame:
 
 def sample_sessions(sessions: DataFrame, total: int = 100, seed: int = 0) -> DataFrame:
     """Up to ``total`` sessions: equally many per day, shared among its hours in proportion and rounded down."""
-    hourly = sessions.withColumn("hour", floor_to("start_ts", HOUR))
-    hours = hourly.groupBy("hour").agg(F.count("*").alias("hour_sessions")).withColumn("day", floor_to("hour", DAY))
-    quotas = hours.withColumns(
+    hourly = sessions.select("session_id", floor_to("start_ts", HOUR).alias("hour"))
+    hours = hourly.groupBy(floor_to("hour", DAY).alias("day"), "hour").agg(F.count("*").alias("hour_sessions"))
+    shared = hours.withColumns(
         {
             "days": hours.agg(F.count_distinct("day")).scalar(),
             "day_sessions": F.sum("hour_sessions").over(Window.partitionBy("day")),
         }
-    ).withColumn("quota", F.expr(f"int(least(({total} div days) * hour_sessions div day_sessions, hour_sessions))"))
-    drawn = quota_sample(hourly, ["session_id"], quotas, ["hour"], max_quota=total, seed=seed)
-    return as_text(drawn).select(
-        time_key("hour", "hour").alias("start_hour"),
-        *("pick", "quota", "hour_sessions", "session_id", "start_time", "keywords", "categories"),
     )
+    quota = F.expr(f"int(least(({total} div days) * hour_sessions div day_sessions, hour_sessions))")
+    drawn = quota_sample(hourly, ["session_id"], shared.withColumn("quota", quota), ["hour"], total, seed)
+    picks = drawn.select(time_key("hour", "hour").alias("start_hour"), "pick", "quota", "hour_sessions", "session_id")
+    # The quotas never add up to more. Saying so lets Spark see that the sample is small enough to broadcast.
+    return picks.limit(total)
+
+
+def describe_sample(sample: DataFrame, actions: DataFrame, parameters: TaskParameters) -> DataFrame:
+    """Add start time, search phrases and clicked categories, which are gathered for the drawn sessions alone."""
+    sample = materialize(sample)
+    their_actions = join_lookup(actions, sample.select("session_id"), ["session_id"], "left_semi")
+    details = summarize_sessions(their_actions, parameters)
+    return sample.join(details, "session_id").select(*sample.columns, "start_time", "keywords", "categories")

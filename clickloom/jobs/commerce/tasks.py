@@ -13,7 +13,7 @@ from clickloom.jobs.commerce.areas import CITIES, rank_area_products
 from clickloom.jobs.commerce.categories import category_activity, rank_categories, rank_category_sessions
 from clickloom.jobs.commerce.journeys import conversion_rates, conversion_text
 from clickloom.jobs.commerce.parameters import TaskParameters
-from clickloom.jobs.commerce.sessions import length_distribution, sample_sessions, select_sessions
+from clickloom.jobs.commerce.sessions import describe_sample, length_distribution, sample_sessions, select_sessions
 from clickloom.plans.scratch import materialize
 from clickloom.sources.reports import ReportStore, new_task_id
 
@@ -37,7 +37,7 @@ def run_session_task(parameters_json: str, actions: DataFrame, users: DataFrame,
     categories = materialize(rank_categories(activity))
     reports = [
         length_distribution(sessions),
-        sample_sessions(sessions),
+        describe_sample(sample_sessions(sessions), actions, parameters),
         categories,
         rank_category_sessions(activity, categories),
     ]

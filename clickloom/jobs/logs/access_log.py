@@ -44,7 +44,7 @@ def clean_lines(lines: DataFrame, domain: str) -> DataFrame:
 
 def store_clean_log(lines: DataFrame, folder: str, domain: str) -> None:
     """Replace ``folder`` with the cleaned log: a subfolder for each day, and another for the bad lines."""
-    write_partitioned(clean_lines(lines, domain), folder, ["is_valid", "log_day"], mode="overwrite")
+    write_partitioned(clean_lines(lines, domain), folder, ["is_valid", "log_day"], replace=True)
 
 
 def read_clean_log(spark: SparkSession, folder: str, day: str | None = None) -> DataFrame:

@@ -18,6 +18,11 @@ def hot_urls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read_latest("rankings", ["window_end", "place"])
 
 
+def hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most requested pages, as opposed to static files, of every past ten minutes."""
+    return web_log.rank_hot_urls(read_feed(spark, data_dir, "web"), assets="exclude")
+
+
 def blacklist_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the web log without the lines of known robots."""
     return drain(web_log.start_blacklist_filter, _web_log(spark, data_dir), blacklist=ROBOTS).read("passed")

@@ -13,14 +13,21 @@ _REQUESTS = f"""(
     FROM {_fields("web", " ")} WHERE len(f) >= 7 AND ts IS NOT NULL
 )"""
 
-HOT_URLS = f"""
-WITH placed AS (
-    SELECT url, {window_ends("ts", 600, 5)} AS window_end FROM {_REQUESTS}
-    WHERE regexp_matches(url, '[.](css|js|ico|png)$')
-), counted AS (SELECT window_end, url, count(*) AS hits FROM placed GROUP BY ALL)
-SELECT window_end, (row_number() OVER (PARTITION BY window_end ORDER BY hits DESC, url))::INT AS place, url, hits
-FROM counted QUALIFY place <= 5
-"""
+
+def _hot_urls(is_static: bool) -> str:
+    return f"""
+    WITH placed AS (
+        SELECT url, {window_ends("ts", 600, 5)} AS window_end FROM {_REQUESTS}
+        WHERE regexp_matches(url, '[.](css|js|ico|png)$') = {is_static}
+    ), counted AS (SELECT window_end, url, count(*) AS hits FROM placed GROUP BY ALL)
+    SELECT window_end, (row_number() OVER (PARTITION BY window_end ORDER BY hits DESC, url))::INT AS place, url, hits
+    FROM counted QUALIFY place <= 5
+    """
+
+
+HOT_STATIC_FILES = _hot_urls(is_static=True)
+
+HOT_PAGES = _hot_urls(is_static=False)
 
 LINES_WITHOUT_ROBOTS = f"""
 SELECT seq, line FROM {_fields("web", " ")} WHERE line IS NOT NULL AND coalesce(f[2], '') NOT IN ('crawler', 'probe')

@@ -1,5 +1,8 @@
 """Click fraud: only a user's first clicks on an ad count each UTC day, and the first one too many warns."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +14,7 @@ from clickloom.operators.ranking import top_n_per_group
 from clickloom.operators.sliding import Windows, pane_counts, sliding_counts
 from clickloom.plans.scratch import cached
 from clickloom.streaming.job import MicroBatch, StreamJob
-from clickloom.streaming.ordered import Step, start_in_order
+from clickloom.streaming.ordered import start_in_order
 from clickloom.streaming.windows import deliver_closed_windows
 
 MAX_CLICKS = 100
@@ -40,44 +43,49 @@ def count_by_province(
 
 
 def start_click_screening(job: StreamJob, clicks: DataFrame, max_clicks: int = MAX_CLICKS) -> StreamingQuery:
-    """Deliver passing clicks to ``passed``, warnings to ``warnings`` and tallies of the rest to ``dropped``."""
-    return _start_screened(job, clicks, max_clicks, lambda batch, passed: batch.deliver("passed", passed))
+    """Deliver passing clicks to ``passed``, warnings to ``warnings`` and running counts of the rest to ``dropped``."""
+
+    def step(batch: MicroBatch, new_clicks: DataFrame) -> None:
+        with _screened(batch, new_clicks, max_clicks) as (passed, dropped):
+            batch.deliver("passed", passed)
+            batch.deliver("dropped", dropped)
+
+    return start_in_order(job, step, _usable(clicks), counted=True)
 
 
 def start_by_province(
     job: StreamJob, clicks: DataFrame, windows: Windows = PROVINCE_WINDOWS, max_clicks: int = MAX_CLICKS
 ) -> StreamingQuery:
-    """:func:`count_by_province` on a stream, delivered to ``counts``, beside ``warnings`` and ``dropped``."""
+    """:func:`count_by_province` on a stream, delivered to ``counts`` as windows end, beside ``warnings``."""
 
-    def count(batch: MicroBatch, passed: DataFrame) -> None:
-        panes = pane_counts(passed, ["province"], windows)
-        deliver_closed_windows(batch, "counts", panes, windows, _province_report)
+    def step(batch: MicroBatch, new_clicks: DataFrame) -> None:
+        with _screened(batch, new_clicks, max_clicks) as (passed, _):
+            panes = pane_counts(passed, ["province"], windows)
+            deliver_closed_windows(batch, "counts", panes, windows, _province_report)
 
-    return _start_screened(job, clicks, max_clicks, count)
+    return start_in_order(job, step, _usable(clicks), counted=True)
 
 
 def read_blacklist(job: StreamJob) -> DataFrame:
-    """Each warning of a screening job, with the number of clicks dropped since."""
+    """Each warning of :func:`start_click_screening`, with the number of clicks dropped since."""
     dropped = job.read("dropped").groupBy(*_ALLOWANCE_KEYS).agg(F.max("n_dropped").alias("n_dropped"))
     return job.read("warnings").join(dropped, _ALLOWANCE_KEYS)
 
 
-def _start_screened(job: StreamJob, clicks: DataFrame, max_clicks: int, use_passed: Step) -> StreamingQuery:
-    def screen(batch: MicroBatch, new_clicks: DataFrame) -> None:
-        # The day's earlier clicks are carried as a single one with that many copies, which sorts before the new.
-        counted = batch.with_carried("tallies", _dated(new_clicks))
-        is_new = batch.settles(F.col("ts"))
-        with cached(_leading_clicks(counted, max_clicks).where(is_new)) as leading:
-            use_passed(batch, _passing(leading, max_clicks))
-            warned = leading.where(f"earlier <= {max_clicks} AND earlier + copies > {max_clicks}")
-            batch.deliver("warnings", warned.selectExpr(*_ALLOWANCE_KEYS, "ts AS warned_ts"))
-
-        tallies = counted.groupBy(*_ALLOWANCE_KEYS).agg(F.max("ts").alias("ts"), F.sum("copies").alias("copies"))
-        dropped = tallies.where(is_new).selectExpr(*_ALLOWANCE_KEYS, f"copies - {max_clicks} AS n_dropped")
-        batch.deliver("dropped", dropped.where("n_dropped > 0"))
-        batch.carry("tallies", tallies.where(F.col("ts") >= batch.until // DAY * DAY))
-
-    return start_in_order(job, screen, _usable(clicks), counted=True)
+@contextmanager
+def _screened(batch: MicroBatch, new_clicks: DataFrame, max_clicks: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Deliver a batch's warnings, and offer its passing clicks and the drop counts that it raises."""
+    # The day's earlier clicks are carried as a single one with that many copies, which sorts before the new.
+    counted = batch.with_carried("tallies", _dated(new_clicks))
+    tallies = counted.groupBy(*_ALLOWANCE_KEYS).agg(F.max("ts").alias("ts"), F.sum("copies").alias("copies"))
+    batch.carry("tallies", tallies.where(F.col("ts") >= batch.until // DAY * DAY))
+
+    is_new = batch.settles(F.col("ts"))
+    dropped = tallies.where(is_new).selectExpr(*_ALLOWANCE_KEYS, f"copies - {max_clicks} AS n_dropped")
+    with cached(_leading_clicks(counted, max_clicks).where(is_new)) as leading:
+        warned = leading.where(f"earlier <= {max_clicks} AND earlier + copies > {max_clicks}")
+        batch.deliver("warnings", warned.selectExpr(*_ALLOWANCE_KEYS, "ts AS warned_ts"))
+        yield _passing(leading, max_clicks), dropped.where("n_dropped > 0")
 
 
 def _usable(clicks: DataFrame) -> DataFrame:

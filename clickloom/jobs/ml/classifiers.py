@@ -1,16 +1,16 @@
 """Classifiers of ``label``. They learn from the samples that are not ``held_out`` and are tested on the rest."""
 
-from typing import Any, Literal
+from typing import Literal
 
-from pyspark.ml import Model, PipelineModel, Transformer
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import MinMaxScaler, SQLTransformer, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.jobs.ml.evaluation import class_metrics, measure
-from clickloom.jobs.ml.models import Trained, fit_model
+from clickloom.jobs.ml.evaluation import class_metrics
+from clickloom.jobs.ml.models import Trained, fit_model, linear_terms, tested
 from clickloom.jobs.ml.samples import VECTOR
 
 SCALED = "scaled"
@@ -38,7 +38,8 @@ def with_probability(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
 def with_interaction(samples: DataFrame, first: int = 0, second: int = 1) -> DataFrame:
     """Make the ``vector`` two features and their product, ``interaction``, so a linear boundary can bend."""
     left, right = F.get("features", first), F.get("features", second)
-    return samples.withColumns({"interaction": left * right, VECTOR: array_to_vector(F.array(left, right, left * right))})
+    product = left * right
+    return samples.withColumns({"interaction": product, VECTOR: array_to_vector(F.array(left, right, product))})
 
 
 def fit_scaler(samples: DataFrame, scaling: Scaling = "standard") -> Model:
@@ -57,7 +58,7 @@ def train_logistic(
         featuresCol=SCALED if scaling else VECTOR, regParam=l2, fitIntercept=intercept, standardization=not l2
     )
     fit = fit_model(estimator, PipelineModel(scalers).transform(samples.where("NOT held_out")))
-    return tested([*scalers, fit], samples, weights=fit.coefficients.toArray().tolist(), intercept=fit.intercept)
+    return tested([*scalers, fit], samples, class_metrics, **linear_terms(fit))
 
 
 def train_svm(samples: DataFrame, l2: float = 0.01, max_iterations: int = 100, tolerance: float = 1e-4) -> Trained:
@@ -65,7 +66,7 @@ def train_svm(samples: DataFrame, l2: float = 0.01, max_iterations: int = 100, t
     scaler = fit_scaler(samples)
     estimator = LinearSVC(featuresCol=SCALED, regParam=l2, maxIter=max_iterations, tol=tolerance, standardization=False)
     fit = fit_model(estimator, scaler.transform(samples.where("NOT held_out")))
-    return tested([scaler, fit], samples, weights=fit.coefficients.toArray().tolist(), intercept=fit.intercept)
+    return tested([scaler, fit], samples, class_metrics, **linear_terms(fit))
 
 
 def train_naive_bayes(samples: DataFrame, smoothing: float = 1.0) -> Trained:
@@ -73,14 +74,7 @@ def train_naive_bayes(samples: DataFrame, smoothing: float = 1.0) -> Trained:
     training = samples.where("NOT held_out")
     fit = NaiveBayes(featuresCol=VECTOR, smoothing=smoothing).fit(training)
     if fit.numClasses > 1:
-        return tested([fit], samples)
+        return tested([fit], samples, class_metrics)
     # Spark predicts a class's position among those it has seen, which is 0 even if it only saw class 1.
     only_class = SQLTransformer(statement=f"SELECT *, {training.first()['label']}d AS prediction FROM __THIS__")
-    return tested([only_class], samples)
-
-
-def tested(stages: list[Transformer], samples: DataFrame, **learnt: Any) -> Trained:
-    """Join fitted stages into a model and report how it does on the held-out samples."""
-    model = PipelineModel(stages)
-    scores = measure(model.transform(samples.where("held_out")), class_metrics("prediction"))
-    return Trained(model, {**learnt, "held_out": scores})
+    return tested([only_class], samples, class_metrics)

@@ -1,10 +1,13 @@
 """Finding cluster centres, and assigning vectors to given ones."""
 
 import math
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import squared_distance
@@ -42,18 +45,27 @@ def with_nearest_centre(
     Without centres there are no rows.
     """
     centres = materialize(centres.select("centre_id", "centre"))
-    count = centres.count()
-    passes = max(1, math.ceil(count / centres_per_pass))
+    passes = math.ceil(centres.count() / centres_per_pass)
+    match_type = f"struct<distance double, centre_id {dict(centres.dtypes)['centre_id']}>"
+    best = rows.where(F.lit(passes > 0)).withColumn("_nearest", F.lit(None).cast(match_type))
+    for part in range(passes):
+        if share := centres.where(F.pmod(F.xxhash64("centre_id"), F.lit(passes)) == part).collect():
+            nearest = _nearest_among(sorted(share), match_type)(vector)
+            best = (materialize(best) if part else best).withColumn("_nearest", F.least("_nearest", nearest))
+    return best.select(*rows.columns, "_nearest.centre_id", "_nearest.distance")
 
-    def candidate(entry: Column) -> Column:
-        return F.struct(squared_distance(vector, entry["centre"]).alias("squared"), entry["centre_id"].alias("id"))
 
-    nearest = F.array_min(F.transform("_centres", candidate))
-    best = rows.where(F.lit(count > 0)).withColumn("_nearest", F.lit(None))
-    for part in range(passes):
-        share = centres.where(F.pmod(F.xxhash64("centre_id"), F.lit(passes)) == part)
-        offered = (materialize(best) if part else best).withColumn(
-            "_centres", share.agg(F.collect_list(F.struct("*"))).scalar()
-        )
-        best = offered.withColumn("_nearest", F.least("_nearest", nearest)).drop("_centres")
-    return best.selectExpr("* EXCEPT (_nearest)", "_nearest.id AS centre_id", "sqrt(_nearest.squared) AS distance")
+def _nearest_among(centres: list[Row], match_type: str) -> Callable[..., Column]:
+    """A function that gives a vector's distance to the nearest centre and its id; the first wins a tie."""
+    ids, points = (np.array(column) for column in zip(*centres))
+
+    def nearest(vectors: pa.Array) -> pa.Array:
+        matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        least, winners = np.full(len(matrix), np.inf), np.zeros(len(matrix), int)
+        for position, point in enumerate(points):
+            squared = np.square(matrix - point).sum(axis=1)
+            winners[squared < least] = position
+            least = np.minimum(least, squared)
+        return pa.StructArray.from_arrays([np.sqrt(least), ids[winners]], ["distance", "centre_id"])
+
+    return F.arrow_udf(nearest, match_type)

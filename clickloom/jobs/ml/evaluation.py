@@ -1,12 +1,15 @@
 """Scoring predictions. A metric is null where its divisor is 0."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import ColumnOrName, as_column, as_rows, is_finite
 
+# Gives named aggregates that score the predictions in a column.
+Metrics = Callable[[ColumnOrName], dict[str, Column]]
+
 
 def class_metrics(predicted: ColumnOrName, classes: Sequence[int] = (0, 1)) -> dict[str, Column]:
     """Aggregates that compare predicted classes with ``label``.

@@ -16,7 +16,10 @@ def scale_features(samples: DataFrame) -> DataFrame:
     """
     values = samples.select("sample_id", F.posexplode("features").alias("feature_no", "x"))
     spread = values.groupBy("feature_no").agg(
-        F.avg("x").alias("mean"), F.stddev_samp("x").alias("deviation"), F.min("x").alias("low"), F.max("x").alias("high")
+        F.avg("x").alias("mean"),
+        F.stddev_samp("x").alias("deviation"),
+        F.min("x").alias("low"),
+        F.max("x").alias("high"),
     )
     # ``spread`` has one row per feature.
     return values.join(F.broadcast(spread), "feature_no").selectExpr(

@@ -5,9 +5,10 @@ import logging
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.jobs.ml.evaluation import Metrics, measure
 from clickloom.sources.storage import StoragePath
 
 logger = logging.getLogger(__name__)
@@ -36,6 +37,17 @@ def without_summary(model: Model, spark: SparkSession) -> Model:
     return model
 
 
+def tested(stages: list[Transformer], samples: DataFrame, metrics: Metrics, **learnt: Any) -> Trained:
+    """Join fitted stages into a model, and report what was ``learnt`` and how it does on held-out samples."""
+    model = PipelineModel(stages)
+    scores = measure(model.transform(samples.where("held_out")), metrics("prediction"))
+    return Trained(model, {**learnt, "held_out": scores})
+
+
+def linear_terms(model: Model) -> dict[str, Any]:
+    return {"weights": model.coefficients.toArray().tolist(), "intercept": model.intercept}
+
+
 def load_model(folder: str) -> PipelineModel:
     return PipelineModel.load(f"{folder}/model")
 

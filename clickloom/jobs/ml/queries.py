@@ -128,6 +128,13 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classified(_reported(spark, "random-forest", trees.train_forest(samples, CATEGORY_CODES)), samples)
 
 
+def forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sample's response as a regression forest predicts it, which needs no straight line."""
+    samples = hold_out(with_response(_samples(spark, data_dir)), 0.3)
+    model = _reported(spark, "regression-forest", trees.train_regression_forest(samples, CATEGORY_CODES))
+    return model.transform(samples).select("sample_id", "response", "held_out", "prediction")
+
+
 def signal_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the two-model ensemble, and give each sample's signal under the saved one."""
     samples = labelled(_samples(spark, data_dir))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from clickloom.functions.vectors import dot
 from clickloom.jobs.ml.samples import SEED
 from clickloom.operators.joins import join_lookup
-from clickloom.operators.ranking import with_index
+from clickloom.operators.ordered import with_running_sum
 from clickloom.plans.scratch import materialize
 from clickloom.sources.files import parse_delimited
 
 RATINGS_PER_BLOCK = 5_000_000
+RATINGS_PER_NUMBER = 500_000
 
 _RATING_LINE = r"\A[0-9]{1,18},[0-9]{1,18},[0-9](\.[0-9]+)?\z"
 
@@ -53,23 +54,35 @@ class Recommender:
 def train_recommender(
     ratings: DataFrame, factors: int = 10, iterations: int = 10, regularization: float = 0.01, seed: int = SEED
 ) -> Recommender:
-    """Fit factors to all ratings, repeated pairs included."""
-    # Spark's solver takes 32-bit ids, so it works on dense numbers that stand for the real ones.
-    users, products = _numbered(ratings, "user_id", "user"), _numbered(ratings, "product_id", "item")
-    numbered = join_lookup(join_lookup(ratings, users, ["user_id"]), products, ["product_id"])
+    """Fit factors to all ratings, repeated pairs included.
+
+    Spark's solver takes 32-bit ids and holds all ratings of an id in one task. So it works on dense numbers that
+    stand for the real ids. An id with more than ``RATINGS_PER_NUMBER`` ratings deals them out at random among
+    several numbers, and its factors are the mean of theirs.
+    """
+    users, products = _numbering(ratings, "user_id"), _numbering(ratings, "product_id")
+    numbered = ratings.select("user_id", "product_id", "rating", F.xxhash64("*").alias("draw"))
+    for ids, real_id, name in ((users, "user_id", "user"), (products, "product_id", "item")):
+        number = F.expr("last_number - pmod(draw, numbers)")
+        numbered = join_lookup(numbered, ids, [real_id]).select(*numbered.columns, number.alias(name))
     training = materialize(numbered.select("user", "item", "rating"))
-    blocks = max(ratings.sparkSession.sparkContext.defaultParallelism, math.ceil(training.count() / RATINGS_PER_BLOCK))
-    fit = ALS(rank=factors, maxIter=iterations, regParam=regularization, seed=seed).setNumBlocks(blocks).fit(training)
 
-    def by_real_id(learnt: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-        real_id, number = ids.columns
-        named = learnt.select(F.col("id").alias(number), F.col("features").cast("array<double>").alias(name))
-        return ids.join(named, number).select(real_id, name)
+    cores = ratings.sparkSession.sparkContext.defaultParallelism
+    estimator = ALS(rank=factors, maxIter=iterations, regParam=regularization, seed=seed)
+    fit = estimator.setNumBlocks(max(cores, math.ceil(training.count() / RATINGS_PER_BLOCK))).fit(training)
+
+    def by_real_id(learnt: DataFrame, ids: DataFrame, real_id: str, name: str) -> DataFrame:
+        numbers = ids.selectExpr(real_id, "explode(sequence(last_number - numbers + 1, last_number)) AS id")
+        means = (F.avg(F.get("features", factor)) for factor in range(factors))
+        return numbers.join(learnt, "id").groupBy(real_id).agg(F.array(*means).alias(name))
 
     return Recommender(
-        by_real_id(fit.userFactors, users, "user_factors"), by_real_id(fit.itemFactors, products, "product_factors")
+        by_real_id(fit.userFactors, users, "user_id", "user_factors"),
+        by_real_id(fit.itemFactors, products, "product_id", "product_factors"),
     )
 
 
-def _numbered(ratings: DataFrame, real_id: str, number: str) -> DataFrame:
-    return materialize(with_index(materialize(ratings.select(real_id).distinct()), [real_id], number))
+def _numbering(ratings: DataFrame, real_id: str) -> DataFrame:
+    """For each id, how many consecutive ``numbers`` stand for it, and the ``last_number`` of them."""
+    needs = ratings.groupBy(real_id).agg(F.ceil(F.count("*") / RATINGS_PER_NUMBER).alias("numbers"))
+    return materialize(with_running_sum(materialize(needs), [], [real_id], "last_number", "numbers"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import is_finite
-from clickloom.jobs.ml.evaluation import error_metrics, measure
-from clickloom.jobs.ml.models import Trained, fit_model, without_summary
+from clickloom.jobs.ml.evaluation import error_metrics
+from clickloom.jobs.ml.models import Trained, fit_model, linear_terms, tested, without_summary
 from clickloom.jobs.ml.samples import VECTOR
 from clickloom.plans.scratch import cached
 
@@ -28,11 +28,11 @@ def fit_lines(points: DataFrame, group: str, x: str, y: str) -> DataFrame:
 
 def train_linear(samples: DataFrame, intercept: bool = True, max_iterations: int = 100) -> Trained:
     """Ordinary least squares on the samples that are not ``held_out``, tested on those that are."""
-    estimator = LinearRegression(featuresCol=VECTOR, labelCol="response", fitIntercept=intercept, maxIter=max_iterations)
+    estimator = LinearRegression(
+        featuresCol=VECTOR, labelCol="response", fitIntercept=intercept, maxIter=max_iterations
+    )
     fit = fit_model(estimator, samples.where("NOT held_out"))
-    errors = measure(fit.transform(samples.where("held_out")), error_metrics("prediction"))
-    report = {"weights": fit.coefficients.toArray().tolist(), "intercept": fit.intercept, "held_out": errors}
-    return Trained(PipelineModel([fit]), report)
+    return tested([fit], samples, error_metrics, **linear_terms(fit))
 
 
 def train_elastic_net(
@@ -54,8 +54,7 @@ def train_elastic_net(
             maxIter=max_iterations,
         ).fit(training)
         report = {
-            "weights": fit.coefficients.toArray().tolist(),
-            "intercept": fit.intercept,
+            **linear_terms(fit),
             "rmse": fit.summary.rootMeanSquaredError,
             "r2": fit.summary.r2,
             "objective_history": [scaled * deviation**2 for scaled in fit.summary.objectiveHistory],

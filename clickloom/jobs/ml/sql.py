@@ -60,8 +60,8 @@ FROM points LEFT JOIN fits USING (supplier_id) GROUP BY supplier_id, slope, inte
 
 FREQUENT_CATEGORY_SETS = f"""
 WITH RECURSIVE items AS MATERIALIZED (
-    SELECT basket, unnest(ids) AS item
-    FROM (SELECT row_number() OVER () AS basket, list_distinct({id_list("order_category_ids")}) AS ids FROM visit_actions)
+    SELECT basket, unnest(list_distinct({id_list("order_category_ids")})) AS item
+    FROM (SELECT *, row_number() OVER () AS basket FROM visit_actions)
 ), held AS (
     SELECT DISTINCT basket, []::BIGINT[] AS chosen FROM items
     UNION ALL

@@ -9,10 +9,11 @@ from collections.abc import Mapping
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from clickloom.jobs.ml.classifiers import tested
-from clickloom.jobs.ml.models import Trained, fit_model
+from clickloom.jobs.ml.evaluation import Metrics, class_metrics, error_metrics
+from clickloom.jobs.ml.models import Trained, fit_model, tested
 from clickloom.jobs.ml.samples import FEATURE_COUNT, SEED
 
 _CODED = "coded"
@@ -38,23 +39,42 @@ def train_forest(
     impurity: str = "entropy",
     depth: int = 3,
     bins: int = 32,
-    feature_share: float = 0.5,
+    feature_subset: str = "sqrt",
     seed: int = SEED,
     width: int = FEATURE_COUNT,
 ) -> Trained:
-    """Trees grown on resamples, each split choosing among a random ``feature_share`` of the features."""
+    """Trees grown on resamples, each split choosing among a random ``feature_subset``, such as ``"0.5"``."""
     estimator = RandomForestClassifier(
         numTrees=trees,
         impurity=impurity,
         maxDepth=depth,
         maxBins=bins,
-        featureSubsetStrategy=str(float(feature_share)),
+        featureSubsetStrategy=feature_subset,
         seed=seed,
     )
     return _train(estimator, samples, categorical or {}, width)
 
 
-def _train(estimator: Estimator, samples: DataFrame, categorical: Mapping[int, int], width: int) -> Trained:
+def train_regression_forest(
+    samples: DataFrame,
+    categorical: Mapping[int, int] | None = None,
+    trees: int = 20,
+    depth: int = 5,
+    seed: int = SEED,
+    width: int = FEATURE_COUNT,
+) -> Trained:
+    """A forest that predicts ``response`` as the mean of its trees."""
+    estimator = RandomForestRegressor(labelCol="response", numTrees=trees, maxDepth=depth, seed=seed)
+    return _train(estimator, samples, categorical or {}, width, error_metrics)
+
+
+def _train(
+    estimator: Estimator,
+    samples: DataFrame,
+    categorical: Mapping[int, int],
+    width: int,
+    metrics: Metrics = class_metrics,
+) -> Trained:
     names = [f"x{position}" for position in range(width)]
     columns = ", ".join(f"{_coded(position, categorical)} AS {name}" for position, name in enumerate(names))
     encoders = [
@@ -66,7 +86,7 @@ def _train(estimator: Estimator, samples: DataFrame, categorical: Mapping[int, i
     metadata = {"ml_attr": {"num_attrs": width, "attrs": {"nominal": nominal} if nominal else {}}}
     training = PipelineModel(encoders).transform(samples.where("NOT held_out")).withMetadata(_CODED, metadata)
     fit = fit_model(estimator.setFeaturesCol(_CODED), training)
-    return tested([*encoders, fit], samples, rules=fit.toDebugString.splitlines()[1:])
+    return tested([*encoders, fit], samples, metrics, rules=fit.toDebugString.splitlines()[1:])
 
 
 def _coded(position: int, categorical: Mapping[int, int]) -> str:

@@ -69,15 +69,20 @@ def ip_changes(logins: DataFrame) -> DataFrame:
 
 
 def export_ip_changes(
-    spark: SparkSession, pattern: str, output: str, schema: str | None = SCHEMAS["login_events"]
+    spark: SparkSession,
+    pattern: str,
+    output: str,
+    schema: str | None = SCHEMAS["login_events"],
+    multiline: bool = False,
 ) -> DataFrame:
     """Find the :func:`ip_changes` in the CSV files that match ``pattern`` and replace the CSV export ``output``.
 
-    The files have headers; pass ``None`` as the schema to infer their types. Returns the export as read back.
+    The files have headers. Pass ``None`` as the schema to infer their types, and ``multiline`` if fields may hold
+    line breaks. Returns the export as read back.
     """
-    changes = ip_changes(read_csv(spark, pattern, schema, multiline=True))
-    write_csv(changes, output, mode="overwrite")
-    return read_csv(spark, output, changes.schema.toDDL(), multiline=True)
+    changes = ip_changes(read_csv(spark, pattern, schema, multiline=multiline))
+    write_csv(changes, output, replace=True)
+    return read_csv(spark, output, changes.schema.toDDL(), multiline=multiline)
 
 
 def _attempts(logins: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from clickloom.jobs.sensors.readings import SENSOR, TIME_ORDER, usable
 from clickloom.operators.joins import join_lookup
 from clickloom.operators.ordered import with_previous
 from clickloom.operators.ranking import last_per_key
+from clickloom.plans.scratch import cached
 from clickloom.streaming.job import MicroBatch, StreamJob
 from clickloom.streaming.ordered import start_in_order
 
@@ -124,5 +125,13 @@ def merge_statuses(high: DataFrame, low: DataFrame) -> DataFrame:
 
 
 def start_statuses(job: StreamJob, readings: DataFrame, high_above: float = HIGH_ABOVE) -> StreamingQuery:
-    """Split a stream by temperature and deliver both parts, merged, to ``statuses``."""
-    return job.start_output("statuses", merge_statuses(*split_by_temperature(readings, high_above)))
+    """Split a stream into the outputs ``high`` and ``low``, and deliver both, merged, to ``statuses``."""
+
+    def deliver(batch: MicroBatch) -> None:
+        with cached(batch.rows) as rows:
+            high, low = split_by_temperature(rows, high_above)
+            batch.deliver("high", high)
+            batch.deliver("low", low)
+            batch.deliver("statuses", merge_statuses(high, low))
+
+    return job.start(usable(readings), deliver)

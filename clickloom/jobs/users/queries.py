@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs.users import audiences, profiles
+from clickloom.session import in_session
 from clickloom.sources.catalog import query_views, shared_view
 from clickloom.sources.tables import read_table, read_tables
 
@@ -37,9 +38,10 @@ def custom_mean_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users whom a campaign's SQL selects from a view of the registry that all sessions share."""
+    """The users whom a campaign's SQL selects, in a session of its own, from a shared view of the registry."""
+    campaign = spark.newSession()
     with shared_view(read_table(spark, data_dir, "user_info"), f"users_{uuid.uuid4().hex}") as view:
-        return query_views(spark, CAMPAIGN_SELECTION, users=spark.table(view))
+        return in_session(query_views(campaign, CAMPAIGN_SELECTION, users=campaign.table(view)), spark)
 
 
 def user_activity_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:

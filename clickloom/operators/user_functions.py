@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -163,7 +162,7 @@ def apply_to_windows(
     events: DataFrame,
     keys: Sequence[str],
     size: int,
-    function: Callable[[tuple, int, int, pd.DataFrame], Mapping[str, Any]],
+    function: Callable[[tuple, int, int, pa.RecordBatch], Mapping[str, Any]],
     result_schema: str,
 ) -> DataFrame:
     """``keys, window_start, window_end`` and the result of a caller's function, per key and tumbling window.
@@ -179,11 +178,14 @@ def apply_to_windows(
     schema = StructType([*bounded.select(*groups).schema, *StructType.fromDDL(result_schema)])
     arrow_schema = to_arrow_schema(schema)
 
-    def apply(group: tuple, table: pa.Table) -> pa.Table:
-        *key, window_start, window_end = known = [scalar.as_py() for scalar in group]
-        rows = pd.DataFrame({name: table[name].to_numpy() for name in (*values, "copies")}, copy=False)
-        result = function(tuple(key), window_start, window_end, rows)
-        return pa.Table.from_pylist([{**dict(zip(groups, known)), **result}], arrow_schema)
+    def apply(_: None, windows: pa.RecordBatch) -> pa.RecordBatch:
+        results = windows.select(groups).to_pylist()
+        for result, rows in zip(results, windows["rows"]):
+            *key, window_start, window_end = result.values()
+            result |= function(tuple(key), window_start, window_end, pa.RecordBatch.from_struct_array(rows.values))
+        return pa.RecordBatch.from_pylist(results, arrow_schema)
 
     counted = bounded.groupBy(*groups, *values).agg(F.count("*").alias("copies"))
-    return counted.groupBy(*groups).applyInArrow(apply, schema)
+    # Many windows travel to Python in one batch; a grouped map would pay for a transfer per window.
+    gathered = counted.groupBy(*groups).agg(F.collect_list(F.struct(*values, "copies")).alias("rows"))
+    return map_partitions(gathered, apply, schema)

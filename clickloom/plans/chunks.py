@@ -40,26 +40,21 @@ def with_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
 
     cut_type = f"array<{sort_keys.schema.simpleString()}>"
     cut_array = F.array(*(F.struct(*map(F.lit, cut)) for cut in cuts)).cast(cut_type)
-    sort_key, below = F.col("_sort_key"), F.col("_cuts_below")
-    searched = df.withColumns({"_sort_key": F.struct(*parts), "_cuts_below": F.lit(0)})
-    # A binary search, one projection per step, which keeps it inside generated code.
-    for power in reversed(range(len(cuts).bit_length())):
-        step = 2**power
-        passed = F.get(cut_array, below + (step - 1)) < sort_key
-        searched = searched.withColumn("_cuts_below", F.when(passed, below + step).otherwise(below))
+    sort_key, below = F.struct(*parts), F.col("_cuts_below")
 
     def in_same_group(cut: Column) -> Column:
         same_keys = (cut[f"part{i}"].eqNullSafe(F.col(key)) for i, key in enumerate(keys))
         return cut.isNotNull() & all_of(same_keys)
 
     lower_cut, upper_cut = F.get(cut_array, below - 1), F.get(cut_array, below)
+    searched = df.withColumn("_cuts_below", _count_below(cut_array, len(cuts), sort_key))
     return searched.withColumns(
         {
             CHUNK: F.when(in_same_group(lower_cut), below).otherwise(0),
             NEXT_CHUNK: F.when(in_same_group(upper_cut), below + 1),
             ENDS_CHUNK: upper_cut.eqNullSafe(sort_key),
         }
-    ).drop("_sort_key", "_cuts_below")
+    ).drop("_cuts_below")
 
 
 def in_one_chunk(df: DataFrame) -> DataFrame:
@@ -67,6 +62,16 @@ def in_one_chunk(df: DataFrame) -> DataFrame:
     return df.withColumns({CHUNK: F.lit(0), NEXT_CHUNK: F.lit(None).cast("int"), ENDS_CHUNK: F.lit(False)})
 
 
+def _count_below(ascending: Column, length: int, value: Column) -> Column:
+    """How many elements of a sorted array are smaller than ``value``, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
+
+    steps = [2**power for power in reversed(range(length.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def _find_cuts(sort_keys: DataFrame, key_count: int) -> list[Row]:
     """The rows after which a chunk ends, ascending. Keys smaller than a chunk get none."""
     rows = sort_keys.count()

@@ -30,7 +30,7 @@ def build_session(
 
 def in_session(df: DataFrame, spark: SparkSession) -> DataFrame:
     """The same rows under another session of the application. A union belongs to that of its left side."""
-    return spark.range(0).select().limit(0).unionByName(df, allowMissingColumns=True)
+    return spark.range(1).select().limit(0).unionByName(df, allowMissingColumns=True)
 
 
 @contextmanager

@@ -1,12 +1,14 @@
 """Text, delimited, JSON and Parquet files, read as tables or watched as streams."""
 
 from collections.abc import Sequence
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.functions.text import non_empty
+from clickloom.sources.storage import StoragePath
 
 # Under these options text survives a round trip, with its quotes and the white space around it.
 _CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -54,9 +56,9 @@ def read_csv(
     return reader.csv(pattern, schema=schema, inferSchema=schema is None)
 
 
-def write_csv(
-    df: DataFrame, folder: str, *, header: bool = True, separator: str = ",", mode: str = "errorifexists"
-) -> None:
+def write_csv(df: DataFrame, folder: str, *, header: bool = True, separator: str = ",", replace: bool = False) -> None:
+    """Write CSV files. With ``replace``, the folder may hold an earlier export."""
+    mode = _save_mode(df.sparkSession, folder, "part-*.csv", replace)
     df.write.options(**_CSV_OPTIONS, header=header, sep=separator).csv(folder, mode=mode)
 
 
@@ -71,14 +73,25 @@ def parse_json_lines(lines: DataFrame, schema: str) -> DataFrame:
     return lines.select(*others, F.from_json("line", schema).alias("_record")).select(*others, "_record.*")
 
 
-def write_partitioned(df: DataFrame, folder: str, by: Sequence[str], mode: str = "errorifexists") -> None:
-    """Write Parquet with one folder per value of ``by``.
+def write_partitioned(df: DataFrame, folder: str, by: Sequence[str], *, replace: bool = False) -> None:
+    """Write Parquet with one folder per value of ``by``. With ``replace``, it takes the place of an earlier table.
 
     Rebalancing gives files of a useful size: small values share a task and large ones are split over many.
     """
+    mode = _save_mode(df.sparkSession, folder, f"{by[0]}=*", replace)
     df.hint("rebalance", *by).write.option("partitionOverwriteMode", "static").parquet(folder, mode, by)
 
 
+def _save_mode(spark: SparkSession, folder: str, own_entries: str, replace: bool) -> str:
+    """Allow overwriting only a folder of earlier output, so that a mistyped path costs no data."""
+    if not replace:
+        return "errorifexists"
+    for name in StoragePath(spark, folder).names():
+        if not any(fnmatch(name, pattern) for pattern in (own_entries, "_SUCCESS", "_temporary", ".*.crc")):
+            raise ValueError(f"{folder} is not replaced: it holds {name}, which is no earlier output")
+    return "overwrite"
+
+
 def watch_folder(
     spark: SparkSession,
     folder: str,

@@ -7,7 +7,7 @@ from contextlib import closing
 from typing import Protocol
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -50,7 +50,7 @@ def bulk_request(index: str, documents: Mapping[str, str]) -> str:
 
 
 class FolderIndex:
-    """A folder of JSON lines in place of a search index. Like one, it holds a single document per id."""
+    """A folder in place of a search index. Like one, it holds a single document per id."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
@@ -62,7 +62,7 @@ class FolderIndex:
     def read(self, spark: SparkSession) -> DataFrame:
         if not StoragePath(spark, self.folder).exists():
             return from_rows(spark, [], DOCUMENT_SCHEMA)
-        return spark.read.json(self.folder, schema=DOCUMENT_SCHEMA).distinct()
+        return spark.read.schema(DOCUMENT_SCHEMA).parquet(self.folder).distinct()
 
 
 class _FolderWriter:
@@ -71,20 +71,14 @@ class _FolderWriter:
     def __init__(self, uri: str):
         self._files, folder = fs.FileSystem.from_uri(uri)
         self._files.create_dir(folder)
-        name = f"{uuid.uuid4().hex}.json"
+        name = f"{uuid.uuid4().hex}.parquet"
         self._draft, self._final = f"{folder}/_{name}", f"{folder}/{name}"
-        self._stream = self._files.open_output_stream(self._draft)
+        self._schema = pa.schema({"document_id": pa.string(), "document": pa.string()})
+        self._writer = parquet.ParquetWriter(self._draft, self._schema, self._files)
 
     def write(self, documents: Mapping[str, str]) -> None:
-        lines = (json.dumps({"document_id": key, "document": text}) + "\n" for key, text in documents.items())
-        try:
-            self._stream.write("".join(lines).encode())
-        except OSError:
-            self._final = None
-            raise
+        self._writer.write_table(pa.table([list(documents), list(documents.values())], self._schema))
 
     def close(self) -> None:
-        self._stream.close()
-        # After a failed write the file may end in half a line, so it stays hidden.
-        if self._final:
-            self._files.move(self._draft, self._final)
+        self._writer.close()
+        self._files.move(self._draft, self._final)

@@ -24,10 +24,11 @@ DEFAULT_DELAY = 10 * MINUTE
 Sink = Callable[[DataFrame, int], None]
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-# State lives on disk, not on the heap, and a commit uploads only what changed.
+# State lives on disk, not on the heap. A commit uploads only what changed, and no write needs a lookup for metrics.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # On a mounted disk a plain rename is atomic, and Spark's default way starts a process for every file.
 _MOUNTED_DISK_SETTINGS = {

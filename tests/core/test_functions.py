@@ -37,7 +37,8 @@ def test_parse_web_log_time(check):
 
 
 def test_times_in_the_sessions_summer_time_gap_survive_a_round_trip(check):
-    check(times.format_time(times.parse_time("x")), {time: time for time in ("2018-10-07 02:30:00", "2018-04-01 02:30:00")})
+    skipped, repeated = "2018-10-07 02:30:00", "2018-04-01 02:30:00"
+    check(times.format_time(times.parse_time("x")), {skipped: skipped, repeated: repeated})
 
 
 def test_time_keys_and_dates(check):

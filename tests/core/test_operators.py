@@ -55,9 +55,9 @@ def test_lookup_join_splits_a_hot_key_even_between_aggregates(spark, setting):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("tolerance", [0, 5])
 def test_interval_join_equals_a_plain_range_join(table, how, tolerance):
-    rng = random.Random(3)
+    rng, keys = random.Random(3), ["a", "b", None]
     left, right = (
-        table(f"key string, {time} bigint", [(rng.choice(["a", "b", None]), rng.randint(-150, 150)) for _ in range(120)])
+        table(f"key string, {time} bigint", [(rng.choice(keys), rng.randint(-150, 150)) for _ in range(120)])
         for time in ("sent", "seen")
     )
     near = F.expr(f"key = other AND abs(sent - seen) <= {tolerance}")
@@ -77,7 +77,8 @@ def test_join_in_order_keeps_every_value_of_a_hot_key(table):
 
 def test_side_by_side_gives_empty_text_for_a_missing_side(table):
     left, right = table("k int, v int", [(1, 10), (1, 9), (1, 9), (2, 1)]), table("k int, w int", [(2, 5), (3, 6)])
-    assert_rows(lists.side_by_side({"left": left, "right": right}, "k"), [(1, "9,9,10", ""), (2, "1", "5"), (3, "", "6")])
+    paired = lists.side_by_side({"left": left, "right": right}, "k")
+    assert_rows(paired, [(1, "9,9,10", ""), (2, "1", "5"), (3, "", "6")])
 
 
 def test_set_operations_keep_repeats_and_match_nulls(table):

@@ -70,6 +70,13 @@ def test_repeated_rows_at_a_cut_are_neither_lost_nor_doubled(skewed):
     assert_rows(ordered.with_next(tripled, ["key"], ORDER, other="seq"), expected)
 
 
+def test_thousands_of_chunks_as_on_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr("clickloom.plans.chunks.ROWS_PER_CHUNK", 40)
+    rows = spark.range(100_000)
+    numbered = ordered.with_position(rows, [], [-F.col("id")], "position")
+    assert_rows(numbered.groupBy(F.col("id") + F.col("position")).count(), [(100_000, 100_000)])
+
+
 def test_empty_input(table):
     assert ordered.with_position(table(SCHEMA, []), ["key"], ORDER, "position").isEmpty()
 

@@ -42,6 +42,15 @@ def test_json_round_trip(spark, table, tmp_path, schema):
     assert_rows(files.parse_json_lines(files.read_lines(spark, f"{tmp_path}/out"), SCHEMA), AWKWARD)
 
 
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("keep me")
+    with pytest.raises(ValueError, match="notes.csv"):
+        files.write_csv(spark.range(1), str(tmp_path), replace=True)
+    with pytest.raises(ValueError, match="notes.csv"):
+        files.write_partitioned(spark.range(1).selectExpr("id", "id AS day"), str(tmp_path), ["day"], replace=True)
+    assert (tmp_path / "notes.csv").exists()
+
+
 def test_delimited_lines_never_stop_a_job(table):
     lines = table("line string", [(" 1 | a |extra",), ("one|b",), ("3",), (None,)])
     assert_rows(files.parse_delimited(lines, SCHEMA, "|"), [(1, "a"), (None, "b"), (3, None), (None, None)])

@@ -36,7 +36,10 @@ def start_by_windows(job, events):
 
 
 def test_events_are_released_in_stretches_of_time(live):
-    run = live(lambda job, events: start_in_order(job, lambda batch, rows: batch.deliver("out", rows), events), TABLE, delay=5)
+    def start(job, events):
+        return start_in_order(job, lambda batch, rows: batch.deliver("out", rows), events)
+
+    run = live(start, TABLE, delay=5)
     run.push(at(100, 104, 105, 105, 110))
     assert run.delivered("out", "ts") == [(100,), (104,)]
     run.push(at(106, 103))
@@ -101,7 +104,8 @@ def test_snapshots_skip_half_written_versions_and_remove_only_their_own(spark, t
     for batch_id in (2, 3, 10):
         snapshots.save(spark.range(batch_id), batch_id)
     (tmp_path / "after-batch-11").mkdir()
-    assert (snapshots.latest().count(), snapshots.latest(before=10).count(), snapshots.latest(before=1)) == (10, 3, None)
+    assert (snapshots.latest().count(), snapshots.latest(before=10).count()) == (10, 3)
+    assert snapshots.latest(before=1) is None
     assert sorted(int(path.name.rpartition("-")[2]) for path in tmp_path.iterdir()) == [1, 3, 10, 11]
 
 

@@ -92,9 +92,10 @@ def test_resource_is_closed_after_a_failure(numbers, resource, tmp_path):
 
 def test_window_function_receives_key_bounds_and_all_rows(table):
     def describe(key, start, end, rows):
-        return {"text": f"{key} {start}..{end}", "total": int((rows["value"] * rows["copies"]).sum())}
+        return {"text": f"{key} {start}..{end}", "total": sum(row["value"] * row["copies"] for row in rows.to_pylist())}
 
-    events = table("key string, ts bigint, value int", [("a", 0, 1), ("a", 9, 1), ("a", 9, 5), ("a", 10, 2), (None, -1, 3)])
+    values = [("a", 0, 1), ("a", 9, 1), ("a", 9, 5), ("a", 10, 2), (None, -1, 3)]
+    events = table("key string, ts bigint, value int", values)
     assert_rows(
         user_functions.apply_to_windows(events, ["key"], 10, describe, "text string, total int"),
         [("a", 0, 10, "('a',) 0..10", 7), ("a", 10, 20, "('a',) 10..20", 2), (None, -10, 0, "(None,) -10..0", 3)],

@@ -100,6 +100,12 @@ def test_visitor_estimates_are_close_to_exact_counts(spark):
     assert estimates == pytest.approx({row[:3]: row[3] for row in exact}, rel=0.05, abs=2)
 
 
+def test_repeated_and_shuffled_rows_leave_the_estimates_unchanged(spark):
+    log = read_table(spark, data_dir("sf0.1"), "user_behavior")
+    once, twice = (visitors.estimate_category_visitors(rows) for rows in (log, log.union(log.repartition(3))))
+    assert_rows(twice.drop("views"), once.drop("views"))
+
+
 def test_sample_keeps_two_fifths_of_every_behaviour_unchanged(spark):
     log = rows_of(read_table(spark, data_dir(), "user_behavior"))
     sample = rows_of(queries.behavior_bernoulli_sample(spark, data_dir()))

@@ -10,7 +10,8 @@ from clickloom.operators.sliding import Windows
 from tests.support import assert_matches_sql, assert_rows, data_dir, each_query
 
 WEB = [
-    (queries.hot_urls_stream, sql.HOT_URLS),
+    (queries.hot_urls_stream, sql.HOT_STATIC_FILES),
+    (queries.hot_pages, sql.HOT_PAGES),
     (queries.blacklist_filter_stream, sql.LINES_WITHOUT_ROBOTS),
     (queries.web_log_lateness, sql.LINE_LATENESS),
 ]
@@ -47,7 +48,8 @@ def test_matches_sql(spark, query, expected):
 @each_query(WEB)
 def test_web_jobs_match_sql_on_an_odd_log(spark, odd_log, query, expected):
     urls = [None, "", "/nodejs", "/A.CSS", "/a.css?v=1", *(f"/{name}.png" for name in "aaaabcdefgh")]
-    folder = odd_log("raw_lines", 6000, finish=lambda row: request(**row), url=urls, user=["crawler", "Probe", "", "ann"])
+    users = ["crawler", "Probe", "", "ann"]
+    folder = odd_log("raw_lines", span=6000, finish=lambda row: request(**row), url=urls, user=users)
     assert_matches_sql(query(spark, folder), expected, folder)
 
 
@@ -66,7 +68,9 @@ def test_a_ranking_is_delivered_after_a_second_and_revised_by_late_lines(live):
     assert_rows(first_window(), [(1, "/b.js", 2), (2, "/a.js", 1)])
 
 
-@pytest.mark.parametrize(("assets", "urls"), [("only", ["/a.js"]), ("exclude", ["/nodejs"]), ("all", ["/a.js", "/nodejs"])])
+@pytest.mark.parametrize(
+    ("assets", "urls"), [("only", ["/a.js"]), ("exclude", ["/nodejs"]), ("all", ["/a.js", "/nodejs"])]
+)
 def test_static_files_can_be_ranked_or_left_out(table, assets, urls):
     log = table("raw_lines", [request(5, "/a.js"), request(5, "/nodejs")])
     assert_rows(web_log.rank_hot_urls(log, Windows.tumbling(10), assets=assets).select("url"), zip(urls))
@@ -101,8 +105,8 @@ def test_cities_come_from_an_address_table_if_there_is_one(lines, table):
 
 
 def test_empty_fields_count_as_views_but_not_as_visitors(lines):
-    visits = site_visits.parse_visits(lines("d,,,north,a,", "d,1,1,north,a,x", "d,2,1,,a,x", "d,3,3,north,,x", "d,4,4,r,a"))
-    assert_rows(site_visits.site_traffic(visits, "north"), [("a", 3, 2, 1, 1)])
+    log = lines("d,,,north,a,", "d,1,1,north,a,x", "d,2,1,,a,x", "d,3,3,north,,x", "d,4,4,north,a")
+    assert_rows(site_visits.site_traffic(site_visits.parse_visits(log), "north"), [("a", 3, 2, 1, 1)])
 
 
 def test_grade_limits_are_inclusive(lines):

@@ -49,9 +49,8 @@ def test_app_events_match_sql_on_an_odd_log(spark, odd_log, query, expected):
 
 @each_query(CLICKS)
 def test_clicks_match_sql_on_an_odd_log(spark, odd_log, query, expected):
-    folder = odd_log(
-        "ad_clicks", span=2000, rows=1800, user_id=[1, 1, 1, 1, 2, None], ad_id=[7] * 9 + [None], province=["a", "A", None]
-    )
+    users, ads = [1, 1, 1, 1, 2, None], [7] * 9 + [None]
+    folder = odd_log("ad_clicks", span=2000, rows=1800, user_id=users, ad_id=ads, province=["a", "A", None])
     assert_matches_sql(query(spark, folder), expected, folder)
 
 

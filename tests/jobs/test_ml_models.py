@@ -88,7 +88,8 @@ def test_elastic_net_comes_close_to_coordinate_descent(spark, points):
     weights = np.array([terms[f"x{j}"] for j in range(12)])
     errors = y - x @ weights - terms["intercept"]
     assert objective(errors, weights * x.std(0)) <= 1.01 * objective(y - y.mean() - z @ best, best)
-    assert (terms["rmse"], terms["r2"]) == pytest.approx((np.sqrt(np.mean(errors**2)), 1 - np.mean(errors**2) / y.var()))
+    mse = np.mean(errors**2)
+    assert (terms["rmse"], terms["r2"]) == pytest.approx((np.sqrt(mse), 1 - mse / y.var()))
 
 
 def test_elastic_net_reports_a_falling_objective_and_residuals(labelled):
@@ -96,7 +97,8 @@ def test_elastic_net_reports_a_falling_objective_and_residuals(labelled):
     trained = regression.train_elastic_net(usable, max_iterations=4)
     history = trained.report["objective_history"]
     assert len(history) == 5 and history == sorted(history, reverse=True)
-    assert_rows(regression.residuals(trained.model, usable).selectExpr("sqrt(avg(residual * residual))"), [[trained.report["rmse"]]])
+    rmse = regression.residuals(trained.model, usable).selectExpr("sqrt(avg(residual * residual))")
+    assert_rows(rmse, [(trained.report["rmse"],)])
 
 
 def test_logistic_regression_reaches_the_least_log_loss(scored):
@@ -162,6 +164,12 @@ def test_forest_beats_the_majority_and_repeats(scored):
     assert result.equals(scored(queries.random_forest)[0])
 
 
+def test_regression_forest_beats_the_mean_on_held_out_samples(scored, points):
+    result, _ = scored(queries.forest_regression, 0.3, np.isfinite(points["response"]))
+    tested = result[result["held_out"]]
+    assert ((tested["prediction"] - tested["response"]) ** 2).mean() < tested["response"].var() / 2
+
+
 def test_categories_are_unordered_and_odd_codes_form_their_own(table):
     classes = {0.0: 1.0, 1.0: 0.0, 2.0: 1.0, 3.0: 0.0, 1.5: 1.0, -1.0: 1.0, 99.0: 1.0}
     rows = [(sample, label, None, [code]) for sample, (code, label) in enumerate(list(classes.items()) * 20)]
@@ -213,14 +221,19 @@ def test_recommender_fits_the_given_ratings(spark):
     assert np.mean((result["prediction"].to_numpy() - result["rating"].to_numpy()) ** 2) <= result["rating"].var() / 4
 
 
-def test_recommender_predicts_pairs_it_has_not_seen(table):
+@pytest.mark.parametrize("ratings_per_number", [10_000, 200])
+def test_recommender_predicts_unseen_pairs_also_when_a_hot_user_is_split(table, monkeypatch, ratings_per_number):
+    monkeypatch.setattr(recommender, "RATINGS_PER_NUMBER", ratings_per_number)
     rng, base = np.random.default_rng(1), 2**40
     truth = rng.uniform(0.5, 1.5, (60, 2)) @ rng.uniform(0.5, 1.5, (2, 40))
-    rows = [(base + user, base * 2 + item, float(rating), rng.random() < 0.2) for (user, item), rating in np.ndenumerate(truth)]
-    ratings = table("user_id bigint, product_id bigint, rating double, held_out boolean", rows)
+    rows = [(base + user, base + item, rating, rng.random() < 0.2) for (user, item), rating in np.ndenumerate(truth)]
+    rows += rows[:40] * 30
+    schema = "seq int, user_id bigint, product_id bigint, rating double, held_out boolean"
+    ratings = table(schema, [(seq, *row) for seq, row in enumerate(rows)])
     model = recommender.train_recommender(ratings.where("NOT held_out"), factors=2)
+    assert model.users.count() == 60
     assert model.mean_squared_error(ratings.where("held_out")) < truth.var() / 10
-    assert_rows(model.predict(table("user_id bigint, product_id bigint", [(1, base * 2)])), [(1, base * 2, None)])
+    assert_rows(model.predict(table("user_id bigint, product_id bigint", [(1, base)])), [(1, base, None)])
 
 
 def test_documents_of_one_language_share_topics(spark):

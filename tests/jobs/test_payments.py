@@ -79,7 +79,7 @@ def test_a_later_pay_replaces_a_timeout(live, grace, second_status):
 def test_the_join_delivers_pairs_at_once_and_forgets_old_rows(live):
     run = live(receipts.start_receipt_join, "order_events", "receipts")
     query = run.push([pay(1, 100), pay(2, 100), pay(3, 100)], [receipt(1, 95), receipt(2, 105), receipt(3, 106)])
-    held = query.lastProgress.stateOperators[0].numRowsTotal
+    held = sum(progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress)
     assert run.delivered("matched", "order_id") == [(1,), (2,)]
     query = run.push([pay(4, 900)], [receipt(5, 900)])
     assert sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress) == held > 0

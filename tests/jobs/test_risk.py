@@ -47,7 +47,11 @@ def test_late_events_within_the_delay_make_and_break_alerts(live):
 @pytest.mark.parametrize("schema", [SCHEMAS["login_events"], None])
 def test_ip_export_reads_matching_files_and_replaces_its_output(spark, tmp_path, schema):
     # Made-up logins from private addresses.
-    files = {"a.csv": "1,7,10.0.0.1,fail,5\n4,7,,fail,8", "b.csv": "2,7,10.0.0.2,fail,6", "c.tmp": "3,7,10.0.0.3,fail,7"}
+    files = {
+        "a.csv": "1,7,10.0.0.1,fail,5\n4,7,,fail,8",
+        "b.csv": "2,7,10.0.0.2,fail,6",
+        "c.tmp": "3,7,10.0.0.3,fail,7",
+    }
     for name, rows in files.items():
         (tmp_path / name).write_text(f"seq,user_id,ip,event_type,ts\n{rows}\n")
     for _ in range(2):

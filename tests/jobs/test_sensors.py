@@ -79,6 +79,18 @@ def test_a_jump_of_exactly_the_limit_is_no_alert(table):
     assert_rows(jumps, [(3, "s", 3, 60.0, 49.75)])
 
 
+def test_high_and_low_readings_have_outputs_of_their_own_shapes(live):
+    run = live(alerts.start_statuses, "sensor_readings")
+    run.push(series((1, 30), (2, 30.25)))
+    assert (run.delivered("low"), run.delivered("high")) == ([(1, "s", "healthy")], [(2, "s", 30.25, "warning")])
+
+
+def test_freezing_readings_are_diverted(live):
+    run = live(alerts.start_freezing_alerts, "sensor_readings")
+    run.push(series((1, 32), (2, 31.75)))
+    assert (run.delivered("main", "seq"), run.delivered("alerts", "message")) == ([(1,)], [("freezing alert for s",)])
+
+
 def test_any_fold_carries_its_state_across_batches(live, table):
     trail = Fold("trail string", lambda state, row: (f"{state.trail if state else ''}{row.temperature:.0f}",))
     rows, expected = series((11, 2), (10, 1), (20, 3), (30, 4)), [("1",), ("12",), ("123",), ("1234",)]
