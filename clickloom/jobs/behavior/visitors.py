@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.times import HOUR, utc_date
 from clickloom.jobs.behavior.events import VIEW, events_of
-from clickloom.operators.sliding import Windows, sliding_counts
+from clickloom.operators.sliding import Windows
 from clickloom.streaming.job import StreamJob
-from clickloom.streaming.windows import start_revised_report, window_aggregates, window_distinct_counts
+from clickloom.streaming.windows import start_revised_report, tumbling_aggregates, tumbling_distinct_counts
 
 # The visitor bitmap: how many bits it has, and the multiplier of the hash that picks a user's bit.
 BITMAP_BITS = 2**29
@@ -30,14 +30,14 @@ def count_traffic(events: DataFrame, size: int = HOUR) -> DataFrame:
 def start_page_views(job: StreamJob, events: DataFrame, size: int = HOUR) -> StreamingQuery:
     """Deliver ``window_end, pv`` to ``counts`` when event time passes a window's end."""
     views = events_of(events, VIEW, "ts")
-    counts = window_aggregates(job, views, [], Windows.tumbling(size), F.count("*").alias("pv"))
+    counts = tumbling_aggregates(job, views, [], size, F.count("*").alias("pv"))
     return job.start_output("counts", counts)
 
 
 def start_unique_visitors(job: StreamJob, events: DataFrame, size: int = HOUR) -> StreamingQuery:
     """Deliver ``window_end, uv``, the exact number of viewing users, to ``counts`` when a window ends."""
     views = events_of(events, VIEW, "user_id", "ts")
-    counts = window_distinct_counts(job, views, "user_id", Windows.tumbling(size))
+    counts = tumbling_distinct_counts(job, views, "user_id", size)
     return job.start_output("counts", counts.withColumnRenamed("n_distinct", "uv"))
 
 
@@ -56,13 +56,11 @@ def start_bitmap_visitors(
     )
 
     def report(words: DataFrame, windows: Windows) -> DataFrame:
-        set_bits = words.groupBy("pane_end").agg(F.sum("n").alias("n"))
-        return sliding_counts(set_bits, [], windows).withColumnRenamed("n", "uv")
+        touched = words.where(F.col("pane_end") > windows.after)
+        return touched.groupBy(F.col("pane_end").alias("window_end")).agg(F.sum("n").alias("uv"))
 
-    bits_in_word = F.bit_count(F.bit_or("mask"))
-    return start_revised_report(
-        job, "counts", marks, ["word"], Windows.tumbling(size), report, wait=None, measure=bits_in_word
-    )
+    set_bits = "bit_count(bit_or(mask)) AS n"
+    return start_revised_report(job, "counts", marks, ["word"], Windows.tumbling(size), report, set_bits, wait=None)
 
 
 def user_bit(bits: int = BITMAP_BITS) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs.commerce import categories, journeys, products, sessions, tasks
 from clickloom.jobs.commerce.parameters import TaskParameters
-from clickloom.plans.scratch import application_folder, materialize
+from clickloom.plans.scratch import lasting_folder, materialize
 from clickloom.sources.reports import FolderReports
 from clickloom.sources.tables import read_table, read_tables
 
@@ -122,4 +122,4 @@ def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reports(spark: SparkSession) -> FolderReports:
-    return FolderReports(spark, application_folder(spark, "reports"))
+    return FolderReports(spark, lasting_folder(spark, "reports"))

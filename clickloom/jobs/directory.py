@@ -15,7 +15,7 @@ from clickloom.jobs.marketing import ad_clicks, app_events
 from clickloom.jobs.payments import orders, receipts
 from clickloom.jobs.risk import logins
 from clickloom.jobs.sensors import alerts, readings
-from clickloom.jobs.words import counts, searches
+from clickloom.jobs.words import counts, recent
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -43,7 +43,8 @@ LIVE_JOBS = {
     "freezing_temperatures": (alerts.start_freezing_alerts, ["sensor_readings"]),
     "sensor_statuses": (alerts.start_statuses, ["sensor_readings"]),
     "min_temperatures": (readings.start_min_temperatures, ["sensor_readings"]),
-    "search_words": (searches.start_recent_search_words, ["visit_actions"]),
+    "search_words": (recent.start_recent_search_words, ["visit_actions"]),
+    "recent_words": (recent.start_recently_arrived_words, [LINES]),
     "word_totals": (counts.start_running_counts, [LINES]),
 }
 

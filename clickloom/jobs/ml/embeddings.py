@@ -26,22 +26,24 @@ def train_word_vectors(
     ``max_vocabulary`` words.
     """
     texts = use_all_cores(documents.where(F.isnotnull("text")).select("text"))
-    sentences = texts.select(letter_runs("text").alias("words"))
     estimator = Word2Vec(
         inputCol="words",
         vectorSize=size,
-        minCount=max(min_count, _lowest_count_that_fits(sentences, max_vocabulary)),
+        minCount=_lowest_count_that_fits(texts, min_count, max_vocabulary),
         numPartitions=documents.sparkSession.sparkContext.defaultParallelism,
         seed=seed,
     )
-    return estimator.fit(sentences).getVectors().select("word", vector_to_array(F.col("vector")).alias("embedding"))
+    vectors = estimator.fit(texts.select(letter_runs("text").alias("words"))).getVectors()
+    return vectors.select("word", vector_to_array(F.col("vector")).alias("embedding"))
 
 
-def _lowest_count_that_fits(sentences: DataFrame, max_vocabulary: int) -> int:
-    counts = sentences.select(F.explode("words").alias("word")).groupBy("word").count()
+def _lowest_count_that_fits(texts: DataFrame, min_count: int, max_vocabulary: int) -> int:
+    occurrences = texts.select(F.explode(letter_runs("text")).alias("word"))
+    counts = occurrences.groupBy("word").count().where(F.col("count") >= min_count)
     histogram = materialize(counts.groupBy("count").agg(F.count("*").alias("words")))
     at_least = with_running_sum(histogram, [], [-F.col("count")], "vocabulary", "words")
-    return at_least.where(F.col("vocabulary") > max_vocabulary).selectExpr("coalesce(max(count), 0) + 1").first()[0]
+    too_low = at_least.where(F.col("vocabulary") > max_vocabulary).agg(F.max("count")).first()[0]
+    return min_count if too_low is None else too_low + 1
 
 
 def nearest_words(word_vectors: DataFrame, word: str, places: int = 30) -> DataFrame:

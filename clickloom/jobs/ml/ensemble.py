@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.jobs.ml.classifiers import SCALED, fit_scaler, score_of_class_one
 from clickloom.jobs.ml.evaluation import class_metrics, measure
 from clickloom.jobs.ml.models import Trained, fit_model
-from clickloom.jobs.ml.samples import SEED, VECTOR, balance
+from clickloom.jobs.ml.samples import SEED, VECTOR, Balance
 from clickloom.plans.scratch import cached
 
 VOTE_THRESHOLD = 0.55
@@ -21,15 +21,16 @@ def train_ensemble(
 ) -> Trained:
     """Standardise, balance the classes and project, then fit a logistic classifier and a regression forest."""
     with cached(samples.select("sample_id", "label", VECTOR)) as training:
-        scaler = fit_scaler(training)
+        scaler, balance = fit_scaler(training), Balance.of(training)
         scaled = scaler.transform(training)
-        pca = PCA(k=components, inputCol=SCALED, outputCol="components").fit(balance(scaled))
-        projected = balance(pca.transform(scaled))
-        logistic = LogisticRegression(featuresCol="components", regParam=l2)
+        pca = PCA(k=components, inputCol=SCALED, outputCol="components").fit(balance.apply(scaled))
+        projected = pca.transform(scaled).withColumn("copies", balance.copies())
+        logistic = LogisticRegression(featuresCol="components", weightCol="copies", regParam=l2)
         forest = RandomForestRegressor(
             featuresCol="components", predictionCol="forest_score", numTrees=trees, maxDepth=depth, seed=seed
         )
-        model = PipelineModel([scaler, pca, fit_model(logistic, projected), fit_model(forest, projected)])
+        voters = [fit_model(logistic, projected), fit_model(forest, balance.apply(projected))]
+        model = PipelineModel([scaler, pca, *voters])
         signalled_class = F.expr("CASE verdict WHEN 1 THEN 1 WHEN -1 THEN 0 END")
         return Trained(model, measure(signals(model, training), class_metrics(signalled_class)))
 

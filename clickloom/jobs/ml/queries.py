@@ -20,7 +20,7 @@ from clickloom.jobs.ml import (
 )
 from clickloom.jobs.ml.classifiers import predicted_class, score_of_class_one, with_probability
 from clickloom.jobs.ml.models import Trained, load_model, publish_report
-from clickloom.jobs.ml.samples import FEATURE_COUNT, SEED, balance, complete, hold_out, labelled, with_response
+from clickloom.jobs.ml.samples import FEATURE_COUNT, SEED, Balance, complete, hold_out, labelled, with_response
 from clickloom.operators.sampling import with_split
 from clickloom.plans.scratch import scratch_folder
 from clickloom.sources.tables import from_rows, read_feed, read_table
@@ -43,7 +43,8 @@ def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies of the samples in numbers that make both classes about equally large."""
-    return balance(labelled(_points(spark, data_dir))).select("sample_id", "copy_no", "label")
+    samples = labelled(_points(spark, data_dir))
+    return Balance.of(samples).apply(samples).select("sample_id", "copy_no", "label")
 
 
 def vector_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Choosing and dividing the samples ``sample_id, label, response, features`` that models learn from."""
 
+from dataclasses import dataclass
+
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import is_finite, unit_hash
@@ -12,7 +14,7 @@ FEATURE_COUNT = 12
 VECTOR = "vector"
 SEED = 1
 
-_COPIES_PER_TASK = 10_000
+_COPIES_PER_LOT = 10_000
 
 
 def complete(points: DataFrame, width: int = FEATURE_COUNT) -> DataFrame:
@@ -33,19 +35,31 @@ def hold_out(samples: DataFrame, share: float, seed: int = SEED) -> DataFrame:
     return samples.withColumn("held_out", unit_hash(["sample_id"], seed) < share)
 
 
-def balance(samples: DataFrame, base: int = 5) -> DataFrame:
-    """Copy the larger of classes 0 and 1 ``base`` times and the smaller proportionally more, rounded down.
+@dataclass(frozen=True)
+class Balance:
+    """How many copies of each sample make classes 0 and 1 about equally large."""
+
+    of_zeros: int
+    of_ones: int
+
+    @classmethod
+    def of(cls, samples: DataFrame, base: int = 5) -> "Balance":
+        """``base`` copies for the larger class, and proportionally more, rounded down, for the smaller."""
+        sizes = samples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+        return cls(*(base * max(sizes) // size if size else base for size in sizes))
+
+    def copies(self) -> Column:
+        """A sample's number of copies. An estimator that takes weights can use it in place of real copies."""
+        return F.when(F.col("label") == 0, self.of_zeros).otherwise(self.of_ones)
 
-    ``copy_no`` numbers a sample's copies from 1.
-    """
-    sizes = samples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
-    of_zeros, of_ones = (base * max(sizes) // size if size else base for size in sizes)
-    copies = F.when(F.col("label") == 0, of_zeros).otherwise(of_ones)
-    if max(of_zeros, of_ones) <= _COPIES_PER_TASK:
-        return samples.withColumn("copy_no", F.explode(F.sequence(F.lit(1), copies)))
+    def apply(self, samples: DataFrame) -> DataFrame:
+        """Make the copies, numbered from 1 in ``copy_no``."""
+        copies = self.copies()
+        if max(self.of_zeros, self.of_ones) <= _COPIES_PER_LOT:
+            return samples.withColumn("copy_no", F.explode(F.sequence(F.lit(1), copies)))
 
-    # A very rare class would be multiplied by the few tasks that hold it, so lots of copies are dealt out first.
-    lots = samples.withColumn("_lot", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_TASK))))
-    dealt = lots.repartition(samples.sparkSession.sparkContext.defaultParallelism, "sample_id", "_lot")
-    numbers = F.sequence("_lot", F.least(F.col("_lot") + (_COPIES_PER_TASK - 1), copies))
-    return dealt.withColumn("copy_no", F.explode(numbers)).drop("_lot")
+        # A very rare class would be multiplied by the few tasks that hold it, so lots of copies are dealt out first.
+        lots = samples.withColumn("_lot", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_LOT))))
+        dealt = lots.repartition(samples.sparkSession.sparkContext.defaultParallelism, "sample_id", "_lot")
+        numbers = F.sequence("_lot", F.least(F.col("_lot") + (_COPIES_PER_LOT - 1), copies))
+        return dealt.withColumn("copy_no", F.explode(numbers)).drop("_lot")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs.warehouse import orders
-from clickloom.plans.scratch import application_folder
+from clickloom.plans.scratch import lasting_folder
 from clickloom.sources.reports import FolderReports
 from clickloom.sources.tables import read_table
 
@@ -15,5 +15,5 @@ def order_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_orders_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append and return the three largest orders of each priority."""
-    store = FolderReports(spark, application_folder(spark, "reports"))
+    store = FolderReports(spark, lasting_folder(spark, "reports"))
     return orders.append_largest_orders(read_table(spark, data_dir, "orders"), store).drop("task_id")

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.jobs.words import searches
+from clickloom.jobs.words import recent
 from clickloom.streaming.backfill import StoredLog, backfill
 
 
 def recent_search_words_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream how often each word was searched for in the past 15 seconds, every five seconds."""
-    log = StoredLog(spark, data_dir, "visit_actions", searches.action_seconds())
-    return backfill(searches.start_recent_search_words, log).read("counts")
+    log = StoredLog(spark, data_dir, "visit_actions", recent.action_seconds())
+    return backfill(recent.start_recent_search_words, log).read("counts")

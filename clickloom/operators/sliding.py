@@ -78,6 +78,15 @@ def sliding_distinct_counts(panes: DataFrame, keys: Sequence[str], member: str,
     return _each_window(_levels(net, keys, measures, windows), windows)
 
 
+def sliding_aggregates(panes: DataFrame, keys: Sequence[str], windows: Windows, *aggregates: Column) -> DataFrame:
+    """``window_end, keys, aggregates`` for measures such as a minimum, from which a pane cannot be taken out again.
+
+    Each pane is copied into all of its windows, so their overlap should be small.
+    """
+    spans = panes.withColumns(_span(F.col("pane_end"), F.col("pane_end") + windows.size, windows))
+    return _each_window(spans.where("_first <= _last"), windows).groupBy("window_end", *keys).agg(*aggregates)
+
+
 def _count_changes(panes: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
     """A pane enters in its own block, is there when the next block opens, and leaves in that one."""
     pane, n = F.col("pane_end"), F.col("n")
@@ -115,14 +124,18 @@ def _levels(changes: DataFrame, keys: Sequence[str], measures: Sequence[str], wi
     in_block = Window.partitionBy(*keys, "_block").orderBy("_at")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
     next_change = F.coalesce(F.lead("_at").over(in_block), F.col("_block") + windows.size)
+    sums = {name: F.sum(name).over(so_far) for name in measures}
+    levels = changes.withColumns(sums | _span(F.col("_at"), next_change, windows))
+    return levels.select("_first", "_last", *keys, *measures).where("n > 0 AND _first <= _last")
+
+
+def _span(start: Column, stop: Column, windows: Windows) -> dict[str, Column]:
+    """The wanted window ends from ``start`` up to but excluding ``stop``."""
     first_wanted = (windows.after // windows.slide + 1) * windows.slide
-    levels = changes.select(
-        F.greatest("_at", F.lit(first_wanted)).alias("_first"),
-        F.least(next_change - windows.slide, F.lit(windows.until)).alias("_last"),
-        *keys,
-        *(F.sum(name).over(so_far).alias(name) for name in measures),
-    )
-    return levels.where("n > 0 AND _first <= _last")
+    return {
+        "_first": F.greatest(start, F.lit(first_wanted)),
+        "_last": F.least(stop - windows.slide, F.lit(windows.until)),
+    }
 
 
 def _each_window(levels: DataFrame, windows: Windows) -> DataFrame:

@@ -9,8 +9,9 @@ import math
 from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from clickloom.functions.columns import ColumnOrName, all_of, as_column
 
@@ -26,6 +27,11 @@ ROWS_PER_CHUNK = 4_000_000
 MAX_CHUNKS = 10_000
 SAMPLES_PER_CHUNK = 20
 
+_LOSSLESS_JSON = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def with_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Add the ``CHUNK_COLUMNS``. ``order`` lists ascending expressions; rows that tie in it stay together.
@@ -38,8 +44,7 @@ def with_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
     if not cuts:
         return in_one_chunk(df)
 
-    cut_type = f"array<{sort_keys.schema.simpleString()}>"
-    cut_array = F.array(*(F.struct(*map(F.lit, cut)) for cut in cuts)).cast(cut_type)
+    cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sort_keys.schema), _LOSSLESS_JSON)
     sort_key, below = F.struct(*parts), F.col("_cuts_below")
 
     def in_same_group(cut: Column) -> Column:
@@ -72,17 +77,18 @@ def _count_below(ascending: Column, length: int, value: Column) -> Column:
     return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
-def _find_cuts(sort_keys: DataFrame, key_count: int) -> list[Row]:
-    """The rows after which a chunk ends, ascending. Keys smaller than a chunk get none."""
+def _find_cuts(sort_keys: DataFrame, key_count: int) -> list[str]:
+    """The rows after which a chunk ends, ascending and as JSON. Keys smaller than a chunk get none."""
     rows = sort_keys.count()
     if rows <= SAMPLES_PER_CHUNK:
         return []
     cores = sort_keys.sparkSession.sparkContext.defaultParallelism
     chunks = min(MAX_CHUNKS, max(2 * cores, math.ceil(rows / ROWS_PER_CHUNK)))
     wanted = chunks * SAMPLES_PER_CHUNK
-    sample = sort_keys.sample(min(1.0, wanted / rows), seed=0).orderBy(*sort_keys.columns).take(2 * wanted)
+    drawn = sort_keys.sample(min(1.0, wanted / rows), seed=0)
+    sample = drawn.select("*", F.to_json(F.struct("*"), _LOSSLESS_JSON)).orderBy(*drawn.columns).take(2 * wanted)
 
     cuts = []
     for _, group in groupby(sample, key=lambda row: row[:key_count]):
-        cuts += list(group)[SAMPLES_PER_CHUNK - 1 :: SAMPLES_PER_CHUNK]
-    return [cut for cut, _ in groupby(cuts)]
+        cuts += [row[-1] for row in group][SAMPLES_PER_CHUNK - 1 :: SAMPLES_PER_CHUNK]
+    return list(dict.fromkeys(cuts))

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.session import session_settings
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -21,9 +23,14 @@ def shared_root(spark: SparkSession) -> str:
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """A shared path that is the same for every application."""
+    return f"{shared_root(spark)}/clickloom/{name}"
+
+
 def application_folder(spark: SparkSession, name: str) -> str:
     """A shared path that stays the same for as long as the Spark application runs."""
-    return f"{shared_root(spark)}/clickloom/{spark.sparkContext.applicationId}/{name}"
+    return lasting_folder(spark, f"{spark.sparkContext.applicationId}/{name}")
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
@@ -40,7 +47,9 @@ def materialize(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the actions inside the block, then release it."""
-    df.persist(level)
+    # Otherwise the cache keeps every shuffle partition, however small, and each becomes a task and a file.
+    with session_settings(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        df.persist(level)
     try:
         yield df
     finally:

@@ -11,6 +11,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every Column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -33,15 +34,23 @@ def in_session(df: DataFrame, spark: SparkSession) -> DataFrame:
     return spark.range(1).select().limit(0).unionByName(df, allowMissingColumns=True)
 
 
+def not_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``defaults`` for which the session's owner has set no value."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
-def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``settings`` that the session's owner has not chosen."""
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings within the block only."""
     with _settings_lock:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        before = {key: spark.conf.get(key, None) for key in settings}
         try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

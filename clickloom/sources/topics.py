@@ -29,7 +29,7 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as Parquet files of at most ``segment_size`` messages.
 
-    Publishing a batch again replaces it, so delivery is exactly once.
+    Publishing a batch again replaces it, so the topic holds each batch once.
     """
 
     folder: str

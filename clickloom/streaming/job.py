@@ -1,7 +1,8 @@
 """Running a streaming query with a checkpoint and named outputs that are safe to write twice."""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from clickloom.functions.times import MINUTE
 from clickloom.operators.ranking import last_per_key
 from clickloom.operators.sliding import FOREVER
 from clickloom.plans.scratch import cached
-from clickloom.session import fallback_settings, in_session
+from clickloom.session import in_session, not_chosen, session_settings
 from clickloom.sources.storage import StoragePath
 from clickloom.sources.tables import from_rows
 from clickloom.streaming.clock import FIRST_SECOND, LAST_SECOND, EventClock
@@ -23,6 +24,11 @@ DEFAULT_DELAY = 10 * MINUTE
 # Receives one micro-batch of an output and its batch id; after a failure, possibly the same batch again.
 Sink = Callable[[DataFrame, int], None]
 
+# Results depend on these: time advances with the slowest input, and windows close without waiting for more rows.
+_REQUIRED_SETTINGS = {
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+}
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 # State lives on disk, not on the heap. A commit uploads only what changed, and no write needs a lookup for metrics.
 _STATE_SETTINGS = {
@@ -78,7 +84,7 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval} seconds")
-        with fallback_settings(self.spark, self._settings()):
+        with session_settings(self.spark, self._settings()):
             return writer.start()
 
     def start_output(self, output: str, stream: DataFrame, mode: str = "append") -> StreamingQuery:
@@ -144,7 +150,8 @@ class StreamJob:
         # Nothing merges the partitions of a stateful stream, and each commits files in every batch.
         partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         on_mounted_disk = StoragePath(self.spark, self.folder).uri().startswith("file:")
-        return _STATE_SETTINGS | partitions | (_MOUNTED_DISK_SETTINGS if on_mounted_disk else {})
+        tuning = _STATE_SETTINGS | partitions | (_MOUNTED_DISK_SETTINGS if on_mounted_disk else {})
+        return not_chosen(self.spark, tuning) | _REQUIRED_SETTINGS
 
 
 class MicroBatch:
@@ -170,6 +177,13 @@ class MicroBatch:
         """Whether this is the first batch to know all events up to and including ``second``."""
         return (second >= self.since) & (second < self.until)
 
+    @contextmanager
+    def computed(self) -> Iterator[DataFrame]:
+        """The batch's rows, cached and computed in full. Spark commits its state only then, used or not."""
+        with cached(self.rows) as rows:
+            rows.count()
+            yield rows
+
     def deliver(self, output: str, rows: DataFrame) -> None:
         self.job.deliver(output, rows, self.id)
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.operators.lists import each_copy
-from clickloom.plans.scratch import cached
 from clickloom.streaming.clock import EVENT_TIME
 from clickloom.streaming.job import MicroBatch, StreamJob
 
@@ -33,9 +32,7 @@ def start_in_order(job: StreamJob, step: Step, *streams: DataFrame, counted: boo
     settled = merged.groupBy(F.window(EVENT_TIME, "1 second"), *columns).agg(F.count("*").alias("copies"))
 
     def handle(batch: MicroBatch) -> None:
-        with cached(batch.rows) as events:
-            # Spark commits its state only when the batch is computed, so it is, even if nothing is due.
-            events.count()
+        with batch.computed() as events:
             if batch.until > batch.since:
                 step(batch, events if counted else each_copy(events))
 

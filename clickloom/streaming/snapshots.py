@@ -4,36 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.sources.storage import StoragePath
 
-_PREFIX = "after-batch-"
+_PREFIX = "version-"
 
 
 class Snapshots:
-    """Parquet versions of one table, each named for the batch that wrote it.
-
-    A batch reads only versions from before its own, so running it twice gives the same result.
-    """
+    """Numbered Parquet versions of one table. A version counts only once it is completely written."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self._written: set[int] = set()
 
-    def latest(self, before: float = float("inf")) -> DataFrame | None:
-        """The newest complete version from a batch below ``before``, if there is one."""
+    def latest_version(self, before: float = float("inf")) -> int | None:
         names = StoragePath(self.spark, self.folder).names()
-        batches = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-        for batch_id in sorted(batches, reverse=True):
-            if batch_id < before and StoragePath(self.spark, f"{self._version(batch_id)}/_SUCCESS").exists():
-                return self.spark.read.parquet(self._version(batch_id))
+        versions = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        for version in sorted(versions, reverse=True):
+            if version < before and StoragePath(self.spark, f"{self._path(version)}/_SUCCESS").exists():
+                return version
         return None
 
-    def save(self, df: DataFrame, batch_id: int) -> None:
-        """Write a version. Of those that this object wrote, only the one a retry would need stays with it."""
-        df.write.parquet(self._version(batch_id), mode="overwrite")
-        self._written.add(batch_id)
+    def latest(self, before: float = float("inf")) -> DataFrame | None:
+        """The newest version below ``before``, if there is one."""
+        version = self.latest_version(before)
+        return None if version is None else self.spark.read.parquet(self._path(version))
+
+    def save(self, df: DataFrame, version: int) -> None:
+        """Write a version. Of the others that this object wrote, only the one that a retry would read is kept."""
+        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._path(version), mode="overwrite")
+        self._written.add(version)
         for superseded in sorted(self._written)[:-2]:
-            StoragePath(self.spark, self._version(superseded)).remove()
+            StoragePath(self.spark, self._path(superseded)).remove()
             self._written.remove(superseded)
 
-    def _version(self, batch_id: int) -> str:
-        return f"{self.folder}/{_PREFIX}{batch_id}"
+    def _path(self, version: int) -> str:
+        return f"{self.folder}/{_PREFIX}{version}"

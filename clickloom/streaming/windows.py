@@ -1,4 +1,7 @@
-"""Event-time windows on streams. Events have their time, in epoch seconds, in ``ts``."""
+"""Event-time windows on streams. Events have their time, in epoch seconds, in ``ts``.
+
+Spark's state only ever holds tumbling windows. Sliding ones are put together from those, as panes, when they are due.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -15,36 +18,39 @@ from clickloom.streaming.job import MicroBatch, StreamJob
 Report = Callable[[DataFrame, Windows], DataFrame]
 
 
-def window_aggregates(
-    job: StreamJob, events: DataFrame, keys: Sequence[str], windows: Windows, *aggregates: Column
+def tumbling_aggregates(
+    job: StreamJob, events: DataFrame, keys: Sequence[str], size: int, *aggregates: Column
 ) -> DataFrame:
-    """The stream ``window_end, keys, aggregates``. Events are copied per window, so overlap should be small."""
-    return _with_window_end(_by_window(job, events, keys, windows, job.delay).agg(*aggregates))
+    """The stream ``window_end, keys, aggregates``."""
+    return _by_window(job, events, keys, size, job.delay).agg(*aggregates).drop("window")
 
 
-def window_distinct_counts(job: StreamJob, events: DataFrame, member: str, windows: Windows) -> DataFrame:
+def tumbling_distinct_counts(job: StreamJob, events: DataFrame, member: str, size: int) -> DataFrame:
     """The stream ``window_end, n_distinct``, counted exactly.
 
     Unlike ``dropDuplicates``, the first aggregate merges a hot member's events before they are shuffled.
     """
-    members = _by_window(job, events, [member], windows, job.delay).count()
-    return _with_window_end(members.groupBy("window", "_clock_error").agg(F.count("*").alias("n_distinct")))
+    members = _by_window(job, events, [member], size, job.delay).count()
+    return members.groupBy("window", "window_end").agg(F.count("*").alias("n_distinct")).drop("window")
 
 
 def start_sliding_report(
-    job: StreamJob, output: str, events: DataFrame, keys: Sequence[str], windows: Windows, report: Report
+    job: StreamJob,
+    output: str,
+    events: DataFrame,
+    keys: Sequence[str],
+    windows: Windows,
+    report: Report,
+    measure: str = "count(*) AS n",
 ) -> StreamingQuery:
-    """Deliver each window once, when the watermark passes its end. State holds panes, not windows."""
+    """Deliver each window once, when the watermark passes its end. ``measure`` is the aggregate of a pane."""
 
     def handle(batch: MicroBatch) -> None:
-        with cached(batch.rows) as panes:
-            # Spark commits its state only when the batch is computed, so it is, even if nothing is due.
-            panes.count()
+        with batch.computed() as panes:
             if _closed_by(batch.until, windows) > _closed_by(batch.since, windows):
                 deliver_closed_windows(batch, output, panes, windows, report)
 
-    counts = F.count("*").alias("n")
-    return job.start(_pane_stream(job, events, keys, windows, counts, job.delay), handle)
+    return job.start(_pane_stream(job, events, keys, windows, measure, job.delay), handle)
 
 
 def deliver_closed_windows(
@@ -64,45 +70,49 @@ def start_revised_report(
     keys: Sequence[str],
     windows: Windows,
     report: Report,
+    measure: str = "count(*) AS n",
     *,
     wait: int | None,
     lateness: int = 0,
-    measure: Column | None = None,
 ) -> StreamingQuery:
     """Deliver windows early, and deliver them again when further events reach them.
 
     A window is first delivered ``wait`` seconds of event time after its end or, with ``None``, as soon as it holds
-    an event. Events revise it for ``lateness`` more seconds, or for the job's delay if that is longer. ``measure``
-    replaces the count of a pane's events; it must never fall as events are added.
+    an event. Events revise it for ``lateness`` more seconds, or for the job's delay if that is longer. A pane's
+    ``measure`` must be called ``n`` and never fall as events are added.
     """
     # A window stays open to events of its first pane, which ended almost a whole window earlier.
     delay = max(job.delay, windows.size - windows.slide + (wait or 0) + lateness + 1)
 
-    def due(watermark: int) -> int:
+    def due_by(watermark: int) -> int:
         return FOREVER if wait is None else watermark + delay - wait
 
     def handle(batch: MicroBatch) -> None:
         with cached(batch.rows) as changed:
             first_changed = changed.agg(F.min("pane_end")).first()[0]
-            after = due(batch.since) if first_changed is None else min(due(batch.since), first_changed - 1)
-            if first_changed is None and after >= due(batch.until) and batch.id > 0:
-                return
-            panes = changed
-            if (earlier := batch.carried("panes")) is not None:
-                panes = earlier.unionByName(changed).groupBy("pane_end", *keys).agg(F.max("n").alias("n"))
-            if after < due(batch.until) or wait is None:
-                batch.deliver(output, report(panes, windows.ending_in(after, due(batch.until))))
+            after, until = due_by(batch.since), due_by(batch.until)
+            if first_changed is not None:
+                after = min(after, first_changed - 1)
+            panes = batch.with_carried("panes", changed).groupBy("pane_end", *keys).agg(F.max("n").alias("n"))
+            # The last batch delivers in any case, so that even an empty stream leaves an output.
+            if after < until or batch.until == FOREVER:
+                batch.deliver(output, report(panes, windows.ending_in(after, until)))
             batch.carry("panes", _in_open_windows(panes, windows, batch.until))
 
-    measured = (F.count("*") if measure is None else measure).alias("n")
-    return job.start(_pane_stream(job, events, keys, windows, measured, delay), handle, mode="update")
+    return job.start(_pane_stream(job, events, keys, windows, measure, delay), handle, mode="update")
 
 
 def _pane_stream(
-    job: StreamJob, events: DataFrame, keys: Sequence[str], windows: Windows, measure: Column, delay: int
+    job: StreamJob, events: DataFrame, keys: Sequence[str], windows: Windows, measure: str, delay: int
 ) -> DataFrame:
-    panes = _by_window(job, events, keys, Windows.tumbling(windows.slide), delay).agg(measure)
-    return _with_window_end(panes).withColumnRenamed("window_end", "pane_end")
+    panes = _by_window(job, events, keys, windows.slide, delay).agg(F.expr(measure))
+    return panes.drop("window").withColumnRenamed("window_end", "pane_end")
+
+
+def _by_window(job: StreamJob, events: DataFrame, keys: Sequence[str], size: int, delay: int) -> GroupedData:
+    """``window`` tells Spark when a group is complete; ``window_end`` is true even beyond the clock's range."""
+    window_end = Windows.tumbling(size).pane_end("ts").alias("window_end")
+    return job.clock.watermarked(events, delay).groupBy(F.window(EVENT_TIME, f"{size} seconds"), window_end, *keys)
 
 
 def _closed_by(watermark: int, windows: Windows) -> int:
@@ -113,15 +123,3 @@ def _closed_by(watermark: int, windows: Windows) -> int:
 
 def _in_open_windows(panes: DataFrame, windows: Windows, watermark: int) -> DataFrame:
     return panes.where(F.col("pane_end") > _closed_by(watermark, windows) - windows.size + windows.slide)
-
-
-def _by_window(job: StreamJob, events: DataFrame, keys: Sequence[str], windows: Windows, delay: int) -> GroupedData:
-    window = F.window(EVENT_TIME, f"{windows.size} seconds", f"{windows.slide} seconds")
-    # 0, except for times that lie outside the range of the event clock.
-    clock_error = windows.pane_end("ts") - windows.pane_end(F.unix_seconds(EVENT_TIME))
-    return job.clock.watermarked(events, delay).groupBy(window, clock_error.alias("_clock_error"), *keys)
-
-
-def _with_window_end(grouped: DataFrame) -> DataFrame:
-    window_end = F.unix_seconds("window.end") + F.col("_clock_error")
-    return grouped.select(window_end.alias("window_end"), "*").drop("window", "_clock_error")

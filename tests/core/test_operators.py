@@ -41,6 +41,7 @@ def test_zip_rows_pairs_by_position(spark):
 
 
 def test_lookup_join_splits_a_hot_key_even_between_aggregates(spark, setting):
+    setting("spark.sql.shuffle.partitions", 8)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")

@@ -51,6 +51,21 @@ def test_running_aggregates(skewed, keys, chunked, built_in):
     assert_rows(chunked(skewed, keys, ORDER, "running", "value"), expected)
 
 
+@pytest.mark.parametrize(
+    "order",
+    [
+        "timestamp_micros(seq * 1001)",
+        "timestampadd(MICROSECOND, seq * 1001, timestamp_ntz'2018-10-07 02:30:00')",
+        "if(seq < 600, seq / 7, double('nan'))",
+        "concat('\"é', chr(10), seq)",
+    ],
+)
+def test_any_kind_of_value_can_be_the_order(skewed, order):
+    by_value = [F.expr(order), "seq"]
+    expected = skewed.withColumn("other", F.lag("seq").over(Window.partitionBy("key").orderBy(*by_value)))
+    assert_rows(ordered.with_previous(skewed, ["key"], by_value, other="seq"), expected)
+
+
 def test_position_in_descending_order_uses_no_single_partition(skewed):
     order = [-F.col("ts"), "seq"]
     numbered = ordered.with_position(skewed, [], order, "position")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.plans import layout, scratch
-from clickloom.session import fallback_settings
+from clickloom.session import not_chosen, session_settings
 from tests.support import assert_rows, final_plan, rows_of
 
 
@@ -45,10 +45,10 @@ def test_cache_is_released_after_a_failure(spark):
     assert not rows.storageLevel.useMemory
 
 
-def test_fallback_settings_respect_the_owners_choice(spark):
+def test_defaults_respect_the_owners_choice_and_are_taken_back(spark):
     chosen, free = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    with fallback_settings(spark, {chosen: "99", free: "7"}):
-        assert (spark.conf.get(chosen), spark.conf.get(free)) == ("4", "7")
+    with session_settings(spark, not_chosen(spark, {chosen: "99", free: "7"})):
+        assert (spark.conf.get(chosen), spark.conf.get(free)) == ("2", "7")
     assert spark.conf.get(free, None) is None
 
 

@@ -16,7 +16,7 @@ from clickloom.streaming.job import StreamJob, stop_gracefully
 from clickloom.streaming.ordered import start_in_order
 from clickloom.streaming.snapshots import Snapshots
 from clickloom.streaming.upserts import DatabaseTarget, HashTarget, ParquetTarget
-from clickloom.streaming.windows import start_sliding_report, window_aggregates
+from clickloom.streaming.windows import start_revised_report, start_sliding_report, tumbling_aggregates
 from tests.support import assert_rows, land, rows_of
 
 TABLE = "receipts"
@@ -27,12 +27,25 @@ def at(*times):
     return [{"seq": ts, "ts": ts} for ts in times]
 
 
-def start_by_panes(job, events):
-    return start_sliding_report(job, "out", events, [], WINDOWS, lambda panes, due: sliding_counts(panes, [], due))
+def count_report(panes, windows):
+    return sliding_counts(panes, [], windows)
 
 
-def start_by_windows(job, events):
-    return job.start_output("out", window_aggregates(job, events, [], WINDOWS, F.count("*").alias("n")))
+def start_sliding(job, events):
+    return start_sliding_report(job, "out", events, [], WINDOWS, count_report)
+
+
+def start_revised(job, events):
+    return start_revised_report(job, "out", events, [], WINDOWS, count_report, wait=1)
+
+
+def start_tumbling(job, events):
+    return job.start_output("out", tumbling_aggregates(job, events, [], 10, F.count("*").alias("n")))
+
+
+each_kind_of_window = pytest.mark.parametrize(
+    ("start", "windows"), [(start_sliding, WINDOWS), (start_revised, WINDOWS), (start_tumbling, Windows.tumbling(10))]
+)
 
 
 def test_events_are_released_in_stretches_of_time(live):
@@ -48,32 +61,32 @@ def test_events_are_released_in_stretches_of_time(live):
     assert run.delivered("out", "ts", "channel") == [(ts, None) for ts in (100, 104, 105, 105, 106, 110)]
 
 
-@pytest.mark.parametrize("start", [start_by_panes, start_by_windows])
-def test_backfill_loses_nothing_however_late_or_odd_the_times(spark, setting, tmp_path, start):
+@each_kind_of_window
+def test_backfill_loses_nothing_however_late_or_odd_the_times(spark, setting, tmp_path, start, windows):
     setting(BATCH_BYTES_SETTING, 1)
-    for times in ([500_000, 500_011], [-35, 0, 500_005], [7, 10**15]):
+    for times in ([500_000, 500_011], [-35, -25, -1, 0, 500_005], [-26, 7, 10**15, 10**15 + 10]):
         land(tmp_path, TABLE, at(*times))
-    expected = sliding_counts(pane_counts(read_table(spark, tmp_path, TABLE), [], WINDOWS), [], WINDOWS)
-    assert_rows(backfill(start, StoredLog(spark, tmp_path, TABLE)).read("out"), expected)
+    expected = count_report(pane_counts(read_table(spark, tmp_path, TABLE), [], windows), windows)
+    assert_rows(backfill(start, StoredLog(spark, tmp_path, TABLE)).read_latest("out", ["window_end"]), expected)
 
 
 def test_backfill_of_an_ordered_log_delivers_while_it_runs(spark, setting, tmp_path):
     setting(BATCH_BYTES_SETTING, 1)
     for ts in (10_000, 20_000, 30_000):
         land(tmp_path, TABLE, at(ts))
-    history = backfill(start_by_windows, StoredLog(spark, tmp_path, TABLE)).history("out")
+    history = backfill(start_tumbling, StoredLog(spark, tmp_path, TABLE)).history("out")
     assert history.select("batch_id").distinct().count() == 3
 
 
-@pytest.mark.parametrize("start", [start_by_panes, start_by_windows])
-def test_backfill_of_an_empty_log(spark, tmp_path, start):
+@each_kind_of_window
+def test_backfill_of_an_empty_log(spark, tmp_path, start, windows):
     land(tmp_path, TABLE, [])
     result = backfill(start, StoredLog(spark, tmp_path, TABLE)).read("out")
     assert result.isEmpty() and result.columns == ["window_end", "n"]
 
 
 def test_a_batch_that_fails_after_all_its_writes_is_repeated_without_doubling(live, monkeypatch):
-    run = live(start_by_panes, TABLE)
+    run = live(start_sliding, TABLE)
     run.push(at(100, 115))
     save = Snapshots.save
 
@@ -103,7 +116,7 @@ def test_snapshots_skip_half_written_versions_and_remove_only_their_own(spark, t
     snapshots = Snapshots(spark, str(tmp_path))
     for batch_id in (2, 3, 10):
         snapshots.save(spark.range(batch_id), batch_id)
-    (tmp_path / "after-batch-11").mkdir()
+    (tmp_path / "version-11").mkdir()
     assert (snapshots.latest().count(), snapshots.latest(before=10).count()) == (10, 3)
     assert snapshots.latest(before=1) is None
     assert sorted(int(path.name.rpartition("-")[2]) for path in tmp_path.iterdir()) == [1, 3, 10, 11]
@@ -137,8 +150,8 @@ def test_keyed_targets_take_only_newer_rows(spark, table, request, tmp_path, kin
     }[kind]()
     first = [("newer", 5, 1, 0.0), ("late", 5, 2, 1.0), ("tied", 5, 3, 0.0)]
     second = [("newer", 6, 0, 1.0), ("late", 4, 5, 0.0), ("tied", 5, 6, 1.0), ("fresh", 1, 7, 1.0)]
-    for batch_id, rows in ((0, first), (1, second), (1, second)):
-        target.upsert(table(schema, rows), "id", ["ts", "seq"], batch_id)
+    for rows in (first, second, second):
+        target.upsert(table(schema, rows), "id", ["ts", "seq"])
 
     if kind == "hash":
         stored = table(schema, [json.loads(path.read_text()) for path in tmp_path.iterdir()])

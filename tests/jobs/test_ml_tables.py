@@ -42,7 +42,8 @@ def test_matches_sql_on_odd_rows(spark, tmp_path, query, expected, rows):
 
 
 def test_a_very_rare_class_gets_every_one_of_its_copies(spark):
-    copies = samples.balance(spark.range(4202).selectExpr("id AS sample_id", "double(id = 0) AS label"))
+    lopsided = spark.range(4202).selectExpr("id AS sample_id", "double(id = 0) AS label")
+    copies = samples.Balance.of(lopsided).apply(lopsided)
     assert_rows(copies.where("label = 1").select("copy_no"), zip(range(1, 5 * 4201 + 1)))
 
 

@@ -6,7 +6,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clickloom.jobs.words import counts, queries, sql
+from clickloom.jobs.words import counts, queries, recent, sql
 from clickloom.sources.files import watch_lines
 from clickloom.streaming.job import MicroBatch, StreamJob
 from tests.support import assert_matches_sql, assert_rows, data_dir
@@ -39,6 +39,14 @@ def test_recent_search_words_match_sql_on_an_odd_log(spark, odd_log):
     assert_matches_sql(queries.recent_search_words_stream(spark, folder), sql.RECENT_SEARCH_WORDS, folder)
 
 
+def test_lines_without_a_time_are_counted_by_their_arrival(live):
+    run, started = live(recent.start_recently_arrived_words, "raw_lines"), datetime.now(UTC).timestamp()
+    run.push([{"line": "a b"}, {"line": "a"}, {"line": None}])
+    run.close()
+    assert run.delivered("counts", "word", "n") == [("a", 2)] * 3 + [("b", 1)] * 3
+    assert all(started < end <= datetime.now(UTC).timestamp() + 15 for (end,) in run.delivered("counts", "window_end"))
+
+
 def test_counts_are_saved_with_the_most_frequent_first(spark, tmp_path):
     (tmp_path / "corpus.txt").write_bytes("b a\tb  B\r\nb é\ré b".encode())
     result = counts.count_corpus(spark, f"{tmp_path}/corpus.txt", f"{tmp_path}/counts")

@@ -28,9 +28,9 @@ Rows = Iterable[Sequence | Mapping]
 def session_for_tests(folder: Path) -> SparkSession:
     """A local session. Its time zone is far from UTC and has summer time, so a job that leans on it fails."""
     settings = {
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={folder}/derby.log",
+        "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.sql.warehouse.dir": f"{folder}/warehouse",
     }
