@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs.commerce import tasks
@@ -21,7 +22,9 @@ from clickloom.sources.reports import DatabaseReports, FolderReports
 from clickloom.sources.streams import FORMATS, open_lines, open_log
 from clickloom.sources.tables import read_tables
 from clickloom.streaming.backfill import run_to_end
-from clickloom.streaming.job import DEFAULT_DELAY, StreamJob
+from clickloom.streaming.job import DEFAULT_DELAY, StreamJob, await_end
+
+logger = logging.getLogger("clickloom")
 
 # The commerce tasks, and the tables each reads.
 TASKS = {
@@ -35,10 +38,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
-    logging.getLogger("clickloom").setLevel(logging.INFO)
+    logger.setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.error(str(error))
 
 
@@ -66,9 +69,13 @@ def _stream(arguments: argparse.Namespace) -> None:
     ]
     job = StreamJob(spark, arguments.folder, delay=arguments.delay, interval=arguments.interval)
     if arguments.final:
-        run_to_end(job, lambda: start(job, *streams, **options))
+        dropped = run_to_end(job, lambda: start(job, *streams, **options))
+    elif job.clock.is_closed():
+        raise ValueError(f"the job in {job.folder} was ended with --final and takes no more events")
     else:
-        start(job, *streams, **options).awaitTermination()
+        dropped = await_end(start(job, *streams, **options))
+    if dropped:
+        logger.warning("at least %d events came too late and were dropped", dropped)
 
 
 def _job_options(start: Callable, given: dict[str, object]) -> dict[str, object]:

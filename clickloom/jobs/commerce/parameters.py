@@ -39,7 +39,10 @@ class TaskParameters:
 
         Raises ``ValueError`` if the dates or a ``required`` field are missing, or a field is unknown or unreadable.
         """
-        given = json.loads(text)
+        try:
+            given = json.loads(text)
+        except json.JSONDecodeError as error:
+            raise ValueError(f"the parameters are no valid JSON: {error}") from error
         if not isinstance(given, dict):
             raise ValueError("the parameters must be a JSON object")
         types = {field.name: field.type for field in fields(cls)}

@@ -30,5 +30,7 @@ def open_lines(spark: SparkSession, address: str) -> DataFrame:
 def open_log(spark: SparkSession, address: str, table: str, record_format: str) -> DataFrame:
     """Stream the rows of a table from a folder of Parquet files, or from lines that hold all but its ``seq``."""
     if record_format == "parquet":
+        if address.startswith(("kafka://", "socket://")):
+            raise ValueError(f"{address} delivers lines, so their format must be {' or '.join(_LINE_PARSERS)}")
         return watch_folder(spark, address, SCHEMAS[table])
     return _LINE_PARSERS[record_format](open_lines(spark, address), SCHEMAS[table].removeprefix("seq bigint,"))

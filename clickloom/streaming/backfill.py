@@ -14,7 +14,7 @@ from clickloom.plans.scratch import materialize, scratch_folder
 from clickloom.sources.storage import StoragePath
 from clickloom.sources.tables import SCHEMAS, lines_of, read_table, table_path
 from clickloom.streaming.clock import clock_seconds
-from clickloom.streaming.job import DEFAULT_DELAY, StreamJob
+from clickloom.streaming.job import DEFAULT_DELAY, StreamJob, await_end
 
 BATCH_BYTES_SETTING = "spark.clickloom.backfill.batchBytes"
 BATCH_BYTES_PER_CORE = 64 * 1024**2
@@ -75,20 +75,20 @@ def backfill(start: Callable[..., StreamingQuery], *logs: StoredLog, **options:
     """
     job = _new_job(start, logs, delay=max(DEFAULT_DELAY, *(log.disorder() for log in logs)))
     streams = [log.stream() for log in logs]
-    run_to_end(job, lambda: start(job, *streams, **options), all(log.fits_one_batch for log in logs))
+    if run_to_end(job, lambda: start(job, *streams, **options), all(log.fits_one_batch for log in logs)):
+        raise RuntimeError("events were dropped as late: a log has changed since its disorder was measured")
     return job
 
 
-def run_to_end(job: StreamJob, start: Callable[[], StreamingQuery], in_one_batch: bool = False) -> None:
-    """Work off all input, then close the job's clock and flush what was still open.
+def run_to_end(job: StreamJob, start: Callable[[], StreamingQuery], in_one_batch: bool = False) -> int:
+    """Work off all input, close the job's clock and flush what was still open. Returns the rows dropped as late.
 
     The closing tick takes effect after the batch that reads it. So if the input comes ``in_one_batch``, the tick
     can share that batch and the query starts only once.
     """
-    if not in_one_batch:
-        start().awaitTermination()
+    dropped = 0 if in_one_batch else await_end(start())
     job.clock.close()
-    start().awaitTermination()
+    return dropped + await_end(start())
 
 
 def drain(start: Callable[..., StreamingQuery], *logs: StoredLog, **options: object) -> StreamJob:

@@ -44,6 +44,13 @@ class EventClock:
             .withColumns({name: F.when(is_event, timed[name]) for name in events.columns})
         )
 
+    def is_closed(self) -> bool:
+        return self._tick_file().exists()
+
     def close(self) -> None:
         """End event time for good. Every event that arrives after the next micro-batch is late."""
-        StoragePath(self.spark, f"{self.folder}/closed").write_text("closed")
+        if not self.is_closed():
+            self._tick_file().write_text("closed")
+
+    def _tick_file(self) -> StoragePath:
+        return StoragePath(self.spark, f"{self.folder}/closed")

@@ -213,3 +213,9 @@ def stop_gracefully(query: StreamingQuery) -> None:
         query.processAllAvailable()
     finally:
         query.stop()
+
+
+def await_end(query: StreamingQuery) -> int:
+    """Wait for a query to end. Returns how many rows, after partial aggregation, its last batches dropped as late."""
+    query.awaitTermination()
+    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)

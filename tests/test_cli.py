@@ -23,7 +23,7 @@ def test_run_stores_a_result(spark, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), sql.HOURLY_TRAFFIC, data_dir("sf0.001"))
 
 
-def test_stream_takes_source_windows_and_list_length_and_resumes(spark, tmp_path):
+def test_stream_takes_source_windows_and_list_length_and_resumes(spark, tmp_path, caplog):
     command = f"stream hot_items --source {tmp_path}/in --format csv --folder {tmp_path}/job --delay 0".split()
     command += "--set size=120 slide=60 places=1".split()
     (tmp_path / "in").mkdir()
@@ -31,8 +31,14 @@ def test_stream_takes_source_windows_and_list_length_and_resumes(spark, tmp_path
     main(command)
     job = StreamJob(spark, f"{tmp_path}/job")
     assert_rows(job.read("rankings"), [(120, 1, 7, 2)])
-    main([*command, "--final"])
+
+    (tmp_path / "in" / "b.csv").write_text("4,9,3,pv,61\n")
+    for _ in range(2):
+        main([*command, "--final"])
     assert_rows(job.read("rankings"), [(120, 1, 7, 2), (180, 1, 7, 2), (240, 1, 8, 1)])
+    assert "1 events came too late" in caplog.text
+    with pytest.raises(SystemExit):
+        main(command)
 
 
 def test_task_prints_the_id_that_its_rows_carry(spark, tmp_path, capsys):
@@ -55,6 +61,8 @@ def test_access_log_is_cleaned_and_ranked(tmp_path, capsys):
         ("stream hot_items --source a --folder b --set size=100 slide=30", "multiple of slide"),
         ("stream hot_items --source a --folder b --set colour=red", "no parameter colour"),
         ("stream reconciliation --source a --folder b", "one source for each"),
+        ("stream hot_items --source kafka://broker.example:9092/views --folder b", "must be csv or json"),
+        ("run hot_items --data nowhere", "nowhere/user_behavior.parquet"),
     ],
 )
 def test_mistakes_are_explained(capsys, command, complaint):
