@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -51,3 +51,11 @@ def as_rows(names: Sequence[str], rows: Iterable[Sequence[object]]) -> Column:
         for row in rows
     ]
     return F.inline(F.array(*structs))
+
+
+def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value that will be filtered on.
+
+    Spark copies a column's expression into every place where a filter mentions it, but not a generator's.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))

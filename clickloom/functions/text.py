@@ -13,9 +13,18 @@ def non_empty(text: ColumnOrName) -> Column:
     return F.nullif(as_column(text), F.lit(""))
 
 
-def words(text: ColumnOrName, separator: str = r"[ \n\r]") -> Column:
-    """The non-empty pieces between matches of the ``separator`` pattern, unchanged."""
-    return F.array_remove(F.split(text, separator), "")
+def matching(text: ColumnOrName, pattern: str) -> Column:
+    """The text if all of it matches the pattern, else null."""
+    text = as_column(text)
+    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
+
+
+def words(text: ColumnOrName, separators: str = " \n\r") -> Column:
+    """The non-empty pieces between any of the white-space characters in ``separators``, unchanged."""
+    first, *others = separators
+    for other in others:
+        text = F.replace(text, F.lit(other), F.lit(first))
+    return F.array_remove(F.split(text, first), "")
 
 
 def letter_runs(text: ColumnOrName) -> Column:
@@ -28,27 +37,22 @@ def letter_runs(text: ColumnOrName) -> Column:
 
 def whole_number(text: ColumnOrName, max_digits: int = 18) -> Column:
     """The value of a text of 1 to ``max_digits`` ASCII digits and nothing else, else null."""
-    text = as_column(text)
-    return F.when(text.rlike(rf"\A[0-9]{{1,{max_digits}}}\z"), text.try_cast("bigint"))
+    return matching(text, f"[0-9]{{1,{max_digits}}}").try_cast("bigint")
 
 
 def signed_number(text: ColumnOrName) -> Column:
     """The value of ASCII digits with an optional sign, or null if it is other text or too large."""
-    text = as_column(text)
-    return F.when(text.rlike(r"\A[-+]?[0-9]+\z"), text.try_cast("bigint"))
+    return matching(text, "[-+]?[0-9]+").try_cast("bigint")
 
 
 def plain_decimal(text: ColumnOrName) -> Column:
     """The value of ASCII digits with an optional point and further digits, else null."""
-    text = as_column(text)
-    return F.when(text.rlike(r"\A[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))
+    return matching(text, r"[0-9]+(\.[0-9]+)?").try_cast("double")
 
 
 def real_number(text: ColumnOrName) -> Column:
     """The value of a signed decimal with an optional exponent. ``NaN``, ``1d`` and the like give null."""
-    text = as_column(text)
-    pattern = r"\A[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
-    return F.when(text.rlike(pattern), text.try_cast("double"))
+    return matching(text, r"[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?").try_cast("double")
 
 
 def id_list(text: ColumnOrName) -> Column:

@@ -4,13 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import ColumnOrName, as_column
+from clickloom.functions.text import matching
 
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_PLAIN_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_WEB_LOG_TIME = r"\A\d\d/\d\d/\d{4}:\d\d:\d\d:\d\d\z"
+_PLAIN_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+_WEB_LOG_TIME = r"\d\d/\d\d/\d{4}:\d\d:\d\d:\d\d"
 
 # How many characters of ``yyyy-MM-dd_HH:mm`` identify each period.
 _KEY_LENGTHS = {"month": 7, "day": 10, "hour": 13, "minute": 16}
@@ -18,19 +19,18 @@ _KEY_LENGTHS = {"month": 7, "day": 10, "hour": 13, "minute": 16}
 
 def parse_time(text: ColumnOrName) -> Column:
     """Epoch seconds of a real time written exactly ``yyyy-MM-dd HH:mm:ss``, else null."""
-    text = as_column(text)
-    return F.when(text.rlike(_PLAIN_TIME), _utc_seconds(text))
+    return _utc_seconds(matching(text, _PLAIN_TIME))
 
 
 def parse_web_log_time(text: ColumnOrName) -> Column:
     """Epoch seconds of a real time written exactly ``dd/MM/yyyy:HH:mm:ss``, else null."""
-    text = as_column(text)
-    date = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    return F.when(text.rlike(_WEB_LOG_TIME), _utc_seconds(F.concat_ws(" ", date, text.substr(12, 8))))
+    time, dash = matching(text, _WEB_LOG_TIME), F.lit("-")
+    year, month, day, clock = time.substr(7, 4), time.substr(4, 2), time.substr(1, 2), time.substr(12, 8)
+    return _utc_seconds(F.concat(year, dash, month, dash, day, F.lit(" "), clock))
 
 
 def _utc_seconds(plain_time: Column) -> Column:
-    return F.unix_seconds(F.concat(plain_time, F.lit("Z")).try_cast("timestamp_ltz"))
+    return F.unix_timestamp(plain_time.try_cast("timestamp_ntz"))
 
 
 def format_time(seconds: ColumnOrName) -> Column:

@@ -1,14 +1,16 @@
 """Arithmetic on ``array<double>`` columns."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import ColumnOrName, is_finite
+from clickloom.functions.columns import ColumnOrName
 
 
 def is_complete(vector: ColumnOrName, width: int) -> Column:
-    """True where the array holds exactly ``width`` values, all finite."""
-    return (F.size(vector) == width) & F.forall(vector, is_finite)
+    """True where the array holds exactly ``width`` values, all finite. A null among them gives null."""
+    return (F.size(vector) == width) & ~F.arrays_overlap(vector, F.lit([math.nan, math.inf, -math.inf]))
 
 
 def total(vector: ColumnOrName) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.json import array_field, parse_document, text_field, whole_field
+from clickloom.functions.text import matching
 from clickloom.operators.user_functions import register_table_function
 from clickloom.sources.catalog import query_views
 
@@ -16,7 +17,7 @@ _STATUS = "$.product_status"
 
 def product_attributes(products: DataFrame) -> DataFrame:
     """One typed row per product. A field that is missing or of another type is null and spares the others."""
-    status_digits = F.regexp_substr(text_field("info", _STATUS), F.lit(r"\A[0-9]+\z"))
+    status_digits = matching(text_field("info", _STATUS), "[0-9]+")
     return _parsed(products).select(
         "product_id",
         F.coalesce(whole_field("info", _STATUS, "int"), status_digits.try_cast("int")).alias("product_status"),
@@ -63,7 +64,7 @@ def order_lines(actions: DataFrame) -> DataFrame:
         resource=lambda: nullcontext(re.compile(" *[0-9]{1,18} *")),
     )
     orders = actions.where("order_product_ids <> ''").select("session_id", "order_product_ids")
-    sql = "SELECT session_id, line.* FROM orders, LATERAL order_lines(order_product_ids) AS line"
+    sql = "SELECT session_id, line.* FROM orders, LATERAL inline(order_lines(order_product_ids)) AS line"
     return query_views(spark, sql, orders=orders)
 
 

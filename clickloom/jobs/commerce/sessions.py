@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import all_of, as_rows, filled
+from clickloom.functions.columns import all_of, as_rows, compute_once, filled
 from clickloom.functions.text import comma_joined, non_empty
 from clickloom.functions.times import DAY, HOUR, floor_to, format_time, parse_time, time_key
 from clickloom.jobs.commerce.parameters import TaskParameters
@@ -27,7 +27,7 @@ def in_period(actions: DataFrame, parameters: TaskParameters) -> DataFrame:
 
 def timed_actions(actions: DataFrame) -> DataFrame:
     """The actions that have a session and a readable time, which is added as ``ts``."""
-    return actions.withColumn("ts", parse_time("action_time")).where(filled("session_id", "ts"))
+    return compute_once(actions, "ts", parse_time("action_time")).where(filled("session_id", "ts"))
 
 
 def clicked_category() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.functions.columns import band
+from clickloom.functions.columns import band, compute_once
 from clickloom.functions.times import MINUTE, parse_web_log_time
 from clickloom.operators.ordered import with_running_max
 from clickloom.operators.sliding import Windows, pane_counts, sliding_top
@@ -30,13 +30,13 @@ _FIELDS = ["ip", "user_name", None, "ts", None, "http_method", "url"]
 def parse_web_log(lines: DataFrame) -> DataFrame:
     """``ip, user_name, ts, http_method, url``, all null for a malformed line. Works on streams too."""
     fields = split_fields(lines, " ", _FIELDS).drop("n_fields")
-    timed = fields.withColumn("ts", F.when(F.isnotnull("url"), parse_web_log_time("ts")))
+    timed = compute_once(fields, "ts", F.when(F.isnotnull("url"), parse_web_log_time("ts")))
     return timed.withColumns({name: F.when(F.isnotnull("ts"), F.col(name)) for name in _FIELDS if name})
 
 
 def line_seconds() -> Column:
-    """The time of a line, without parsing the rest."""
-    return parse_web_log_time(_field("ts"))
+    """The ``ts`` that :func:`parse_web_log` gives a line."""
+    return F.when(F.isnotnull(_field("url")), parse_web_log_time(_field("ts")))
 
 
 def classify_lateness(lines: DataFrame, disorder: int = DISORDER, lateness: int = LATENESS) -> DataFrame:
@@ -44,8 +44,7 @@ def classify_lateness(lines: DataFrame, disorder: int = DISORDER, lateness: int
 
     The ``status`` shows how many lines a streaming job would lose under given allowances.
     """
-    parsed = parse_web_log(lines)
-    arrived = with_running_max(parsed, [], ["seq"], "newest", "ts")
+    arrived = parse_web_log(with_running_max(lines, [], ["seq"], "newest", line_seconds()))
     behind = F.col("newest") - F.col("ts")
     timeliness = band(behind, {"on_time": disorder, "late": disorder + lateness}, above="too_late")
     status = F.coalesce(timeliness, F.lit("malformed"))
@@ -103,7 +102,7 @@ def _requests(lines: DataFrame, assets: Assets) -> DataFrame:
     is_static = F.col("url").rlike(STATIC_FILE)
     wanted = {"only": is_static, "exclude": ~is_static, "all": F.isnotnull("url")}[assets]
     requests = split_fields(lines, " ", _FIELDS).where(wanted)
-    return requests.select("url", parse_web_log_time("ts").alias("ts")).where(F.isnotnull("ts"))
+    return compute_once(requests.select("url", "ts"), "ts", parse_web_log_time("ts")).where(F.isnotnull("ts"))
 
 
 def _ranking(panes: DataFrame, windows: Windows, places: int) -> DataFrame:

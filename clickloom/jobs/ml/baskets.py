@@ -7,6 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.columns import compute_once
 from clickloom.functions.text import comma_joined, id_list
 from clickloom.plans.scratch import materialize
 
@@ -14,7 +15,8 @@ from clickloom.plans.scratch import materialize
 def category_baskets(actions: DataFrame) -> DataFrame:
     """The distinct categories of each order, as ``items``."""
     orders = actions.where(F.isnotnull("order_category_ids"))
-    return orders.select(F.array_distinct(id_list("order_category_ids")).alias("items")).where("size(items) > 0")
+    baskets = compute_once(orders, "items", F.array_distinct(id_list("order_category_ids")))
+    return baskets.where("size(items) > 0").select("items")
 
 
 def frequent_sets(baskets: DataFrame, min_support: float = 0.4) -> DataFrame:

@@ -1,7 +1,7 @@
 """Extension points for a caller's own Python: scalar, aggregate, table, partition and window functions."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, ExitStack, nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from clickloom.functions.times import floor_to
 
@@ -27,7 +27,7 @@ def register_scalar(spark: SparkSession, name: str, function: Callable, result_t
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def over_batch(*arguments: pa.Array) -> pa.Array:
-        return pa.array(map(function, *(argument.to_pylist() for argument in arguments)), arrow_type)
+        return pa.array([function(*row) for row in _rows(arguments)], arrow_type)
 
     return spark.udf.register(name, F.arrow_udf(over_batch, result_type))
 
@@ -56,7 +56,7 @@ def aggregate_with(df: DataFrame, keys: Sequence[str], value: str, aggregate: Ag
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states = {}
         for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
+            for row in _rows(batch.columns):
                 key = row[:-1]
                 states[key] = aggregate.add(states[key] if key in states else aggregate.start(), row[-1])
             if len(states) >= MAX_OPEN_STATES:
@@ -108,24 +108,23 @@ def register_table_function(
     schema: str,
     resource: Callable[[], AbstractContextManager] = nullcontext,
 ) -> None:
-    """Make a row-to-rows function callable from SQL, as in ``FROM t, LATERAL name(t.column)``.
+    """Make a row-to-rows function callable from SQL, as in ``FROM t, LATERAL inline(name(t.column))``.
 
     ``resource()`` is entered once per partition and left at its end, after a failure too. ``function`` receives
-    what it yields, followed by the arguments of the call.
+    what it yields, followed by the arguments of the call. Its rows come back as an array, because that lets many
+    calls share an Arrow batch; a Python UDTF sends one for each.
     """
+    rows_type = ArrayType(StructType.fromDDL(schema))
+    arrow_type = to_arrow_type(rows_type)
 
-    class PerPartition:
-        def __init__(self) -> None:
-            self.stack = ExitStack()
-            self.entered = self.stack.enter_context(resource())
-
-        def eval(self, *arguments: Any) -> Iterator[tuple]:
-            yield from function(self.entered, *arguments)
-
-        def cleanup(self) -> None:
-            self.stack.close()
+    def over_partition(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        with resource() as entered:
+            for batch in batches:
+                # Spark passes a single argument without a tuple around it.
+                calls = _rows(batch if isinstance(batch, tuple) else [batch])
+                yield pa.array([list(function(entered, *arguments)) for arguments in calls], arrow_type)
 
-    spark.udtf.register(name, F.udtf(PerPartition, returnType=schema))
+    spark.udf.register(name, F.arrow_udf(over_partition, rows_type))
 
 
 def map_partitions(
@@ -189,3 +188,7 @@ def apply_to_windows(
     # Many windows travel to Python in one batch; a grouped map would pay for a transfer per window.
     gathered = counted.groupBy(*groups).agg(F.collect_list(F.struct(*values, "copies")).alias("rows"))
     return map_partitions(gathered, apply, schema)
+
+
+def _rows(columns: Iterable[pa.Array]) -> Iterator[tuple]:
+    return zip(*(column.to_pylist() for column in columns))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from clickloom.functions.columns import ColumnOrName, all_of, as_column
+from clickloom.functions.columns import ColumnOrName, all_of, as_column, compute_once
 
 # Null-free chunk number: 0 for the first or only chunk of every key, else unique among all keys.
 CHUNK = "_chunk"
@@ -45,21 +45,21 @@ def with_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
         return in_one_chunk(df)
 
     cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sort_keys.schema), _LOSSLESS_JSON)
-    sort_key, below = F.struct(*parts), F.col("_cuts_below")
+    searched = _with_cuts_below(df.withColumn("_sort_key", F.struct(*parts)), cut_array, len(cuts))
+    below = F.col("_cuts_below")
 
     def in_same_group(cut: Column) -> Column:
         same_keys = (cut[f"part{i}"].eqNullSafe(F.col(key)) for i, key in enumerate(keys))
         return cut.isNotNull() & all_of(same_keys)
 
     lower_cut, upper_cut = F.get(cut_array, below - 1), F.get(cut_array, below)
-    searched = df.withColumn("_cuts_below", _count_below(cut_array, len(cuts), sort_key))
     return searched.withColumns(
         {
             CHUNK: F.when(in_same_group(lower_cut), below).otherwise(0),
             NEXT_CHUNK: F.when(in_same_group(upper_cut), below + 1),
-            ENDS_CHUNK: upper_cut.eqNullSafe(sort_key),
+            ENDS_CHUNK: upper_cut.eqNullSafe(F.col("_sort_key")),
         }
-    ).drop("_cuts_below")
+    ).drop("_sort_key", "_cuts_below")
 
 
 def in_one_chunk(df: DataFrame) -> DataFrame:
@@ -67,14 +67,15 @@ def in_one_chunk(df: DataFrame) -> DataFrame:
     return df.withColumns({CHUNK: F.lit(0), NEXT_CHUNK: F.lit(None).cast("int"), ENDS_CHUNK: F.lit(False)})
 
 
-def _count_below(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are smaller than ``value``, by binary search."""
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
-
-    steps = [2**power for power in reversed(range(length.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def _with_cuts_below(df: DataFrame, cuts: Column, length: int) -> DataFrame:
+    """Add how many of the ascending ``cuts`` lie below ``_sort_key``, by a binary search in generated code."""
+    below = F.col("_cuts_below")
+    searched = df.withColumn("_cuts_below", F.lit(0))
+    for power in reversed(range(length.bit_length())):
+        passed = F.get(cuts, below + (2**power - 1)) < F.col("_sort_key")
+        searched = searched.withColumn("_cuts_below", below + F.when(passed, 2**power).otherwise(0))
+    # A filter that was pushed down through the steps would double in size at each of them.
+    return compute_once(searched, "_cuts_below", below)
 
 
 def _find_cuts(sort_keys: DataFrame, key_count: int) -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickloom.functions.columns import compute_once
 from clickloom.functions.text import non_empty
 from clickloom.sources.storage import StoragePath
 
@@ -28,7 +29,7 @@ def split_fields(lines: DataFrame, separator: str, names: Sequence[str | None])
     # Java splits fastest on one plain character, so only those with a meaning in patterns are escaped.
     pattern = "".join(f"\\{char}" if char in r"\.[]{}()*+?^$|" else char for char in separator)
     named = {name: F.get(fields, position) for position, name in enumerate(names) if name}
-    split = lines.withColumn("_fields", F.split("line", pattern)).drop("line")
+    split = compute_once(lines, "_fields", F.split("line", pattern)).drop("line")
     return split.withColumns({**named, "n_fields": F.array_size(fields)}).drop("_fields")
 
 
@@ -70,7 +71,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: str | None) -> DataF
 def parse_json_lines(lines: DataFrame, schema: str) -> DataFrame:
     """Replace ``line`` with the fields of its JSON object, null where absent. Works on streams too."""
     others = [name for name in lines.columns if name != "line"]
-    return lines.select(*others, F.from_json("line", schema).alias("_record")).select(*others, "_record.*")
+    return compute_once(lines, "_record", F.from_json("line", schema)).select(*others, "_record.*")
 
 
 def write_partitioned(df: DataFrame, folder: str, by: Sequence[str], *, replace: bool = False) -> None:

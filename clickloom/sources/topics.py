@@ -52,7 +52,7 @@ class FolderTopic:
         """Everything published so far, as a table."""
         if not StoragePath(spark, self.folder).exists():
             return from_rows(spark, [], MESSAGE_SCHEMA)
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self._batch("*"))
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.folder, recursiveFileLookup=True)
 
     def _batch(self, batch_id: int | str) -> str:
         return f"{self.folder}/batch-{batch_id}"

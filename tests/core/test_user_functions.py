@@ -65,11 +65,11 @@ def test_aggregate_from_sql_in_one_step_or_two(spark, numbers):
 
 
 def test_table_function_opens_its_resource_once_per_partition(spark, numbers, resource, tmp_path):
-    def count_up(base, limit):
-        return ((base + step,) for step in range(limit % 3))
+    def count_up(base, number, cycle):
+        return ((base + step,) for step in range(number % cycle))
 
     user_functions.register_table_function(spark, "count_up", count_up, "n int", resource)
-    result = query_views(spark, "SELECT id, n FROM numbers, LATERAL count_up(id)", numbers=numbers)
+    result = query_views(spark, "SELECT id, n FROM numbers, LATERAL inline(count_up(id, 3))", numbers=numbers)
     assert_rows(result, [(row, 100 + step) for row in range(60) for step in range(row % 3)])
     assert openings_and_closings(tmp_path) == (3, 3)
 
