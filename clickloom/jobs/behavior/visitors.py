@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.times import HOUR, utc_date
-from clickloom.jobs.behavior.events import VIEW, events_of
+from clickloom.jobs.behavior.events import VIEW, events_of, is_behavior
 from clickloom.operators.sliding import Windows
 from clickloom.streaming.job import StreamJob
 from clickloom.streaming.windows import start_revised_report, tumbling_aggregates, tumbling_distinct_counts
@@ -17,7 +17,7 @@ HASH_MULTIPLIER = 61
 
 def count_traffic(events: DataFrame, size: int = HOUR) -> DataFrame:
     """``window_end, pv, uv, bitmap_uv``: the three streaming counts below, side by side, from a table."""
-    views = events.where((F.col("behavior") == VIEW) & F.isnotnull("ts"))
+    views = events.where(is_behavior(VIEW) & F.isnotnull("ts"))
     users = views.groupBy(Windows.tumbling(size).pane_end("ts").alias("window_end"), "user_id").count()
     bits = users.groupBy("window_end", user_bit().alias("bit")).agg(
         F.sum("count").alias("pv"), F.count("user_id").alias("uv")

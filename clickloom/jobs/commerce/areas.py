@@ -62,8 +62,8 @@ def rank_area_products(
     )
     winners = top_n_per_group(totals, ["area"], [-F.col("n_clicks"), "product_id"], places)
     level = F.coalesce(*(F.when(F.col("area") == area, name) for area, name in levels.items()), F.lit(OTHER_LEVEL))
-    # Names and JSON are fetched for the few winners alone.
-    return winners.join(products, "product_id").select(
+    # Names and JSON are fetched for the winners alone, of which there are at most ``places`` per listed area.
+    return F.broadcast(winners).join(products, "product_id").select(
         *("area", "place", level.alias("area_level"), "product_id", "n_clicks", "city_infos", "product_name"),
         seller_type().alias("product_status"),
     )

@@ -1,5 +1,7 @@
 """The visit log shared by several sites: ``date,ip,user,region,site,action``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,10 @@ from clickloom.sources.files import split_fields
 VISIT_FIELDS = ("visit_date", "ip", "visitor", "region", "site", "action")
 
 
-def parse_visits(lines: DataFrame) -> DataFrame:
-    """The ``VISIT_FIELDS`` as text. Lines with fewer fields or without a site are skipped."""
-    fields = split_fields(lines, ",", VISIT_FIELDS)
-    return fields.where(f"n_fields >= {len(VISIT_FIELDS)} AND site <> ''").drop("n_fields")
+def parse_visits(lines: DataFrame, separator: str = ",", layout: Sequence[str | None] = VISIT_FIELDS) -> DataFrame:
+    """The fields that ``layout`` names, as text. Lines with fewer fields or without a site are skipped."""
+    fields = split_fields(lines, separator, layout)
+    return fields.where(f"n_fields >= {len(layout)} AND site <> ''").drop("n_fields")
 
 
 def site_traffic(visits: DataFrame, region: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.columns import band
 from clickloom.functions.text import columns_to_map, key_value_text, tidy
 from clickloom.operators.sampling import fixed_size_sample
-from clickloom.operators.user_functions import Aggregate, aggregate_with, register_aggregate, register_scalar
+from clickloom.operators.user_functions import Aggregate, partial_states, register_aggregate, register_scalar
 from clickloom.sources.catalog import query_views
 
 # The highest age of each band.
@@ -53,10 +53,12 @@ def name_lengths(users: DataFrame, padding: int = 10) -> DataFrame:
 
 
 def mean_age_by_occupation(users: DataFrame) -> DataFrame:
-    """Sum, count and mean of the ages in each occupation, by the Python aggregate ``MEAN``.
-
-    The aggregate is also registered as ``mergeable_mean`` for the caller's own SQL.
-    """
-    register_aggregate(users.sparkSession, "mergeable_mean", MEAN)
-    means = aggregate_with(users, ["professional"], "age", MEAN, "ages")
+    """Sum, count and mean of the ages in each occupation: the Python aggregate ``MEAN``, merged by name in SQL."""
+    spark = users.sparkSession
+    register_aggregate(spark, "python_mean", MEAN)
+    means = query_views(
+        spark,
+        "SELECT professional, python_mean_merge(state) AS ages FROM states GROUP BY professional",
+        states=partial_states(users, ["professional"], "age", MEAN),
+    )
     return means.selectExpr("professional", "ages.total AS age_sum", "ages.n AS n_ages", "ages.mean AS mean_age")

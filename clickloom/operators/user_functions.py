@@ -45,8 +45,13 @@ class Aggregate:
 
 def aggregate_with(df: DataFrame, keys: Sequence[str], value: str, aggregate: Aggregate, name: str) -> DataFrame:
     """``keys, name``: a caller's aggregate of ``value``. Tasks fold their own rows and shuffle only states."""
+    return partial_states(df, keys, value, aggregate).groupBy(*keys).agg(_merging(aggregate)("state").alias(name))
+
+
+def partial_states(df: DataFrame, keys: Sequence[str], value: str, aggregate: Aggregate) -> DataFrame:
+    """``keys, state``: each task's own rows folded per key, without a shuffle and ready to be merged."""
     rows = df.select(*keys, F.col(value).alias("_value"))
-    state_schema = df.select(*keys, F.lit(None).cast("binary").alias("_state")).schema
+    state_schema = df.select(*keys, F.lit(None).cast("binary").alias("state")).schema
     arrow_schema = to_arrow_schema(state_schema)
 
     def hand_on(states: dict) -> pa.RecordBatch:
@@ -65,15 +70,14 @@ def aggregate_with(df: DataFrame, keys: Sequence[str], value: str, aggregate: Ag
         if states:
             yield hand_on(states)
 
-    partial = rows.mapInArrow(fold_partition, state_schema)
-    return partial.groupBy(*keys).agg(_merging(aggregate)("_state").alias(name))
+    return rows.mapInArrow(fold_partition, state_schema)
 
 
 def register_aggregate(spark: SparkSession, name: str, aggregate: Aggregate) -> None:
     """Make an aggregate callable from SQL as ``name(value)``.
 
-    Spark brings all values of a group to one task for that. For large groups, compute ``name_partial(value)``
-    over finer groups first and combine the results with ``name_merge(state)``.
+    Spark brings all values of a group to one task for that. For large groups use ``name_merge(state)``, on the
+    result of :func:`partial_states` or of ``name_partial(value)`` over finer groups.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(aggregate.result_type))
 

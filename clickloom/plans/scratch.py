@@ -28,14 +28,9 @@ def lasting_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/clickloom/{name}"
 
 
-def application_folder(spark: SparkSession, name: str) -> str:
-    """A shared path that stays the same for as long as the Spark application runs."""
-    return lasting_folder(spark, f"{spark.sparkContext.applicationId}/{name}")
-
-
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A shared path that nothing has used yet."""
-    return application_folder(spark, f"{name}-{uuid.uuid4().hex}")
+    """A shared path that nothing has used yet, below one folder for the whole application."""
+    return lasting_folder(spark, f"{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}")
 
 
 def materialize(df: DataFrame) -> DataFrame:

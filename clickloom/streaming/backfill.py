@@ -73,9 +73,16 @@ def backfill(start: Callable[..., StreamingQuery], *logs: StoredLog, **options:
 
     The watermark waits as long as the logs need, so the result equals that of the job's table form.
     """
-    job = _new_job(start, logs, delay=max(DEFAULT_DELAY, *(log.disorder() for log in logs)))
+    in_one_batch = all(log.fits_one_batch for log in logs)
+    job = _new_job(
+        start,
+        logs[0].spark,
+        delay=max(DEFAULT_DELAY, *(log.disorder() for log in logs)),
+        # The state of a single batch is small enough for one wave of tasks.
+        partitions=logs[0].spark.sparkContext.defaultParallelism if in_one_batch else None,
+    )
     streams = [log.stream() for log in logs]
-    if run_to_end(job, lambda: start(job, *streams, **options), all(log.fits_one_batch for log in logs)):
+    if run_to_end(job, lambda: start(job, *streams, **options), in_one_batch):
         raise RuntimeError("events were dropped as late: a log has changed since its disorder was measured")
     return job
 
@@ -93,11 +100,10 @@ def run_to_end(job: StreamJob, start: Callable[[], StreamingQuery], in_one_batch
 
 def drain(start: Callable[..., StreamingQuery], *logs: StoredLog, **options: object) -> StreamJob:
     """Like :func:`backfill`, for jobs that do not wait for event time and so have nothing to flush."""
-    job = _new_job(start, logs)
+    job = _new_job(start, logs[0].spark)
     start(job, *(log.stream() for log in logs), **options).awaitTermination()
     return job
 
 
-def _new_job(start: Callable, logs: tuple[StoredLog, ...], delay: int = DEFAULT_DELAY) -> StreamJob:
-    spark = logs[0].spark
-    return StreamJob(spark, scratch_folder(spark, start.__name__.removeprefix("start_")), delay=delay)
+def _new_job(start: Callable, spark: SparkSession, **options: int | None) -> StreamJob:
+    return StreamJob(spark, scratch_folder(spark, start.__name__.removeprefix("start_")), **options)

@@ -1,6 +1,7 @@
 """Running a streaming query with a checkpoint and named outputs that are safe to write twice."""
 
 import json
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property
@@ -29,6 +30,7 @@ _REQUIRED_SETTINGS = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 # State lives on disk, not on the heap. A commit uploads only what changed, and no write needs a lookup for metrics.
 _STATE_SETTINGS = {
@@ -50,6 +52,9 @@ class StreamJob:
     ``delay`` is how many seconds an event may trail the newest one and still count. With ``interval``, in
     seconds, the query runs until it is stopped; without, it works off what has arrived and ends. Each output is
     stored as Parquet under ``folder``, unless ``sinks`` names another receiver for it.
+
+    State is split into ``partitions`` parts: by default the session's shuffle partitions if those are set, else one
+    per core. Every part commits files in every batch, and Spark keeps their number from the first start.
     """
 
     def __init__(
@@ -60,11 +65,13 @@ class StreamJob:
         delay: int = DEFAULT_DELAY,
         interval: int | None = None,
         sinks: Mapping[str, Sink] | None = None,
+        partitions: int | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.delay = delay
         self.interval = interval
+        self.partitions = partitions or spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism
         self.clock = EventClock(spark, f"{folder}/clock")
         self.checkpoint = f"{folder}/checkpoint"
         self._sinks = dict(sinks or {})
@@ -147,11 +154,9 @@ class StreamJob:
         return f"{self.folder}/outputs/{output}"
 
     def _settings(self) -> dict[str, str]:
-        # Nothing merges the partitions of a stateful stream, and each commits files in every batch.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         on_mounted_disk = StoragePath(self.spark, self.folder).uri().startswith("file:")
-        tuning = _STATE_SETTINGS | partitions | (_MOUNTED_DISK_SETTINGS if on_mounted_disk else {})
-        return not_chosen(self.spark, tuning) | _REQUIRED_SETTINGS
+        tuning = _STATE_SETTINGS | (_MOUNTED_DISK_SETTINGS if on_mounted_disk else {})
+        return not_chosen(self.spark, tuning) | _REQUIRED_SETTINGS | {_PARTITIONS: str(self.partitions)}
 
 
 class MicroBatch:
@@ -208,11 +213,16 @@ class MicroBatch:
 
 
 def stop_gracefully(query: StreamingQuery) -> None:
-    """Stop a running query once it has finished everything that has arrived."""
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    """Let the running micro-batch finish and save its progress, then stop the query."""
+
+    def last_finished() -> str | None:
+        progress = query.lastProgress
+        return progress.timestamp if progress else None
+
+    finished = last_finished()
+    while query.isActive and query.status["isTriggerActive"] and last_finished() == finished:
+        time.sleep(0.05)
+    query.stop()
 
 
 def await_end(query: StreamingQuery) -> int:

@@ -1,6 +1,8 @@
 """The machinery under the streaming jobs: the clock, retries, snapshots, backfills and keyed targets."""
 
 import json
+import threading
+import time
 from pathlib import Path
 
 import pytest
@@ -102,13 +104,39 @@ def test_a_batch_that_fails_after_all_its_writes_is_repeated_without_doubling(li
     assert run.delivered("out") == [(110, 1), (120, 2), (130, 2), (140, 1)]
 
 
-def test_a_running_job_delivers_to_the_callers_sink_and_stops_cleanly(spark, tmp_path):
-    received = []
+def test_a_batch_survives_losing_all_that_the_executors_hold(spark, live, monkeypatch):
+    deliver = StreamJob.deliver
+
+    def lose_executors_and_deliver(*arguments):
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached_id in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached_id, True)
+        deliver(*arguments)
+
+    monkeypatch.setattr(StreamJob, "deliver", lose_executors_and_deliver)
+    run = live(start_sliding, TABLE)
+    run.push(at(100, 115))
+    run.push(at(125))
+    run.close()
+    assert run.delivered("out") == [(110, 1), (120, 2), (130, 2), (140, 1)]
+
+
+def test_stopping_lets_the_callers_sink_finish_its_batch(spark, tmp_path):
+    received, started = [], threading.Event()
+
+    def slow_sink(rows, batch_id):
+        started.set()
+        time.sleep(1)
+        received.extend(rows_of(rows))
+
     land(tmp_path, TABLE, at(1, 2))
-    job = StreamJob(spark, f"{tmp_path}/job", interval=0, sinks={"out": lambda rows, _: received.extend(rows_of(rows))})
+    job = StreamJob(spark, f"{tmp_path}/job", interval=0, sinks={"out": slow_sink})
     query = job.start_output("out", watch_folder(spark, f"{tmp_path}/{TABLE}.parquet", SCHEMAS[TABLE]).select("ts"))
+    assert started.wait(60)
     stop_gracefully(query)
     assert received == [(1,), (2,)] and not query.isActive
+    assert Path(job.checkpoint, "commits", "0").exists()
 
 
 def test_snapshots_skip_half_written_versions_and_remove_only_their_own(spark, tmp_path):

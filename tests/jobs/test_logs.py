@@ -109,6 +109,11 @@ def test_empty_fields_count_as_views_but_not_as_visitors(lines):
     assert_rows(site_visits.site_traffic(site_visits.parse_visits(log), "north"), [("a", 3, 2, 1, 1)])
 
 
+def test_visits_may_come_in_another_layout(lines):
+    visits = site_visits.parse_visits(lines("north\tx\ta", "north\ty\ta", "south"), "\t", ["region", None, "site"])
+    assert_rows(site_visits.most_frequent_per_site(visits, "region"), [("a", 1, "north", 2)])
+
+
 def test_grade_limits_are_inclusive(lines):
     values = ["50", "50.01", "500", "501", "-999"]
     log = lines("Site,Date,Value", "s,2016-01-01 00:00:00,1,extra", *(f"s,2016-01-01 00:00:00,{pm}" for pm in values))
