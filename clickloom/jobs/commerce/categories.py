@@ -7,7 +7,7 @@ from clickloom.functions.columns import as_rows
 from clickloom.functions.text import id_list
 from clickloom.jobs.commerce.parameters import TaskParameters
 from clickloom.jobs.commerce.sessions import clicked_category, in_period, timed_actions
-from clickloom.operators.joins import join_lookup
+from clickloom.operators.joins import broadcast_if_small, join_lookup
 from clickloom.operators.ranking import top_k, top_n_per_group
 
 _COUNTS = ("n_clicks", "n_orders", "n_pays")
@@ -39,6 +39,7 @@ def rank_categories(activity: DataFrame, places: int = 10) -> DataFrame:
 
 def rank_category_sessions(activity: DataFrame, categories: DataFrame, places: int = 10) -> DataFrame:
     """For each of the given categories, the sessions with the most clicks in it."""
-    clicks = join_lookup(activity.where("n_clicks > 0"), categories.select("category_id"), ["category_id"], "left_semi")
+    wanted = broadcast_if_small(categories.select("category_id"))
+    clicks = join_lookup(activity.where("n_clicks > 0"), wanted, ["category_id"], "left_semi")
     ranked = top_n_per_group(clicks, ["category_id"], [-F.col("n_clicks"), "session_id"], places)
     return ranked.select("category_id", "place", "session_id", "n_clicks")

@@ -7,9 +7,8 @@ from clickloom.functions.columns import all_of, as_rows, compute_once, filled
 from clickloom.functions.text import comma_joined, non_empty
 from clickloom.functions.times import DAY, HOUR, floor_to, format_time, parse_time, time_key
 from clickloom.jobs.commerce.parameters import TaskParameters
-from clickloom.operators.joins import join_lookup
+from clickloom.operators.joins import broadcast_if_small, join_lookup
 from clickloom.operators.sampling import quota_sample
-from clickloom.plans.scratch import materialize
 
 # Stands in the id columns of an action that is not a click.
 NO_CLICK = -1
@@ -99,14 +98,12 @@ def sample_sessions(sessions: DataFrame, total: int = 100, seed: int = 0) -> Dat
     )
     quota = F.expr(f"int(least(({total} div days) * hour_sessions div day_sessions, hour_sessions))")
     drawn = quota_sample(hourly, ["session_id"], shared.withColumn("quota", quota), ["hour"], total, seed)
-    picks = drawn.select(time_key("hour", "hour").alias("start_hour"), "pick", "quota", "hour_sessions", "session_id")
-    # The quotas never add up to more. Saying so lets Spark see that the sample is small enough to broadcast.
-    return picks.limit(total)
+    return drawn.select(time_key("hour", "hour").alias("start_hour"), "pick", "quota", "hour_sessions", "session_id")
 
 
 def describe_sample(sample: DataFrame, actions: DataFrame, parameters: TaskParameters) -> DataFrame:
     """Add start time, search phrases and clicked categories, which are gathered for the drawn sessions alone."""
-    sample = materialize(sample)
+    sample = broadcast_if_small(sample)
     their_actions = join_lookup(actions, sample.select("session_id"), ["session_id"], "left_semi")
     details = summarize_sessions(their_actions, parameters)
     return sample.join(details, "session_id").select(*sample.columns, "start_time", "keywords", "categories")

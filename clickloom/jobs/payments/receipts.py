@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.times import HOUR, floor_to
 from clickloom.jobs.payments.orders import PAY_WITHIN, earliest_milestones, milestones, status_of_order
-from clickloom.operators.joins import interval_join
+from clickloom.operators.joins import interval_join, sliced_join
 from clickloom.streaming.clock import EVENT_TIME
 from clickloom.streaming.job import MicroBatch, StreamJob
 from clickloom.streaming.ordered import start_in_order, with_recent
@@ -20,7 +20,15 @@ _HAS_TRANSACTION = "tx_id <> '' AND ts IS NOT NULL"
 
 def reconcile(order_events: DataFrame, receipts: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     """Every matching pair, and every payment or receipt without a partner, told apart by ``status``."""
-    return _reconcile(_payments(order_events), _receipts(receipts), tolerance)
+    pays, confirmations = _payments(order_events), _receipts(receipts)
+    paid = interval_join(pays, confirmations, "tx_id", ("pay_ts", "receipt_ts"), tolerance, "left")
+    unclaimed = interval_join(confirmations, pays, "tx_id", ("receipt_ts", "pay_ts"), tolerance, "left_anti")
+    status = (
+        F.when(F.isnull("receipt_ts"), "unmatched_pay")
+        .when(F.isnull("pay_ts"), "unmatched_receipt")
+        .otherwise("matched")
+    )
+    return paid.unionByName(unclaimed, allowMissingColumns=True).select(*_PAIR_COLUMNS, status.alias("status"))
 
 
 def start_receipt_join(
@@ -35,7 +43,7 @@ def start_receipt_join(
     limit = f"INTERVAL {tolerance} SECONDS"
     near = F.expr(f"receipt_time >= pay_time - {limit} AND receipt_time <= pay_time + {limit}")
     pays, confirmations = timed(_payments(order_events), "pay"), timed(_receipts(receipts), "receipt")
-    pairs = interval_join(pays, confirmations, "tx_id", ("pay_ts", "receipt_ts"), tolerance, condition=near)
+    pairs = sliced_join(pays, confirmations, "tx_id", ("pay_ts", "receipt_ts"), tolerance, condition=near)
     return job.start_output("matched", pairs.select(*_PAIR_COLUMNS))
 
 
@@ -88,14 +96,3 @@ def _payments(order_events: DataFrame) -> DataFrame:
 
 def _receipts(receipts: DataFrame) -> DataFrame:
     return receipts.where(_HAS_TRANSACTION).selectExpr("seq AS receipt_seq", "tx_id", "channel", "ts AS receipt_ts")
-
-
-def _reconcile(pays: DataFrame, receipts: DataFrame, tolerance: int) -> DataFrame:
-    paid = interval_join(pays, receipts, "tx_id", ("pay_ts", "receipt_ts"), tolerance, "left")
-    unclaimed = interval_join(receipts, pays, "tx_id", ("receipt_ts", "pay_ts"), tolerance, "left_anti")
-    status = (
-        F.when(F.isnull("receipt_ts"), "unmatched_pay")
-        .when(F.isnull("pay_ts"), "unmatched_receipt")
-        .otherwise("matched")
-    )
-    return paid.unionByName(unclaimed, allowMissingColumns=True).select(*_PAIR_COLUMNS, status.alias("status"))

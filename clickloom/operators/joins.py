@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import all_of
+from clickloom.functions.columns import all_of, filled
 from clickloom.functions.times import floor_div
+from clickloom.plans.scratch import materialize
+
+MAX_BROADCAST_KEYS = 100_000
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many rows to a table with one row per key. A null key equals a null key.
+    """Join many rows to a table with few rows per key. A null key equals a null key.
 
     Spark broadcasts the lookup if it proves small, and otherwise splits hot keys over several tasks. It can
     split them only if both sides come straight from a shuffle and no later step counts on the join's
@@ -22,7 +25,33 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Compute a narrow table once, and have it broadcast in joins if it has at most ``max_rows``."""
+    stored = materialize(keys)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def interval_join(
+    left: DataFrame, right: DataFrame, key: str, times: tuple[str, str], tolerance: int, how: str = "inner"
+) -> DataFrame:
+    """Join rows of equal ``key`` whose ``times``, left then right, are at most ``tolerance`` apart.
+
+    Only a key's distinct times are compared, and the rows follow by equality. So the work is in proportion to input
+    and output, even if both sides hold many rows that narrowly miss each other. ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``. Only ``key`` may be a column of both sides.
+    """
+    left_moment, right_moment = ([key, time] for time in times)
+    right = right.where(filled(*right_moment))
+    right_moments = right.select(*right_moment).distinct()
+    if how in ("left_semi", "left_anti"):
+        return sliced_join(left, right_moments, key, times, tolerance, how)
+    if how not in ("inner", "left"):
+        raise ValueError(f"cannot keep unmatched right rows in a {how!r} join; swap the sides")
+    near = sliced_join(left.select(*left_moment).distinct(), right_moments, key, times, tolerance)
+    return join_lookup(join_lookup(left, near, left_moment, how), right, right_moment, how)
+
+
+def sliced_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
@@ -31,14 +60,11 @@ def interval_join(
     how: str = "inner",
     condition: Column | None = None,
 ) -> DataFrame:
-    """Join rows of equal ``key`` whose ``times``, left then right, are at most ``tolerance`` apart.
+    """:func:`interval_join` as a single join, which works on streams too. ``condition`` further tests each pair.
 
-    The join also runs on a slice of time. That spreads a hot key over tasks and compares a row only with those
-    near it, not with all of its key. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and
-    ``condition`` is a further test on each pair. Only ``key`` may be a column of both sides.
+    It joins on a slice of time as well as the key. That spreads a hot key over tasks, and compares a row only with
+    those near it.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"cannot keep unmatched right rows in a {how!r} join; swap the sides")
     left_time, right_time = map(F.col, times)
     width = 4 * tolerance + 1
     slices = F.sequence(floor_div(right_time - tolerance, width), floor_div(right_time + tolerance, width))

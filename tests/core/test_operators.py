@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.operators import lists, ranking, sampling
-from clickloom.operators.joins import interval_join, join_lookup
+from clickloom.operators.joins import broadcast_if_small, interval_join, join_lookup
 from tests.support import assert_rows, final_plan, rows_of
 
 
@@ -66,6 +66,21 @@ def test_interval_join_equals_a_plain_range_join(table, how, tolerance):
     assert_rows(interval_join(left, right, "key", ("sent", "seen"), tolerance, how), expected)
 
 
+def test_interval_join_does_not_compare_crowds_that_miss_each_other(spark):
+    left = spark.range(300_000).selectExpr("'hot' AS key", "0L AS sent", "id AS left_id")
+    right = spark.range(300_000).selectExpr("'hot' AS key", "if(id = 0, 5L, 6L) AS seen", "id AS right_id")
+    joined = interval_join(left, right, "key", ("sent", "seen"), 5, "left")
+    assert_rows(joined.groupBy("right_id").count(), [(0, 300_000)])
+    assert interval_join(right, left, "key", ("seen", "sent"), 5, "left_anti").count() == 299_999
+
+
+@pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
+def test_a_table_is_broadcast_only_within_its_bound(spark, setting, max_rows, is_broadcast):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    joined = join_lookup(spark.range(100), broadcast_if_small(spark.range(10), max_rows), ["id"])
+    assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
+
+
 def test_join_in_order_keeps_every_value_of_a_hot_key(table):
     rng = random.Random(4)
     rows = [(rng.choice("hhhhhhab"), rng.randint(0, 99), rng.choice([None, 2, 10, 33])) for _ in range(800)]
