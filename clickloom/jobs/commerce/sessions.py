@@ -13,7 +13,7 @@ from clickloom.operators.sampling import quota_sample
 # Stands in the id columns of an action that is not a click.
 NO_CLICK = -1
 
-# The bands of session length, each given by its lowest value.
+# For each measure of a session's length, its column and the lowest value of each band.
 LENGTH_BANDS = {
     "seconds": ("visit_length", (0, 1, 4, 7, 10, 31, 61, 181, 601, 1801)),
     "steps": ("step_length", (1, 4, 7, 10, 31, 61)),

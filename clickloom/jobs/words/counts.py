@@ -78,8 +78,9 @@ def start_word_counters(job: StreamJob, lines: DataFrame, match: str) -> Streami
 
 def read_counter_totals(job: StreamJob) -> DataFrame:
     """The overall word counter beside the sums of the batches' counters."""
-    return job.read("counters").agg(
+    totals = job.read("counters").agg(
         F.max("total_words").alias("total_words"),
         F.sum("words").alias("batch_words_sum"),
         F.sum("matches").alias("total_matches"),
-    ).fillna(0)
+    )
+    return totals.fillna(0)

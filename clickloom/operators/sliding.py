@@ -5,6 +5,14 @@ seconds. Here events are first counted per *pane*, a stretch one slide long (Li
 2005). A pane then changes the windows' count twice, when it enters and when it leaves, and a running sum of the
 changes gives every window. The sum restarts in each *block*, a stretch one window long, so no task sees more
 than a few rows per pane of one block, however hot the key.
+
+With a size of 30 and a slide of 10, a pane of 5 events that ends at 40 gives these changes, and so counts in the
+windows that end at 40, 50 and 60::
+
+    block  at   n
+       30  40  +5    enters
+       60  60  +5    is there when the next block opens
+       60  70  -5    leaves
 """
 
 from collections.abc import Sequence

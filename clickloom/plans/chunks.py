@@ -3,6 +3,15 @@
 A window function sends all rows of a key to one task, which fails for a crawler session, an attacked account
 or a ranking of a whole table. A sample shows which keys are too large and where to cut them. The cuts then
 enter the plan as constants, so a row falls into the same chunk however often its task is run.
+
+With the cuts ``(bot, 10)`` and ``(bot, 20)``::
+
+    key  order  chunk  next chunk  ends chunk
+    ann      7      0
+    bot      3      0           1
+    bot     10      0           1         yes
+    bot     20      1           2         yes
+    bot     31      2
 """
 
 import math
@@ -15,7 +24,7 @@ from pyspark.sql.types import ArrayType
 
 from clickloom.functions.columns import ColumnOrName, all_of, as_column, compute_once
 
-# Null-free chunk number: 0 for the first or only chunk of every key, else unique among all keys.
+# 0 for the first or only chunk of every key, else unique among all keys.
 CHUNK = "_chunk"
 # The chunk in which the key's rows go on, or null in its last chunk.
 NEXT_CHUNK = "_next_chunk"

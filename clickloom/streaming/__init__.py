@@ -1 +1,11 @@
-"""What the streaming jobs share: event time, checkpoints, outputs and backfills."""
+"""What the streaming jobs share: event time, checkpoints, outputs and backfills.
+
+A job is a function ``start_x(job, stream, ...)`` that returns the running query. To write one, pick by what it needs:
+
+- rows as they come, or a tumbling aggregate: ``job.start_output`` or ``job.start_routes``
+- sliding windows: ``windows.start_sliding_report``, or ``windows.start_revised_report`` to deliver early
+- each key's events in order of time: ``ordered.start_in_order``
+- a keyed table or a search index to feed: ``upserts.start_upserts`` or ``documents.start_indexing``
+
+``backfill.backfill`` runs any of them over stored logs.
+"""
