@@ -1,21 +1,27 @@
 """Predicting ratings from user and product factors, learnt by alternating least squares."""
 
-import math
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions.columns import filled, unit_hash
 from clickloom.functions.vectors import dot
+from clickloom.jobs.ml.arrays import to_lists, to_matrix
 from clickloom.jobs.ml.samples import SEED
 from clickloom.operators.joins import join_lookup
-from clickloom.operators.ordered import with_running_sum
-from clickloom.plans.scratch import materialize
+from clickloom.operators.ranking import top_n_per_group
+from clickloom.plans.scratch import store
 from clickloom.sources.files import parse_delimited
 
-RATINGS_PER_BLOCK = 5_000_000
-RATINGS_PER_NUMBER = 500_000
+# The partners of a user or product are summed up in lots of about this many. The lots' sums add up exactly.
+PARTNERS_PER_LOT = 20_000
+# Recommending scores blocks of about this many users against blocks of as many products.
+IDS_PER_BLOCK = 20_000
+USERS_AT_ONCE = 256
 
 _RATING_LINE = r"\A[0-9]{1,18},[0-9]{1,18},[0-9](\.[0-9]+)?\z"
 
@@ -42,6 +48,32 @@ class Recommender:
     def mean_squared_error(self, ratings: DataFrame) -> float | None:
         return self.predict(ratings).selectExpr("avg(pow(prediction - rating, 2))").first()[0]
 
+    def recommend(self, ratings: DataFrame, places: int = 10) -> DataFrame:
+        """``user_id, place, product_id, score``: each user's best products among those they have not rated.
+
+        The lists are exact, with ties going to the smaller product id. Every block of users is scored against every
+        block of products inside a task, and only each user's best leave it.
+        """
+        user_blocks, product_blocks = (side.count() // IDS_PER_BLOCK + 1 for side in (self.users, self.products))
+        own = {
+            "user_block": F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)).cast("int"),
+            "product_block": F.pmod(F.xxhash64("product_id"), F.lit(product_blocks)).cast("int"),
+        }
+        rated = ratings.groupBy("user_id", own["product_block"].alias("product_block"))
+        users = (
+            self.users.withColumn("product_block", F.explode(F.sequence(F.lit(0), F.lit(product_blocks - 1))))
+            .join(rated.agg(F.collect_set("product_id").alias("rated")), ["user_id", "product_block"], "left")
+            .withColumn("user_block", own["user_block"])
+        )
+        products = self.products.withColumn("user_block", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))))
+        tiles = users.groupBy(*own).cogroup(products.withColumn("product_block", own["product_block"]).groupBy(*own))
+        best = tiles.applyInArrow(
+            lambda users, products: _best_unrated(users, products, places),
+            "user_id bigint, product_id bigint, score double",
+        )
+        ranked = top_n_per_group(best, ["user_id"], [-F.col("score"), "product_id"], places)
+        return ranked.select("user_id", "place", "product_id", "score")
+
     def save(self, folder: str) -> None:
         self.users.write.parquet(f"{folder}/users")
         self.products.write.parquet(f"{folder}/products")
@@ -56,33 +88,79 @@ def train_recommender(
 ) -> Recommender:
     """Fit factors to all ratings, repeated pairs included.
 
-    Spark's solver takes 32-bit ids and holds all ratings of an id in one task. So it works on dense numbers that
-    stand for the real ids. An id with more than ``RATINGS_PER_NUMBER`` ratings deals them out at random among
-    several numbers, and its factors are the mean of theirs.
+    Each round solves, for every product and then for every user, the least-squares problem over all its ratings, with
+    a penalty of ``regularization`` per rating. Unlike Spark's own solver, no task needs all ratings of a popular product
+    or a busy user. The factors depend only on the ratings and the seed.
     """
-    users, products = _numbering(ratings, "user_id"), _numbering(ratings, "product_id")
-    numbered = ratings.select("user_id", "product_id", "rating", F.xxhash64("*").alias("draw"))
-    for ids, real_id, name in ((users, "user_id", "user"), (products, "product_id", "item")):
-        number = F.expr("last_number - pmod(draw, numbers)")
-        numbered = join_lookup(numbered, ids, [real_id]).select(*numbered.columns, number.alias(name))
-    training = materialize(numbered.select("user", "item", "rating"))
-
-    cores = ratings.sparkSession.sparkContext.defaultParallelism
-    estimator = ALS(rank=factors, maxIter=iterations, regParam=regularization, seed=seed)
-    fit = estimator.setNumBlocks(max(cores, math.ceil(training.count() / RATINGS_PER_BLOCK))).fit(training)
-
-    def by_real_id(learnt: DataFrame, ids: DataFrame, real_id: str, name: str) -> DataFrame:
-        numbers = ids.selectExpr(real_id, "explode(sequence(last_number - numbers + 1, last_number)) AS id")
-        means = (F.avg(F.get("features", factor)) for factor in range(factors))
-        return numbers.join(learnt, "id").groupBy(real_id).agg(F.array(*means).alias(name))
-
-    return Recommender(
-        by_real_id(fit.userFactors, users, "user_id", "user_factors"),
-        by_real_id(fit.itemFactors, products, "product_id", "product_factors"),
-    )
-
-
-def _numbering(ratings: DataFrame, real_id: str) -> DataFrame:
-    """For each id, how many consecutive ``numbers`` stand for it, and the ``last_number`` of them."""
-    needs = ratings.groupBy(real_id).agg(F.ceil(F.count("*") / RATINGS_PER_NUMBER).alias("numbers"))
-    return materialize(with_running_sum(materialize(needs), [], [real_id], "last_number", "numbers"))
+    by_pair = ratings.where(filled("user_id", "product_id", "rating")).groupBy("user_id", "product_id")
+    # Decimals add up to the same total in any order.
+    total = F.sum(F.col("rating").cast("decimal(28, 15)")).cast("double")
+    pairs = store(by_pair.agg(F.count("*").alias("n"), total.alias("total")), "rated-pairs")
+    of_users, of_products = _in_lots(pairs, "user_id", "product_id"), _in_lots(pairs, "product_id", "user_id")
+
+    start = F.array(*(unit_hash(["id", F.lit(factor)], seed) for factor in range(factors))).alias("factors")
+    users = products = of_users.select("id").distinct().select("id", start)
+    for _ in range(iterations):
+        products = store(_solve(of_products, users, factors, regularization), "product-factors")
+        users = store(_solve(of_users, products, factors, regularization), "user-factors")
+    return Recommender(users.toDF("user_id", "user_factors"), products.toDF("product_id", "product_factors"))
+
+
+def _in_lots(pairs: DataFrame, own: str, other: str) -> DataFrame:
+    """``id, lot, partner, n, total``: the pairs as one side sees them."""
+    seen = pairs.select(F.col(own).alias("id"), F.col(other).alias("partner"), "n", "total")
+    large = seen.groupBy("id").agg(F.ceil(F.count("*") / PARTNERS_PER_LOT).alias("lots")).where("lots > 1")
+    lot = F.pmod(F.xxhash64("partner"), F.coalesce("lots", F.lit(1)))
+    return store(join_lookup(seen, large, ["id"], "left").withColumn("lot", lot).drop("lots"), "rating-lots")
+
+
+def _solve(lots: DataFrame, partners: DataFrame, rank: int, regularization: float) -> DataFrame:
+    """``id, factors`` that fit best while the ``partners``, with the same columns, are held fixed."""
+    rows, columns = np.triu_indices(rank)
+
+    @F.arrow_udf("array<double>")
+    def normal_equations(lot: pa.Array) -> pa.Array:
+        """The upper triangle of each lot's matrix, followed by its right-hand side."""
+        pairs = lot.flatten()
+        counts, totals = (pairs.field(name).to_numpy() for name in ("n", "total"))
+        known, starts = to_matrix(pairs.field("factors")).T.copy(), _starts(lot)
+        terms = (counts * (known[i] * known[j] + regularization * (i == j)) for i, j in zip(rows, columns))
+        sums = [*(np.add.reduceat(term, starts) for term in terms), *np.add.reduceat(known * totals, starts, axis=1)]
+        return to_lists(np.column_stack(sums))
+
+    @F.arrow_udf("array<double>")
+    def solution(parts: pa.Array) -> pa.Array:
+        sums = np.add.reduceat(to_matrix(parts.flatten()), _starts(parts))
+        matrices = np.empty((len(sums), rank, rank))
+        matrices[:, rows, columns] = matrices[:, columns, rows] = sums[:, :-rank]
+        return to_lists(np.linalg.solve(matrices, sums[:, -rank:, None])[:, :, 0])
+
+    joined = join_lookup(lots, partners.toDF("partner", "factors"), ["partner"])
+    # Lists do not shrink by partial aggregation, so plain rows are shuffled. Sorting fixes the order of the sums.
+    pairs = F.sort_array(F.collect_list(F.struct("partner", "n", "total", "factors"))).alias("pairs")
+    gathered = joined.repartition("id", "lot").groupBy("id", "lot").agg(pairs)
+    parts = gathered.select("id", normal_equations("pairs").alias("part")).repartition("id").groupBy("id")
+    return parts.agg(F.sort_array(F.collect_list("part")).alias("parts")).select("id", solution("parts").alias("factors"))
+
+
+def _starts(lists: pa.ListArray) -> np.ndarray:
+    offsets = lists.offsets.to_numpy()
+    return offsets[:-1] - offsets[0]
+
+
+def _best_unrated(users: pa.Table, products: pa.Table, places: int) -> pa.Table:
+    users, products = users.sort_by("user_id"), products.sort_by("product_id")
+    found = [pa.schema({"user_id": pa.int64(), "product_id": pa.int64(), "score": pa.float64()}).empty_table()]
+    if not len(products):
+        return found[0]
+    product_ids, product_factors = products["product_id"].to_numpy(), to_matrix(products["product_factors"])
+    for some in users.to_batches(USERS_AT_ONCE) if len(users) else ():
+        scores = to_matrix(some["user_factors"]) @ product_factors.T
+        rated = pc.index_in(some["rated"].flatten(), products["product_id"])
+        scores[pc.list_parent_indices(some["rated"]).filter(rated.is_valid()), rated.drop_null()] = -np.inf
+        for _ in range(min(places, len(products))):
+            best = np.arange(len(some)), scores.argmax(1)
+            picked = pa.table({"user_id": some["user_id"], "product_id": product_ids[best[1]], "score": scores[best]})
+            found.append(picked.filter(scores[best] > -np.inf))
+            scores[best] = -np.inf
+    return pa.concat_tables(found).combine_chunks()
