@@ -1,49 +1,74 @@
-"""Word embeddings, and the words nearest to a given one."""
+"""Word embeddings, and the words nearest to a given one.
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+The embeddings are a low-rank factorisation of the words' positive pointwise mutual information, which skip-gram
+training factorises implicitly (Levy and Goldberg, "Neural Word Embedding as Implicit Matrix Factorization", 2014).
+Counts and vectors stay tables throughout, so the vocabulary may have any size.
+"""
+
+from functools import reduce
+from itertools import product
+from operator import add
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.columns import as_rows, compute_once, unit_hash
 from clickloom.functions.text import letter_runs
 from clickloom.functions.vectors import dot
 from clickloom.jobs.ml.samples import SEED
-from clickloom.operators.ordered import with_running_sum
+from clickloom.operators.joins import join_lookup
 from clickloom.operators.ranking import top_k
 from clickloom.plans.layout import use_all_cores
-from clickloom.plans.scratch import materialize
-
-# Spark sends the whole model to every executor, so it may hold this many words at most.
-MAX_VOCABULARY = 2_000_000
+from clickloom.plans.scratch import store
 
 
 def train_word_vectors(
-    documents: DataFrame, size: int = 6, min_count: int = 5, max_vocabulary: int = MAX_VOCABULARY, seed: int = SEED
+    documents: DataFrame, size: int = 6, min_count: int = 5, window: int = 2, iterations: int = 6, seed: int = SEED
 ) -> DataFrame:
-    """``word, embedding``, learnt by skip-gram from the lower-cased letter runs of every whole ``text``.
+    """``word, embedding`` for every lower-cased letter run that occurs ``min_count`` times in the whole ``text`` column.
 
-    A word gets an embedding if it occurs ``min_count`` times. That count is raised as far as needed to stay within
-    ``max_vocabulary`` words.
+    A word's context is the ``window`` words on either side. One that is tied to no other gets zeros.
     """
-    texts = use_all_cores(documents.where(F.isnotnull("text")).select("text"))
-    estimator = Word2Vec(
-        inputCol="words",
-        vectorSize=size,
-        minCount=_lowest_count_that_fits(texts, min_count, max_vocabulary),
-        numPartitions=documents.sparkSession.sparkContext.defaultParallelism,
-        seed=seed,
-    )
-    vectors = estimator.fit(texts.select(letter_runs("text").alias("words"))).getVectors()
-    return vectors.select("word", vector_to_array(F.col("vector")).alias("embedding"))
-
-
-def _lowest_count_that_fits(texts: DataFrame, min_count: int, max_vocabulary: int) -> int:
-    occurrences = texts.select(F.explode(letter_runs("text")).alias("word"))
-    counts = occurrences.groupBy("word").count().where(F.col("count") >= min_count)
-    histogram = materialize(counts.groupBy("count").agg(F.count("*").alias("words")))
-    at_least = with_running_sum(histogram, [], [-F.col("count")], "vocabulary", "words")
-    too_low = at_least.where(F.col("vocabulary") > max_vocabulary).agg(F.max("count")).first()[0]
-    return min_count if too_low is None else too_low + 1
+    texts = store(use_all_cores(documents.select("text")).select(letter_runs("text").alias("words")), "words")
+    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    vocabulary = store(counts.where(F.col("count") >= min_count).withColumn("id", F.xxhash64("word")), "vocabulary")
+    matrix = store(_mutual_information(texts, vocabulary, window), "word-pairs")
+
+    # Subspace iteration: multiplying by the matrix again and again turns random axes into its leading ones.
+    axes = [f"x{axis}" for axis in range(size)]
+    vectors = vocabulary.select("id", *((unit_hash(["id", F.lit(axis)], seed) - 0.5).alias(axis) for axis in axes))
+    for _ in range(iterations):
+        terms = join_lookup(matrix, _orthonormal(vectors, axes).withColumnRenamed("id", "context"), ["context"])
+        sums = (F.sum(F.col("weight") * F.col(axis)).alias(axis) for axis in axes)
+        vectors = store(terms.groupBy("id").agg(*sums), "word-axes")
+    return vocabulary.join(vectors, "id", "left").fillna(0.0, axes).select("word", F.array(axes).alias("embedding"))
+
+
+def _mutual_information(texts: DataFrame, vocabulary: DataFrame, window: int) -> DataFrame:
+    """``id, context, weight``, both ways round, for the words that meet more often than chance would have it."""
+    ids = compute_once(texts, "ids", F.transform("words", lambda word: F.xxhash64(word)))
+    placed = ids.select("ids", F.posexplode("ids").alias("at", "id"))
+    later = [F.get("ids", F.col("at") + gap) for gap in range(1, window + 1)]
+    met = placed.select("id", F.stack(F.lit(window), *later).alias("context")).where(F.isnotnull("context"))
+    pairs = met.groupBy(F.least("id", "context").alias("one"), F.greatest("id", "context").alias("other")).count()
+    for end in ("one", "other"):
+        pairs = join_lookup(pairs, vocabulary.selectExpr(f"id AS {end}", f"double(count) AS {end}_count"), [end])
+
+    words = texts.agg(F.sum(F.array_size("words"))).first()[0] or 1
+    weight = F.log(F.col("count") / (F.col("one_count") * F.col("other_count") * (2 * window / words)))
+    tied = pairs.withColumn("weight", weight.cast("float")).where("weight > 0 AND one <> other")
+    one, other = F.col("one"), F.col("other")
+    return tied.select(as_rows(["id", "context"], [(one, other), (other, one)]), "weight")
+
+
+def _orthonormal(vectors: DataFrame, axes: list[str]) -> DataFrame:
+    """Columns of length 1, at right angles, that span the same space. Only their dot products leave the cluster."""
+    products = vectors.agg(*(F.zeroifnull(F.sum(F.col(a) * F.col(b))) for a, b in product(axes, axes))).first()
+    squares, rotation = np.linalg.eigh(np.reshape(products, (len(axes), len(axes))))
+    mixes = rotation / np.sqrt(np.where(squares > 1e-12 * squares.max(), squares, np.inf))
+    mixed = (reduce(add, (F.col(axis) * float(share) for axis, share in zip(axes, mix))) for mix in mixes.T)
+    return vectors.select("id", *(column.alias(axis) for column, axis in zip(mixed, axes)))
 
 
 def nearest_words(word_vectors: DataFrame, word: str, places: int = 30) -> DataFrame:

@@ -221,9 +221,7 @@ def test_recommender_fits_the_given_ratings(spark):
     assert np.mean((result["prediction"].to_numpy() - result["rating"].to_numpy()) ** 2) <= result["rating"].var() / 4
 
 
-@pytest.mark.parametrize("ratings_per_number", [10_000, 200])
-def test_recommender_predicts_unseen_pairs_also_when_a_hot_user_is_split(table, monkeypatch, ratings_per_number):
-    monkeypatch.setattr(recommender, "RATINGS_PER_NUMBER", ratings_per_number)
+def test_recommender_predicts_unseen_pairs(table):
     rng, base = np.random.default_rng(1), 2**40
     truth = rng.uniform(0.5, 1.5, (60, 2)) @ rng.uniform(0.5, 1.5, (2, 40))
     rows = [(base + user, base + item, rating, rng.random() < 0.2) for (user, item), rating in np.ndenumerate(truth)]
@@ -236,6 +234,38 @@ def test_recommender_predicts_unseen_pairs_also_when_a_hot_user_is_split(table,
     assert_rows(model.predict(table("user_id bigint, product_id bigint", [(1, base)])), [(1, base, None)])
 
 
+def test_a_busy_user_gets_the_least_squares_fit_under_any_partitioning(table, setting, monkeypatch):
+    monkeypatch.setattr(recommender, "PARTNERS_PER_LOT", 8)
+    rng = random.Random(2)
+    rows = [(rng.choice([0, rng.randrange(30)]), rng.randrange(80), rng.randrange(10, 51) / 10) for _ in range(600)]
+    ratings = table("user_id bigint, product_id bigint, rating double", rows)
+    model = recommender.train_recommender(ratings, factors=3, iterations=1)
+    users, products = dict(model.users.collect()), dict(model.products.collect())
+    for user in (0, 1):
+        x, y = map(np.array, zip(*((products[product], rating) for rater, product, rating in rows if rater == user)))
+        assert users[user] == pytest.approx(np.linalg.solve(x.T @ x + 0.01 * len(y) * np.eye(3), x.T @ y), rel=1e-9)
+
+    setting("spark.sql.shuffle.partitions", 5)
+    setting("spark.sql.adaptive.enabled", "false")
+    assert dict(recommender.train_recommender(ratings.repartition(3), factors=3, iterations=1).users.collect()) == users
+
+
+def test_recommendations_in_blocks_equal_those_by_brute_force(table, monkeypatch):
+    monkeypatch.setattr(recommender, "IDS_PER_BLOCK", 9)
+    rng = np.random.default_rng(3)
+    users, products = rng.integers(-2, 3, (20, 3)).astype(float), rng.integers(-2, 3, (30, 3)).astype(float)
+    rated = {(0, product) for product in range(2, 30)} | {*zip(range(1, 15), rng.integers(40, size=14).tolist())}
+    model = recommender.Recommender(
+        table("user_id bigint, user_factors array<double>", enumerate(users)),
+        table("product_id bigint, product_factors array<double>", enumerate(products)),
+    )
+    expected = []
+    for user, scores in enumerate((users @ products.T).tolist()):
+        best = sorted((-score, product) for product, score in enumerate(scores) if (user, product) not in rated)
+        expected += [(user, place, product, scores[product]) for place, (_, product) in enumerate(best[:4], 1)]
+    assert_rows(model.recommend(table("user_id bigint, product_id bigint", rated), places=4), expected)
+
+
 def test_documents_of_one_language_share_topics(spark):
     result = queries.topic_mixtures(spark, data_dir("sf0.001")).toArrow().to_pandas()
     mixtures = result.pivot(index="doc_id", columns="topic", values="weight")
@@ -261,9 +291,10 @@ def test_words_used_in_the_same_company_are_nearest(table):
     assert embeddings.nearest_words(vectors, "rare").isEmpty()
 
 
-def test_the_vocabulary_bound_keeps_the_most_frequent_words(table):
-    vectors = embeddings.train_word_vectors(table("text string", [("a a a b b c d",)] * 9), max_vocabulary=3)
-    assert_rows(vectors.select("word"), [("a",), ("b",)])
+def test_every_word_that_reaches_the_minimum_count_has_a_vector(table):
+    texts = table("text string", [("a a a b b c d",), ("alone",)] * 9 + [("a rare",)] * 8)
+    vectors = embeddings.train_word_vectors(texts, min_count=9, iterations=2)
+    assert_rows(vectors.selectExpr("word", "size(embedding)"), [(word, 6) for word in ("a", "b", "c", "d", "alone")])
 
 
 def test_the_neighbours_of_an_english_word_are_english(spark):
