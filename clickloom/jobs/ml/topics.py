@@ -17,11 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from clickloom.functions.columns import unit_hash
+from clickloom.jobs.ml.arrays import to_lists, to_matrix
 from clickloom.jobs.ml.samples import SEED
 from clickloom.plans.scratch import materialize
 
 ENTRIES_PER_BLOCK = 4_000_000
+WORDS_PER_SHARD = 50_000
 ITERATIONS_PER_CHECKPOINT = 5
+# Documents of similar length are padded to one array of about this many entries, which fits a processor's cache.
+ENTRIES_PER_STACK = 4_096
 
 # What a block and a shard tell each other about the words they share: the words' indexes as packed int64, and how
 # many of their occurrences each topic accounts for as packed float32.
@@ -48,30 +53,31 @@ class TopicSettings:
 def fit_mixtures(vectors: DataFrame, vocabulary_size: int, settings: TopicSettings = TopicSettings()) -> DataFrame:
     """``title, topic, weight`` for every stored term vector; a document's weights sum to 1."""
     entries = vectors.agg(F.sum(F.size("entries.n"))).first()[0] or 0
-    parts = max(vectors.sparkSession.sparkContext.defaultParallelism, math.ceil(entries / ENTRIES_PER_BLOCK))
-    block_of = partial(_Block, settings=settings, vocabulary_size=vocabulary_size, shards=parts)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, math.ceil(entries / ENTRIES_PER_BLOCK))
+    shards = max(cores, math.ceil(vocabulary_size / WORDS_PER_SHARD))
+    block_of = partial(_Block, settings=settings, vocabulary_size=vocabulary_size, shards=shards)
 
-    def by(rows: DataFrame, part: str) -> GroupedData:
-        return rows.repartitionById(parts, part).groupBy(part)
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(parts, "block").groupBy("block")
 
     def summed(counts: DataFrame) -> DataFrame:
-        return by(counts, "shard").applyInArrow(_sum_over_blocks, _MESSAGE_SCHEMA)
+        add_up = partial(_sum_over_blocks, shape=(vocabulary_size // shards + 2, settings.topics), shards=shards)
+        return counts.repartitionById(shards, "shard").mapInArrow(add_up, _MESSAGE_SCHEMA)
 
+    # Exponential draws, once scaled to sum to 1, are uniform over all mixtures.
+    draws = (-F.log1p(-unit_hash(["title", F.lit(topic)], settings.seed)) for topic in range(settings.topics))
     documents = vectors.selectExpr(
-        "title",
-        f"shiftrightunsigned(xxhash64({settings.seed}, title), 1) AS seed",
-        f"pmod(hash(title), {parts}) AS block",
-        "entries.word_index AS words",
-        "entries.n AS occurrences",
+        "title", f"pmod(hash(title), {parts}) AS block", "entries.word_index AS words", "entries.n AS occurrences"
     )
-    blocks = by(documents, "block")
-    model = summed(blocks.applyInArrow(lambda rows: block_of(rows).guess(), _MESSAGE_SCHEMA))
+    blocks, drawn = by_block(documents), by_block(documents.withColumn("draws", F.array(*draws)))
+    model = summed(drawn.applyInArrow(lambda rows: block_of(rows).guess(), _MESSAGE_SCHEMA))
     for iteration in range(1, settings.iterations):
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             model = materialize(model)
-        paired = blocks.cogroup(by(model, "block"))
+        paired = blocks.cogroup(by_block(model))
         model = summed(paired.applyInArrow(lambda rows, known: block_of(rows).recount(known), _MESSAGE_SCHEMA))
-    mixtures = blocks.cogroup(by(model, "block")).applyInArrow(
+    mixtures = blocks.cogroup(by_block(model)).applyInArrow(
         lambda rows, known: block_of(rows).mixtures(known), "title string, weights array<double>"
     )
     return materialize(mixtures).select("title", F.posexplode("weights").alias("topic", "weight"))
@@ -86,33 +92,26 @@ class _Block:
         self.vocabulary_size = vocabulary_size
         self.shards = shards
         words = rows["words"].combine_chunks()
-        self.own_words, positions = np.unique(np.append(words.flatten().to_numpy(), _ALL_WORDS), return_inverse=True)
-        occurrences = rows["occurrences"].combine_chunks().flatten().to_numpy().astype(np.float32)
-        ends = np.cumsum(words.value_lengths().to_numpy())[:-1]
-        self.documents = list(zip(np.split(positions[:-1], ends), np.split(occurrences, ends)))
+        coded = pa.array(np.append(_ALL_WORDS, words.flatten().to_numpy())).dictionary_encode()
+        self.own_words, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+        # An entry is one word of one document.
+        self.words = ranks[coded.indices.to_numpy()[1:]]
+        self.occurrences = rows["occurrences"].combine_chunks().flatten().to_numpy().astype(np.float32)
+        self.lengths = words.value_lengths().to_numpy()
 
     def guess(self) -> pa.Table:
         """Starting counts, from a random mixture for each document."""
-        counts = np.zeros((len(self.own_words), self.settings.topics), np.float32)
-        for (words, occurrences), seed in zip(self.documents, self.rows["seed"].to_pylist()):
-            mixture = np.random.default_rng(seed).dirichlet(np.ones(self.settings.topics))
-            counts[words] += np.outer(occurrences, mixture.astype(np.float32))
-        return self._to_shards(counts)
+        draws = to_matrix(self.rows["draws"])
+        return self._to_shards(self._sum_by_word(self.occurrences, draws / draws.sum(1, keepdims=True)))
 
     def recount(self, model: pa.Table) -> pa.Table:
         """The block's counts when every occurrence is shared among the topics by how well they explain it."""
         chances = self._word_chances(model)
-        shares = np.zeros_like(chances)
-        for words, occurrences in self.documents:
-            own_chances = chances[words]
-            mixture = self._mixture(own_chances, occurrences)
-            shares[words] += np.outer(occurrences / (own_chances @ mixture), mixture)
-        return self._to_shards(shares * chances)
+        return self._to_shards(self._sum_by_word(*self._refine(chances)) * chances)
 
     def mixtures(self, model: pa.Table) -> pa.Table:
-        chances = self._word_chances(model)
-        found = (self._mixture(chances[words], occurrences).astype(np.float64) for words, occurrences in self.documents)
-        return pa.table({"title": self.rows["title"], "weights": [mixture / mixture.sum() for mixture in found]})
+        mixtures = self._refine(self._word_chances(model))[1]
+        return pa.table({"title": self.rows["title"], "weights": to_lists(mixtures / mixtures.sum(1, keepdims=True))})
 
     def _word_chances(self, model: pa.Table) -> np.ndarray:
         """The probability of each of the block's words under each topic."""
@@ -121,12 +120,32 @@ class _Block:
         smoothing = self.settings.word_smoothing
         return (known + smoothing) / (known[0] + smoothing * self.vocabulary_size)
 
-    def _mixture(self, chances: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
-        """A document's smoothed word count per topic."""
-        mixture = np.ones(self.settings.topics, np.float32)
-        for _ in range(self.settings.refinements):
-            mixture = self.settings.topic_smoothing + mixture * ((occurrences / (chances @ mixture)) @ chances)
-        return mixture
+    def _refine(self, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each entry's occurrences over their likelihood, and each document's smoothed word count per topic."""
+        ratios, mixtures = np.empty(len(self.words)), np.empty((len(self.lengths), self.settings.topics))
+        for documents, entries, real in self._stacks():
+            own = chances.take(self.words[entries], axis=0)
+            occurrences = (self.occurrences[entries] * real)[:, :, None]
+            mixture = np.ones((len(documents), self.settings.topics, 1), np.float32)
+            for _ in range(self.settings.refinements):
+                mixture = self.settings.topic_smoothing + mixture * (own.swapaxes(1, 2) @ (occurrences / (own @ mixture)))
+            ratios[entries[real]] = (occurrences / (own @ mixture))[real, 0]
+            mixtures[documents] = mixture[:, :, 0]
+        return ratios, mixtures
+
+    def _stacks(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Documents of similar length, a row of entries for each, and which of those are not padding."""
+        starts, waiting = np.cumsum(self.lengths) - self.lengths, np.argsort(-self.lengths)
+        while len(waiting):
+            places = np.arange(self.lengths[waiting[0]])
+            documents, waiting = np.split(waiting, [ENTRIES_PER_STACK // (len(places) + 1) + 1])
+            real = places < self.lengths[documents, None]
+            yield documents, (starts[documents, None] + places) * real, real
+
+    def _sum_by_word(self, weights: np.ndarray, mixtures: np.ndarray) -> np.ndarray:
+        """For each word and topic, the sum over the word's entries of their weight times their document's mixture."""
+        by_topic = (np.bincount(self.words, weights * np.repeat(shares, self.lengths)) for shares in mixtures.T)
+        return np.column_stack([sums.astype(np.float32) for sums in by_topic])
 
     def _to_shards(self, counts: np.ndarray) -> pa.Table:
         counts[0] = counts.sum(0, np.float64)
@@ -138,15 +157,16 @@ class _Block:
         return _pack((block, shard, self.own_words[piece], counts[piece]) for shard, piece in pieces)
 
 
-def _sum_over_blocks(received: pa.Table) -> pa.Table:
-    """Answer each block with the sum, over all blocks, of the counts of its words."""
-    messages = list(_unpack(received))
-    shard, known_words = received["shard"][0].as_py(), np.unique(np.concatenate([words for _, words, _ in messages]))
-    sums = np.zeros((len(known_words), messages[0][2].shape[1]))
-    for _, words, counts in messages:
-        sums[np.searchsorted(known_words, words)] += counts
+def _sum_over_blocks(batches: Iterable[pa.RecordBatch], shape: tuple[int, int], shards: int) -> Iterator[pa.RecordBatch]:
+    """Answer each block with the sum, over all blocks, of the counts of its words. Counts are added as they arrive."""
+    sums, asked = np.zeros(shape), []
+    for batch in batches:
+        for block, words, counts in _unpack(batch):
+            sums[words // shards] += counts
+            asked.append((block, words.copy()))
     sums = sums.astype(np.float32)
-    return _pack((block, shard, words, sums[np.searchsorted(known_words, words)]) for block, words, _ in messages)
+    for block, words in asked:
+        yield from _pack([(block, words[0] % shards, words, sums[words // shards])]).to_batches()
 
 
 def _pack(messages: Iterable[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.Table:
@@ -161,7 +181,7 @@ def _pack(messages: Iterable[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.Tab
     )
 
 
-def _unpack(messages: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _unpack(messages: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each message's block, words and words-by-topics counts."""
     for block, words, counts in zip(messages["block"], messages["words"], messages["counts"]):
         indexes = np.frombuffer(words.as_buffer(), np.int64)
