@@ -7,10 +7,11 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.vectors import is_complete
 from clickloom.jobs.ml.classifiers import SCALED, fit_scaler, score_of_class_one
 from clickloom.jobs.ml.evaluation import class_metrics, measure
 from clickloom.jobs.ml.models import Trained, fit_model
-from clickloom.jobs.ml.samples import SEED, VECTOR, Balance
+from clickloom.jobs.ml.samples import FEATURE_COUNT, SEED, VECTOR, Balance, complete
 from clickloom.plans.scratch import cached
 
 VOTE_THRESHOLD = 0.55
@@ -45,3 +46,13 @@ def signals(model: PipelineModel, samples: DataFrame, threshold: float = VOTE_TH
     verdict = F.when(logistic_vote == vote("forest_score"), logistic_vote).otherwise(0)
     scored = model.transform(samples).withColumn("logistic_score", score_of_class_one("probability"))
     return scored.select(*samples.columns, "logistic_score", "forest_score", verdict.alias("verdict"))
+
+
+def score_points(model: PipelineModel, points: DataFrame, threshold: float = VOTE_THRESHOLD) -> DataFrame:
+    """The :func:`signals` of any ``sample_id, features``, with ``status`` ``scored``, or ``rejected`` if incomplete."""
+    points = points.select("sample_id", "features")
+    scored = signals(model, complete(points), threshold).withColumn("status", F.lit("scored"))
+    rejected = points.where(~is_complete("features", FEATURE_COUNT).eqNullSafe(True))
+    return scored.select("sample_id", "status", "logistic_score", "forest_score", "verdict").unionByName(
+        rejected.select("sample_id", F.lit("rejected").alias("status")), allowMissingColumns=True
+    )

@@ -1,12 +1,15 @@
 """Scaling features, and statistics of single vectors and of whole tables of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions import vectors
 from clickloom.functions.columns import as_rows
 from clickloom.operators.ranking import top_k, with_index
-from clickloom.plans.scratch import materialize
+from clickloom.plans.scratch import materialize, store
+
+TRANSPOSED_SCHEMA = """column_no bigint, sample_id bigint, centred double, rounded double, floored double,
+    ceiled double, signum int, row_no int"""
 
 
 def scale_features(samples: DataFrame) -> DataFrame:
@@ -64,3 +67,30 @@ def describe_matrix(samples: DataFrame, width: int) -> DataFrame:
         as_rows(["kind", "idx", "amount"], [("diagonal", position, entry), ("trace", 0, entry)])
     )
     return row_sums.unionByName(columns.union(diagonal).groupBy("kind", "idx").agg(F.sum("amount").alias("amount")))
+
+
+def store_transposed(samples: DataFrame, width: int, folder: str) -> None:
+    """Store the samples as the columns of a matrix, in ``sample_id`` order, with a folder for each of its rows.
+
+    A column is the features followed by the response, less the middle of each one's range. Every entry also comes as
+    its sign and as whole numbers: ``rounded`` with halves going up, ``floored`` and ``ceiled``.
+    """
+    columns = store(samples.select("sample_id", F.array_append("features", F.col("response")).alias("values")), "columns")
+    positions = (F.get("values", position) for position in range(width + 1))
+    middles = columns.agg(F.array(*(F.min(value) / 2 + F.max(value) / 2 for value in positions))).first()[0]
+    # Adding 0 turns a negative zero into a plain one.
+    centred = F.zip_with("values", F.lit(middles).cast("array<double>"), lambda value, middle: value - middle + 0.0)
+    entries = with_index(columns, ["sample_id"], "column_no").select("*", F.posexplode(centred).alias("row_no", "centred"))
+
+    # Spark's own floor and ceiling would overflow a bigint.
+    value, nearest = F.col("centred"), F.rint("centred")
+    floored, ceiled = nearest - (nearest > value).cast("int") + 0.0, nearest + (nearest < value).cast("int")
+    rounded = nearest + (value - nearest == 0.5).cast("int")
+    coded = {"rounded": rounded, "floored": floored, "ceiled": ceiled, "signum": F.signum(value).cast("int")}
+    entries.drop("values").withColumns(coded).write.partitionBy("row_no").parquet(folder)
+
+
+def read_transposed(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries that :func:`store_transposed` wrote. A filter on ``row_no`` reads only that row's files."""
+    entries = spark.read.schema(TRANSPOSED_SCHEMA).parquet(folder)
+    return entries.select("row_no", *entries.columns[:-1])

@@ -21,6 +21,7 @@ from clickloom.jobs.ml import (
 from clickloom.jobs.ml.classifiers import predicted_class, score_of_class_one, with_probability
 from clickloom.jobs.ml.models import Trained, load_model, publish_report
 from clickloom.jobs.ml.samples import FEATURE_COUNT, SEED, Balance, complete, hold_out, labelled, with_response
+from clickloom.operators.joins import join_lookup
 from clickloom.operators.sampling import with_split
 from clickloom.plans.scratch import scratch_folder
 from clickloom.sources.tables import from_rows, read_feed, read_table
@@ -57,6 +58,13 @@ def matrix_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.describe_matrix(_samples(spark, data_dir), FEATURE_COUNT)
 
 
+def feature_matrix_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the centred features and responses with one matrix row per feature, and read all entries back."""
+    folder = scratch_folder(spark, "transposed")
+    features.store_transposed(with_response(_samples(spark, data_dir)), FEATURE_COUNT, folder)
+    return features.read_transposed(spark, folder)
+
+
 def line_fit_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's least-squares line of price against quantity."""
     lines = regression.fit_lines(read_table(spark, data_dir, "lineitem"), "l_suppkey", "l_quantity", "l_extendedprice")
@@ -165,6 +173,19 @@ def rating_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(ratings)
 
 
+def top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten unrated products that a saved rating model scores highest for each user, with both factor vectors."""
+    ratings = recommender.parse_ratings(read_feed(spark, data_dir, "ratings"))
+    folder = scratch_folder(spark, "recommender")
+    recommender.train_recommender(ratings).save(folder)
+    model = recommender.Recommender.load(spark, folder)
+    model.recommend(ratings).write.parquet(f"{folder}/lists")
+    lists = spark.read.parquet(f"{folder}/lists")
+    explained = join_lookup(join_lookup(lists, model.users, ["user_id"]), model.products, ["product_id"])
+    as_text = {name: F.array_join(F.col(name).cast("array<string>"), ",") for name in ("user_factors", "product_factors")}
+    return explained.withColumns(as_text)
+
+
 def topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the documents as word-count vectors, learn 50 topics from those, and give each one's mixture."""
     folder = scratch_folder(spark, "term-vectors")

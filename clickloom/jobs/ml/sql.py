@@ -72,3 +72,19 @@ WITH RECURSIVE items AS MATERIALIZED (
 SELECT array_to_string(chosen, ',') AS itemset, len(chosen)::INT AS set_size, count(*) AS n_baskets
 FROM held WHERE len(chosen) > 0 GROUP BY chosen
 """
+
+TRANSPOSED_MATRIX = f"""
+WITH entries AS (
+    SELECT (generate_subscripts(vector, 1) - 1)::INT AS row_no, column_no, sample_id, unnest(vector) AS x
+    FROM (
+        SELECT sample_id, list_append(features, response) AS vector, row_number() OVER (ORDER BY sample_id) - 1 AS column_no
+        FROM labeled_points WHERE {is_complete("features", 12)} AND isfinite(response)
+    )
+), centred AS (
+    SELECT * EXCLUDE x, x - (min(x) OVER by_row / 2 + max(x) OVER by_row / 2) AS centred
+    FROM entries WINDOW by_row AS (PARTITION BY row_no)
+)
+SELECT *, if(centred >= floor(centred) + 0.5, ceil(centred), floor(centred)) AS rounded,
+       floor(centred) AS floored, ceil(centred) AS ceiled, sign(centred)::INT AS signum
+FROM centred
+"""

@@ -15,6 +15,7 @@ POINTS = [
     (queries.matrix_stats, sql.MATRIX_STATISTICS),
 ]
 OTHERS = [
+    (queries.feature_matrix_transpose, sql.TRANSPOSED_MATRIX),
     (queries.vector_features, sql.EMBEDDING_FEATURES),
     (queries.line_fit_by_group, sql.SUPPLIER_LINES),
     (queries.frequent_category_sets, sql.FREQUENT_CATEGORY_SETS),
