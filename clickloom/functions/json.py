@@ -4,19 +4,31 @@
 parsed once into a variant, and a field counts only if it has the type that is asked for.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import ColumnOrName
+from clickloom.session import prefer_settings
+
+
+def with_document(df: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
+    """Add :func:`parse_document` as a column. Of a key that an object repeats, the last value counts.
+
+    Spark decides on repeated keys when a plan runs, so the session is left accepting them.
+    """
+    prefer_settings(df.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
+    return df.withColumn(name, parse_document(text))
 
 
 def parse_document(text: ColumnOrName) -> Column:
     """The text as a variant if it is exactly one valid JSON value, else null.
 
-    Spark stops reading after the first value. Enclosing the text makes anything that follows an error.
+    Spark stops reading after the first value. So the text is made the first of two in a list, and the second must be
+    the text's own digest, which the text cannot hold.
     """
-    enclosed = F.try_parse_json(F.concat(F.lit('[{"document":'), text, F.lit("}]")))
-    return F.try_variant_get(enclosed, "$[0].document", "variant")
+    end_mark = F.md5(text)
+    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end_mark, F.lit('"]')))
+    return F.when(text_field(values, "$[1]") == end_mark, F.try_variant_get(values, "$[0]", "variant"))
 
 
 def text_field(document: ColumnOrName, path: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.jobs.commerce.parameters import TaskParameters
-from clickloom.jobs.commerce.products import seller_type
+from clickloom.jobs.commerce.products import with_seller_type
 from clickloom.jobs.commerce.sessions import NO_CLICK, in_period
 from clickloom.operators.ranking import top_n_per_group
 from clickloom.sources.tables import from_rows
@@ -63,7 +63,7 @@ def rank_area_products(
     winners = top_n_per_group(totals, ["area"], [-F.col("n_clicks"), "product_id"], places)
     level = F.coalesce(*(F.when(F.col("area") == area, name) for area, name in levels.items()), F.lit(OTHER_LEVEL))
     # Names and JSON are fetched for the winners alone, of which there are at most ``places`` per listed area.
-    return F.broadcast(winners).join(products, "product_id").select(
-        *("area", "place", level.alias("area_level"), "product_id", "n_clicks", "city_infos", "product_name"),
-        seller_type().alias("product_status"),
+    described = with_seller_type(F.broadcast(winners).join(products, "product_id"), "product_status")
+    return described.withColumn("area_level", level).select(
+        "area", "place", "area_level", "product_id", "n_clicks", "city_infos", "product_name", "product_status"
     )

@@ -4,10 +4,10 @@ import re
 from collections.abc import Iterator
 from contextlib import nullcontext
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.json import array_field, parse_document, text_field, whole_field
+from clickloom.functions.json import array_field, text_field, whole_field, with_document
 from clickloom.functions.text import matching
 from clickloom.operators.user_functions import register_table_function
 from clickloom.sources.catalog import query_views
@@ -39,15 +39,14 @@ def product_offers(products: DataFrame) -> DataFrame:
     )
 
 
-def seller_type() -> Column:
-    """``Self`` for products that the shop sells itself, whose status is 0, else ``Third Party``."""
-    info = parse_document("extend_info")
-    is_own = (whole_field(info, _STATUS) == 0) | (text_field(info, _STATUS) == "0")
-    return F.when(is_own, "Self").otherwise("Third Party")
+def with_seller_type(products: DataFrame, name: str) -> DataFrame:
+    """Add ``Self`` for products that the shop sells itself, whose status is 0, else ``Third Party``."""
+    is_own = (whole_field("info", _STATUS) == 0) | (text_field("info", _STATUS) == "0")
+    return _parsed(products).withColumn(name, F.when(is_own, "Self").otherwise("Third Party")).drop("info")
 
 
 def _parsed(products: DataFrame) -> DataFrame:
-    return products.select("product_id", parse_document("extend_info").alias("info"))
+    return with_document(products, "info", "extend_info")
 
 
 def order_lines(actions: DataFrame) -> DataFrame:

@@ -39,6 +39,12 @@ def not_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, st
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
+def prefer_settings(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply settings from now on, for plans that run later, except where the session's owner has chosen a value."""
+    for key, value in not_chosen(spark, defaults).items():
+        spark.conf.set(key, value)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings within the block only."""

@@ -89,9 +89,15 @@ def test_json_fields_count_only_with_the_right_type(check):
 def test_broken_json_is_no_document(check):
     # Made-up corrupt documents.
     broken = ['{"a": 7', '{"a": 7} x', '{"a": 7}}', '{"a": 7}, {"a": 8}', "{'a': 7}", "a=7", "", None]
+    broken += ['{"a": 7},"x":1', '{"a": 7}}] junk', '{"a": 7},"x"] junk', '{"a": 7}]', '{"a": 7, "b": NaN}']
     check(json.whole_field(json.parse_document("x"), "$.a"), dict.fromkeys(broken))
 
 
+def test_the_last_value_of_a_repeated_json_key_counts(table):
+    texts = table("x string", [('{"note": 1, "note": 2, "a": {"b": 6, "b": 7}}',)])
+    assert json.with_document(texts, "doc", "x").select(json.whole_field("doc", "$.a.b")).first()[0] == 7
+
+
 def test_finite_numbers_and_bands(check):
     check(columns.is_finite("x"), [(1.0, True), (NAN, False), (-INF, False), (None, None)], "double")
     check(columns.band("x", {"low": 1, "mid": 5}, "high"), {1: "low", 2: "mid", 6: "high", None: None}, "int")
