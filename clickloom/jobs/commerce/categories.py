@@ -3,31 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import as_rows
-from clickloom.functions.text import id_list
-from clickloom.jobs.commerce.parameters import TaskParameters
-from clickloom.jobs.commerce.sessions import clicked_category, in_period, timed_actions
 from clickloom.operators.joins import broadcast_if_small, join_lookup
 from clickloom.operators.ranking import top_k, top_n_per_group
 
 _COUNTS = ("n_clicks", "n_orders", "n_pays")
 
 
-def category_activity(actions: DataFrame, sessions: DataFrame, parameters: TaskParameters) -> DataFrame:
-    """``session_id, category_id, n_clicks, n_orders, n_pays`` within the given sessions.
-
-    Counting comes before the join, so a crawler's session enters it with one row per category.
-    """
-    lists = [F.array(clicked_category()), id_list("order_category_ids"), id_list("pay_category_ids")]
-    mentions = (
-        timed_actions(in_period(actions, parameters))
-        .select("session_id", as_rows(["kind", "ids"], enumerate(lists)))
-        .select("session_id", "kind", F.explode("ids").alias("category_id"))
-        .where(F.isnotnull("category_id"))
-    )
-    counts = mentions.groupBy("session_id", "category_id").agg(
-        *(F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(_COUNTS))
-    )
+def category_activity(tallies: DataFrame, sessions: DataFrame) -> DataFrame:
+    """``session_id, category_id, n_clicks, n_orders, n_pays`` from the tallied facts of the given sessions."""
+    counts = tallies.where(F.isnotnull("category_id")).select("session_id", "category_id", *_COUNTS)
     return join_lookup(counts, sessions.select("session_id"), ["session_id"], "left_semi")
 
 
@@ -41,5 +25,6 @@ def rank_category_sessions(activity: DataFrame, categories: DataFrame, places: i
     """For each of the given categories, the sessions with the most clicks in it."""
     wanted = broadcast_if_small(categories.select("category_id"))
     clicks = join_lookup(activity.where("n_clicks > 0"), wanted, ["category_id"], "left_semi")
-    ranked = top_n_per_group(clicks, ["category_id"], [-F.col("n_clicks"), "session_id"], places)
+    totals = clicks.groupBy("category_id", "session_id").agg(F.sum("n_clicks").alias("n_clicks"))
+    ranked = top_n_per_group(totals, ["category_id"], [-F.col("n_clicks"), "session_id"], places)
     return ranked.select("category_id", "place", "session_id", "n_clicks")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs.commerce import categories, journeys, products, sessions, tasks
 from clickloom.jobs.commerce.parameters import TaskParameters
-from clickloom.plans.scratch import lasting_folder, materialize
+from clickloom.plans.scratch import lasting_folder, materialize, store
 from clickloom.sources.reports import FolderReports
 from clickloom.sources.tables import read_table, read_tables
 
@@ -32,7 +32,7 @@ HOMEWARE_SEEKERS = replace(
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's user, start, length, steps, search phrases and clicked categories."""
-    return sessions.summarize_sessions(_actions(spark, data_dir), AUGUST)
+    return sessions.summarize_sessions(_facts(spark, data_dir))
 
 
 def session_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 def session_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 100 random sessions, spread evenly over days and by traffic over hours."""
     sample = sessions.sample_sessions(materialize(_selected(spark, data_dir)))
-    return sessions.describe_sample(sample, _actions(spark, data_dir), AUGUST)
+    return sessions.describe_sample(sample, _facts(spark, data_dir))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +113,19 @@ def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "visit_actions")
 
 
+def _facts(spark: SparkSession, data_dir: str, parameters: TaskParameters = AUGUST) -> DataFrame:
+    return sessions.action_facts(_actions(spark, data_dir), parameters)
+
+
 def _selected(spark: SparkSession, data_dir: str, parameters: TaskParameters = AUGUST) -> DataFrame:
-    return sessions.select_sessions(*read_tables(spark, data_dir, "visit_actions", "user_info"), parameters)
+    users = read_table(spark, data_dir, "user_info")
+    return sessions.select_sessions(_facts(spark, data_dir, parameters), users, parameters)
 
 
 def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return categories.category_activity(_actions(spark, data_dir), _selected(spark, data_dir), AUGUST)
+    tallies = store(sessions.tally_facts(_facts(spark, data_dir)), "session-tallies")
+    selected = sessions.select_sessions(tallies, read_table(spark, data_dir, "user_info"), AUGUST)
+    return categories.category_activity(tallies, selected)
 
 
 def _reports(spark: SparkSession) -> FolderReports:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import all_of, as_rows, compute_once, filled
-from clickloom.functions.text import comma_joined, non_empty
+from clickloom.functions.text import comma_joined, id_list, non_empty
 from clickloom.functions.times import DAY, HOUR, floor_to, format_time, parse_time, time_key
 from clickloom.jobs.commerce.parameters import TaskParameters
 from clickloom.operators.joins import broadcast_if_small, join_lookup
@@ -29,46 +29,87 @@ def timed_actions(actions: DataFrame) -> DataFrame:
     return compute_once(actions, "ts", parse_time("action_time")).where(filled("session_id", "ts"))
 
 
-def clicked_category() -> Column:
-    return F.nullif(F.col("click_category_id"), F.lit(NO_CLICK))
+def action_facts(actions: DataFrame, parameters: TaskParameters) -> DataFrame:
+    """What the session reports need of each timed action in the period.
+
+    That is ``session_id, keyword, category_id, user_id, first_ts, last_ts, n_steps, n_clicks``, where the category is
+    the one clicked, and the lists of ``ordered`` and ``paid`` categories.
+    """
+    clicked = F.nullif(F.col("click_category_id"), F.lit(NO_CLICK))
+    return timed_actions(in_period(actions, parameters)).select(
+        "session_id",
+        F.col("search_keywords").alias("keyword"),
+        clicked.alias("category_id"),
+        "user_id",
+        F.col("ts").alias("first_ts"),
+        F.col("ts").alias("last_ts"),
+        F.lit(1).alias("n_steps"),
+        clicked.isNotNull().cast("int").alias("n_clicks"),
+        id_list("order_category_ids").alias("ordered"),
+        id_list("pay_category_ids").alias("paid"),
+    )
+
+
+def tally_facts(facts: DataFrame) -> DataFrame:
+    """The :func:`action_facts` summed up by session, keyword and category, with ``n_orders, n_pays`` for the lists.
 
+    All session reports can be made from these, so a task reads the actions only once.
+    """
+    lists = [F.array("category_id"), F.col("ordered"), F.col("paid")]
+    mentions = facts.select("*", as_rows(["kind", "ids"], enumerate(lists))).withColumn("category_id", F.explode("ids"))
+    is_action = F.col("kind") == 0
+    return mentions.groupBy("session_id", "keyword", "category_id").agg(
+        F.min("user_id").alias("user_id"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.count_if(is_action).alias("n_steps"),
+        F.count_if(is_action & F.isnotnull("category_id")).alias("n_clicks"),
+        F.count_if(F.col("kind") == 1).alias("n_orders"),
+        F.count_if(F.col("kind") == 2).alias("n_pays"),
+    )
 
-def summarize_sessions(actions: DataFrame, parameters: TaskParameters) -> DataFrame:
-    """One row per session in the period, with its distinct search phrases and clicked categories as text."""
+
+def summarize_sessions(facts: DataFrame) -> DataFrame:
+    """One row per session, with its distinct search phrases and clicked categories as text.
+
+    Here and below, ``facts`` come from :func:`action_facts` or :func:`tally_facts`.
+    """
     summaries = _per_session(
-        actions,
-        parameters,
-        comma_joined(F.collect_set(non_empty("search_keywords"))).alias("keywords"),
-        comma_joined(F.collect_set(clicked_category())).alias("categories"),
+        facts,
+        comma_joined(F.collect_set(non_empty("keyword"))).alias("keywords"),
+        comma_joined(F.collect_set(_clicked_category())).alias("categories"),
     )
     return summaries.withColumn("start_ts", format_time("start_ts")).withColumnRenamed("start_ts", "start_time")
 
 
-def select_sessions(actions: DataFrame, users: DataFrame, parameters: TaskParameters) -> DataFrame:
+def select_sessions(facts: DataFrame, users: DataFrame, parameters: TaskParameters) -> DataFrame:
     """The sessions that pass every filter, with their start, lengths and the profile of their registered user."""
     profile_filters = {"professional": parameters.professionals, "city": parameters.cities, "sex": parameters.sex}
     profiles = users.select("user_id", "age", *profile_filters).where(
         F.col("age").between(parameters.start_age, parameters.end_age)
         & all_of(F.col(name).isin(*wanted) for name, wanted in profile_filters.items() if wanted)
     )
-    action_filters = {"search_keywords": parameters.keywords, "click_category_id": parameters.categories}
-    passes = all_of(F.bool_or(F.col(name).isin(*wanted)) for name, wanted in action_filters.items() if wanted)
-    sessions = _per_session(actions, parameters, passes.alias("passes")).where("passes AND user_id IS NOT NULL")
+    action_filters = [(F.col("keyword"), parameters.keywords), (_clicked_category(), parameters.categories)]
+    passes = all_of(F.bool_or(value.isin(*wanted)) for value, wanted in action_filters if wanted)
+    sessions = _per_session(facts, passes.alias("passes")).where("passes AND user_id IS NOT NULL")
     return join_lookup(sessions.drop("passes"), profiles, ["user_id"])
 
 
-def _per_session(actions: DataFrame, parameters: TaskParameters, *further: Column) -> DataFrame:
+def _per_session(facts: DataFrame, *further: Column) -> DataFrame:
     """A session that shows several users belongs to the one with the smallest id."""
-    by_session = timed_actions(in_period(actions, parameters)).groupBy("session_id")
-    return by_session.agg(
+    return facts.groupBy("session_id").agg(
         F.min("user_id").alias("user_id"),
-        F.min("ts").alias("start_ts"),
-        (F.max("ts") - F.min("ts")).alias("visit_length"),
-        F.count("*").alias("step_length"),
+        F.min("first_ts").alias("start_ts"),
+        (F.max("last_ts") - F.min("first_ts")).alias("visit_length"),
+        F.sum("n_steps").alias("step_length"),
         *further,
     )
 
 
+def _clicked_category() -> Column:
+    return F.when(F.col("n_clicks") > 0, F.col("category_id"))
+
+
 def length_distribution(sessions: DataFrame) -> DataFrame:
     """``measure, bucket, n_sessions, session_count, ratio`` for each of the ``LENGTH_BANDS``, empty ones too."""
     bands = []
@@ -101,9 +142,8 @@ def sample_sessions(sessions: DataFrame, total: int = 100, seed: int = 0) -> Dat
     return drawn.select(time_key("hour", "hour").alias("start_hour"), "pick", "quota", "hour_sessions", "session_id")
 
 
-def describe_sample(sample: DataFrame, actions: DataFrame, parameters: TaskParameters) -> DataFrame:
+def describe_sample(sample: DataFrame, facts: DataFrame) -> DataFrame:
     """Add start time, search phrases and clicked categories, which are gathered for the drawn sessions alone."""
     sample = broadcast_if_small(sample)
-    their_actions = join_lookup(actions, sample.select("session_id"), ["session_id"], "left_semi")
-    details = summarize_sessions(their_actions, parameters)
+    details = summarize_sessions(join_lookup(facts, sample.select("session_id"), ["session_id"], "left_semi"))
     return sample.join(details, "session_id").select(*sample.columns, "start_time", "keywords", "categories")

@@ -9,12 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.jobs.commerce import sessions
 from clickloom.jobs.commerce.areas import CITIES, rank_area_products
 from clickloom.jobs.commerce.categories import category_activity, rank_categories, rank_category_sessions
 from clickloom.jobs.commerce.journeys import conversion_rates, conversion_text
 from clickloom.jobs.commerce.parameters import TaskParameters
-from clickloom.jobs.commerce.sessions import describe_sample, length_distribution, sample_sessions, select_sessions
-from clickloom.plans.scratch import materialize
+from clickloom.plans import scratch
 from clickloom.sources.reports import ReportStore, new_task_id
 
 # The tables of the session task, each with the figure that sums it up.
@@ -32,12 +32,13 @@ AREA_TABLE = "area_top_products"
 def run_session_task(parameters_json: str, actions: DataFrame, users: DataFrame, store: ReportStore) -> str:
     """Append the four ``SESSION_TABLES`` for the sessions that the parameters select."""
     parameters = TaskParameters.from_json(parameters_json, required=["start_age", "end_age"])
-    sessions = materialize(select_sessions(actions, users, parameters))
-    activity = materialize(category_activity(actions, sessions, parameters))
-    categories = materialize(rank_categories(activity))
+    tallies = scratch.store(sessions.tally_facts(sessions.action_facts(actions, parameters)), "session-tallies")
+    selected = scratch.materialize(sessions.select_sessions(tallies, users, parameters))
+    activity = scratch.materialize(category_activity(tallies, selected))
+    categories = scratch.materialize(rank_categories(activity))
     reports = [
-        length_distribution(sessions),
-        describe_sample(sample_sessions(sessions), actions, parameters),
+        sessions.length_distribution(selected),
+        sessions.describe_sample(sessions.sample_sessions(selected), tallies),
         categories,
         rank_category_sessions(activity, categories),
     ]
@@ -64,7 +65,7 @@ def session_task_overview(store: ReportStore, task_id: str) -> DataFrame:
 def run_conversion_task(parameters_json: str, actions: DataFrame, store: ReportStore) -> str:
     """Append the conversion along the page flow, both as a row per hop and as a single row of text."""
     parameters = TaskParameters.from_json(parameters_json, required=["page_flow"])
-    rates = materialize(conversion_rates(actions, parameters))
+    rates = scratch.materialize(conversion_rates(actions, parameters))
     task_id = new_task_id()
     store.append(CONVERSION_HOPS_TABLE, rates, task_id)
     store.append(CONVERSION_TEXT_TABLE, conversion_text(rates), task_id)

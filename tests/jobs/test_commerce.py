@@ -85,12 +85,35 @@ def test_matches_sql_on_odd_rows(spark, odd_shop, query, expected):
 
 def test_every_profile_filter_applies(spark):
     actions, users = read_tables(spark, data_dir(), "visit_actions", "user_info")
-    everyone = sessions.select_sessions(actions, users, AUGUST).select("session_id", "city", "sex")
+    facts = sessions.action_facts(actions, AUGUST)
+    everyone = sessions.select_sessions(facts, users, AUGUST).select("session_id", "city", "sex")
     _, city, sex = rows_of(everyone.dropna())[0]
-    chosen = sessions.select_sessions(actions, users, replace(AUGUST, cities=(city,), sex=(sex,)))
+    chosen = sessions.select_sessions(facts, users, replace(AUGUST, cities=(city,), sex=(sex,)))
     assert_rows(chosen.select(*everyone.columns), [row for row in rows_of(everyone) if row[1:] == (city, sex)])
 
 
+def test_tallied_facts_give_the_same_sessions(spark, odd_shop):
+    actions, users = read_tables(spark, odd_shop, "visit_actions", "user_info")
+    facts = sessions.action_facts(actions, AUGUST)
+    tallies = sessions.tally_facts(facts)
+    assert_rows(sessions.summarize_sessions(tallies), sessions.summarize_sessions(facts))
+    assert_rows(*(sessions.select_sessions(each, users, queries.HOMEWARE_SEEKERS) for each in (tallies, facts)))
+
+
+def test_the_session_task_reads_each_action_once(spark, odd_shop, tmp_path):
+    actions, users = read_tables(spark, odd_shop, "visit_actions", "user_info")
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    watched = actions.mapInArrow(counting, actions.schema)
+    tasks.run_session_task(AUGUST_JSON, watched, users, FolderReports(spark, str(tmp_path)))
+    assert read.value == actions.count()
+
+
 def test_ratios_round_half_up_and_are_zero_without_sessions(table):
     lengths = table("visit_length bigint, step_length bigint", [(0, 1)] * 29 + [(1801, 61)] * 171)
     filled = sessions.length_distribution(lengths).where("measure = 'seconds' AND n_sessions > 0")
