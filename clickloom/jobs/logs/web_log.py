@@ -11,6 +11,7 @@ from clickloom.functions.columns import band, compute_once
 from clickloom.functions.times import MINUTE, parse_web_log_time
 from clickloom.operators.ordered import with_running_max
 from clickloom.operators.sliding import Windows, pane_counts, sliding_top
+from clickloom.plans.scratch import store
 from clickloom.sources.files import split_fields
 from clickloom.streaming.job import StreamJob
 from clickloom.streaming.windows import start_revised_report
@@ -44,7 +45,7 @@ def classify_lateness(lines: DataFrame, disorder: int = DISORDER, lateness: int
 
     The ``status`` shows how many lines a streaming job would lose under given allowances.
     """
-    arrived = parse_web_log(with_running_max(lines, [], ["seq"], "newest", line_seconds()))
+    arrived = with_running_max(store(parse_web_log(lines), "web-log"), [], ["seq"], "newest", "ts")
     behind = F.col("newest") - F.col("ts")
     timeliness = band(behind, {"on_time": disorder, "late": disorder + lateness}, above="too_late")
     status = F.coalesce(timeliness, F.lit("malformed"))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickloom.functions.columns import filled
 from clickloom.operators.ordered import change_points, with_previous, with_running_sum
 from clickloom.operators.ranking import top_n_per_group
+from clickloom.plans.scratch import store
 from clickloom.sources.files import read_csv, write_csv
 from clickloom.sources.tables import SCHEMAS
 from clickloom.streaming.job import MicroBatch, StreamJob
@@ -80,7 +81,8 @@ def export_ip_changes(
     The files have headers. Pass ``None`` as the schema to infer their types, and ``multiline`` if fields may hold
     line breaks. Returns the export as read back.
     """
-    changes = ip_changes(read_csv(spark, pattern, schema, multiline=multiline))
+    parsed = read_csv(spark, pattern, schema, multiline=multiline).select("seq", "user_id", "ts", "ip")
+    changes = ip_changes(store(parsed, "logins"))
     write_csv(changes, output, replace=True)
     return read_csv(spark, output, changes.schema.toDDL(), multiline=multiline)
 
