@@ -22,13 +22,14 @@ Query = Callable[[SparkSession, str], DataFrame]
 # In place of a table's name, for a job that takes lines of text.
 LINES = "lines"
 
-# The streaming jobs that need nothing but their inputs: how each is started, and the tables it reads.
+# The streaming jobs that need only inputs and plain parameters: how each is started, and the tables it reads.
 LIVE_JOBS = {
     "hot_items": (items.start_hot_items, ["user_behavior"]),
     "page_views": (visitors.start_page_views, ["user_behavior"]),
     "unique_visitors": (visitors.start_unique_visitors, ["user_behavior"]),
     "bitmap_visitors": (visitors.start_bitmap_visitors, ["user_behavior"]),
     "hot_urls": (web_log.start_hot_urls, [LINES]),
+    "blacklist_filter": (web_log.start_blacklist_filter, [LINES]),
     "marketing_total": (app_events.start_total, ["marketing_events"]),
     "marketing_by_channel": (app_events.start_by_channel, ["marketing_events"]),
     "click_screening": (ad_clicks.start_click_screening, ["ad_clicks"]),
@@ -43,6 +44,7 @@ LIVE_JOBS = {
     "freezing_temperatures": (alerts.start_freezing_alerts, ["sensor_readings"]),
     "sensor_statuses": (alerts.start_statuses, ["sensor_readings"]),
     "min_temperatures": (readings.start_min_temperatures, ["sensor_readings"]),
+    "temperature_trends": (readings.start_trends, ["sensor_readings"]),
     "search_words": (recent.start_recent_search_words, ["visit_actions"]),
     "recent_words": (recent.start_recently_arrived_words, [LINES]),
     "word_totals": (counts.start_running_counts, [LINES]),

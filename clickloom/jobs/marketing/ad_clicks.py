@@ -76,13 +76,13 @@ def read_blacklist(job: StreamJob) -> DataFrame:
 def _screened(batch: MicroBatch, new_clicks: DataFrame, max_clicks: int) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Deliver a batch's warnings, and offer its passing clicks and the drop counts that it raises."""
     # The day's earlier clicks are carried as a single one with that many copies, which sorts before the new.
-    counted = batch.with_carried("tallies", _dated(new_clicks))
+    stored = batch.job.keyed_table("tallies", _ALLOWANCE_KEYS)
+    counted = batch.with_remembered(stored, _dated(new_clicks))
     tallies = counted.groupBy(*_ALLOWANCE_KEYS).agg(F.max("ts").alias("ts"), F.sum("copies").alias("copies"))
-    batch.carry("tallies", tallies.where(F.col("ts") >= batch.until // DAY * DAY))
+    batch.remember(stored, tallies, keep=F.col("ts") >= batch.until // DAY * DAY)
 
-    is_new = batch.settles(F.col("ts"))
-    dropped = tallies.where(is_new).selectExpr(*_ALLOWANCE_KEYS, f"copies - {max_clicks} AS n_dropped")
-    with cached(_leading_clicks(counted, max_clicks).where(is_new)) as leading:
+    dropped = tallies.selectExpr(*_ALLOWANCE_KEYS, f"copies - {max_clicks} AS n_dropped")
+    with cached(_leading_clicks(counted, max_clicks).where(batch.settles(F.col("ts")))) as leading:
         warned = leading.where(f"earlier <= {max_clicks} AND earlier + copies > {max_clicks}")
         batch.deliver("warnings", warned.selectExpr(*_ALLOWANCE_KEYS, "ts AS warned_ts"))
         yield _passing(leading, max_clicks), dropped.where("n_dropped > 0")

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.columns import filled
-from clickloom.functions.times import DAY, MINUTE
+from clickloom.functions.times import MINUTE
 from clickloom.operators.ordered import with_running_min
+from clickloom.operators.ranking import last_per_key
+from clickloom.plans.scratch import cached
 from clickloom.streaming.job import MicroBatch, StreamJob
 from clickloom.streaming.ordered import start_in_order, with_recent
 
@@ -66,29 +68,30 @@ def order_statuses(events: DataFrame, within: int = PAY_WITHIN) -> DataFrame:
     return _statuses(milestones(events), within)
 
 
-def start_order_statuses(
-    job: StreamJob, events: DataFrame, within: int = PAY_WITHIN, grace: int = DAY
-) -> StreamingQuery:
+def start_order_statuses(job: StreamJob, events: DataFrame, within: int = PAY_WITHIN) -> StreamingQuery:
     """Deliver an order to ``paid`` or ``problems`` whenever event time gives it a new status.
 
-    An order is remembered for ``grace`` seconds after that, so a timeout can still become a late payment. Events
-    that come later still are delivered as if the order were new; :func:`read_order_statuses` joins them up.
+    Every order is remembered, so a timeout becomes a late payment however long the pay takes.
     """
+    known = job.keyed_table("orders", ["order_id"])
 
     def step(batch: MicroBatch, new_events: DataFrame) -> None:
-        orders = _statuses(batch.with_carried("orders", new_events), within)
-        known_at = F.when(F.isnull("paid_ts"), _last_second_to_pay(within)).otherwise(
-            F.greatest("created_ts", "paid_ts")
-        )
-        batch.route(orders.where(batch.settles(known_at)), paid=_is_paid(), problems=~_is_paid())
-        batch.carry("orders", orders.where(known_at + grace >= batch.until))
+        deadline_passes = F.col("created_ts").between(batch.since - within + 1, batch.until - within)
+        touched = batch.with_remembered(known, new_events, due=deadline_passes & F.isnull("paid_ts"))
+        changed_at = F.greatest("created_ts", "paid_ts")
+        known_at = F.when(F.isnull("paid_ts"), _last_second_to_pay(within)).otherwise(changed_at)
+        with cached(_statuses(touched, within)) as orders:
+            batch.deliver("paid", orders.where(batch.settles(known_at) & _is_paid()))
+            batch.deliver("problems", orders.where(batch.settles(known_at) & ~_is_paid()))
+            batch.remember(known, orders.where(batch.settles(changed_at)).drop("status"))
 
     return start_in_order(job, step, milestones(events).select("order_id", "created_ts", "paid_ts", "ts"), counted=True)
 
 
-def read_order_statuses(job: StreamJob, within: int = PAY_WITHIN) -> DataFrame:
-    """The current status of every order that :func:`start_order_statuses` has delivered."""
-    return _statuses(job.read("paid", "problems"), within)
+def read_order_statuses(job: StreamJob) -> DataFrame:
+    """The last status that :func:`start_order_statuses` has delivered for each order."""
+    delivered = job.history("paid").unionByName(job.history("problems"))
+    return last_per_key(delivered, ["order_id"], ["batch_id"]).drop("batch_id")
 
 
 def _statuses(known_times: DataFrame, within: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.times import HOUR, floor_to
 from clickloom.jobs.payments.orders import PAY_WITHIN, earliest_milestones, milestones, status_of_order
-from clickloom.operators.joins import interval_join, sliced_join
+from clickloom.operators.joins import interval_join, stream_interval_join
 from clickloom.streaming.clock import EVENT_TIME
 from clickloom.streaming.job import MicroBatch, StreamJob
 from clickloom.streaming.ordered import start_in_order, with_recent
@@ -43,7 +43,7 @@ def start_receipt_join(
     limit = f"INTERVAL {tolerance} SECONDS"
     near = F.expr(f"receipt_time >= pay_time - {limit} AND receipt_time <= pay_time + {limit}")
     pays, confirmations = timed(_payments(order_events), "pay"), timed(_receipts(receipts), "receipt")
-    pairs = sliced_join(pays, confirmations, "tx_id", ("pay_ts", "receipt_ts"), tolerance, condition=near)
+    pairs = stream_interval_join(pays, confirmations, "tx_id", ("pay_ts", "receipt_ts"), tolerance, near)
     return job.start_output("matched", pairs.select(*_PAIR_COLUMNS))
 
 

@@ -1,14 +1,15 @@
 """Alerts on temperatures that jump, keep rising, or lie beyond a limit."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickloom.functions.times import HOUR, floor_div
 from clickloom.jobs.sensors.readings import SENSOR, TIME_ORDER, usable
-from clickloom.operators.joins import join_lookup
+from clickloom.operators.folds import Fold, fold_in_order
 from clickloom.operators.ordered import with_previous
 from clickloom.operators.ranking import last_per_key
-from clickloom.plans.scratch import cached
+from clickloom.plans.scratch import cached, materialize
 from clickloom.streaming.job import MicroBatch, StreamJob
 from clickloom.streaming.ordered import start_in_order
 
@@ -27,11 +28,12 @@ def jump_alerts(readings: DataFrame, max_jump: float = MAX_JUMP) -> DataFrame:
 
 def start_jump_alerts(job: StreamJob, readings: DataFrame, max_jump: float = MAX_JUMP) -> StreamingQuery:
     """:func:`jump_alerts` on a stream, delivered to ``alerts``. It remembers one reading per sensor."""
+    last_readings = job.keyed_table("last_readings", SENSOR)
 
     def step(batch: MicroBatch, new_readings: DataFrame) -> None:
-        known = batch.with_carried("last_readings", new_readings)
-        batch.deliver("alerts", jump_alerts(known, max_jump))
-        batch.carry("last_readings", last_per_key(known, SENSOR, TIME_ORDER))
+        with cached(batch.with_remembered(last_readings, new_readings)) as known:
+            batch.deliver("alerts", jump_alerts(known, max_jump))
+            batch.remember(last_readings, last_per_key(known, SENSOR, TIME_ORDER))
 
     return start_in_order(job, step, usable(readings))
 
@@ -42,50 +44,67 @@ def rising_alerts(readings: DataFrame, duration: int = RISE_SECONDS) -> DataFram
     A reading warmer than the one before starts a timer unless one is running. Any other reading cancels the timer,
     if it comes before the timer is due. Silence does not.
     """
-    steps = with_previous(usable(readings), SENSOR, TIME_ORDER, previous="temperature")
-    is_rise = F.coalesce(F.col("temperature") > F.col("previous"), F.lit(False))
-    # From here on a sensor has at most one row per second, however often it reports.
-    seconds = steps.groupBy("sensor_id", "ts").agg(
-        F.bool_or(~is_rise).alias("cancels"), F.max_by(is_rise, "seq").alias("ends_rising")
-    )
-    by_time = Window.partitionBy("sensor_id").orderBy("ts")
-    climbs = (
-        seconds.withColumns({"climb": F.count_if("cancels").over(by_time), "next_ts": F.lead("ts").over(by_time)})
-        .where("ends_rising")
-        .groupBy("sensor_id", "climb")
-        .agg(F.sort_array(F.collect_list("ts")).alias("rises"), F.max_by("next_ts", "ts").alias("cancelled_ts"))
-    )
-    timers = climbs.withColumn("alert_ts", F.explode(_due_times(F.col("rises"), duration)))
-    return timers.where("cancelled_ts IS NULL OR alert_ts <= cancelled_ts").select("sensor_id", "alert_ts")
+    return _fired_timers(_with_rises(usable(readings)), duration)
 
 
-def _due_times(rises: Column, duration: int) -> Column:
-    """When each timer of an unbroken climb is due; the next starts with the first rise from then on."""
+def start_rising_alerts(job: StreamJob, readings: DataFrame, duration: int = RISE_SECONDS) -> StreamingQuery:
+    """:func:`rising_alerts` on a stream. An alert goes to ``alerts`` when event time reaches it.
 
-    def after_rise(dues: Column, rise: Column) -> Column:
-        is_running = rise < F.try_element_at(dues, F.lit(-1))
-        return F.when(is_running, dues).otherwise(F.array_append(dues, rise + duration))
+    It remembers each sensor's last reading and when its timer is due.
+    """
+    sensors, alert_ts = job.keyed_table("sensors", SENSOR), F.col("alert_ts")
 
-    return F.aggregate(rises, F.array().cast("array<bigint>"), after_rise)
+    def step(batch: MicroBatch, new_readings: DataFrame) -> None:
+        is_due = (alert_ts > batch.since) & (alert_ts <= batch.until)
+        untimed = new_readings.withColumn("alert_ts", F.lit(None).cast("bigint"))
+        with cached(batch.with_remembered(sensors, untimed, is_due)) as known:
+            # A remembered timer enters as the rise that started it.
+            restarted = {"ts": F.coalesce(alert_ts - duration, "ts"), "is_rise": F.col("is_rise") | alert_ts.isNotNull()}
+            with cached(_fired_timers(_with_rises(known).withColumns(restarted), duration)) as alerts:
+                batch.deliver("alerts", alerts.where(is_due))
+                running = alerts.where(alert_ts > batch.until)
+                batch.remember(sensors, last_per_key(new_readings, SENSOR, TIME_ORDER).join(running, SENSOR, "left"))
 
+    return start_in_order(job, step, usable(readings))
 
-def start_rising_alerts(job: StreamJob, readings: DataFrame, duration: int = RISE_SECONDS) -> StreamingQuery:
-    """:func:`rising_alerts` on a stream. An alert goes to ``alerts`` when event time reaches it."""
 
-    def step(batch: MicroBatch, new_readings: DataFrame) -> None:
-        known = batch.with_carried("readings", new_readings)
-        alerts, alert_ts = rising_alerts(known, duration), F.col("alert_ts")
-        batch.deliver("alerts", alerts.where(batch.settles(alert_ts - 1)))
-
-        # A running timer follows again from the readings since its start and the one before them.
-        running = alerts.where(alert_ts > batch.until)
-        timed = join_lookup(known, running, SENSOR, "left").select(
-            *known.columns, (F.col("ts") >= alert_ts - duration).eqNullSafe(True).alias("in_timer")
-        )
-        before = last_per_key(timed.where("NOT in_timer"), SENSOR, TIME_ORDER)
-        batch.carry("readings", timed.where("in_timer").unionByName(before).drop("in_timer"))
+def _with_rises(readings: DataFrame) -> DataFrame:
+    steps = with_previous(readings, SENSOR, TIME_ORDER, previous="temperature")
+    return steps.withColumn("is_rise", F.coalesce(F.col("temperature") > F.col("previous"), F.lit(False)))
+
+
+def _fired_timers(steps: DataFrame, duration: int) -> DataFrame:
+    """A timer that fires was started by a lasting rise, and only such a timer can keep a lasting rise from starting one."""
+    timer = Fold(
+        "due bigint",
+        step=lambda state, rise: state if state and rise.ts < state.due else (rise.ts + duration,),
+        # When the last timer of a stretch is due, for each number of seconds that an earlier one may reach into it.
+        summary=(
+            "min(ts) AS first_ts",
+            f"""transform(sequence(0, {duration}), reach -> aggregate(
+                sort_array(collect_list(ts)), min(ts) + reach, (due, rise) -> if(rise < due, due, rise + {duration})
+            )) AS dues""",
+        ),
+        leap=lambda state, stretch: (stretch.dues[max(state.due - stretch.first_ts, 0) if state else 0],),
+    )
+    timed = fold_in_order(materialize(_lasting_rises(steps, duration)), SENSOR, ["ts"], timer)
+    return timed.where(F.col("state.due") == F.col("ts") + duration).selectExpr("sensor_id", "state.due AS alert_ts")
 
-    return start_in_order(job, step, usable(readings))
+
+def _lasting_rises(steps: DataFrame, duration: int) -> DataFrame:
+    """``sensor_id, ts`` of the seconds that end in a rise which nothing cancels within ``duration``.
+
+    Each sensor is cut into blocks of time, and a block also sees the first seconds of the next.
+    """
+    ts, width = F.col("ts"), max(HOUR, duration)
+    seconds = steps.groupBy("sensor_id", "ts").agg(
+        F.bool_or(~F.col("is_rise")).alias("cancels"), F.max_by("is_rise", "seq").alias("ends_rising")
+    )
+    seen = seconds.withColumn("block", F.explode(F.sequence(floor_div(ts - duration, width), floor_div(ts, width))))
+    later = Window.partitionBy("sensor_id", "block").orderBy(ts.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    lasts = F.coalesce(F.min(F.when(F.col("cancels"), ts)).over(later) >= ts + duration, F.lit(True))
+    is_lasting = lasts & F.col("ends_rising") & (F.col("block") == floor_div(ts, width))
+    return seen.withColumn("is_lasting", is_lasting).where("is_lasting").select("sensor_id", "ts")
 
 
 def with_freezing_route(readings: DataFrame, freezing_point: float = FREEZING_POINT) -> DataFrame:

@@ -45,7 +45,7 @@ def sensor_rolling_reduce_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 def sensor_latest_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each sensor's latest temperature up to date from the stream, and read it back."""
-    target = ParquetTarget(spark, scratch_folder(spark, "latest-readings"), SCHEMAS[TABLE])
+    target = ParquetTarget(spark, scratch_folder(spark, "latest-readings"), SCHEMAS[TABLE], "sensor_id")
     drain(exports.start_latest_readings, StoredLog(spark, data_dir, TABLE), target=target)
     return target.read().drop("seq")
 
@@ -54,9 +54,14 @@ def sensor_document_export_stream(spark: SparkSession, data_dir: str) -> DataFra
     """Stream every reading into an index of JSON documents, and read them back."""
     index = FolderIndex(spark, scratch_folder(spark, "reading-index"))
     drain(exports.start_document_export, StoredLog(spark, data_dir, TABLE), open_writer=index.open_writer)
-    return exports.parse_documents(index.read(spark))
+    return exports.parse_documents(index.read(spark)).drop("document_id")
 
 
 def window_function_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's median temperature per minute, from a Python function over the window's rows."""
     return readings.median_temperatures(read_table(spark, data_dir, TABLE))
+
+
+def window_function_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream each sensor's first and last temperature, slope and largest step in ten seconds, every five seconds."""
+    return backfill(readings.start_trends, StoredLog(spark, data_dir, TABLE)).read("trends").drop("window_start")

@@ -61,3 +61,14 @@ SELECT sensor_id, window_start, window_start + 60 AS window_end, count(*) AS n_r
        median(temperature) AS median_temperature
 FROM (SELECT *, {floor_to("ts", 60)} AS window_start FROM {_READINGS}) GROUP BY ALL
 """
+
+TEMPERATURE_TRENDS = f"""
+WITH steps AS (
+    SELECT *, abs(temperature - lag(temperature) OVER (PARTITION BY sensor_id, window_end ORDER BY reading_no)) AS step
+    FROM (SELECT *, {window_ends("ts", 10, 5)} AS window_end FROM {_READINGS})
+)
+SELECT sensor_id, window_end, count(*) AS n_readings,
+       arg_min(temperature, reading_no) AS first_temperature, arg_max(temperature, reading_no) AS last_temperature,
+       (last_temperature - first_temperature) / nullif(max(ts) - min(ts), 0) AS slope, max(step) AS largest_step
+FROM steps GROUP BY sensor_id, window_end
+"""

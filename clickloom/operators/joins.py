@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import all_of, filled
+from clickloom.functions.columns import all_of, as_rows, filled
 from clickloom.functions.times import floor_div
 from clickloom.plans.scratch import materialize
 
@@ -44,37 +44,50 @@ def interval_join(
     right = right.where(filled(*right_moment))
     right_moments = right.select(*right_moment).distinct()
     if how in ("left_semi", "left_anti"):
-        return sliced_join(left, right_moments, key, times, tolerance, how)
+        return _sliced_join(left, right_moments, key, times, tolerance, how)
     if how not in ("inner", "left"):
         raise ValueError(f"cannot keep unmatched right rows in a {how!r} join; swap the sides")
-    near = sliced_join(left.select(*left_moment).distinct(), right_moments, key, times, tolerance)
+    near = _sliced_join(left.select(*left_moment).distinct(), right_moments, key, times, tolerance)
     return join_lookup(join_lookup(left, near, left_moment, how), right, right_moment, how)
 
 
-def sliced_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    times: tuple[str, str],
-    tolerance: int,
-    how: str = "inner",
-    condition: Column | None = None,
+def stream_interval_join(
+    left: DataFrame, right: DataFrame, key: str, times: tuple[str, str], tolerance: int, condition: Column
 ) -> DataFrame:
-    """:func:`interval_join` as a single join, which works on streams too. ``condition`` further tests each pair.
+    """The inner :func:`interval_join` as a single join, which works on streams. ``condition`` further tests each pair.
 
-    It joins on a slice of time as well as the key. That spreads a hot key over tasks, and compares a row only with
-    those near it.
+    The seconds around a right row are covered exactly by a few aligned spans whose lengths are powers of two, and a left
+    row enters the one span of each length that holds it. So two rows meet once if they match, and otherwise never.
     """
     left_time, right_time = map(F.col, times)
+    levels = range((2 * tolerance + 1).bit_length())
+    holding, covering = [(level, F.shiftright(left_time, level)) for level in levels], []
+    for level in levels:
+        first = F.shiftright(right_time + (2**level - 1 - tolerance), level)
+        end = F.shiftright(right_time + (tolerance + 1), level)
+        # The spans in between pair up into longer ones.
+        for edge, span in ((first, first), (end, end - 1)):
+            covering.append((level, F.when((first < end) & (edge % 2 != 0), span)))
+    place = ["_level", "_span"]
+    entered = left.select("*", as_rows(place, holding))
+    covered = right.select("*", as_rows(place, covering)).where(F.isnotnull("_span"))
+    renamed = {name: f"_right{name}" for name in (key, *place)}
+    same_place = all_of(F.col(name) == F.col(other) for name, other in renamed.items())
+    return entered.join(covered.withColumnsRenamed(renamed), same_place & condition).drop(*place, *renamed.values())
+
+
+def _sliced_join(
+    left: DataFrame, right: DataFrame, key: str, times: tuple[str, str], tolerance: int, how: str = "inner"
+) -> DataFrame:
+    """Join on a slice of time as well as the key, which spreads a hot key and compares a row only with those near it."""
+    left_time, right_time = map(F.col, times)
     width = 4 * tolerance + 1
     slices = F.sequence(floor_div(right_time - tolerance, width), floor_div(right_time + tolerance, width))
     candidates = right.withColumnRenamed(key, "_right_key").withColumn("_right_slice", F.explode(slices))
     tests = [
         F.col(key) == F.col("_right_key"),
         F.col("_slice") == F.col("_right_slice"),
-        # Written as ``<=``, a stream join would try to read a watermark from it and log an error in every batch.
-        F.greatest(F.abs(right_time - left_time), F.lit(tolerance)) == tolerance,
-        *([] if condition is None else [condition]),
+        F.abs(right_time - left_time) <= tolerance,
     ]
     joined = left.withColumn("_slice", floor_div(left_time, width)).join(candidates, all_of(tests), how)
     return joined.drop("_slice", "_right_key", "_right_slice")

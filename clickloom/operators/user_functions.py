@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from clickloom.functions.times import floor_to
+from clickloom.operators.sliding import Windows
 
 # A task hands on its partial states when it holds this many, which bounds its memory.
 MAX_OPEN_STATES = 100_000
 
+# Given a key, a window's start and end, and its rows, the values of the result's columns by name.
+WindowFunction = Callable[[tuple, int, int, pa.RecordBatch], Mapping[str, Any]]
+
 
 def register_scalar(spark: SparkSession, name: str, function: Callable, result_type: str) -> Callable[..., Column]:
     """Make a function of plain values callable from SQL as ``name``, and return it for use on columns.
@@ -164,34 +167,38 @@ def for_each_partition(
 def apply_to_windows(
     events: DataFrame,
     keys: Sequence[str],
-    size: int,
-    function: Callable[[tuple, int, int, pa.RecordBatch], Mapping[str, Any]],
+    windows: Windows | int,
+    function: WindowFunction,
     result_schema: str,
+    counted: bool = False,
 ) -> DataFrame:
-    """``keys, window_start, window_end`` and the result of a caller's function, per key and tumbling window.
+    """``keys, window_start, window_end`` and the result of a caller's function, per key and window that has events.
 
-    ``function(key, window_start, window_end, rows)`` receives all of the window's events with their columns
-    other than the keys and ``ts``. Equal events come as one row that says in ``copies`` how many there are:
-    they are counted before the shuffle, so a hot key takes room only for its distinct values.
+    A number as ``windows`` is the size of tumbling ones. The function receives all of a window's events with all their
+    columns, ordered by ``ts`` and then by the columns from left to right, so those must fit in one task. With
+    ``counted``, equal events come as one row that says in ``copies`` how many there are, and take room only once.
     """
-    values = [name for name in events.columns if name not in (*keys, "ts")]
-    start = floor_to("ts", size)
-    bounded = events.withColumns({"window_start": start, "window_end": start + size})
+    windows = windows if isinstance(windows, Windows) else Windows.tumbling(windows)
+    if counted:
+        events = events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
+    first_end, end = windows.pane_end("ts"), F.col("window_end")
+    ends = F.sequence(first_end, first_end + (windows.size - windows.slide), F.lit(windows.slide))
+    bounded = events.withColumn("window_end", F.explode(ends)).where((end > windows.after) & (end <= windows.until))
+    bounded = bounded.withColumn("window_start", end - windows.size)
     groups = [*keys, "window_start", "window_end"]
     schema = StructType([*bounded.select(*groups).schema, *StructType.fromDDL(result_schema)])
     arrow_schema = to_arrow_schema(schema)
 
-    def apply(_: None, windows: pa.RecordBatch) -> pa.RecordBatch:
-        results = windows.select(groups).to_pylist()
-        for result, rows in zip(results, windows["rows"]):
+    def apply(_: None, batch: pa.RecordBatch) -> pa.RecordBatch:
+        results = batch.select(groups).to_pylist()
+        for result, rows in zip(results, batch["rows"]):
             *key, window_start, window_end = result.values()
             result |= function(tuple(key), window_start, window_end, pa.RecordBatch.from_struct_array(rows.values))
         return pa.RecordBatch.from_pylist(results, arrow_schema)
 
-    counted = bounded.groupBy(*groups, *values).agg(F.count("*").alias("copies"))
     # Many windows travel to Python in one batch; a grouped map would pay for a transfer per window.
-    gathered = counted.groupBy(*groups).agg(F.collect_list(F.struct(*values, "copies")).alias("rows"))
-    return map_partitions(gathered, apply, schema)
+    in_order = F.sort_array(F.collect_list(F.struct("ts", F.struct(*events.columns).alias("row"))))["row"]
+    return map_partitions(bounded.repartition(*groups).groupBy(*groups).agg(in_order.alias("rows")), apply, schema)
 
 
 def _rows(columns: Iterable[pa.Array]) -> Iterator[tuple]:

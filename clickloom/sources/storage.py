@@ -45,5 +45,12 @@ class StoragePath:
         if not self._fs.rename(draft, self._path):
             raise FileExistsError(self.uri())
 
+    def move(self, destination: str) -> None:
+        """Give the file or folder a new path, on the same file system and not yet taken."""
+        target = self._new_path(destination)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise OSError(f"cannot move {self.uri()} to {destination}")
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)

@@ -1,11 +1,16 @@
 """Opening a live log from an address, as the command line does."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.sources.files import parse_delimited, parse_json_lines, watch_folder, watch_lines
 from clickloom.sources.tables import SCHEMAS
-from clickloom.sources.topics import KafkaTopic, socket_lines
+from clickloom.sources.topics import open_topic, socket_lines
 
 _LINE_PARSERS = {"csv": parse_delimited, "json": parse_json_lines}
 FORMATS = ("parquet", *_LINE_PARSERS)
@@ -14,23 +19,55 @@ FORMATS = ("parquet", *_LINE_PARSERS)
 def open_lines(spark: SparkSession, address: str) -> DataFrame:
     """Stream ``seq, line`` from ``kafka://servers/topic``, ``socket://host:port`` or a folder of text files.
 
-    Only Kafka tells a line's position. Elsewhere a hash of the line orders events of the same second.
+    No two lines share a ``seq``, and it rises with arrival. For Kafka it is a number made of offset and partition.
+    Elsewhere it is a text that sorts by the file's name, or the socket's batch, and then by line.
     """
     if address.startswith("kafka://"):
-        servers, topic = address.removeprefix("kafka://").split("/")
-        return KafkaTopic(servers, topic).stream(spark).withColumnRenamed("offset", "seq")
+        return open_topic(address).stream(spark).withColumnRenamed("offset", "seq")
     if address.startswith("socket://"):
         host, port = address.removeprefix("socket://").split(":")
-        lines = socket_lines(spark, host, int(port))
+        batch = F.unix_micros(F.current_timestamp()).cast("string")
+        lines = _number_lines(socket_lines(spark, host, int(port)).select(batch.alias("stretch"), "line"))
     else:
-        lines = watch_lines(spark, address)
-    return lines.select(F.xxhash64("line").alias("seq"), "line")
+        lines = watch_numbered_lines(spark, address)
+    return lines.select(F.concat_ws(" ", "stretch", F.lpad("line_no", 12, "0")).alias("seq"), "line")
+
 
+def open_log(spark: SparkSession, address: str, table: str, record_format: str, numbered: bool = False) -> DataFrame:
+    """Stream the rows of a table from a folder of Parquet files, or from lines.
 
-def open_log(spark: SparkSession, address: str, table: str, record_format: str) -> DataFrame:
-    """Stream the rows of a table from a folder of Parquet files, or from lines that hold all but its ``seq``."""
+    Lines hold all columns but ``seq``, which comes from :func:`open_lines`, unless they are ``numbered`` already.
+    """
     if record_format == "parquet":
         if address.startswith(("kafka://", "socket://")):
             raise ValueError(f"{address} delivers lines, so their format must be {' or '.join(_LINE_PARSERS)}")
         return watch_folder(spark, address, SCHEMAS[table])
-    return _LINE_PARSERS[record_format](open_lines(spark, address), SCHEMAS[table].removeprefix("seq bigint,"))
+    parse, lines = _LINE_PARSERS[record_format], open_lines(spark, address)
+    if numbered:
+        return parse(lines.drop("seq"), SCHEMAS[table])
+    return parse(lines, SCHEMAS[table].removeprefix("seq bigint,"))
+
+
+def watch_numbered_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream ``stretch, line, line_no`` from text files. Sorting by the first and last gives files by name, then lines.
+
+    A stretch is the part of a file that one task reads, and ``line_no`` counts from 0 within it.
+    """
+    stretch = F.concat_ws(" ", "_metadata.file_path", F.lpad("_metadata.file_block_start", 15, "0"))
+    lines = watch_lines(spark, folder, files_per_batch=files_per_batch)
+    return _number_lines(lines.select(stretch.alias("stretch"), "line"))
+
+
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Spark has no row numbers on streams, but a task receives each stretch whole and in order."""
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = {}
+        for batch in batches:
+            numbers = [np.arange(0)]
+            for stretch, length in (run.values() for run in pc.value_counts(batch["stretch"]).to_pylist()):
+                numbers.append(counts.get(stretch, 0) + np.arange(length))
+                counts[stretch] = numbers[-1][-1] + 1
+            yield batch.append_column("line_no", pa.array(np.concatenate(numbers)))
+
+    return lines.mapInArrow(number, "stretch string, line string, line_no bigint")

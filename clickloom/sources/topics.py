@@ -1,7 +1,7 @@
 """Message topics. A message is ``offset bigint, line string``."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -13,6 +13,12 @@ from clickloom.sources.storage import StoragePath
 from clickloom.sources.tables import from_rows
 
 MESSAGE_SCHEMA = "offset bigint, line string"
+PARTITIONED_SCHEMA = "topic string, partition_no int, message_offset bigint, line string"
+# The most partitions that a Kafka topic may have.
+MAX_PARTITIONS = 100_000
+
+# A topic's name and the number of one of its partitions.
+Partition = tuple[str, int]
 
 
 class Topic(Protocol):
@@ -62,6 +68,9 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector. Delivery is at least once, keyed by source offset.
 
+    Kafka counts offsets per partition. A message's ``offset`` here is Kafka's times ``MAX_PARTITIONS`` plus the
+    partition, so it is unique in the topic. Start offsets are Kafka's own.
+
     ``partitions`` matters only for starting at a given offset, which Kafka wants for each of them.
     """
 
@@ -76,7 +85,12 @@ class KafkaTopic:
         max_per_batch: int | None = None,
     ) -> DataFrame:
         records = spark.readStream.format("kafka").options(**self.read_options(start_offset, max_per_batch))
-        return records.load().select("offset", F.col("value").cast("string").alias("line"))
+        return self.messages(records.load())
+
+    @staticmethod
+    def messages(records: DataFrame) -> DataFrame:
+        """The messages in what the connector reads."""
+        return records.selectExpr(f"offset * {MAX_PARTITIONS} + partition AS offset", "string(value) AS line")
 
     def read_options(
         self, start_offset: int | Mapping[int, int] | None, max_per_batch: int | None
@@ -106,6 +120,27 @@ class KafkaTopic:
         )
 
 
+def open_topic(address: str, segment_size: int = FolderTopic.segment_size) -> Topic:
+    """The topic at ``kafka://servers/name``, or in a folder."""
+    if address.startswith("kafka://"):
+        return KafkaTopic(*address.removeprefix("kafka://").split("/", 1))
+    return FolderTopic(address, segment_size)
+
+
+def stream_partitions(spark: SparkSession, address: str, topics: Sequence[str] = ()) -> DataFrame:
+    """Stream the named topics, or all, in the ``PARTITIONED_SCHEMA``.
+
+    They are read from ``kafka://servers``, or from a folder in which Parquet files land in the order of their offsets.
+    """
+    if not address.startswith("kafka://"):
+        messages = watch_folder(spark, address, PARTITIONED_SCHEMA)
+        return messages.where(F.col("topic").isin(*topics)) if topics else messages
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", address.removeprefix("kafka://"))
+    subscription = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": ".*"}
+    records = reader.options(**subscription, startingOffsets="earliest").load()
+    return records.selectExpr("topic", "partition AS partition_no", "offset AS message_offset", "string(value) AS line")
+
+
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Stream ``line`` from a TCP socket. For trying jobs out: lines cannot be read again after a failure."""
-    return spark.readStream.format("socket").options(host=host, port=port).load().toDF("line")
+    return spark.readStream.format("socket").options(host=host, port=port, numPartitions=1).load().toDF("line")

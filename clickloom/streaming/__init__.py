@@ -4,7 +4,8 @@ A job is a function ``start_x(job, stream, ...)`` that returns the running query
 
 - rows as they come, or a tumbling aggregate: ``job.start_output`` or ``job.start_routes``
 - sliding windows: ``windows.start_sliding_report``, or ``windows.start_revised_report`` to deliver early
-- each key's events in order of time: ``ordered.start_in_order``
+- a function of your own over each window's rows: ``windows.start_window_function``
+- each key's events in order of time: ``ordered.start_in_order``, with ``job.keyed_table`` for what it remembers
 - a keyed table or a search index to feed: ``upserts.start_upserts`` or ``documents.start_indexing``
 
 ``backfill.backfill`` runs any of them over stored logs.

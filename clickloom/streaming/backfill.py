@@ -1,32 +1,30 @@
 """Running a streaming job over logs that are already stored, to the end and without losing a late row."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.columns import ColumnOrName
-from clickloom.operators.ordered import with_running_max
-from clickloom.plans.scratch import materialize, scratch_folder
+from clickloom.plans.scratch import scratch_folder
+from clickloom.sources.files import watch_folder, write_partitioned
 from clickloom.sources.storage import StoragePath
 from clickloom.sources.tables import SCHEMAS, lines_of, read_table, table_path
 from clickloom.streaming.clock import clock_seconds
-from clickloom.streaming.job import DEFAULT_DELAY, StreamJob, await_end
+from clickloom.streaming.job import StreamJob
 
 BATCH_BYTES_SETTING = "spark.clickloom.backfill.batchBytes"
 BATCH_BYTES_PER_CORE = 64 * 1024**2
+MIN_SLICE_BYTES = 4096
 
 
-@dataclass
+@dataclass(frozen=True)
 class StoredLog:
-    """A stored table, streamed in place in the order in which its files landed.
-
-    ``seconds`` gives a row's event time, and ``feed`` picks one kind of raw lines. A micro-batch takes 64 MB of
-    files per core, or as many bytes as the session's ``spark.clickloom.backfill.batchBytes`` says.
-    """
+    """A stored table. ``seconds`` gives a row's event time, and ``feed`` picks one kind of raw lines."""
 
     spark: SparkSession
     data_dir: str
@@ -34,76 +32,94 @@ class StoredLog:
     seconds: ColumnOrName = "ts"
     feed: str | None = None
 
-    @cached_property
-    def batch_bytes(self) -> int:
-        default = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return int(self.spark.conf.get(BATCH_BYTES_SETTING, str(default)))
+    def size(self) -> int:
+        return StoragePath(self.spark, table_path(self.data_dir, self.table)).size()
 
-    @cached_property
-    def fits_one_batch(self) -> bool:
-        return StoragePath(self.spark, table_path(self.data_dir, self.table)).size() <= self.batch_bytes
+    def read(self) -> DataFrame:
+        return self._chosen(read_table(self.spark, self.data_dir, self.table))
 
     def stream(self) -> DataFrame:
+        """The table in place, in the order in which its files landed."""
         # By default Spark skips files that are a week older than the newest it has seen.
-        reader = self.spark.readStream.schema(SCHEMAS[self.table]).option("maxFileAge", "36500d")
-        if not self.fits_one_batch:
-            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
+        reader = self.spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes(self.spark))
         # A stream takes a folder or a pattern, and this pattern matches a single file as well.
         folder, _, name = table_path(self.data_dir, self.table).rpartition("/")
-        rows = reader.parquet(f"{folder}/{{{name}}}")
+        return self._chosen(reader.schema(SCHEMAS[self.table]).parquet(f"{folder}/{{{name}}}"))
+
+    def _chosen(self, rows: DataFrame) -> DataFrame:
         return rows if self.feed is None else lines_of(rows, self.feed)
 
-    def disorder(self) -> int:
-        """More seconds than any row trails the rows of earlier micro-batches, however the files are batched."""
-        if self.fits_one_batch:
-            return 0
-        second = clock_seconds(self.seconds)
-        landings = (
-            read_table(self.spark, self.data_dir, self.table)
-            .where(F.isnotnull(self.seconds))
-            .groupBy(F.unix_micros("_metadata.file_modification_time").alias("landed"))
-            .agg(F.min(second).alias("earliest"), F.max(second).alias("latest"))
-        )
-        progress = with_running_max(materialize(landings), [], ["landed"], "newest", "latest")
-        return progress.selectExpr("coalesce(max(newest - earliest), 0) + 1").first()[0]
+
+def batch_bytes(spark: SparkSession) -> int:
+    """What a micro-batch takes of stored files: 64 MB per core, or what ``BATCH_BYTES_SETTING`` says."""
+    default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
 
 
 def backfill(start: Callable[..., StreamingQuery], *logs: StoredLog, **options: object) -> StreamJob:
     """Run ``start(job, *streams, **options)`` until every window and timer is flushed; returns the job.
 
-    The watermark waits as long as the logs need, so the result equals that of the job's table form.
+    The logs are first copied into slices of event time, and the job is handed one slice per micro-batch. However the
+    files were ordered, no row is late, results come as time passes, and only about one slice waits in Spark's state.
     """
-    in_one_batch = all(log.fits_one_batch for log in logs)
-    job = _new_job(
-        start,
-        logs[0].spark,
-        delay=max(DEFAULT_DELAY, *(log.disorder() for log in logs)),
-        # The state of a single batch is small enough for one wave of tasks.
-        partitions=logs[0].spark.sparkContext.defaultParallelism if in_one_batch else None,
-    )
-    streams = [log.stream() for log in logs]
-    if run_to_end(job, lambda: start(job, *streams, **options), in_one_batch):
-        raise RuntimeError("events were dropped as late: a log has changed since its disorder was measured")
+    spark = logs[0].spark
+    folder = scratch_folder(spark, "slices")
+    waiting = _store_slices(logs, folder)
+
+    def hand_over_slice() -> None:
+        """Called between batches, when the stream is not looking, so it never sees a part of a slice."""
+        if waiting:
+            number = min(waiting)
+            for log_no in waiting.pop(number):
+                StoragePath(spark, f"{folder}/{log_no}/slice={number}").move(f"{folder}/due-{log_no}/{number}")
+        if not waiting:
+            # The closing tick takes effect only after the batch that reads it.
+            job.clock.close()
+
+    job = _new_job(start, spark, delay=0, interval=0, after_batch=hand_over_slice)
+    hand_over_slice()
+    streams = [watch_folder(spark, f"{folder}/due-{no}/*", log.read().schema) for no, log in enumerate(logs)]
+    if late := job.run(lambda: start(job, *streams, **options), until_idle=True):
+        raise RuntimeError(f"{late} rows were late: the logs' seconds are not the event time that the job uses")
+    StoragePath(spark, folder).remove()
     return job
 
 
-def run_to_end(job: StreamJob, start: Callable[[], StreamingQuery], in_one_batch: bool = False) -> int:
-    """Work off all input, close the job's clock and flush what was still open. Returns the rows dropped as late.
-
-    The closing tick takes effect after the batch that reads it. So if the input comes ``in_one_batch``, the tick
-    can share that batch and the query starts only once.
-    """
-    dropped = 0 if in_one_batch else await_end(start())
-    job.clock.close()
-    return dropped + await_end(start())
-
-
 def drain(start: Callable[..., StreamingQuery], *logs: StoredLog, **options: object) -> StreamJob:
-    """Like :func:`backfill`, for jobs that do not wait for event time and so have nothing to flush."""
+    """Like :func:`backfill`, for jobs that do not wait for event time and so can read the logs in place."""
     job = _new_job(start, logs[0].spark)
     start(job, *(log.stream() for log in logs), **options).awaitTermination()
     return job
 
 
-def _new_job(start: Callable, spark: SparkSession, **options: int | None) -> StreamJob:
-    return StreamJob(spark, scratch_folder(spark, start.__name__.removeprefix("start_")), **options)
+def _store_slices(logs: Sequence[StoredLog], folder: str) -> dict[int, list[int]]:
+    """Write each log by slice, and return for each slice's number the positions of the logs that have rows in it."""
+    spark = logs[0].spark
+    timed = [log.read().withColumn("slice", clock_seconds(log.seconds)) for log in logs]
+    slices = 2 + sum(log.size() for log in logs) // max(batch_bytes(spark), MIN_SLICE_BYTES)
+    seconds = reduce(DataFrame.union, (rows.select("slice") for rows in timed))
+    quantiles = seconds.approxQuantile("slice", [cut / slices for cut in range(1, slices)], 0.05 / slices)
+    starts = sorted({math.ceil(second) for second in quantiles})
+
+    found = {}
+    for log_no, rows in enumerate(timed):
+        write_partitioned(rows.withColumn("slice", _slice_of(F.col("slice"), starts)), f"{folder}/{log_no}", ["slice"])
+        for name in StoragePath(spark, f"{folder}/{log_no}").names():
+            if name.startswith("slice="):
+                found.setdefault(int(name.removeprefix("slice=")), []).append(log_no)
+    return found
+
+
+def _slice_of(second: Column, starts: Sequence[int], first: int = 0) -> Column:
+    """``first`` plus the number of the ascending ``starts`` that a second has reached."""
+    if not starts:
+        return F.lit(first)
+    middle = len(starts) // 2
+    later = _slice_of(second, starts[middle + 1 :], first + middle + 1)
+    return F.when(second < starts[middle], _slice_of(second, starts[:middle], first)).otherwise(later)
+
+
+def _new_job(start: Callable, spark: SparkSession, **options: object) -> StreamJob:
+    # A batch is sized by the cores, so one wave of tasks holds its state.
+    folder = scratch_folder(spark, start.__name__.removeprefix("start_"))
+    return StreamJob(spark, folder, partitions=spark.sparkContext.defaultParallelism, **options)

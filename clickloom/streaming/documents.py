@@ -14,9 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from clickloom.operators.user_functions import for_each_partition
 from clickloom.sources.storage import StoragePath
 from clickloom.sources.tables import from_rows
-from clickloom.streaming.job import MicroBatch, StreamJob
+from clickloom.streaming.job import StreamJob
 
 DOCUMENT_SCHEMA = "document_id string, document string"
+# Hadoop's names for file systems that PyArrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+# Given a Hadoop address, PyArrow's file system and the path within it.
+Connect = Callable[[str], tuple[fs.FileSystem, str]]
 
 
 class DocumentWriter(Protocol):
@@ -30,15 +35,17 @@ class DocumentWriter(Protocol):
 def start_indexing(
     job: StreamJob, documents: DataFrame, open_writer: Callable[[], DocumentWriter]
 ) -> StreamingQuery:
-    """Write ``document_id, document`` in bulk, through one writer per partition of each micro-batch."""
+    """:func:`index_documents` for each micro-batch."""
+    return job.start(documents, lambda batch: index_documents(batch.rows, open_writer))
+
+
+def index_documents(documents: DataFrame, open_writer: Callable[[], DocumentWriter]) -> None:
+    """Write ``document_id, document`` in bulk, through one writer per partition."""
 
     def write(writer: DocumentWriter, bulk: pa.RecordBatch) -> None:
         writer.write(dict(zip(bulk["document_id"].to_pylist(), bulk["document"].to_pylist())))
 
-    def handle(batch: MicroBatch) -> None:
-        for_each_partition(batch.rows, write, lambda: closing(open_writer()))
-
-    return job.start(documents.select("document_id", "document"), handle)
+    for_each_partition(documents.select("document_id", "document"), write, lambda: closing(open_writer()))
 
 
 def bulk_request(index: str, documents: Mapping[str, str]) -> str:
@@ -49,15 +56,25 @@ def bulk_request(index: str, documents: Mapping[str, str]) -> str:
     )
 
 
+def arrow_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """A :data:`Connect` that takes credentials from the environment of the task."""
+    scheme, _, rest = uri.partition(":")
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+
 class FolderIndex:
-    """A folder in place of a search index. Like one, it holds a single document per id."""
+    """A folder in place of a search index. Like one, it holds a single document per id.
+
+    Tasks write to it through PyArrow. Give ``connect`` for a store that needs settings of its own.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, connect: Connect = arrow_file_system):
         self.folder = folder
         self._uri = StoragePath(spark, folder).uri()
+        self._connect = connect
 
     def open_writer(self) -> DocumentWriter:
-        return _FolderWriter(self._uri)
+        return _FolderWriter(*self._connect(self._uri))
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not StoragePath(spark, self.folder).exists():
@@ -68,8 +85,8 @@ class FolderIndex:
 class _FolderWriter:
     """Writes one file, under a name that Spark ignores until it is closed."""
 
-    def __init__(self, uri: str):
-        self._files, folder = fs.FileSystem.from_uri(uri)
+    def __init__(self, files: fs.FileSystem, folder: str):
+        self._files = files
         self._files.create_dir(folder)
         name = f"{uuid.uuid4().hex}.parquet"
         self._draft, self._final = f"{folder}/_{name}", f"{folder}/{name}"

@@ -1,13 +1,16 @@
 """Running a streaming query with a checkpoint and named outputs that are safe to write twice."""
 
 import json
+import threading
 import time
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 from pyspark.sql.types import StructType
 
 from clickloom.functions.times import MINUTE
@@ -18,6 +21,7 @@ from clickloom.session import in_session, not_chosen, session_settings
 from clickloom.sources.storage import StoragePath
 from clickloom.sources.tables import from_rows
 from clickloom.streaming.clock import FIRST_SECOND, LAST_SECOND, EventClock
+from clickloom.streaming.keyed import KeyedTable
 from clickloom.streaming.snapshots import Snapshots
 
 DEFAULT_DELAY = 10 * MINUTE
@@ -51,7 +55,8 @@ class StreamJob:
 
     ``delay`` is how many seconds an event may trail the newest one and still count. With ``interval``, in
     seconds, the query runs until it is stopped; without, it works off what has arrived and ends. Each output is
-    stored as Parquet under ``folder``, unless ``sinks`` names another receiver for it.
+    stored as Parquet under ``folder``, unless ``sinks`` names another receiver for it. ``after_batch`` is called when a
+    batch has been handled, before the query looks for more input.
 
     State is split into ``partitions`` parts: by default the session's shuffle partitions if those are set, else one
     per core. Every part commits files in every batch, and Spark keeps their number from the first start.
@@ -66,6 +71,7 @@ class StreamJob:
         interval: int | None = None,
         sinks: Mapping[str, Sink] | None = None,
         partitions: int | None = None,
+        after_batch: Callable[[], None] = lambda: None,
     ):
         self.spark = spark
         self.folder = folder
@@ -76,23 +82,49 @@ class StreamJob:
         self.checkpoint = f"{folder}/checkpoint"
         self._sinks = dict(sinks or {})
         self._schemas: dict[str, StructType] = {}
+        self._after_batch = after_batch
         self._snapshots: dict[str, Snapshots] = {}
+        self._keyed_tables: dict[str, KeyedTable] = {}
 
     def start(
         self, stream: DataFrame, handle: Callable[["MicroBatch"], None], mode: str = "append"
     ) -> StreamingQuery:
         """Call ``handle`` for every micro-batch. Progress is saved only after it has returned."""
-        writer = (
-            stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(lambda rows, batch_id: handle(MicroBatch(self, batch_id, rows)))
-        )
+
+        def run_batch(rows: DataFrame, batch_id: int) -> None:
+            handle(MicroBatch(self, batch_id, rows))
+            self._after_batch()
+
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         if self.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval} seconds")
         with session_settings(self.spark, self._settings()):
-            return writer.start()
+            return writer.foreachBatch(run_batch).start()
+
+    def run(self, start: Callable[[], StreamingQuery], until_idle: bool = False) -> int:
+        """Start the query and wait until it ends, or stop it once it is idle.
+
+        Returns how many rows, after partial aggregation, all its batches dropped as late.
+        """
+        listener = _LateRows()
+        self.spark.streams.addListener(listener)
+        try:
+            query = start()
+            if until_idle:
+                query.processAllAvailable()
+                query.stop()
+            query.awaitTermination()
+            return listener.total(query.runId)
+        finally:
+            self.spark.streams.removeListener(listener)
+
+    def run_to_end(self, start: Callable[[], StreamingQuery]) -> int:
+        """Work off all input, close the clock and flush what was still open. Returns the rows dropped as late."""
+        dropped = self.run(start)
+        self.clock.close()
+        return dropped + self.run(start)
 
     def start_output(self, output: str, stream: DataFrame, mode: str = "append") -> StreamingQuery:
         """Deliver a stream as it is."""
@@ -137,6 +169,9 @@ class StreamJob:
     def snapshots(self, name: str) -> Snapshots:
         return self._snapshots.setdefault(name, Snapshots(self.spark, f"{self.folder}/carried/{name}"))
 
+    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        return self._keyed_tables.setdefault(name, KeyedTable(self.spark, f"{self.folder}/keyed/{name}", keys))
+
     def watermark(self, batch_id: int) -> int:
         """The watermark under which a batch runs, in epoch seconds; ``FOREVER`` once the clock is closed.
 
@@ -211,6 +246,16 @@ class MicroBatch:
         if self.until < FOREVER:
             self.job.snapshots(name).save(rows, self.id)
 
+    def with_remembered(self, table: KeyedTable, rows: DataFrame, due: Column | None = None) -> DataFrame:
+        """``rows`` together with what earlier batches remembered of their keys, and of keys that may be ``due``."""
+        earlier = table.look_up(rows, self.id, due)
+        return rows if earlier is None else rows.unionByName(earlier, allowMissingColumns=True)
+
+    def remember(self, table: KeyedTable, changed: DataFrame, keep: Column | None = None) -> None:
+        """Store one row for each changed key. Unlike :meth:`carry`, this leaves all other keys as they are."""
+        if self.until < FOREVER:
+            table.update(changed, self.id, keep)
+
 
 def stop_gracefully(query: StreamingQuery) -> None:
     """Let the running micro-batch finish and save its progress, then stop the query."""
@@ -225,7 +270,29 @@ def stop_gracefully(query: StreamingQuery) -> None:
     query.stop()
 
 
-def await_end(query: StreamingQuery) -> int:
-    """Wait for a query to end. Returns how many rows, after partial aggregation, its last batches dropped as late."""
-    query.awaitTermination()
-    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+class _LateRows(StreamingQueryListener):
+    """Adds up the late rows of every run. A query itself recalls only its last batches."""
+
+    def __init__(self) -> None:
+        self._dropped: Counter[str] = Counter()
+        self._ended: set[str] = set()
+        self._changed = threading.Condition()
+
+    def total(self, run_id: str) -> int:
+        """Waits until the listener has heard of the run's end, and so of all its batches."""
+        with self._changed:
+            if not self._changed.wait_for(lambda: run_id in self._ended, 10 * MINUTE):
+                raise TimeoutError("Spark did not report the end of the query")
+        return self._dropped[run_id]
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        pass
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        batch = event.progress
+        self._dropped[str(batch.runId)] += sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        with self._changed:
+            self._ended.add(str(event.runId))
+            self._changed.notify_all()

@@ -7,6 +7,15 @@ from clickloom.sources.storage import StoragePath
 _PREFIX = "version-"
 
 
+def write_marked(df: DataFrame, path: str) -> None:
+    """Write Parquet in place of an earlier attempt, with a mark that :func:`is_whole` looks for."""
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode="overwrite")
+
+
+def is_whole(spark: SparkSession, path: str) -> bool:
+    return StoragePath(spark, f"{path}/_SUCCESS").exists()
+
+
 class Snapshots:
     """Numbered Parquet versions of one table. A version counts only once it is completely written."""
 
@@ -14,24 +23,25 @@ class Snapshots:
         self.spark = spark
         self.folder = folder
         self._written: set[int] = set()
+        self._reader = spark.read
 
     def latest_version(self, before: float = float("inf")) -> int | None:
         names = StoragePath(self.spark, self.folder).names()
         versions = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
         for version in sorted(versions, reverse=True):
-            if version < before and StoragePath(self.spark, f"{self._path(version)}/_SUCCESS").exists():
+            if version < before and is_whole(self.spark, self._path(version)):
                 return version
         return None
 
     def latest(self, before: float = float("inf")) -> DataFrame | None:
         """The newest version below ``before``, if there is one."""
         version = self.latest_version(before)
-        return None if version is None else self.spark.read.parquet(self._path(version))
+        return None if version is None else self._reader.parquet(self._path(version))
 
     def save(self, df: DataFrame, version: int) -> None:
         """Write a version. Of the others that this object wrote, only the one that a retry would read is kept."""
-        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._path(version), mode="overwrite")
+        write_marked(df, self._path(version))
+        self._reader.schema(df.schema)
         self._written.add(version)
         for superseded in sorted(self._written)[:-2]:
             StoragePath(self.spark, self._path(superseded)).remove()

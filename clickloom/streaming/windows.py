@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.operators.sliding import FOREVER, Windows
+from clickloom.operators.user_functions import WindowFunction, apply_to_windows
 from clickloom.plans.scratch import cached
 from clickloom.streaming.clock import EVENT_TIME
 from clickloom.streaming.job import MicroBatch, StreamJob
+from clickloom.streaming.ordered import start_in_order, with_recent
 
 # Computes the given windows from panes, with the functions of ``clickloom.operators.sliding``.
 Report = Callable[[DataFrame, Windows], DataFrame]
@@ -60,7 +62,7 @@ def deliver_closed_windows(
     panes = batch.with_carried("panes", new_panes)
     closed = windows.ending_in(_closed_by(batch.since, windows), _closed_by(batch.until, windows))
     batch.deliver(output, report(panes, closed))
-    batch.carry("panes", _in_open_windows(panes, windows, batch.until))
+    batch.carry("panes", panes.where(_is_in_open_window(windows, batch.until)))
 
 
 def start_revised_report(
@@ -83,6 +85,7 @@ def start_revised_report(
     """
     # A window stays open to events of its first pane, which ended almost a whole window earlier.
     delay = max(job.delay, windows.size - windows.slide + (wait or 0) + lateness + 1)
+    stored = job.keyed_table("panes", ["pane_end", *keys])
 
     def due_by(watermark: int) -> int:
         return FOREVER if wait is None else watermark + delay - wait
@@ -93,15 +96,33 @@ def start_revised_report(
             after, until = due_by(batch.since), due_by(batch.until)
             if first_changed is not None:
                 after = min(after, first_changed - 1)
-            panes = batch.with_carried("panes", changed).groupBy("pane_end", *keys).agg(F.max("n").alias("n"))
+            stored.update(changed, batch.id, keep=_is_in_open_window(windows, batch.since))
             # The last batch delivers in any case, so that even an empty stream leaves an output.
             if after < until or batch.until == FOREVER:
+                panes = stored.current(before=batch.id + 1).where(F.col("pane_end") > after - windows.size)
                 batch.deliver(output, report(panes, windows.ending_in(after, until)))
-            batch.carry("panes", _in_open_windows(panes, windows, batch.until))
 
     return job.start(_pane_stream(job, events, keys, windows, measure, delay), handle, mode="update")
 
 
+def start_window_function(
+    job: StreamJob,
+    output: str,
+    events: DataFrame,
+    keys: Sequence[str],
+    windows: Windows,
+    function: WindowFunction,
+    result_schema: str,
+) -> StreamingQuery:
+    """``apply_to_windows`` on a stream. Each window is delivered once, when the watermark passes its end."""
+
+    def step(batch: MicroBatch, new_events: DataFrame) -> None:
+        recent, closed = with_recent(batch, new_events, windows.size), windows.ending_in(batch.since, batch.until)
+        batch.deliver(output, apply_to_windows(recent, keys, closed, function, result_schema))
+
+    return start_in_order(job, step, events)
+
+
 def _pane_stream(
     job: StreamJob, events: DataFrame, keys: Sequence[str], windows: Windows, measure: str, delay: int
 ) -> DataFrame:
@@ -121,5 +142,5 @@ def _closed_by(watermark: int, windows: Windows) -> int:
     return end if end > 0 else -FOREVER
 
 
-def _in_open_windows(panes: DataFrame, windows: Windows, watermark: int) -> DataFrame:
-    return panes.where(F.col("pane_end") > _closed_by(watermark, windows) - windows.size + windows.slide)
+def _is_in_open_window(windows: Windows, watermark: int) -> Column:
+    return F.col("pane_end") > _closed_by(watermark, windows) - windows.size + windows.slide

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.operators import lists, ranking, sampling
-from clickloom.operators.joins import broadcast_if_small, interval_join, join_lookup
+from clickloom.operators.joins import broadcast_if_small, interval_join, join_lookup, stream_interval_join
 from tests.support import assert_rows, final_plan, rows_of
 
 
@@ -66,6 +66,13 @@ def test_interval_join_equals_a_plain_range_join(table, how, tolerance):
     assert_rows(interval_join(left, right, "key", ("sent", "seen"), tolerance, how), expected)
 
 
+@pytest.mark.parametrize("tolerance", [0, 1, 5, 8, 100])
+def test_the_stream_form_meets_each_matching_pair_once(spark, tolerance):
+    left, right = (spark.range(-70, 70).selectExpr("'a' AS key", f"id AS {time}") for time in ("sent", "seen"))
+    expected = [("a", sent, seen) for sent in range(-70, 70) for seen in range(-70, 70) if abs(sent - seen) <= tolerance]
+    assert_rows(stream_interval_join(left, right, "key", ("sent", "seen"), tolerance, F.lit(True)), expected)
+
+
 def test_interval_join_does_not_compare_crowds_that_miss_each_other(spark):
     left = spark.range(300_000).selectExpr("'hot' AS key", "0L AS sent", "id AS left_id")
     right = spark.range(300_000).selectExpr("'hot' AS key", "if(id = 0, 5L, 6L) AS seen", "id AS right_id")

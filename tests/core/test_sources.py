@@ -9,9 +9,10 @@ from py4j.protocol import Py4JJavaError
 from clickloom.sources import files
 from clickloom.sources.catalog import Warehouse, query_views, shared_view
 from clickloom.sources.reports import DatabaseReports, FolderReports, WarehouseReports
-from clickloom.sources.streams import open_lines
+from clickloom.sources.streams import open_lines, open_log
 from clickloom.sources.tables import from_rows
 from clickloom.sources.topics import MESSAGE_SCHEMA, FolderTopic, KafkaTopic
+from clickloom.streaming.job import StreamJob
 from tests.support import assert_rows, final_plan
 
 AWKWARD = [(1, 'say "hi", \\ ok'), (2, "  padded "), (2**62, "é 限量"), (None, None), (5, "two\nlines")]
@@ -131,3 +132,30 @@ def test_kafka_options_and_records(table):
 def test_a_socket_address_gives_a_stream_of_lines(spark):
     lines = open_lines(spark, "socket://feed.example:9999")
     assert lines.isStreaming and lines.columns == ["seq", "line"]
+
+
+def test_equal_offsets_of_two_kafka_partitions_stay_apart(table):
+    records = table("partition int, offset bigint, value binary", [(0, 8, b"c"), (1, 7, b"b"), (0, 7, b"a")])
+    offsets, lines = zip(*sorted(KafkaTopic.messages(records).collect()))
+    assert len(set(offsets)) == 3 and lines == ("a", "b", "c")
+
+
+def test_lines_are_ordered_by_file_and_position_however_files_are_split(spark, setting, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", 300)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    lines = [str(number % 50) for number in range(600)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.1").write_text("\n".join(lines[500:]))
+    (tmp_path / "in" / "a").write_text("\n".join(lines[:500]))
+    job = StreamJob(spark, f"{tmp_path}/job")
+    job.start_output("lines", open_lines(spark, f"{tmp_path}/in")).awaitTermination()
+    positions, found = zip(*sorted(job.read("lines").collect()))
+    assert list(found) == lines and len(set(positions)) == 600
+
+
+def test_records_may_bring_their_own_position(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a").write_text('{"seq": 41, "ts": 5}')
+    job, receipts = StreamJob(spark, f"{tmp_path}/job"), open_log(spark, f"{tmp_path}/in", "receipts", "json", True)
+    job.start_output("receipts", receipts).awaitTermination()
+    assert_rows(job.read("receipts"), [(41, None, None, 5)])

@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from clickloom.operators.sliding import Windows, pane_counts, sliding_counts
 from clickloom.sources.files import watch_folder
 from clickloom.sources.tables import SCHEMAS, read_table
+from clickloom.sources.topics import PARTITIONED_SCHEMA, stream_partitions
+from clickloom.streaming.archive import read_archive, start_archive
 from clickloom.streaming.backfill import BATCH_BYTES_SETTING, StoredLog, backfill
-from clickloom.streaming.documents import bulk_request
+from clickloom.streaming.documents import arrow_file_system, bulk_request
 from clickloom.streaming.job import StreamJob, stop_gracefully
+from clickloom.streaming.keyed import KeyedTable
 from clickloom.streaming.ordered import start_in_order
 from clickloom.streaming.snapshots import Snapshots
 from clickloom.streaming.upserts import DatabaseTarget, HashTarget, ParquetTarget
 from clickloom.streaming.windows import start_revised_report, start_sliding_report, tumbling_aggregates
-from tests.support import assert_rows, land, rows_of
+from tests.support import assert_rows, land, rows_of, stored_rows
 
 TABLE = "receipts"
 WINDOWS = Windows(20, 10)
@@ -64,20 +67,39 @@ def test_events_are_released_in_stretches_of_time(live):
 
 
 @each_kind_of_window
-def test_backfill_loses_nothing_however_late_or_odd_the_times(spark, setting, tmp_path, start, windows):
+def test_backfill_loses_nothing_however_late_or_odd_the_times(spark, setting, monkeypatch, tmp_path, start, windows):
     setting(BATCH_BYTES_SETTING, 1)
+    monkeypatch.setattr("clickloom.streaming.backfill.MIN_SLICE_BYTES", 1500)
     for times in ([500_000, 500_011], [-35, -25, -1, 0, 500_005], [-26, 7, 10**15, 10**15 + 10]):
         land(tmp_path, TABLE, at(*times))
     expected = count_report(pane_counts(read_table(spark, tmp_path, TABLE), [], windows), windows)
     assert_rows(backfill(start, StoredLog(spark, tmp_path, TABLE)).read_latest("out", ["window_end"]), expected)
 
 
-def test_backfill_of_an_ordered_log_delivers_while_it_runs(spark, setting, tmp_path):
-    setting(BATCH_BYTES_SETTING, 1)
-    for ts in (10_000, 20_000, 30_000):
+def test_backfill_of_unsorted_files_delivers_while_it_runs_and_holds_little_state(spark, setting, tmp_path):
+    setting("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
+    for file in range(4):
+        land(tmp_path, TABLE, at(*range(10_000 + file * 100, 410_000, 400)))
+    log, queries = StoredLog(spark, tmp_path, TABLE), []
+    setting(BATCH_BYTES_SETTING, log.size() // 2)
+
+    def start(job, events):
+        queries.append(start_in_order(job, lambda batch, rows: batch.deliver("out", rows), events))
+        return queries[0]
+
+    history = backfill(start, log).history("out")
+    assert_rows(history.drop("batch_id"), log.read())
+    assert max(count for _, count in rows_of(history.groupBy("batch_id").count())) < 1200
+    assert 0 < max(batch.stateOperators[0].numRowsTotal for batch in queries[0].recentProgress) < 1200
+
+
+def test_late_rows_are_counted_over_all_batches(spark, setting, tmp_path):
+    setting("spark.sql.streaming.numRecentProgressUpdates", 2)
+    for ts in (1000, 2000, 5, 3000):
         land(tmp_path, TABLE, at(ts))
-    history = backfill(start_tumbling, StoredLog(spark, tmp_path, TABLE)).history("out")
-    assert history.select("batch_id").distinct().count() == 3
+    events = watch_folder(spark, f"{tmp_path}/{TABLE}.parquet", SCHEMAS[TABLE], files_per_batch=1)
+    job = StreamJob(spark, f"{tmp_path}/job", delay=0)
+    assert job.run(lambda: start_tumbling(job, events)) == 1
 
 
 @each_kind_of_window
@@ -150,6 +172,41 @@ def test_snapshots_skip_half_written_versions_and_remove_only_their_own(spark, t
     assert sorted(int(path.name.rpartition("-")[2]) for path in tmp_path.iterdir()) == [1, 3, 10, 11]
 
 
+def test_a_keyed_table_merges_small_updates_and_survives_retries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("clickloom.streaming.keyed.MAX_PARTS", 3)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    assert table.current() is None and table.look_up(spark.range(1)) is None
+    table.update(spark.range(100_000).withColumn("value", F.lit(0)), 0)
+    for version in (1, 2, 3, 3, 5, 6, 6, 7):
+        table.update(spark.range(version % 2, version % 2 + 1).withColumn("value", F.lit(version)), version)
+    (tmp_path / "versions-8-8").mkdir()
+
+    reopened = KeyedTable(spark, str(tmp_path), ["id"])
+    assert_rows(reopened.look_up(spark.range(-1, 3)), [(0, 6), (1, 7), (2, 0)])
+    assert_rows(reopened.look_up(spark.range(0), before=7, due=F.col("value") > 0), [(0, 6), (1, 5)])
+    assert reopened.current().count() == 100_000 and reopened.last_version() == 7
+    assert (tmp_path / "versions-0-0").exists() and sum(stored_rows(tmp_path).values()) < 100_010
+
+
+def test_an_archive_keeps_its_rate_and_resumes_each_partition(spark, table, tmp_path, monkeypatch):
+    def archive(*messages):
+        table(PARTITIONED_SCHEMA, messages).write.parquet(f"{tmp_path}/topics", mode="append")
+        job, stream = StreamJob(spark, f"{tmp_path}/job"), stream_partitions(spark, f"{tmp_path}/topics", ["a", "A"])
+        start_archive(job, stream, {("a", 0): 1}, max_per_partition=2).awaitTermination()
+        return read_archive(job)
+
+    def fail(*arguments):
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Snapshots, "save", fail)
+        archive(*(("a", 0, offset, "same") for offset in range(4)), ("a", 1, 0, None), ("other", 0, 0, ""))
+    first = [("a", 0, 1, "same", 1, 3), ("a", 0, 2, "same", 1, 3), ("a", 0, 3, "same", 3, 4), ("a", 1, 0, None, 0, 1)]
+    assert_rows(archive(("a", 1, 1, ""), ("A", 0, 0, "")), [*first, ("a", 1, 1, "", 1, 2), ("A", 0, 0, "", 0, 1)])
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        archive(("a", 1, 0, "again"))
+
+
 class FolderHash:
     """A key-value client made up for the test. It keeps each field in a file, so that all tasks see it."""
 
@@ -178,6 +235,7 @@ def test_keyed_targets_take_only_newer_rows(spark, table, request, tmp_path, kin
     }[kind]()
     first = [("newer", 5, 1, 0.0), ("late", 5, 2, 1.0), ("tied", 5, 3, 0.0)]
     second = [("newer", 6, 0, 1.0), ("late", 4, 5, 0.0), ("tied", 5, 6, 1.0), ("fresh", 1, 7, 1.0)]
+    second += [(key, 0, 0, 1.0) for key in ("late ", "LATE", "é'" * (50 if kind == "hash" else 20_000))]
     for rows in (first, second, second):
         target.upsert(table(schema, rows), "id", ["ts", "seq"])
 
@@ -188,6 +246,18 @@ def test_keyed_targets_take_only_newer_rows(spark, table, request, tmp_path, kin
     assert_rows(stored, [row for row in first + second if row[3] == 1.0])
 
 
+def test_rows_that_a_retried_task_stages_twice_are_stored_once(table, database):
+    target = DatabaseTarget(database, "latest", "id varchar(300)")
+    target.upsert(table("id string, ts bigint", [("a" * 300, 1)] * 2), "id", ["ts"])
+    assert_rows(target.read(), [("a" * 300, 1)])
+
+
+def test_hadoop_addresses_of_object_stores_are_understood():
+    # A made-up bucket. With a region given, no request is sent.
+    files, path = arrow_file_system("s3a://key:secret@bucket/index?region=eu-west-1")
+    assert (files.type_name, path) == ("s3", "bucket/index")
+
+
 def test_bulk_request_has_an_action_line_before_each_document():
     lines = [json.loads(line) for line in bulk_request("readings", {"7": '{"a": "1"}'}).splitlines()]
     assert lines == [{"index": {"_index": "readings", "_id": "7"}}, {"a": "1"}]

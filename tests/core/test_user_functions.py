@@ -1,5 +1,6 @@
 """The extension points for a caller's Python."""
 
+import statistics
 import uuid
 from contextlib import contextmanager
 
@@ -9,6 +10,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from clickloom.operators import user_functions
+from clickloom.operators.sliding import Windows
 from clickloom.operators.user_functions import Aggregate
 from clickloom.sources.catalog import query_views
 from tests.support import assert_rows
@@ -90,13 +92,25 @@ def test_resource_is_closed_after_a_failure(numbers, resource, tmp_path):
     assert openings_and_closings(tmp_path) == (1, 1)
 
 
-def test_window_function_receives_key_bounds_and_all_rows(table):
+def test_window_function_receives_the_real_rows_in_order(table):
+    def describe(key, start, end, rows):
+        return {"median": statistics.median(rows["value"].to_pylist()), "last": str(rows.to_pylist()[-1])}
+
+    events = table("seq int, ts bigint, value double", [(4, 6, 9.0), (3, 6, 1.0), (9, 4, 1.0), (9, 4, 1.0), (8, 4, 1.0)])
+    early, late = "{'seq': 9, 'ts': 4, 'value': 1.0}", "{'seq': 4, 'ts': 6, 'value': 9.0}"
+    assert_rows(
+        user_functions.apply_to_windows(events, [], Windows(10, 5), describe, "median double, last string"),
+        [(-5, 5, 1.0, early), (0, 10, 1.0, late), (5, 15, 5.0, late)],
+    )
+
+
+def test_window_function_receives_key_bounds_and_counted_rows(table):
     def describe(key, start, end, rows):
         return {"text": f"{key} {start}..{end}", "total": sum(row["value"] * row["copies"] for row in rows.to_pylist())}
 
-    values = [("a", 0, 1), ("a", 9, 1), ("a", 9, 5), ("a", 10, 2), (None, -1, 3)]
+    values = [("a", 9, 1), ("a", 9, 1), ("a", 9, 5), ("a", 10, 2), (None, -1, 3)]
     events = table("key string, ts bigint, value int", values)
     assert_rows(
-        user_functions.apply_to_windows(events, ["key"], 10, describe, "text string, total int"),
+        user_functions.apply_to_windows(events, ["key"], 10, describe, "text string, total int", counted=True),
         [("a", 0, 10, "('a',) 0..10", 7), ("a", 10, 20, "('a',) 10..20", 2), (None, -10, 0, "(None,) -10..0", 3)],
     )

@@ -13,13 +13,11 @@ MIDNIGHT = 1_535_587_200
 
 
 @pytest.fixture
-def odd_log(tmp_path: Path, setting: Callable, monkeypatch: pytest.MonkeyPatch) -> Callable[..., Path]:
+def odd_log(tmp_path: Path, setting: Callable) -> Callable[..., Path]:
     """``odd_log(table, span, column=choices, ...)`` stores a random log that streams as several micro-batches.
 
     It covers ``span`` seconds around a midnight, out of order within and across files, with null times.
     """
-    setting(BATCH_BYTES_SETTING, 1)
-    monkeypatch.setattr("clickloom.streaming.backfill.DEFAULT_DELAY", 0)
 
     def store(table: str, span: int, rows: int = 600, finish: Callable = dict, **choices: Sequence) -> Path:
         rng, files = random.Random(table), 3
@@ -30,6 +28,7 @@ def odd_log(tmp_path: Path, setting: Callable, monkeypatch: pytest.MonkeyPatch)
             events.append(finish({"seq": seq, "ts": None if seq % 97 == 0 else ts, **drawn}))
         for file in range(files):
             land(tmp_path, table, events[file * rows // files : (file + 1) * rows // files])
+        setting(BATCH_BYTES_SETTING, sum(file.stat().st_size for file in tmp_path.glob("*/*.parquet")) * 3 // 5)
         return tmp_path
 
     return store

@@ -1,10 +1,8 @@
 """The payment jobs."""
 
-import pytest
-
 from clickloom.jobs.payments import orders, queries, receipts, sql
 from clickloom.sources.tables import read_tables
-from tests.support import assert_matches_sql, assert_rows, data_dir, each_query
+from tests.support import assert_matches_sql, assert_rows, data_dir, each_query, land
 
 QUERIES = [
     (queries.order_timeouts_stream, sql.ORDER_TIMEOUTS),
@@ -65,15 +63,23 @@ def test_a_timeout_is_delivered_when_event_time_reaches_the_deadline(live):
     assert (run.delivered("paid", "order_id"), run.delivered("timeouts", "order_id")) == ([(1,)], [(2,)])
 
 
-@pytest.mark.parametrize(("grace", "second_status"), [(5000, "paid_late"), (0, "pay_without_create")])
-def test_a_later_pay_replaces_a_timeout(live, grace, second_status):
-    run = live(orders.start_order_statuses, "order_events", grace=grace)
-    run.push([create(1, 1000), create(2, 2000)])
+def test_a_pay_two_days_late_replaces_a_timeout_and_a_second_create_changes_nothing(live):
+    run = live(orders.start_order_statuses, "order_events")
+    run.push([create(1, 1000), create(2, 1899)])
+    assert run.delivered("problems") == []
+    run.push([pay(2, 1900)])
     assert run.delivered("problems") == [(1, 1000, None, "timeout")]
-    run.push([pay(2, 2001), pay(1, 3000)])
+    run.push([pay(1, 180_000), create(2, 180_000)])
     run.close()
-    assert run.delivered("problems", "status") == [(second_status,), ("timeout",)]
-    assert_rows(orders.read_order_statuses(run.job), [(1, 1000, 3000, "paid_late"), (2, 2000, 2001, "paid")])
+    assert run.delivered("problems", "status") == [("paid_late",), ("timeout",)] and len(run.delivered("paid")) == 1
+    assert_rows(orders.read_order_statuses(run.job), [(1, 1000, 180_000, "paid_late"), (2, 1899, 1900, "paid")])
+
+
+def test_the_stream_join_does_not_compare_crowds_that_miss_each_other(spark, tmp_path):
+    land(tmp_path, "order_events", [(seq, 1, "pay", "hot", 1000) for seq in range(20_000)])
+    land(tmp_path, "receipts", [(seq, "hot", None, 1006 if seq else 1005) for seq in range(20_000)])
+    pairs = queries.payment_receipt_join_stream(spark, tmp_path)
+    assert_rows(pairs.groupBy("receipt_seq").count(), [(0, 20_000)])
 
 
 def test_the_join_delivers_pairs_at_once_and_forgets_old_rows(live):

@@ -24,6 +24,7 @@ QUERIES = [
     (queries.sensor_rolling_reduce_stream, sql.TICKING_STATES),
     (queries.sensor_latest_upsert_stream, sql.LATEST_READINGS),
     (queries.window_function_median, sql.MEDIAN_TEMPERATURES),
+    (queries.window_function_trend_stream, sql.TEMPERATURE_TRENDS),
 ]
 
 
@@ -74,6 +75,12 @@ def test_long_climbs_alert_like_a_timer_run_by_hand(table, live):
         assert run.delivered("alerts") == [alert for alert in expected if alert[1] <= max(row[2] for row in delivery)]
 
 
+def test_a_climb_of_many_hours_is_worked_off_in_parts(table):
+    rng = random.Random(6)
+    rows = series(*((ts, ts if ts % 9000 else 0) for ts in sorted(rng.sample(range(1, 40_000), 25_000))))
+    assert_rows(alerts.rising_alerts(table("sensor_readings", rows)), run_timers(rows))
+
+
 def test_a_jump_of_exactly_the_limit_is_no_alert(table):
     jumps = alerts.jump_alerts(table("sensor_readings", series((1, 50), (2, 60), (3, 49.75))))
     assert_rows(jumps, [(3, "s", 3, 60.0, 49.75)])

@@ -23,13 +23,15 @@ from clickloom.streaming.job import StreamJob
 
 # A row is a tuple of all columns, or a dict of some of them.
 Rows = Iterable[Sequence | Mapping]
+# Queries on small tables end before the optimising compiler pays off.
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 def session_for_tests(folder: Path) -> SparkSession:
     """A local session. Its time zone is far from UTC and has summer time, so a job that leans on it fails."""
     settings = {
         "spark.driver.memory": "2g",
-        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={folder}/derby.log",
+        "spark.driver.extraJavaOptions": f"{_JVM_OPTIONS} -Dderby.stream.error.file={folder}/derby.log",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.sql.warehouse.dir": f"{folder}/warehouse",
@@ -62,6 +64,11 @@ def land(folder: Path, table: str, rows: Rows) -> None:
     os.utime(file, (number, number))
 
 
+def stored_rows(folder: Path) -> dict[Path, int]:
+    """The number of rows in each Parquet file below a folder."""
+    return {file: pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet")}
+
+
 def _arrow_table(schema: str, rows: Rows) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
     records = [row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=True)) for row in rows]
