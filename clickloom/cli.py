@@ -9,20 +9,28 @@ from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.jobs.commerce import tasks
 from clickloom.jobs.directory import LINES, LIVE_JOBS, stored_queries
 from clickloom.jobs.logs import access_log
+from clickloom.jobs.ml import ensemble, samples
+from clickloom.jobs.ml.models import load_model
+from clickloom.jobs.ml.recommender import Recommender, parse_ratings, train_recommender
 from clickloom.jobs.risk.logins import export_ip_changes
+from clickloom.jobs.sensors import exports
 from clickloom.jobs.words.counts import count_corpus
 from clickloom.session import build_session
 from clickloom.sources.database import Database
 from clickloom.sources.files import read_lines
 from clickloom.sources.reports import DatabaseReports, FolderReports
 from clickloom.sources.streams import FORMATS, open_lines, open_log
-from clickloom.sources.tables import read_tables
-from clickloom.streaming.backfill import run_to_end
-from clickloom.streaming.job import DEFAULT_DELAY, StreamJob, await_end
+from clickloom.sources.tables import SCHEMAS, read_tables
+from clickloom.sources.topics import FolderTopic, open_topic, stream_partitions
+from clickloom.streaming.archive import MAX_PER_PARTITION, start_archive
+from clickloom.streaming.documents import FolderIndex
+from clickloom.streaming.job import DEFAULT_DELAY, StreamJob
+from clickloom.streaming.upserts import DatabaseTarget, KeyedTarget, ParquetTarget
 
 logger = logging.getLogger("clickloom")
 
@@ -61,35 +69,92 @@ def _stream(arguments: argparse.Namespace) -> None:
     start, tables = LIVE_JOBS[arguments.job]
     if len(arguments.source) != len(tables):
         raise ValueError(f"{arguments.job} needs one source for each of: {', '.join(tables)}")
-    options = _job_options(start, dict(arguments.set))
+    options = _job_options(start, len(tables), dict(arguments.set))
     spark = _session()
     streams = [
-        open_lines(spark, address) if table == LINES else open_log(spark, address, table, arguments.format)
+        open_lines(spark, address) if table == LINES else _open_log(arguments, address, table)
         for address, table in zip(arguments.source, tables)
     ]
     job = StreamJob(spark, arguments.folder, delay=arguments.delay, interval=arguments.interval)
     if arguments.final:
-        dropped = run_to_end(job, lambda: start(job, *streams, **options))
+        dropped = job.run_to_end(lambda: start(job, *streams, **options))
     elif job.clock.is_closed():
         raise ValueError(f"the job in {job.folder} was ended with --final and takes no more events")
     else:
-        dropped = await_end(start(job, *streams, **options))
+        dropped = job.run(lambda: start(job, *streams, **options))
     if dropped:
         logger.warning("at least %d events came too late and were dropped", dropped)
 
 
-def _job_options(start: Callable, given: dict[str, object]) -> dict[str, object]:
+def _job_options(start: Callable, inputs: int, given: dict[str, object]) -> dict[str, object]:
     """Keyword arguments for a job. ``size`` and ``slide`` adjust its windows."""
-    parameters = inspect.signature(start).parameters.values()
-    defaults = {each.name: each.default for each in parameters if each.default is not each.empty}
+    defaults = {each.name: each.default for each in list(inspect.signature(start).parameters.values())[1 + inputs :]}
     if "windows" in defaults:
         bounds = {name: given.pop(name) for name in ("size", "slide") if name in given}
         given["windows"] = replace(defaults["windows"], **bounds)
     if unknown := sorted(given.keys() - defaults.keys()):
         raise ValueError(f"the job has no parameter {', '.join(unknown)}")
+    if missing := [name for name, value in (defaults | given).items() if value is inspect.Parameter.empty]:
+        raise ValueError(f"the job needs a value for {', '.join(missing)}")
     return given
 
 
+def _upsert(arguments: argparse.Namespace) -> None:
+    """Keep each sensor's latest reading in a folder or a SQL database."""
+    readings = _open_log(arguments, arguments.source, "sensor_readings")
+    exports.start_latest_readings(_job(arguments), readings, _latest_readings(arguments)).awaitTermination()
+
+
+def _deliver(arguments: argparse.Namespace) -> None:
+    """Pass sensor text files on, in arrival order, to any of an index, a topic and a table of latest readings."""
+    exports.start_file_delivery(
+        _job(arguments),
+        arguments.source,
+        open_writer=arguments.index and FolderIndex(_session(), arguments.index).open_writer,
+        topic=arguments.topic and open_topic(arguments.topic),
+        latest=arguments.latest and _latest_readings(arguments),
+    ).awaitTermination()
+
+
+def _relay(arguments: argparse.Namespace) -> None:
+    """Publish the valid sensor messages of one topic to another as JSON records."""
+    source, sink = (open_topic(address, arguments.segment_size) for address in (arguments.source, arguments.sink))
+    exports.start_relay(_job(arguments), source, sink, arguments.start_offset, arguments.rate).awaitTermination()
+
+
+def _archive(arguments: argparse.Namespace) -> None:
+    """Archive partitioned topics, and log the offsets of each delivery."""
+    starts = {
+        (topic, int(partition)): offset
+        for topic, offsets in arguments.start_offsets.items()
+        for partition, offset in offsets.items()
+    }
+    messages = stream_partitions(_session(), arguments.source, arguments.topics)
+    start_archive(_job(arguments), messages, starts, arguments.rate).awaitTermination()
+
+
+def _train(arguments: argparse.Namespace) -> None:
+    """Train a model and save it."""
+    spark = _session()
+    if arguments.kind == "ratings":
+        train_recommender(parse_ratings(read_lines(spark, arguments.input))).save(arguments.model)
+    else:
+        labelled = samples.labelled(samples.complete(_read_points(arguments.input)))
+        ensemble.train_ensemble(labelled).save(spark, arguments.model)
+
+
+def _score(arguments: argparse.Namespace) -> None:
+    """Score a table of samples with a saved ensemble."""
+    points = _read_points(arguments.input)
+    _emit(ensemble.score_points(load_model(arguments.model), points, arguments.threshold), arguments.output)
+
+
+def _recommend(arguments: argparse.Namespace) -> None:
+    """List each user's best unrated products under a saved rating model."""
+    model, ratings = Recommender.load(_session(), arguments.model), parse_ratings(read_lines(_session(), arguments.input))
+    _emit(model.recommend(ratings, arguments.places), arguments.output)
+
+
 def _task(arguments: argparse.Namespace) -> None:
     """Run a commerce task, append its reports and print its id."""
     run, tables = TASKS[arguments.task]
@@ -127,6 +192,24 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _job(arguments: argparse.Namespace) -> StreamJob:
+    return StreamJob(_session(), arguments.folder, interval=arguments.interval)
+
+
+def _open_log(arguments: argparse.Namespace, address: str, table: str) -> DataFrame:
+    return open_log(_session(), address, table, arguments.format, arguments.numbered)
+
+
+def _latest_readings(arguments: argparse.Namespace) -> KeyedTarget:
+    if arguments.latest.startswith("jdbc:"):
+        return DatabaseTarget(Database(_session(), arguments.latest), arguments.table, arguments.column_types)
+    return ParquetTarget(_session(), arguments.latest, SCHEMAS["sensor_readings"], "sensor_id")
+
+
+def _read_points(path: str) -> DataFrame:
+    return _session().read.schema(SCHEMAS["labeled_points"]).parquet(path)
+
+
 def _emit(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -161,20 +244,54 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=stored_queries(), metavar="QUERY", help="a name that 'list' gives")
     run.add_argument("--output", help=result)
 
-    stream = add("stream", _stream, folder="where the job keeps its checkpoint and outputs")
+    folder = "where the job keeps its checkpoint and outputs"
+    interval = "keep running, with a micro-batch every so many seconds"
+    stream = add("stream", _stream, folder=folder)
     stream.add_argument("job", choices=LIVE_JOBS, metavar="JOB", help=", ".join(LIVE_JOBS))
     stream.add_argument(
         "--source", required=True, nargs="+", help="per input: a folder, kafka://servers/topic or socket://host:port"
     )
-    stream.add_argument("--format", choices=FORMATS, default="parquet", help="how the records are written")
     stream.add_argument("--delay", type=int, default=DEFAULT_DELAY, help="seconds to wait for late events")
     stream.add_argument(
         "--set", type=_setting, nargs="+", default=[], metavar="NAME=VALUE", help="such as size=3600 slide=300 places=3"
     )
     ending = stream.add_mutually_exclusive_group()
-    ending.add_argument("--interval", type=int, help="keep running, with a micro-batch every so many seconds")
+    ending.add_argument("--interval", type=int, help=interval)
     ending.add_argument("--final", action="store_true", help="no more events will come: flush all open windows")
 
+    topic, latest = "a folder or kafka://servers/topic", "a folder or a JDBC address for the latest readings"
+    upsert = add("upsert", _upsert, source="as for 'stream'", latest=latest, folder=folder)
+    deliver = add("deliver", _deliver, source="a folder of files with lines sensor_id,ts,temperature", folder=folder)
+    deliver.add_argument("--index", help="a folder for the documents")
+    deliver.add_argument("--topic", help=topic)
+    deliver.add_argument("--latest", help=latest)
+    relay = add("relay", _relay, source=topic, sink=topic, folder=folder)
+    relay.add_argument("--start-offset", type=int, help="where the first run begins")
+    relay.add_argument("--rate", type=int, help="the most messages per batch")
+    relay.add_argument("--segment-size", type=int, default=FolderTopic.segment_size, help="messages per file in folders")
+    archive = add("archive", _archive, source="a folder or kafka://servers", folder=folder)
+    archive.add_argument("--topics", nargs="+", default=[], help="all, unless named")
+    archive.add_argument("--start-offsets", type=json.loads, default={}, help='such as {"web": {"0": 500}}')
+    archive.add_argument("--rate", type=int, default=MAX_PER_PARTITION, help="the most per partition and delivery")
+    for command in (stream, upsert):
+        command.add_argument("--format", choices=FORMATS, default="parquet", help="how the records are written")
+        command.add_argument("--numbered", action="store_true", help="lines hold their own seq")
+    for command in (upsert, deliver):
+        command.add_argument("--table", default="latest_readings", help="the table's name in a database")
+        command.add_argument("--column-types", help="for a new table, such as 'sensor_id varchar(200)'")
+    for command in (upsert, deliver, relay, archive):
+        command.add_argument("--interval", type=int, help=interval)
+
+    points, ratings = "a Parquet table of samples", "text files with lines user,product,rating"
+    train = add("train", _train, input=f"{points}, or {ratings}", model="a new folder")
+    train.add_argument("kind", choices=["ensemble", "ratings"])
+    score = add("score", _score, model="what 'train ensemble' saved", input=points)
+    score.add_argument("--threshold", type=float, default=ensemble.VOTE_THRESHOLD, help="a model votes up above this")
+    recommend = add("recommend", _recommend, model="what 'train ratings' saved", input=ratings)
+    recommend.add_argument("--places", type=int, default=10, help="the length of each list")
+    for command in (score, recommend):
+        command.add_argument("--output", help=result)
+
     task = add("task", _task, data=data, parameters="a JSON object", reports="a folder or a JDBC address")
     task.add_argument("task", choices=TASKS)
 

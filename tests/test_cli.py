@@ -1,17 +1,36 @@
 """The command line, from arguments to stored results."""
 
+import uuid
+
 import pytest
 
 from clickloom.cli import main
 from clickloom.jobs.behavior import sql
 from clickloom.jobs.commerce.queries import AUGUST_JSON
 from clickloom.jobs.directory import stored_queries
+from clickloom.jobs.ml.recommender import Recommender
+from clickloom.jobs.sensors.exports import parse_records
+from clickloom.sources.database import Database
+from clickloom.sources.tables import SCHEMAS
+from clickloom.sources.topics import MESSAGE_SCHEMA, PARTITIONED_SCHEMA, FolderTopic
+from clickloom.streaming.documents import FolderIndex
 from clickloom.streaming.job import StreamJob
+from clickloom.streaming.upserts import DatabaseTarget, ParquetTarget
 from tests.support import assert_matches_sql, assert_rows, data_dir
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
+@pytest.fixture
+def inbox(tmp_path):
+    (tmp_path / "inbox").mkdir()
+    return tmp_path / "inbox"
+
+
+def latest_in(spark, folder):
+    return ParquetTarget(spark, str(folder), SCHEMAS["sensor_readings"], "sensor_id").read()
+
+
 def test_list_describes_every_query(capsys):
     main(["list"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
@@ -41,6 +60,72 @@ def test_stream_takes_source_windows_and_list_length_and_resumes(spark, tmp_path
         main(command)
 
 
+def test_logins_of_one_second_keep_the_order_of_their_lines(spark, tmp_path, inbox):
+    broken_pairs = "".join(f"{user},,{kind},100\n" for user in range(20) for kind in ("fail", "success", "fail"))
+    (inbox / "a.csv").write_text(broken_pairs + "77,,fail,100\n" * 2)
+    main(f"stream login_failures --source {inbox} --format csv --folder {tmp_path}/job --final".split())
+    assert_rows(StreamJob(spark, f"{tmp_path}/job").read("alerts").select("user_id"), [(77,)])
+
+
+def test_the_blacklist_is_a_parameter(spark, tmp_path, inbox):
+    (inbox / "a.log").write_text("10.0.0.1 bot\n10.0.0.2 ann\n")
+    main(f'stream blacklist_filter --source {inbox} --folder {tmp_path}/job --set blacklist=["bot"]'.split())
+    assert_rows(StreamJob(spark, f"{tmp_path}/job").read("passed").select("line"), [("10.0.0.2 ann",)])
+
+
+def test_upserts_into_a_folder_and_a_database(spark, tmp_path, inbox):
+    url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+    command = [*f"upsert --source {inbox} --format csv --table newest --column-types".split(), "seq varchar(500)"]
+    for name, lines in (("a", "s,5,1.0\nt,5,2.0\ns,5,3.0"), ("b", "s,4,4.0\nu,1,5.0")):
+        (inbox / name).write_text(lines)
+        main([*command, "--latest", f"{tmp_path}/latest", "--folder", f"{tmp_path}/to-folder"])
+        main([*command, "--latest", url, "--folder", f"{tmp_path}/to-database"])
+    for stored in (latest_in(spark, tmp_path / "latest"), DatabaseTarget(Database(spark, url), "newest").read()):
+        assert_rows(stored.drop("seq"), [("s", 5, 3.0), ("t", 5, 2.0), ("u", 1, 5.0)])
+
+
+def test_equal_lines_are_all_delivered_in_order_of_arrival(spark, tmp_path, inbox):
+    sinks = f"--index {tmp_path}/index --topic {tmp_path}/topic --latest {tmp_path}/latest"
+    # The files hold made-up corrupt lines.
+    for files in ({"b": "t,1,2.0", "a": "s,5,1.0\n\ns,5,1.0\n"}, {"c": "junk\ns,5,1.0"}):
+        for name, lines in files.items():
+            (inbox / name).write_text(lines)
+        main(f"deliver --source {inbox} --folder {tmp_path}/job {sinks}".split())
+    readings = [(1, "s", 5, 1.0), (3, "s", 5, 1.0), (4, "t", 1, 2.0), (6, "s", 5, 1.0)]
+    assert_rows(FolderIndex(spark, f"{tmp_path}/index").read(spark).select("document_id"), zip("1346"))
+    assert_rows(parse_records(FolderTopic(f"{tmp_path}/topic").read(spark)), readings)
+    assert_rows(latest_in(spark, tmp_path / "latest"), readings[2:])
+
+
+def test_relay_and_archive_between_folders(spark, table, tmp_path):
+    FolderTopic(f"{tmp_path}/in").publish(table(MESSAGE_SCHEMA, enumerate(["s, 1, 2.0"] * 2)), 0)
+    main(f"relay --source {tmp_path}/in --sink {tmp_path}/out --folder {tmp_path}/job --start-offset 1".split())
+    assert_rows(parse_records(FolderTopic(f"{tmp_path}/out").read(spark)), [(1, "s", 1, 2.0)])
+
+    table(PARTITIONED_SCHEMA, [("a", 2, offset, "") for offset in range(4)]).write.parquet(f"{tmp_path}/topics")
+    limits = '--topics a --rate 2 --start-offsets {"a":{"2":1}}'
+    main(f"archive --source {tmp_path}/topics --folder {tmp_path}/archive {limits}".split())
+    assert_rows(StreamJob(spark, f"{tmp_path}/archive").read("ranges"), [("a", 2, 1, 3), ("a", 2, 3, 4)])
+
+
+def test_a_saved_ensemble_scores_another_table(spark, table, tmp_path):
+    main(f"train ensemble --input {data_dir('sf0.001')}/labeled_points.parquet --model {tmp_path}/model".split())
+    rows = enumerate([[1.0] * 12, [1.0] * 11 + [None], [], None])
+    table("sample_id bigint, features array<double>", rows).write.parquet(f"{tmp_path}/new")
+    main(f"score --model {tmp_path}/model --input {tmp_path}/new --threshold 1 --output {tmp_path}/out".split())
+    scored = spark.read.parquet(f"{tmp_path}/out").selectExpr("status", "logistic_score BETWEEN 0 AND 1", "verdict")
+    assert_rows(scored, [("scored", True, 0), *[("rejected", None, None)] * 3])
+
+
+def test_a_saved_rating_model_recommends(spark, table, tmp_path, inbox):
+    users = table("user_id bigint, user_factors array<double>", [(1, [2.0])])
+    products = table("product_id bigint, product_factors array<double>", [(7, [3.0]), (8, [2.0]), (9, [1.0])])
+    Recommender(users, products).save(f"{tmp_path}/model")
+    (inbox / "ratings").write_text("1,7,5.0")
+    main(f"recommend --model {tmp_path}/model --input {inbox} --places 1 --output {tmp_path}/out".split())
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(1, 1, 8, 4.0)])
+
+
 def test_task_prints_the_id_that_its_rows_carry(spark, tmp_path, capsys):
     main(["task", "areas", "--data", data_dir("sf0.001"), "--parameters", AUGUST_JSON, "--reports", str(tmp_path)])
     stored = spark.read.parquet(f"{tmp_path}/area_top_products")
@@ -60,6 +145,8 @@ def test_access_log_is_cleaned_and_ranked(tmp_path, capsys):
     [
         ("stream hot_items --source a --folder b --set size=100 slide=30", "multiple of slide"),
         ("stream hot_items --source a --folder b --set colour=red", "no parameter colour"),
+        ("stream blacklist_filter --source a --folder b", "needs a value for blacklist"),
+        ("deliver --source a --folder b", "at least one sink"),
         ("stream reconciliation --source a --folder b", "one source for each"),
         ("stream hot_items --source kafka://broker.example:9092/views --folder b", "must be csv or json"),
         ("run hot_items --data nowhere", "nowhere/user_behavior.parquet"),
