@@ -42,9 +42,11 @@ class Sample:
         if len(counts) > MAX_LABELS:
             raise ValueError(f"a classifier can learn at most {MAX_LABELS} different labels")
         labels = labels.join(F.broadcast(from_rows(docs.sparkSession, counts, counted.schema)), "label")
-        # This is the row's expected place among those of its label, if they were in random order.
+        # This is the row's expected place among those of its label, if they were in random order. Rows whose
+        # place is far beyond the bound never leave their task.
         turn = (unit_hash(["id", "label"], self.seed) * F.col("count")).alias("turn")
-        chosen = labels.select("id", "label", turn).orderBy("turn").limit(self.max_rows).distinct()
+        contenders = labels.select("id", "label", turn).where(F.col("turn") < 2 * self.max_rows + 100)
+        chosen = contenders.orderBy("turn").limit(self.max_rows).distinct()
 
         texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), *others)
         drawn = texts.join(F.broadcast(chosen), "id").select(plain_text("text").alias("text"), "label", "turn", *others)
