@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.columns import ColumnOrName, as_column
 from clickloom.plans.scratch import store
 
+ROWS_PER_BLOCK = 50_000
 BISECTIONS = 50
 TOLERANCE = 1e-12
 
@@ -32,7 +33,8 @@ class TemperatureMix:
 
     ``entropy`` is the least entropy of the weights, as a share of that of equal weights. ``max_epochs`` is the most
     often that any source may be read, and wins where the two conflict. ``budget`` is the size of the mix as a multiple
-    of the corpus. Each source is dealt into ``blocks`` blocks by a hash, so a large source is spread over many tasks.
+    of the corpus. Each source is dealt by a hash into ``blocks`` blocks, or into more if one could otherwise outgrow
+    ``ROWS_PER_BLOCK``, so a large source is spread over many tasks.
     """
 
     entropy: float | None = 0.99
@@ -72,14 +74,15 @@ class TemperatureMix:
         Documents are never cut: one is taken if its middle lies within the quota, so a source misses its quota by half
         a document at most. A null source is a source of its own. Null or negative ``tokens`` count as 0, and a source
         without tokens is left out. Repeated rows are separate documents, and ids may be null. The result does not
-        depend on partitioning. The input is read twice.
+        depend on partitioning. The input is read more than once.
         """
         size = F.greatest(as_column(tokens).cast("long"), F.lit(0)).alias("n_tokens")
         # Arrays that hold a null are equal in joins.
         rows = docs.select(F.struct("*").alias("doc"), F.array(source).alias("source"), size)
         rows = rows.withColumn("draw", F.xxhash64(F.lit(self.seed), F.col("doc")[doc_id], "n_tokens"))
+        count = max(self.blocks, math.ceil(docs.count() / ROWS_PER_BLOCK))
         # A block that might be null would be tested ahead of the join, which would count the tokens once more.
-        rows = rows.withColumn("block", F.coalesce(F.pmod("draw", F.lit(self.blocks)), F.lit(0)))
+        rows = rows.withColumn("block", F.coalesce(F.pmod("draw", F.lit(count)), F.lit(0)))
         blocks = store(rows.groupBy("source", "block").agg(F.sum("n_tokens").alias("block_tokens")), "mix-blocks")
 
         in_block = Window.partitionBy("source", "block").orderBy("draw", "n_tokens")
