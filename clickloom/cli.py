@@ -9,7 +9,6 @@ from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.jobs.commerce import tasks
 from clickloom.jobs.directory import LINES, LIVE_JOBS, stored_queries
@@ -151,8 +150,8 @@ def _score(arguments: argparse.Namespace) -> None:
 
 def _recommend(arguments: argparse.Namespace) -> None:
     """List each user's best unrated products under a saved rating model."""
-    model, ratings = Recommender.load(_session(), arguments.model), parse_ratings(read_lines(_session(), arguments.input))
-    _emit(model.recommend(ratings, arguments.places), arguments.output)
+    ratings = parse_ratings(read_lines(_session(), arguments.input))
+    _emit(Recommender.load(_session(), arguments.model).recommend(ratings, arguments.places), arguments.output)
 
 
 def _task(arguments: argparse.Namespace) -> None:
@@ -268,7 +267,7 @@ def _parser() -> argparse.ArgumentParser:
     relay = add("relay", _relay, source=topic, sink=topic, folder=folder)
     relay.add_argument("--start-offset", type=int, help="where the first run begins")
     relay.add_argument("--rate", type=int, help="the most messages per batch")
-    relay.add_argument("--segment-size", type=int, default=FolderTopic.segment_size, help="messages per file in folders")
+    relay.add_argument("--segment-size", type=int, default=FolderTopic.segment_size, help="messages per file")
     archive = add("archive", _archive, source="a folder or kafka://servers", folder=folder)
     archive.add_argument("--topics", nargs="+", default=[], help="all, unless named")
     archive.add_argument("--start-offsets", type=json.loads, default={}, help='such as {"web": {"0": 500}}')

@@ -26,7 +26,7 @@ from clickloom.plans.scratch import store
 def train_word_vectors(
     documents: DataFrame, size: int = 6, min_count: int = 5, window: int = 2, iterations: int = 6, seed: int = SEED
 ) -> DataFrame:
-    """``word, embedding`` for every lower-cased letter run that occurs ``min_count`` times in the whole ``text`` column.
+    """``word, embedding`` for every lower-cased letter run that occurs ``min_count`` times in all ``text``.
 
     A word's context is the ``window`` words on either side. One that is tied to no other gets zeros.
     """

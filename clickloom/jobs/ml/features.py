@@ -75,12 +75,14 @@ def store_transposed(samples: DataFrame, width: int, folder: str) -> None:
     A column is the features followed by the response, less the middle of each one's range. Every entry also comes as
     its sign and as whole numbers: ``rounded`` with halves going up, ``floored`` and ``ceiled``.
     """
-    columns = store(samples.select("sample_id", F.array_append("features", F.col("response")).alias("values")), "columns")
+    values = F.array_append("features", F.col("response")).alias("values")
+    columns = store(samples.select("sample_id", values), "matrix-columns")
     positions = (F.get("values", position) for position in range(width + 1))
     middles = columns.agg(F.array(*(F.min(value) / 2 + F.max(value) / 2 for value in positions))).first()[0]
     # Adding 0 turns a negative zero into a plain one.
     centred = F.zip_with("values", F.lit(middles).cast("array<double>"), lambda value, middle: value - middle + 0.0)
-    entries = with_index(columns, ["sample_id"], "column_no").select("*", F.posexplode(centred).alias("row_no", "centred"))
+    numbered = with_index(columns, ["sample_id"], "column_no")
+    entries = numbered.select("*", F.posexplode(centred).alias("row_no", "centred"))
 
     # Spark's own floor and ceiling would overflow a bigint.
     value, nearest = F.col("centred"), F.rint("centred")

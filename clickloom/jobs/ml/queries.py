@@ -182,8 +182,8 @@ def top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     model.recommend(ratings).write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
     explained = join_lookup(join_lookup(lists, model.users, ["user_id"]), model.products, ["product_id"])
-    as_text = {name: F.array_join(F.col(name).cast("array<string>"), ",") for name in ("user_factors", "product_factors")}
-    return explained.withColumns(as_text)
+    vectors = ("user_factors", "product_factors")
+    return explained.withColumns({name: F.array_join(F.col(name).cast("array<string>"), ",") for name in vectors})
 
 
 def topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:

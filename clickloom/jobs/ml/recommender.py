@@ -89,8 +89,8 @@ def train_recommender(
     """Fit factors to all ratings, repeated pairs included.
 
     Each round solves, for every product and then for every user, the least-squares problem over all its ratings, with
-    a penalty of ``regularization`` per rating. Unlike Spark's own solver, no task needs all ratings of a popular product
-    or a busy user. The factors depend only on the ratings and the seed.
+    a penalty of ``regularization`` per rating. Unlike Spark's own solver, no task needs all ratings of a popular
+    product or a busy user. The factors depend only on the ratings and the seed.
     """
     by_pair = ratings.where(filled("user_id", "product_id", "rating")).groupBy("user_id", "product_id")
     # Decimals add up to the same total in any order.
@@ -139,8 +139,9 @@ def _solve(lots: DataFrame, partners: DataFrame, rank: int, regularization: floa
     # Lists do not shrink by partial aggregation, so plain rows are shuffled. Sorting fixes the order of the sums.
     pairs = F.sort_array(F.collect_list(F.struct("partner", "n", "total", "factors"))).alias("pairs")
     gathered = joined.repartition("id", "lot").groupBy("id", "lot").agg(pairs)
-    parts = gathered.select("id", normal_equations("pairs").alias("part")).repartition("id").groupBy("id")
-    return parts.agg(F.sort_array(F.collect_list("part")).alias("parts")).select("id", solution("parts").alias("factors"))
+    parts = gathered.select("id", normal_equations("pairs").alias("part")).repartition("id")
+    whole = parts.groupBy("id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    return whole.select("id", solution("parts").alias("factors"))
 
 
 def _starts(lists: pa.ListArray) -> np.ndarray:

@@ -77,7 +77,8 @@ TRANSPOSED_MATRIX = f"""
 WITH entries AS (
     SELECT (generate_subscripts(vector, 1) - 1)::INT AS row_no, column_no, sample_id, unnest(vector) AS x
     FROM (
-        SELECT sample_id, list_append(features, response) AS vector, row_number() OVER (ORDER BY sample_id) - 1 AS column_no
+        SELECT sample_id, list_append(features, response) AS vector,
+               row_number() OVER (ORDER BY sample_id) - 1 AS column_no
         FROM labeled_points WHERE {is_complete("features", 12)} AND isfinite(response)
     )
 ), centred AS (

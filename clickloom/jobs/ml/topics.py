@@ -128,7 +128,8 @@ class _Block:
             occurrences = (self.occurrences[entries] * real)[:, :, None]
             mixture = np.ones((len(documents), self.settings.topics, 1), np.float32)
             for _ in range(self.settings.refinements):
-                mixture = self.settings.topic_smoothing + mixture * (own.swapaxes(1, 2) @ (occurrences / (own @ mixture)))
+                shares = own.swapaxes(1, 2) @ (occurrences / (own @ mixture))
+                mixture = self.settings.topic_smoothing + mixture * shares
             ratios[entries[real]] = (occurrences / (own @ mixture))[real, 0]
             mixtures[documents] = mixture[:, :, 0]
         return ratios, mixtures
@@ -157,7 +158,9 @@ class _Block:
         return _pack((block, shard, self.own_words[piece], counts[piece]) for shard, piece in pieces)
 
 
-def _sum_over_blocks(batches: Iterable[pa.RecordBatch], shape: tuple[int, int], shards: int) -> Iterator[pa.RecordBatch]:
+def _sum_over_blocks(
+    batches: Iterable[pa.RecordBatch], shape: tuple[int, int], shards: int
+) -> Iterator[pa.RecordBatch]:
     """Answer each block with the sum, over all blocks, of the counts of its words. Counts are added as they arrive."""
     sums, asked = np.zeros(shape), []
     for batch in batches:

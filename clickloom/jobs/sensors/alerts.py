@@ -59,8 +59,10 @@ def start_rising_alerts(job: StreamJob, readings: DataFrame, duration: int = RIS
         untimed = new_readings.withColumn("alert_ts", F.lit(None).cast("bigint"))
         with cached(batch.with_remembered(sensors, untimed, is_due)) as known:
             # A remembered timer enters as the rise that started it.
-            restarted = {"ts": F.coalesce(alert_ts - duration, "ts"), "is_rise": F.col("is_rise") | alert_ts.isNotNull()}
-            with cached(_fired_timers(_with_rises(known).withColumns(restarted), duration)) as alerts:
+            steps = _with_rises(known).withColumns(
+                {"ts": F.coalesce(alert_ts - duration, "ts"), "is_rise": F.col("is_rise") | alert_ts.isNotNull()}
+            )
+            with cached(_fired_timers(steps, duration)) as alerts:
                 batch.deliver("alerts", alerts.where(is_due))
                 running = alerts.where(alert_ts > batch.until)
                 batch.remember(sensors, last_per_key(new_readings, SENSOR, TIME_ORDER).join(running, SENSOR, "left"))
@@ -74,7 +76,7 @@ def _with_rises(readings: DataFrame) -> DataFrame:
 
 
 def _fired_timers(steps: DataFrame, duration: int) -> DataFrame:
-    """A timer that fires was started by a lasting rise, and only such a timer can keep a lasting rise from starting one."""
+    """Only lasting rises matter: a timer that is still running at one of them was itself started by one."""
     timer = Fold(
         "due bigint",
         step=lambda state, rise: state if state and rise.ts < state.due else (rise.ts + duration,),

@@ -56,8 +56,8 @@ def stream_interval_join(
 ) -> DataFrame:
     """The inner :func:`interval_join` as a single join, which works on streams. ``condition`` further tests each pair.
 
-    The seconds around a right row are covered exactly by a few aligned spans whose lengths are powers of two, and a left
-    row enters the one span of each length that holds it. So two rows meet once if they match, and otherwise never.
+    The seconds around a right row are covered exactly by a few aligned spans whose lengths are powers of two, and a
+    left row enters the one span of each length that holds it. So two rows meet once if they match, and else never.
     """
     left_time, right_time = map(F.col, times)
     levels = range((2 * tolerance + 1).bit_length())
@@ -79,7 +79,7 @@ def stream_interval_join(
 def _sliced_join(
     left: DataFrame, right: DataFrame, key: str, times: tuple[str, str], tolerance: int, how: str = "inner"
 ) -> DataFrame:
-    """Join on a slice of time as well as the key, which spreads a hot key and compares a row only with those near it."""
+    """Join on a slice of time as well as the key, so that a row is compared only with those near it."""
     left_time, right_time = map(F.col, times)
     width = 4 * tolerance + 1
     slices = F.sequence(floor_div(right_time - tolerance, width), floor_div(right_time + tolerance, width))

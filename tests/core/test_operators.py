@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,7 +70,7 @@ def test_interval_join_equals_a_plain_range_join(table, how, tolerance):
 @pytest.mark.parametrize("tolerance", [0, 1, 5, 8, 100])
 def test_the_stream_form_meets_each_matching_pair_once(spark, tolerance):
     left, right = (spark.range(-70, 70).selectExpr("'a' AS key", f"id AS {time}") for time in ("sent", "seen"))
-    expected = [("a", sent, seen) for sent in range(-70, 70) for seen in range(-70, 70) if abs(sent - seen) <= tolerance]
+    expected = [("a", sent, seen) for sent, seen in product(range(-70, 70), repeat=2) if abs(sent - seen) <= tolerance]
     assert_rows(stream_interval_join(left, right, "key", ("sent", "seen"), tolerance, F.lit(True)), expected)
 
 

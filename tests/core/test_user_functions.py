@@ -96,7 +96,7 @@ def test_window_function_receives_the_real_rows_in_order(table):
     def describe(key, start, end, rows):
         return {"median": statistics.median(rows["value"].to_pylist()), "last": str(rows.to_pylist()[-1])}
 
-    events = table("seq int, ts bigint, value double", [(4, 6, 9.0), (3, 6, 1.0), (9, 4, 1.0), (9, 4, 1.0), (8, 4, 1.0)])
+    events = table("seq int, ts bigint, value double", [(4, 6, 9), (3, 6, 1), (9, 4, 1), (9, 4, 1), (8, 4, 1)])
     early, late = "{'seq': 9, 'ts': 4, 'value': 1.0}", "{'seq': 4, 'ts': 6, 'value': 9.0}"
     assert_rows(
         user_functions.apply_to_windows(events, [], Windows(10, 5), describe, "median double, last string"),
