@@ -37,7 +37,7 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` for every document, from a model that a third of the labels never reach."""
+    """``doc_id, held_out, score, predicted`` for every document, with a third of the labels held out."""
     docs, held_out = read_corpus(spark, data_dir), _in_fold(1, of=3)
     model = train_toxicity(docs, _labels(spark, data_dir, "toxic").where(~held_out))
     return _predictions(docs, held_out, model.score("text"), TOXIC_FROM)

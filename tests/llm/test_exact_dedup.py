@@ -55,7 +55,8 @@ def test_a_large_group_is_divided_among_ranges_and_joined_again(texts, setting,
     expected = [(i, best(members[text]), len(members[text]), i == best(members[text])) for i, text in rows]
     assert_rows(dedup.groups(docs).drop("text_sha256"), expected)
     assert_rows(dedup.drop_duplicates(docs).select("doc_id"), [(best(ids),) for ids in members.values()])
-    ordered = dedup._sort(docs.select(F.struct("*").alias("row")), F.col("row.doc_id"), F.col("row.text").cast("binary"))
+    packed = docs.select(F.struct("*").alias("row"))
+    ordered = dedup._sort(packed, F.col("row.doc_id"), F.col("row.text").cast("binary"))
     assert ordered.groupBy("range").count().agg(F.max("count")).first()[0] < 500
 
 

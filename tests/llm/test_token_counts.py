@@ -12,7 +12,7 @@ from tests.llm.corpus import prose
 from tests.support import assert_rows, data_dir, rows_of
 
 EDITS = "doc_id bigint, seq int, start int, removed int, inserted string"
-FRAGMENTS = ["a", "the", " ", "  ", "\n", "\t", "'", "'s", "re", "ll", "12", ".", "!", "é", "中", "。", "😀", "\xa0", "\x1c"]
+FRAGMENTS = ["the", "  ", "'s", "re", "ll", "12", *"a \n\t'.!é中。😀\xa0\x1c"]
 awkward_text = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 
 
@@ -65,7 +65,8 @@ def test_a_stored_index_takes_edits_twice_and_encodes_little(spark, table, texts
 
 
 def test_odd_documents_and_edits(table, texts, count):
-    docs = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "no id"), (4, "<|endoftext|>"), (5, "gone"), (6, "x")]
+    docs = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "no id")]
+    docs += [(4, "<|endoftext|>"), (5, "gone"), (6, "x")]
     edits = [
         (1, 0, 99, None, "from nothing"),
         (3, 0, 0, 0, "b "), (3, 0, 0, 0, "a "), (3, 0, 0, 0, "a "),

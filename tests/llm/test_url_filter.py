@@ -38,12 +38,14 @@ def test_odd_urls_null_ids_and_repeated_rows(table):
 
 
 def test_ties_and_clashing_columns(table):
-    rules = [("A.b", "/", "allow"), ("b", "/xy", "block"), ("c", None, "allow"), ("c", "", "block"), (None, "/", "block")]
+    rules = [("A.b", "/", "allow"), ("b", "/xy", "block"), ("c", None, "allow"), ("c", "", "block")]
+    rules += [(None, "/", "block")]
     pages = table(PAGES, [(1, "s://a.b/xy"), (2, "s://c"), (3, "s://d/")])
     pages = pages.withColumns({name: F.lit(0) for name in ("verdict", "salt", "row")})
     judged = judge_urls(pages, table(RULE_SCHEMA, rules), default="review")
     assert judged.columns == [*pages.columns, "host", "path", "rule"]
-    assert_rows(judged.select("rule", "verdict", "salt"), [("a.b/", "allow", 0), ("c", "block", 0), (None, "review", 0)])
+    expected = [("a.b/", "allow", 0), ("c", "block", 0), (None, "review", 0)]
+    assert_rows(judged.select("rule", "verdict", "salt"), expected)
 
 
 def test_colliding_prefixes_are_told_apart_without_a_broadcast(table, monkeypatch, setting):
