@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,9 +25,12 @@ from clickloom.llm.batches import per_text, plain_text, slices
 from clickloom.llm.vocabularies import read_vocabulary
 
 # How byte-level BPE vocabularies split a text into pre-tokens.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
 # Pairs of characters between which a pre-token ends, whatever stands before and after them.
 SURE_BREAK = re.compile(r"\S[ \t\r\n]|[^\W_][!-/:-@，。、]")
+# A long run of white space. If text follows, all but its last character are one pre-token.
+LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{10,}")
+LONG_LEAF_CHARS = 100_000
 
 
 class SegmentTree:
@@ -163,7 +167,14 @@ class TokenCounter:
             leaves.append(text[start : pair.start() + 1])
             start = pair.start() + 1
         leaves.append(text[start:])
-        return [len(leaf) for leaf in leaves], [len(self._encode(leaf)) for leaf in leaves]
+        return [len(leaf) for leaf in leaves], [self._count(leaf) for leaf in leaves]
+
+    def _count(self, leaf: str) -> int:
+        if len(leaf) < LONG_LEAF_CHARS:
+            return len(self._encode(leaf))
+        # The tokenizer's pattern runs out of stack on a million blanks, unless they end its input.
+        cuts = [blank.end() - 1 for blank in LONG_BLANK.finditer(leaf) if blank.end() < len(leaf)]
+        return sum(len(self._encode(leaf[start:stop])) for start, stop in pairwise([0, *cuts, len(leaf)]))
 
     @cached_property
     def _encode(self) -> Callable[[str], list[int]]:

@@ -42,6 +42,11 @@ def test_counts_stay_right_under_any_edits(count, tiny_leaves, text, edits):
         assert (doc["text"], doc["char_sums"][1], doc["n_tokens"]) == (text, len(text), count(text))
 
 
+def test_a_single_pre_token_may_be_huge(count, tiny_leaves):
+    text = "x" + "\n" * 1_100_001 + " word" + "a" * 100_000 + " " * 20
+    assert sum(tiny_leaves._leaves(text)[1]) == count(text)
+
+
 def test_stored_documents(spark, count):
     docs = queries.read_corpus(spark, data_dir("sf0.001"))
     expected = [(doc_id, count(text)) for doc_id, text in rows_of(docs.select("doc_id", "text"))]
