@@ -19,6 +19,7 @@ from clickloom.llm.batches import as_lists, per_text, row_sums, text_bytes
 from clickloom.llm.training import Adam, Sample, minibatches
 
 UNDETERMINED = "und"
+LETTER = r"\pL"
 WIDTHS = (2, 3, 5)
 WINDOW_BYTES = 128
 STRIDE = WINDOW_BYTES - max(WIDTHS) + 1
@@ -42,8 +43,13 @@ class LanguageModel:
         """
         return per_text(self._identify, "lang string, score double", text)
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.4, text: str = "text") -> DataFrame:
-        """The rows whose text is in a learned language with at least ``min_score``, with all their columns."""
+    def keep_identified(self, docs: DataFrame, min_score: float = 0.5, text: str = "text") -> DataFrame:
+        """The rows whose text is in a learned language with at least ``min_score``, with all their columns.
+
+        A model that has learned no language cannot judge, and rejects only texts without a letter.
+        """
+        if not self.languages:
+            return docs.where(F.col(text).rlike(LETTER))
         judged = docs.select(F.struct("*").alias("row"), self.identify(text).alias("found"))
         return judged.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= min_score)).select("row.*")
 
@@ -54,7 +60,7 @@ class LanguageModel:
             batches = np.split(windows, range(BATCH_WINDOWS, len(windows), BATCH_WINDOWS))
             pooled = np.vstack([np.hstack([each.max(0) for each in self._responses(batch)]) for batch in batches])
             sums = row_sums(rows, self._softmax(pooled) * lengths[:, None], len(texts))
-            lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+            lettered = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
             shares[lettered, 1:] = sums[lettered] / sums[lettered].sum(1, keepdims=True)
         names = pa.array([UNDETERMINED, *self.languages]).take(shares.argmax(1))
         return pa.StructArray.from_arrays([names, shares.max(1)], ["lang", "score"])

@@ -149,5 +149,7 @@ def test_the_network_has_the_right_gradient():
 
 
 def test_without_any_language_every_text_is_undetermined(table, texts):
-    found = train_language_id(table(DOCUMENTS, [])).identify("text")
+    model = train_language_id(table(DOCUMENTS, []))
+    assert_rows(model.keep_identified(texts([(1, "words"), (2, "123"), (3, None)])), texts([(1, "words")]))
+    found = model.identify("text")
     assert values(texts, found, ["words"]) == [{"lang": "und", "score": 0}] and values(texts, found, []) == []
