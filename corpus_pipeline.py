@@ -17,7 +17,10 @@ from clickloom.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in one of the languages that ``lang`` declares."""
+    """Drop texts that are null, have no letter, or are not at least half in one of the languages that ``lang`` names.
+
+    If ``lang`` names none, all texts with a letter stay.
+    """
     return queries.language_model(docs).keep_identified(docs)
 
 
