@@ -1,8 +1,5 @@
 """Click fraud: only a user's first clicks on an ad count each UTC day, and the first one too many warns."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +9,6 @@ from clickloom.functions.times import DAY, HOUR, utc_date
 from clickloom.operators.lists import each_copy
 from clickloom.operators.ranking import top_n_per_group
 from clickloom.operators.sliding import Windows, pane_counts, sliding_counts
-from clickloom.plans.scratch import cached
 from clickloom.streaming.job import MicroBatch, StreamJob
 from clickloom.streaming.ordered import start_in_order
 from clickloom.streaming.windows import deliver_closed_windows
@@ -46,9 +42,9 @@ def start_click_screening(job: StreamJob, clicks: DataFrame, max_clicks: int = M
     """Deliver passing clicks to ``passed``, warnings to ``warnings`` and running counts of the rest to ``dropped``."""
 
     def step(batch: MicroBatch, new_clicks: DataFrame) -> None:
-        with _screened(batch, new_clicks, max_clicks) as (passed, dropped):
-            batch.deliver("passed", passed)
-            batch.deliver("dropped", dropped)
+        passed, dropped = _screen(batch, new_clicks, max_clicks)
+        batch.deliver("passed", passed)
+        batch.deliver("dropped", dropped)
 
     return start_in_order(job, step, _usable(clicks), counted=True)
 
@@ -59,9 +55,8 @@ def start_by_province(
     """:func:`count_by_province` on a stream, delivered to ``counts`` as windows end, beside ``warnings``."""
 
     def step(batch: MicroBatch, new_clicks: DataFrame) -> None:
-        with _screened(batch, new_clicks, max_clicks) as (passed, _):
-            panes = pane_counts(passed, ["province"], windows)
-            deliver_closed_windows(batch, "counts", panes, windows, _province_report)
+        passed, _ = _screen(batch, new_clicks, max_clicks)
+        deliver_closed_windows(batch, "counts", pane_counts(passed, ["province"], windows), windows, _province_report)
 
     return start_in_order(job, step, _usable(clicks), counted=True)
 
@@ -72,9 +67,8 @@ def read_blacklist(job: StreamJob) -> DataFrame:
     return job.read("warnings").join(dropped, _ALLOWANCE_KEYS)
 
 
-@contextmanager
-def _screened(batch: MicroBatch, new_clicks: DataFrame, max_clicks: int) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Deliver a batch's warnings, and offer its passing clicks and the drop counts that it raises."""
+def _screen(batch: MicroBatch, new_clicks: DataFrame, max_clicks: int) -> tuple[DataFrame, DataFrame]:
+    """Deliver a batch's warnings, and return its passing clicks and the drop counts that it raises."""
     # The day's earlier clicks are carried as a single one with that many copies, which sorts before the new.
     stored = batch.job.keyed_table("tallies", _ALLOWANCE_KEYS)
     counted = batch.with_remembered(stored, _dated(new_clicks))
@@ -82,10 +76,10 @@ def _screened(batch: MicroBatch, new_clicks: DataFrame, max_clicks: int) -> Iter
     batch.remember(stored, tallies, keep=F.col("ts") >= batch.until // DAY * DAY)
 
     dropped = tallies.selectExpr(*_ALLOWANCE_KEYS, f"copies - {max_clicks} AS n_dropped")
-    with cached(_leading_clicks(counted, max_clicks).where(batch.settles(F.col("ts")))) as leading:
-        warned = leading.where(f"earlier <= {max_clicks} AND earlier + copies > {max_clicks}")
-        batch.deliver("warnings", warned.selectExpr(*_ALLOWANCE_KEYS, "ts AS warned_ts"))
-        yield _passing(leading, max_clicks), dropped.where("n_dropped > 0")
+    leading = batch.cached(_leading_clicks(counted, max_clicks).where(batch.settles(F.col("ts"))))
+    warned = leading.where(f"earlier <= {max_clicks} AND earlier + copies > {max_clicks}")
+    batch.deliver("warnings", warned.selectExpr(*_ALLOWANCE_KEYS, "ts AS warned_ts"))
+    return _passing(leading, max_clicks), dropped.where("n_dropped > 0")
 
 
 def _usable(clicks: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from clickloom.functions.columns import filled
 from clickloom.functions.times import MINUTE
 from clickloom.operators.ordered import with_running_min
 from clickloom.operators.ranking import last_per_key
-from clickloom.plans.scratch import cached
 from clickloom.streaming.job import MicroBatch, StreamJob
 from clickloom.streaming.ordered import start_in_order, with_recent
 
@@ -80,10 +79,9 @@ def start_order_statuses(job: StreamJob, events: DataFrame, within: int = PAY_WI
         touched = batch.with_remembered(known, new_events, due=deadline_passes & F.isnull("paid_ts"))
         changed_at = F.greatest("created_ts", "paid_ts")
         known_at = F.when(F.isnull("paid_ts"), _last_second_to_pay(within)).otherwise(changed_at)
-        with cached(_statuses(touched, within)) as orders:
-            batch.deliver("paid", orders.where(batch.settles(known_at) & _is_paid()))
-            batch.deliver("problems", orders.where(batch.settles(known_at) & ~_is_paid()))
-            batch.remember(known, orders.where(batch.settles(changed_at)).drop("status"))
+        orders, is_news = _statuses(touched, within), batch.settles(known_at)
+        batch.route(orders, paid=is_news & _is_paid(), problems=is_news & ~_is_paid())
+        batch.remember(known, orders.where(batch.settles(changed_at)).drop("status"))
 
     return start_in_order(job, step, milestones(events).select("order_id", "created_ts", "paid_ts", "ts"), counted=True)
 

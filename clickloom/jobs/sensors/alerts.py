@@ -9,7 +9,7 @@ from clickloom.jobs.sensors.readings import SENSOR, TIME_ORDER, usable
 from clickloom.operators.folds import Fold, fold_in_order
 from clickloom.operators.ordered import with_previous
 from clickloom.operators.ranking import last_per_key
-from clickloom.plans.scratch import cached, materialize
+from clickloom.plans.scratch import materialize
 from clickloom.streaming.job import MicroBatch, StreamJob
 from clickloom.streaming.ordered import start_in_order
 
@@ -31,9 +31,9 @@ def start_jump_alerts(job: StreamJob, readings: DataFrame, max_jump: float = MAX
     last_readings = job.keyed_table("last_readings", SENSOR)
 
     def step(batch: MicroBatch, new_readings: DataFrame) -> None:
-        with cached(batch.with_remembered(last_readings, new_readings)) as known:
-            batch.deliver("alerts", jump_alerts(known, max_jump))
-            batch.remember(last_readings, last_per_key(known, SENSOR, TIME_ORDER))
+        known = batch.cached(batch.with_remembered(last_readings, new_readings))
+        batch.remember(last_readings, last_per_key(new_readings, SENSOR, TIME_ORDER))
+        batch.deliver("alerts", jump_alerts(known, max_jump))
 
     return start_in_order(job, step, usable(readings))
 
@@ -57,15 +57,13 @@ def start_rising_alerts(job: StreamJob, readings: DataFrame, duration: int = RIS
     def step(batch: MicroBatch, new_readings: DataFrame) -> None:
         is_due = (alert_ts > batch.since) & (alert_ts <= batch.until)
         untimed = new_readings.withColumn("alert_ts", F.lit(None).cast("bigint"))
-        with cached(batch.with_remembered(sensors, untimed, is_due)) as known:
-            # A remembered timer enters as the rise that started it.
-            steps = _with_rises(known).withColumns(
-                {"ts": F.coalesce(alert_ts - duration, "ts"), "is_rise": F.col("is_rise") | alert_ts.isNotNull()}
-            )
-            with cached(_fired_timers(steps, duration)) as alerts:
-                batch.deliver("alerts", alerts.where(is_due))
-                running = alerts.where(alert_ts > batch.until)
-                batch.remember(sensors, last_per_key(new_readings, SENSOR, TIME_ORDER).join(running, SENSOR, "left"))
+        known = batch.cached(batch.with_remembered(sensors, untimed, is_due))
+        # A remembered timer enters as the rise that started it.
+        restarted = {"ts": F.coalesce(alert_ts - duration, "ts"), "is_rise": F.col("is_rise") | alert_ts.isNotNull()}
+        alerts = batch.cached(_fired_timers(_with_rises(known).withColumns(restarted), duration))
+        batch.deliver("alerts", alerts.where(is_due))
+        running = alerts.where(alert_ts > batch.until)
+        batch.remember(sensors, last_per_key(new_readings, SENSOR, TIME_ORDER).join(running, SENSOR, "left"))
 
     return start_in_order(job, step, usable(readings))
 
@@ -149,10 +147,9 @@ def start_statuses(job: StreamJob, readings: DataFrame, high_above: float = HIGH
     """Split a stream into the outputs ``high`` and ``low``, and deliver both, merged, to ``statuses``."""
 
     def deliver(batch: MicroBatch) -> None:
-        with cached(batch.rows) as rows:
-            high, low = split_by_temperature(rows, high_above)
-            batch.deliver("high", high)
-            batch.deliver("low", low)
-            batch.deliver("statuses", merge_statuses(high, low))
+        high, low = split_by_temperature(batch.cached(batch.rows), high_above)
+        batch.deliver("high", high)
+        batch.deliver("low", low)
+        batch.deliver("statuses", merge_statuses(high, low))
 
     return job.start(usable(readings), deliver)

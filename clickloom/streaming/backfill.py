@@ -121,5 +121,6 @@ def _slice_of(second: Column, starts: Sequence[int], first: int = 0) -> Column:
 
 def _new_job(start: Callable, spark: SparkSession, **options: object) -> StreamJob:
     # A batch is sized by the cores, so one wave of tasks holds its state.
+    partitions = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     folder = scratch_folder(spark, start.__name__.removeprefix("start_"))
-    return StreamJob(spark, folder, partitions=spark.sparkContext.defaultParallelism, **options)
+    return StreamJob(spark, folder, partitions=partitions, **options)

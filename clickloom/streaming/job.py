@@ -4,10 +4,12 @@ import json
 import threading
 import time
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, closing
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
@@ -80,7 +82,7 @@ class StreamJob:
         self.partitions = partitions or spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism
         self.clock = EventClock(spark, f"{folder}/clock")
         self.checkpoint = f"{folder}/checkpoint"
-        self._sinks = dict(sinks or {})
+        self.sinks = dict(sinks or {})
         self._schemas: dict[str, StructType] = {}
         self._after_batch = after_batch
         self._snapshots: dict[str, Snapshots] = {}
@@ -89,10 +91,11 @@ class StreamJob:
     def start(
         self, stream: DataFrame, handle: Callable[["MicroBatch"], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``handle`` for every micro-batch. Progress is saved only after it has returned."""
+        """Call ``handle`` for every micro-batch. Progress is saved only after it and its writes have finished."""
 
         def run_batch(rows: DataFrame, batch_id: int) -> None:
-            handle(MicroBatch(self, batch_id, rows))
+            with closing(MicroBatch(self, batch_id, rows)) as batch:
+                handle(batch)
             self._after_batch()
 
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
@@ -141,8 +144,8 @@ class StreamJob:
         self._schemas[output] = schema
 
     def deliver(self, output: str, rows: DataFrame, batch_id: int) -> None:
-        if output in self._sinks:
-            self._sinks[output](rows, batch_id)
+        if output in self.sinks:
+            self.sinks[output](rows, batch_id)
         else:
             self._schemas[output] = rows.schema
             rows.write.parquet(f"{self._output_folder(output)}/batch_id={batch_id}", mode="overwrite")
@@ -195,13 +198,25 @@ class StreamJob:
 
 
 class MicroBatch:
-    """One step of a streaming job: its rows, the stretch of event time it settles, and its outputs."""
+    """One step of a streaming job: its rows, the stretch of event time it settles, and its outputs.
+
+    What it stores is written in the background, side by side, and is complete when the batch ends.
+    """
 
     def __init__(self, job: StreamJob, batch_id: int, rows: DataFrame):
         self.job = job
         self.id = batch_id
         # A stream's own session has adaptive execution, and so skew handling, turned off.
         self.rows = in_session(rows, job.spark)
+        self._caches = ExitStack()
+        self._pool = ThreadPoolExecutor()
+        self._writes: list[Future] = []
+
+    def close(self) -> None:
+        """Wait for all writes, release the caches, and raise the error of a write that failed."""
+        with self._caches, self._pool:
+            for write in self._writes:
+                write.result()
 
     @cached_property
     def since(self) -> int:
@@ -217,21 +232,26 @@ class MicroBatch:
         """Whether this is the first batch to know all events up to and including ``second``."""
         return (second >= self.since) & (second < self.until)
 
-    @contextmanager
-    def computed(self) -> Iterator[DataFrame]:
+    def cached(self, rows: DataFrame) -> DataFrame:
+        """Keep rows on the executors until the batch ends."""
+        return self._caches.enter_context(cached(rows))
+
+    def computed(self) -> DataFrame:
         """The batch's rows, cached and computed in full. Spark commits its state only then, used or not."""
-        with cached(self.rows) as rows:
-            rows.count()
-            yield rows
+        self.cached(self.rows).count()
+        return self.rows
 
     def deliver(self, output: str, rows: DataFrame) -> None:
-        self.job.deliver(output, rows, self.id)
+        if output in self.job.sinks:
+            self.job.deliver(output, rows, self.id)
+        else:
+            self._write(self.job.deliver, output, rows, self.id)
 
     def route(self, rows: DataFrame, **conditions: Column) -> None:
         """Compute ``rows`` once and deliver to each keyword's output those that meet its condition."""
-        with cached(rows):
-            for output, condition in conditions.items():
-                self.deliver(output, rows.where(condition))
+        self.cached(rows)
+        for output, condition in conditions.items():
+            self.deliver(output, rows.where(condition))
 
     def carried(self, name: str) -> DataFrame | None:
         """What an earlier batch last carried over under this name, if anything."""
@@ -244,7 +264,7 @@ class MicroBatch:
     def carry(self, name: str, rows: DataFrame) -> None:
         """Store rows for later batches, in place of those carried so far. A closed clock has no later ones."""
         if self.until < FOREVER:
-            self.job.snapshots(name).save(rows, self.id)
+            self._write(self.job.snapshots(name).save, rows, self.id)
 
     def with_remembered(self, table: KeyedTable, rows: DataFrame, due: Column | None = None) -> DataFrame:
         """``rows`` together with what earlier batches remembered of their keys, and of keys that may be ``due``."""
@@ -254,7 +274,10 @@ class MicroBatch:
     def remember(self, table: KeyedTable, changed: DataFrame, keep: Column | None = None) -> None:
         """Store one row for each changed key. Unlike :meth:`carry`, this leaves all other keys as they are."""
         if self.until < FOREVER:
-            table.update(changed, self.id, keep)
+            self._write(table.update, changed, self.id, keep)
+
+    def _write(self, action: Callable, *arguments: object) -> None:
+        self._writes.append(self._pool.submit(inheritable_thread_target(self.job.spark)(action), *arguments))
 
 
 def stop_gracefully(query: StreamingQuery) -> None:

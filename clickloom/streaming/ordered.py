@@ -32,9 +32,9 @@ def start_in_order(job: StreamJob, step: Step, *streams: DataFrame, counted: boo
     settled = merged.groupBy(F.window(EVENT_TIME, "1 second"), *columns).agg(F.count("*").alias("copies"))
 
     def handle(batch: MicroBatch) -> None:
-        with batch.computed() as events:
-            if batch.until > batch.since:
-                step(batch, events if counted else each_copy(events))
+        events = batch.computed()
+        if batch.until > batch.since:
+            step(batch, events if counted else each_copy(events))
 
     return job.start(settled.drop("window"), handle)
 

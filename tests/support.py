@@ -23,8 +23,10 @@ from clickloom.streaming.job import StreamJob
 
 # A row is a tuple of all columns, or a dict of some of them.
 Rows = Iterable[Sequence | Mapping]
-# Queries on small tables end before the optimising compiler pays off.
-_JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Queries on small tables end before the optimising compiler pays off, and start a process for each file they write.
+_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
+)
 
 
 def session_for_tests(folder: Path) -> SparkSession:
