@@ -29,12 +29,12 @@ def word_count(text: ColumnOrName) -> Column:
 
 @dataclass(frozen=True)
 class TemperatureMix:
-    """The mix closest to the natural one that meets both targets. ``None`` turns a target off.
+    """The natural mix, flattened until it reaches the first of two bounds. ``None`` turns a bound off.
 
-    ``entropy`` is the least entropy of the weights, as a share of that of equal weights. ``max_epochs`` is the most
-    often that any source may be read, and wins where the two conflict. ``budget`` is the size of the mix as a multiple
-    of the corpus. Each source is dealt by a hash into ``blocks`` blocks, or into more if one could otherwise outgrow
-    ``ROWS_PER_BLOCK``, so a large source is spread over many tasks.
+    ``entropy`` is the wanted entropy of the weights, as a share of that of equal weights. ``max_epochs`` is the most
+    often that any source may be read. Without either, the mix stays natural. ``budget`` is the size of the mix as a
+    multiple of the corpus. Each source is dealt by a hash into ``blocks`` blocks, or into more if one could otherwise
+    outgrow ``ROWS_PER_BLOCK``, so a large source is spread over many tasks.
     """
 
     entropy: float | None = 0.99
