@@ -15,6 +15,7 @@ from clickloom.llm.mixing import TemperatureMix, word_count
 from clickloom.llm.ngram_join import NgramJoin
 from clickloom.llm.quality import train_quality
 from clickloom.llm.sentence_pieces import SentencePieces
+from clickloom.llm.token_counts import TokenCounter
 from clickloom.llm.toxicity import train_toxicity
 from clickloom.llm.url_filter import RULE_SCHEMA, judge_urls
 from clickloom.sources.tables import from_rows, table_path
@@ -85,6 +86,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix(read_corpus(spark, data_dir)).select("doc.doc_id", "doc.source", "*").drop("doc")
 
 
+def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of BPE tokens, with the tree that lets later edits update it."""
+    return TokenCounter.load().build_index(read_corpus(spark, data_dir))
+
+
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again; see :func:`encode_and_check`."""
     return encode_and_check(read_corpus(spark, data_dir))

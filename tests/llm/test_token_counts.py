@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from clickloom.llm import queries
+from clickloom.llm.__main__ import main
 from clickloom.llm.token_counts import SegmentTree, TokenCounter
 from tests.llm.corpus import prose
 from tests.support import assert_rows, data_dir, rows_of
@@ -47,10 +48,11 @@ def test_a_single_pre_token_may_be_huge(count, tiny_leaves):
     assert sum(tiny_leaves._leaves(text)[1]) == count(text)
 
 
-def test_stored_documents(spark, count):
+def test_stored_documents_from_the_command_line(spark, count, tmp_path):
+    main(["token-index", "--data", data_dir("sf0.001"), "--output", f"{tmp_path}/index"])
     docs = queries.read_corpus(spark, data_dir("sf0.001"))
     expected = [(doc_id, count(text)) for doc_id, text in rows_of(docs.select("doc_id", "text"))]
-    assert_rows(TokenCounter.load().build_index(docs).select("doc_id", "n_tokens"), expected)
+    assert_rows(spark.read.parquet(f"{tmp_path}/index").select("doc_id", "n_tokens"), expected)
 
 
 def test_a_stored_index_takes_edits_twice_and_encodes_little(spark, table, texts, count, tmp_path, setting):
