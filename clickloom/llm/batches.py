@@ -47,7 +47,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     binary = texts.cast(pa.large_binary())
     _, offsets, data = binary.buffers()
     bounds = np.frombuffer(offsets, np.int64)[binary.offset : binary.offset + len(texts) + 1]
-    return np.diff(bounds), np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+    return np.diff(bounds), np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
 
 
 def flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
