@@ -10,54 +10,54 @@ chunk's *transfer matrix* scores the way from each state of its first cut to eac
 The best path through the matrices therefore passes the same pieces as an encoding of the whole text.
 """
 
-import re
 from array import array
-from functools import cache, cached_property
-from itertools import chain, pairwise, product
+from functools import cache
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
+from clickloom.llm.batches import text_bytes
+
 # How SentencePiece writes a space.
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Appended to a model, this protocol buffer clears its normaliser's character map, dummy prefix and space folding.
 NO_NORMALISATION = bytes.fromhex("1a06 1200 1800 2000")
-MAX_CACHED_CHARS = 3_000_000
+# A task keeps the ids of the first words that it meets, up to this much of their text.
+MAX_CACHED_BYTES = 3_000_000
 
 # The start and end of a piece in a text.
 Span = tuple[int, int]
 
 
 class PieceModel:
-    """Wraps the content of a ``.model`` file. It travels to tasks as those bytes, and loads itself on first use."""
+    """The content of a ``.model`` file, and the tables derived from it."""
 
     def __init__(self, proto: bytes):
-        self._proto, self._words, self._cached_chars = proto, {}, 0
-
-    def __reduce__(self) -> tuple:
-        return PieceModel, (self._proto,)
-
-    @cached_property
-    def processor(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self._proto)
-
-    @cached_property
-    def longest_piece(self) -> int:
-        return max(map(len, self._pieces))
+        self.processor = model = SentencePieceProcessor(model_proto=proto)
+        self._raw = SentencePieceProcessor(model_proto=proto + NO_NORMALISATION)
+        ids, special = list(range(len(model))), (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
+        self._pieces = {model.id_to_piece(i): i for i in ids if not any(test(i) for test in special)}
+        self.longest_piece = max(map(len, self._pieces))
+        self._joined_pairs = {left + right for piece in self._pieces for left, right in pairwise(piece)}
+        self._splits_at_words = not any(left != SPACE and right == SPACE for left, right in self._joined_pairs)
+        self._is_bpe = not _is_unigram(model)
+        # Bytes score below all pieces, as they serve only where no piece does.
+        self._scores = np.where(model.is_byte(ids), min(model.get_score(ids)) - 10, model.get_score(ids))
+        self._surfaces = pa.array(map(self._surface, ids), pa.binary())
+        self._cache: dict[bytes, bytes] = {}
+        self._cached_bytes = 0
 
     def encode(self, normalised: list[str]) -> pa.ListArray:
         """The ids of normalised texts. Where no piece runs from one word into the next, each word is encoded once."""
-        if self._cached_chars > MAX_CACHED_CHARS:
-            self._words, self._cached_chars = {}, 0
-        texts = [WORD.findall(text) if self._splits_at_words else [text] for text in normalised]
-        new = [word for word in set(chain.from_iterable(texts)) if word not in self._words]
-        self._words.update(zip(new, (array("i", ids).tobytes() for ids in self._raw.encode(new, num_threads=1))))
-        self._cached_chars += sum(map(len, new))
-        packed = (b"".join(map(self._words.__getitem__, words)) for words in texts)
-        return pa.array([np.frombuffer(ids, np.int32) for ids in packed], pa.list_(pa.int32()))
+        texts = pa.array(normalised, pa.large_string())
+        words, first_words = _split_words(texts) if self._splits_at_words else (texts, np.arange(len(texts) + 1))
+        coded = words.cast(pa.large_binary()).dictionary_encode()
+        sizes, packed = text_bytes(self._packed_ids(coded.dictionary).take(coded.indices))
+        offsets = np.append(0, np.cumsum(sizes))[first_words] // 4
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), packed.view(np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts of lists of ids; null for a list that is null or holds a null or an unknown id."""
@@ -91,7 +91,8 @@ class PieceModel:
     def backtrace(self, text: str, start: int, stop: int, entry_state: int, exit_state: int) -> np.ndarray:
         """The ids after a chunk's entry state, up to and including its exit state."""
         (_, entry_end), (begin, end) = self._states(text, start)[entry_state], self._states(text, stop)[exit_state]
-        return np.append(self._ids(text[entry_end:begin]), np.array(self._ids_of_piece(text[begin:end]), np.int32))
+        between = self.encode([text[entry_end:begin]]).flatten().to_numpy()
+        return np.append(between, np.array(self._ids_of_piece(text[begin:end]), np.int32))
 
     def _states(self, text: str, cut: int) -> list[Span]:
         """The pieces that may cover the character before a cut. At a document's ends the one state is empty."""
@@ -105,9 +106,9 @@ class PieceModel:
         """The score of the pieces after each entry, up to and including each exit."""
 
         @cache
-        def stretch(start: int, stop: int) -> tuple[str, float, str]:
-            ids = self._ids(text[start:stop])
-            return self._piece(ids[0], text[start]), float(self._scores[ids].sum()), self._piece(ids[-1], text[stop - 1])
+        def stretch(between: str) -> tuple[str, float, str]:
+            ids = self._raw.encode(between)
+            return self._piece(ids[0], between[0]), float(self._scores[ids].sum()), self._piece(ids[-1], between[-1])
 
         @cache
         def seam(left: str, right: str) -> float:
@@ -115,66 +116,60 @@ class PieceModel:
 
         ways = np.empty((len(entries), len(exits)))
         for (row, (begin, start)), (column, (stop, end)) in product(enumerate(entries), enumerate(exits)):
-            first, score, last = stretch(start, stop)
+            first, score, last = stretch(text[start:stop])
             ways[row, column] = seam(text[begin:start], first) + score + seam(last, text[stop:end])
         return ways + [self._scores[self._ids_of_piece(text[stop:end])].sum() for stop, end in exits]
 
-    def _ids(self, normalised: str) -> np.ndarray:
-        return self.encode([normalised]).flatten().to_numpy()
-
     def _stay_apart(self, left: str, right: str) -> bool:
         return self._raw.encode(left + right) == self._ids_of_piece(left) + self._ids_of_piece(right)
 
     def _piece(self, piece_id: int, character: str) -> str:
         """The text of a piece at the edge of a stretch, whose outermost ``character`` is known."""
-        return character if self.processor.is_byte(int(piece_id)) else self.processor.id_to_piece(int(piece_id))
+        return character if self.processor.is_byte(piece_id) else self.processor.id_to_piece(piece_id)
 
     def _ids_of_piece(self, piece: str) -> list[int]:
         return [self._pieces[piece]] if piece in self._pieces else self._raw.encode(piece)
 
     def _is_break(self, text: str, position: int) -> bool:
-        return (text[position - 1], text[position]) not in self._joined_pairs
-
-    @cached_property
-    def _raw(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self._proto + NO_NORMALISATION)
-
-    @cached_property
-    def _pieces(self) -> dict[str, int]:
-        """The ids of the pieces that match text."""
-        model = self.processor
-        special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
-        return {model.id_to_piece(i): i for i in range(len(model)) if not any(test(i) for test in special)}
-
-    @cached_property
-    def _joined_pairs(self) -> set[tuple[str, str]]:
-        return {pair for piece in self._pieces for pair in pairwise(piece)}
-
-    @cached_property
-    def _splits_at_words(self) -> bool:
-        return not any(left != SPACE and right == SPACE for left, right in self._joined_pairs)
-
-    @cached_property
-    def _scores(self) -> np.ndarray:
-        """Bytes score below all pieces, as they serve only where no piece does."""
-        ids = list(range(len(self.processor)))
-        scores = np.array(self.processor.get_score(ids))
-        return np.where(self.processor.is_byte(ids), scores.min() - 10, scores)
-
-    @cached_property
-    def _is_bpe(self) -> bool:
-        """Only unigram models can list a second-best segmentation."""
-        try:
-            self.processor.nbest_encode_as_ids("a", 2)
-        except RuntimeError:
-            return True
+        return text[position - 1 : position + 1] not in self._joined_pairs
+
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as the bytes of 32-bit integers."""
+        words = words.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._cache.get, words)), pa.large_binary())
+        new = words[known.is_null().to_numpy(zero_copy_only=False)].tolist()
+        packed = [array("i", ids).tobytes() for ids in self._raw.encode([word.decode() for word in new], num_threads=1)]
+        if self._cached_bytes < MAX_CACHED_BYTES:
+            self._cache.update(zip(new, packed))
+            self._cached_bytes += sum(map(len, new))
+        return pc.replace_with_mask(known, known.is_null(), pa.array(packed, pa.large_binary()))
+
+    def _surface(self, piece_id: int) -> bytes:
+        """What an id stands for."""
+        piece = self.processor.id_to_piece(piece_id)
+        if self.processor.is_byte(piece_id):
+            return bytes.fromhex(piece[3:5])
+        return (piece.replace(SPACE, " ") if piece in self._pieces else self.processor.decode([piece_id])).encode()
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the spaces before it, and the offsets of the texts among them."""
+    sizes, data = text_bytes(texts)
+    first, second, third = SPACE.encode()
+    starts = np.zeros(len(data) + 3, bool)
+    starts[: max(len(data) - 2, 0)] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+    starts[3:] &= ~starts[:-3]
+    text_offsets = np.append(0, np.cumsum(sizes))
+    starts[text_offsets] = True
+    offsets = np.flatnonzero(starts)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers), np.searchsorted(offsets, text_offsets)
+
+
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """Only such models can list a second-best segmentation."""
+    try:
+        model.nbest_encode_as_ids("a", 2)
+    except RuntimeError:
         return False
-
-    @cached_property
-    def _surfaces(self) -> pa.Array:
-        """The bytes that each id stands for."""
-        model = self.processor
-        surfaces = {i: piece.replace(SPACE, " ").encode() for piece, i in self._pieces.items()}
-        for i in set(range(len(model))) - surfaces.keys():
-            surfaces[i] = bytes.fromhex(model.id_to_piece(i)[3:5]) if model.is_byte(i) else model.decode([i]).encode()
-        return pa.array([surfaces[i] for i in range(len(model))], pa.binary())
+    return True
