@@ -7,11 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import ColumnOrName
+from clickloom.session import prefer_settings
 
+# A task may run several Python steps, and each holds a few copies of a batch of texts or ids.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 # Work arrays are many times the size of their texts, so a batch is worked off in slices.
 SLICE_BYTES = 1 << 19
 ROW_BYTES = 128
@@ -25,7 +28,11 @@ def plain_text(text: ColumnOrName) -> Column:
 
 
 def per_text(compute: Callable[..., pa.Array], result_type: str, text: ColumnOrName, *others: Column) -> Column:
-    """A column that ``compute`` derives from slices of whole, plain texts and of any other columns."""
+    """A column that ``compute`` derives from slices of whole, plain texts and of any other columns.
+
+    Unless the session has a size for Arrow batches of its own, it is left with ``SMALL_BATCHES``.
+    """
+    prefer_settings(SparkSession.active(), SMALL_BATCHES)
 
     def over_batch(*columns: pa.Array) -> pa.Array:
         parts = slices(pc.binary_length(columns[0]))
