@@ -1,6 +1,8 @@
 """Finding near duplicates among embeddings: candidates share a cell of the E8 lattice and are verified by cosine."""
 
+import math
 from collections.abc import Iterator, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.columns import filled
 from clickloom.llm.batches import slices
 from clickloom.llm.lattice import LatticeHash
-from clickloom.llm.links import link_rows, row_key
+from clickloom.llm.links import Measure, link_rows, row_key
 
 
 def embedding_components(
@@ -51,7 +53,8 @@ def embedding_components(
         F.array_size("content.vector").alias("elements"),
         F.transform("cells", lambda cell: F.xxhash64(cell, "content.scope")).alias("buckets"),
     )
-    return link_rows(signatures, contents, lambda left, right: _cosines(left, right) >= threshold).select(
+    measure = Measure(_cosines, threshold, halfway=math.cos(math.acos(threshold) / 2))
+    return link_rows(signatures, contents, measure).select(
         F.col("key.id").alias(vec_id),
         "n_links",
         F.col("first.id").alias("component_id"),
@@ -71,12 +74,10 @@ def _cells(vectors: pa.Array, lattice: LatticeHash) -> pa.Array:
 def _cosines(left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
     """The cosine of each pair, or -1 where scopes or lengths differ."""
     cosines = np.full((len(left), len(right)), -1.0)
-    left_parts = list(_by_length(left.field("vector")))
-    for columns, other in left_parts if right is left else _by_length(right.field("vector")):
-        for rows, one in left_parts:
-            if one.shape[1] == other.shape[1]:
-                squares = np.outer((one * one).sum(1), (other * other).sum(1))
-                cosines[np.ix_(rows, columns)] = one @ other.T / np.sqrt(squares)
+    for (rows, one), (columns, other) in product(_by_length(left.field("vector")), _by_length(right.field("vector"))):
+        if one.shape[1] == other.shape[1]:
+            squares = np.outer((one * one).sum(1), (other * other).sum(1))
+            cosines[np.ix_(rows, columns)] = one @ other.T / np.sqrt(squares)
     scopes = pa.concat_arrays([left.field("scope"), right.field("scope")]).dictionary_encode().indices.to_numpy()
     return np.where(scopes[: len(left), None] == scopes[len(left) :], cosines, -1)
 

@@ -2,20 +2,22 @@
 
 No pair of rows is ever shuffled:
 
-1. Rows with the same digest collapse into one node that counts its copies.
-2. Each bucket with several nodes is led by the one of lowest hash, and the buckets of a leader form a group. Close
+1. Rows with the same digest collapse into one *node* that counts its copies.
+2. Each bucket with several nodes is led by the one of lowest hash, and the buckets of a leader form a *group*. Close
    nodes share most of their buckets but few leaders, so a node's content travels a few times, not once per bucket.
-3. A large group is cut into blocks, and each pair of blocks, a tile, is compared by a task of its own. A pair of
-   nodes counts only under the lowest leader they share, so no link counts twice.
-4. A tile gives one row per linked node: its number of links, and an edge to the smallest node it reaches there.
+3. Each member of a large group is compared with its most central one. Those within half the distance that makes a link
+   form a *core*. By the triangle inequality they are all linked, so a core of any size is counted, not compared.
+4. A group is cut into blocks, and each pair of blocks that are not both in its core, a *tile*, is compared in a task.
+   A pair of nodes counts only under the lowest leader they share, so no link counts twice.
+5. A tile gives one row per linked node: its number of links, and an edge to the smallest node it reaches there.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,19 @@ from clickloom.plans.scratch import store
 BLOCK_NODES = 512
 BLOCK_ELEMENTS = 500_000
 TILE = ("leader", "left_block", "right_block")
+ROUNDING_MARGIN = 1e-9
 
-# Given the contents of two blocks, which pairs are linked. Both arguments are one object if the blocks are the same.
-Similar = Callable[[pa.Array, pa.Array], np.ndarray]
+
+@dataclass(frozen=True)
+class Measure:
+    """``similarity(left, right)`` compares all pairs of two columns of contents, which link from ``threshold`` up.
+
+    Two contents that are each at least ``halfway`` similar to a third must be sure to link.
+    """
+
+    similarity: Callable[[pa.Array, pa.Array], np.ndarray]
+    threshold: float
+    halfway: float
 
 
 def row_key(row_id: ColumnOrName, content: ColumnOrName) -> Column:
@@ -40,7 +52,7 @@ def row_key(row_id: ColumnOrName, content: ColumnOrName) -> Column:
     return F.struct(row_id.isNull().alias("unnamed"), row_id.alias("id"), F.xxhash64(content).alias("hash"))
 
 
-def link_rows(signatures: DataFrame, contents: DataFrame, similar: Similar) -> DataFrame:
+def link_rows(signatures: DataFrame, contents: DataFrame, measure: Measure) -> DataFrame:
     """``key, n_links, first`` for each row of ``signatures``, where ``first`` is the smallest key of its class.
 
     ``signatures`` has ``key, digest, elements, buckets``. Rows of equal digest are linked without a comparison, and
@@ -51,8 +63,7 @@ def link_rows(signatures: DataFrame, contents: DataFrame, similar: Similar) -> D
     copies = signatures.where(F.isnotnull("digest")).groupBy("digest")
     nodes = store(copies.agg(F.min("key").alias("node"), F.count("*").alias("copies"), *described), "nodes")
 
-    seats = _seats(nodes).join(contents.toDF("node", "content"), "node")
-    found = store(_compare_in_tiles(seats, similar), "links")
+    found = store(_verify(store(_seats(nodes), "seats"), contents.toDF("node", "content"), measure), "links")
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(found.where(F.col("node") != F.col("root")))
 
@@ -68,37 +79,88 @@ def link_rows(signatures: DataFrame, contents: DataFrame, similar: Similar) -> D
 
 
 def _seats(nodes: DataFrame) -> DataFrame:
-    """``node, digest, copies, leader, earlier, blocks`` for each group of a node; ``earlier`` are its lower leaders."""
+    """``node, copies, leader`` for each group of a node, with its ``earlier``, that is lower, leaders, the ``share``
+    of a block that it fills, and the ``crowd`` in all its buckets."""
     # Nodes whose ranks collide merely join each other's groups.
     nodes = nodes.withColumn("rank", F.xxhash64("digest"))
     entries = nodes.select("rank", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("rank").alias("leader"), F.count("*").alias("entries"))
-    shared = join_lookup(entries, buckets.where(F.col("entries") > 1).drop("entries"), ["bucket"])
-    leaders = shared.groupBy("rank").agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
+    buckets = entries.groupBy("bucket").agg(F.min("rank").alias("leader"), F.count("*").alias("crowd"))
+    shared = join_lookup(entries, buckets.where(F.col("crowd") > 1), ["bucket"]).groupBy("rank")
+    leaders = shared.agg(F.sort_array(F.collect_set("leader")).alias("leaders"), F.sum("crowd").alias("crowd"))
 
     seats = nodes.join(leaders, "rank").select("*", F.posexplode("leaders").alias("position", "leader"))
-    share_of_block = F.least(F.greatest(F.col("elements") / BLOCK_ELEMENTS, F.lit(1 / BLOCK_NODES)), F.lit(1.0))
-    earlier = F.slice("leaders", 1, F.col("position")).alias("earlier")
-    seats = store(seats.select("node", "digest", "copies", "leader", earlier, share_of_block.alias("share")), "seats")
-    sizes = seats.groupBy("leader").agg(F.ceil(F.sum("share")).alias("blocks"))
-    large = store(sizes.where(F.col("blocks") > 1), "large-groups")
-    return join_lookup(seats.drop("share"), large, ["leader"], "left").fillna(1, "blocks")
+    share = F.least(F.greatest(F.col("elements") / BLOCK_ELEMENTS, F.lit(1 / BLOCK_NODES)), F.lit(1.0))
+    earlier = F.slice("leaders", 1, F.col("position"))
+    return seats.select("node", "copies", "leader", earlier.alias("earlier"), share.alias("share"), "crowd")
+
+
+def _verify(seats: DataFrame, contents: DataFrame, measure: Measure) -> DataFrame:
+    """``node, root, links`` for each linked node of each core and tile."""
+    contents = store(contents.join(seats, "node", "left_semi").dropDuplicates(["node"]), "contents")
+    # The member in the fullest buckets has the most in common with the others.
+    most_central = F.max(F.struct("crowd", "node"))["node"]
+    groups = seats.groupBy("leader").agg(F.sum("share").alias("size"), most_central.alias("node"))
+    centres = groups.where(F.col("size") > 1).join(contents, "node")
+    large = store(centres.selectExpr("leader", "size", "xxhash64(node) AS core", "content AS centre"), "large-groups")
+
+    cores = store(_cores(seats, large, contents, measure), "cores")
+    totals = cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    counted = join_lookup(cores, totals, ["core"]).selectExpr("node", "root", "total - copies AS links")
+    return counted.union(_compare(_in_tiles(seats, large, cores, contents), measure))
+
 
+def _cores(seats: DataFrame, large: DataFrame, contents: DataFrame, measure: Measure) -> DataFrame:
+    """``node, copies, core`` for the nodes that lie near the centre of their largest group."""
+
+    @F.arrow_udf("double")
+    def to_centre(core: pa.Array, share: pa.Array, centre: pa.Array, content: pa.Array) -> pa.Array:
+        order, found = np.argsort(core.to_numpy()), np.empty(len(core))
+        starts = np.union1d(run_starts(core.to_numpy()[order]), run_starts(share.to_numpy()[order].cumsum() // 1))
+        for rows in np.split(order, starts[1:]):
+            found[rows] = measure.similarity(centre.take(rows[:1]), content.take(rows))[0]
+        return pa.array(found)
+
+    members = join_lookup(seats, large.select("leader", "size"), ["leader"]).groupBy("node", "copies", "share")
+    members = members.agg(F.max(F.struct("size", "leader"))["leader"].alias("leader"))
+    paired = join_lookup(members.join(contents, "node"), large, ["leader"])
+    similarity = to_centre.asNondeterministic()("core", "share", "centre", "content")
+    compared = paired.select("node", "copies", "core", similarity.alias("similarity"))
+    return compared.where(F.col("similarity") >= measure.halfway + ROUNDING_MARGIN).drop("similarity")
+
+
+def _in_tiles(seats: DataFrame, large: DataFrame, cores: DataFrame, contents: DataFrame) -> DataFrame:
+    """Each seat with its ``block`` and content, once for each ``TILE`` of that block.
+
+    The ``outer`` blocks of a group are numbered from 0 up, and the ``inner`` ones, which hold its core, from -1 down.
+    """
+    seats = seats.join(cores.selectExpr("node", "core AS own_core"), "node", "left")
+    in_core = (F.col("own_core") == F.col("core")).eqNullSafe(True)
+    layouts = join_lookup(seats, large.select("leader", "core"), ["leader"]).groupBy("leader", "core").agg(
+        F.ceil(F.sum(F.col("share") * in_core.cast("int"))).alias("inner"),
+        F.ceil(F.sum(F.col("share") * (~in_core).cast("int"))).alias("outer"),
+    )
+    laid_out = join_lookup(seats, store(layouts, "layouts"), ["leader"], "left").fillna({"inner": 0, "outer": 1})
+
+    draw, inner, outer = F.xxhash64("node", "leader"), F.col("inner"), F.col("outer")
+    paired = laid_out.where(outer > 0).join(contents, "node").select(
+        *("leader", "node", "copies", "content"),
+        # Nodes of one core count as having met already.
+        F.array_compact(F.array_append("earlier", F.col("own_core"))).alias("earlier"),
+        F.when(in_core, -1 - F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("block"),
+        F.explode(F.sequence(F.when(in_core, 0).otherwise(-inner), outer - 1)).alias("other"),
+    )
+    sides = {"left_block": F.least("block", "other"), "right_block": F.greatest("block", "other")}
+    return paired.withColumns(sides).drop("other")
 
-def _compare_in_tiles(seats: DataFrame, similar: Similar) -> DataFrame:
-    """``node, root, links`` for each linked node of each tile."""
-    block = F.pmod(F.xxhash64("digest", "leader"), F.col("blocks"))
-    paired = seats.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiled = paired.withColumns({"left_block": F.least("block", "other"), "right_block": F.greatest("block", "other")})
-    ordered = tiled.drop("blocks", "other").repartition(*TILE).sortWithinPartitions(*TILE, "node")
 
+def _compare(tiled: DataFrame, measure: Measure) -> DataFrame:
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in _whole_tiles(batches):
-            if found := [links for tile in tiles if (links := _tile_links(tile, similar)) is not None]:
+            if found := [links for tile in tiles if (links := _tile_links(tile, measure)) is not None]:
                 yield pa.concat_batches(found)
 
-    schema = seats.select("node", F.col("node").alias("root"), F.col("copies").alias("links")).schema
-    return ordered.mapInArrow(compare, schema)
+    schema = tiled.selectExpr("node", "node AS root", "copies AS links").schema
+    return tiled.repartition(*TILE).sortWithinPartitions(*TILE, "node").mapInArrow(compare, schema)
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
@@ -113,23 +175,17 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBa
     yield unfinished
 
 
-def _tile_links(tile: pa.RecordBatch, similar: Similar) -> pa.RecordBatch | None:
-    digests = tile["digest"]
-    if pc.any(repeats := pc.equal(digests[1:], digests[:-1])).as_py():
-        # A repeated row delivers its content again.
-        tile = tile.filter(np.append(True, ~repeats.to_numpy(zero_copy_only=False)))
+def _tile_links(tile: pa.RecordBatch, measure: Measure) -> pa.RecordBatch | None:
     block = tile["block"].to_numpy()
     left, right = (np.flatnonzero(block == tile[side].to_numpy()) for side in TILE[1:])
-    if not len(left) or not len(right):
+    unmet = shared_counts(tile["earlier"].take(left), tile["earlier"].take(right)) == 0
+    if np.array_equal(left, right):
+        unmet = np.triu(unmet, 1)
+    if not unmet.any():
         return None
 
-    if left[0] == right[0]:
-        contents = tile["content"]
-        linked = np.triu(similar(contents, contents), 1)
-    else:
-        linked = similar(tile["content"].take(left), tile["content"].take(right))
-    if linked.any():
-        linked &= shared_counts(tile["earlier"].take(left), tile["earlier"].take(right)) == 0
+    left, right, unmet = left[unmet.any(1)], right[unmet.any(0)], unmet[unmet.any(1)][:, unmet.any(0)]
+    linked = unmet & (measure.similarity(tile["content"].take(left), tile["content"].take(right)) >= measure.threshold)
     if not linked.any():
         return None
 

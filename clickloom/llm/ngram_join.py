@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.batches import MULTIPLIER, flat, hashed_words, per_text, run_starts, scramble, shared_counts
-from clickloom.llm.links import link_rows, row_key
+from clickloom.llm.links import Measure, link_rows, row_key
 
 SIGNATURE = "digest binary, elements int, buckets array<bigint>"
 
@@ -83,7 +83,8 @@ class NgramJoin:
         contents = docs.select(row_key(doc_id, text).alias("key"), F.col(text).alias("content"))
         signature = per_text(lambda texts: self._sign(texts, banding), SIGNATURE, "content")
         signatures = contents.select("key", signature.alias("signature")).select("key", "signature.*")
-        return link_rows(signatures, contents.withColumn("content", F.make_valid_utf8("content")), self._similar)
+        measure = Measure(self._jaccard, self.threshold, halfway=(1 + self.threshold) / 2)
+        return link_rows(signatures, contents.withColumn("content", F.make_valid_utf8("content")), measure)
 
     def _sign(self, texts: pa.Array, banding: Banding) -> pa.StructArray:
         sets = ngram_sets(texts, self.n)
@@ -106,12 +107,11 @@ class NgramJoin:
         fields = [pa.array(digests, pa.binary()), pc.list_value_length(sets), bucket_lists]
         return pa.StructArray.from_arrays(fields, ["digest", "elements", "buckets"])
 
-    def _similar(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        left_sets = ngram_sets(left, self.n)
-        right_sets = left_sets if right is left else ngram_sets(right, self.n)
+    def _jaccard(self, left: pa.Array, right: pa.Array) -> np.ndarray:
+        left_sets, right_sets = ngram_sets(left, self.n), ngram_sets(right, self.n)
         shared = shared_counts(left_sets, right_sets)
         sizes = np.add.outer(*(pc.list_value_length(sets).to_numpy() for sets in (left_sets, right_sets)))
-        return shared / (sizes - shared) >= self.threshold
+        return shared / (sizes - shared)
 
 
 def ngram_sets(texts: pa.Array, n: int) -> pa.ListArray:

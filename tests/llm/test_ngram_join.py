@@ -44,6 +44,19 @@ def test_a_large_group_in_many_tiles_a_chain_and_a_shared_passage(texts, monkeyp
     assert_rows(NgramJoin().classes(texts(rows)), by_brute_force(rows))
 
 
+def test_a_crowd_of_close_variants_is_counted_without_comparing_all_pairs(spark, texts):
+    compared, base = spark.sparkContext.accumulator(0), numbered(0, 300).split()
+
+    class Counting(NgramJoin):
+        def _jaccard(self, left, right):
+            compared.add(len(left) * len(right))
+            return super()._jaccard(left, right)
+
+    rows = [(i, " ".join([*base[: i % 300], f"new{i}", *base[i % 300 + 1 :]])) for i in range(3000)]
+    assert_rows(Counting().classes(texts(rows)), [(i, 0, 2999, i == 0) for i in range(3000)])
+    assert compared.value < 2 * len(rows)
+
+
 def test_odd_rows_and_the_exact_threshold(texts):
     long = prose(3, 200_000)
     cases = [
