@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.batches import MULTIPLIER, flat, hashed_words, per_text, run_starts, scramble, shared_counts
-from clickloom.llm.links import Measure, link_rows, row_key
+from clickloom.llm.links import Measure, link_rows, one_row_each, row_key
 
 SIGNATURE = "digest binary, elements int, buckets array<bigint>"
 
@@ -76,7 +76,7 @@ class NgramJoin:
         """Exactly one row of each class, the one with the smallest id, with all its columns."""
         stay = self._link(docs, text, doc_id).where(F.col("key") == F.col("first")).select("key")
         rows = docs.select(row_key(doc_id, text).alias("key"), F.struct("*").alias("row"))
-        return rows.join(stay, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+        return one_row_each(rows, stay, "key").select("row.*")
 
     def _link(self, docs: DataFrame, text: str, doc_id: str) -> DataFrame:
         banding = Banding.for_recall(self.threshold, self.recall)
