@@ -56,7 +56,7 @@ def one_row_each(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """One of ``rows`` for each :func:`row_key` in the stored table ``wanted``, with a single shuffle of the rows."""
     # A stored key has nullable fields. If the join had to cast to them, its partitioning would be of no further use.
     alike = rows.withColumn(key, F.col(key).cast(wanted.schema[key].dataType))
-    return alike.join(wanted, key, "left_semi").dropDuplicates([key])
+    return alike.join(wanted.hint("merge"), key, "left_semi").dropDuplicates([key])
 
 
 def link_rows(signatures: DataFrame, contents: DataFrame, measure: Measure) -> DataFrame:
@@ -103,7 +103,8 @@ def _seats(nodes: DataFrame) -> DataFrame:
 
 def _verify(seats: DataFrame, contents: DataFrame, measure: Measure) -> DataFrame:
     """``node, root, links`` for each linked node of each core and tile."""
-    contents = store(one_row_each(contents, seats, "node"), "contents")
+    # Whatever is joined with the contents grows with the corpus, so none of it is broadcast.
+    contents = store(one_row_each(contents, seats, "node"), "contents").hint("merge")
     # The member in the fullest buckets has the most in common with the others.
     most_central = F.max(F.struct("crowd", "node"))["node"]
     groups = seats.groupBy("leader").agg(F.sum("share").alias("size"), most_central.alias("node"))

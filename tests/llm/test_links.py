@@ -5,8 +5,10 @@ import pyarrow as pa
 
 from clickloom.llm.batches import shared_counts
 from clickloom.llm.components import connected_components
+from clickloom.llm.links import one_row_each, row_key
+from clickloom.plans.scratch import store
 from tests.llm.corpus import classes_by_brute_force
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 
 
 def test_components_of_a_long_path_a_hub_and_random_edges(table):
@@ -28,3 +30,10 @@ def test_shared_counts_are_the_sizes_of_intersections():
     left, right = ([source.sample(range(60), source.randrange(30)) for _ in range(count)] for count in (9, 14))
     counts = shared_counts(pa.array(left), pa.array(right), columns=7)
     assert counts.tolist() == [[len(set(one) & set(other)) for other in right] for one in left]
+
+
+def test_picking_rows_by_stored_keys_shuffles_each_side_once(spark):
+    rows = spark.range(10).selectExpr("id div 2 AS id").select(row_key("id", "id").alias("key"), "id")
+    picked = one_row_each(rows, store(rows.where("id < 2").select("key"), "keys"), "key").select("id")
+    assert_rows(picked, [(0,), (1,)])
+    assert final_plan(picked).count("Exchange") == 2
