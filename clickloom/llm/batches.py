@@ -14,7 +14,7 @@ from clickloom.functions.columns import ColumnOrName
 from clickloom.session import prefer_settings
 
 # A task may run several Python steps, and each holds a few copies of a batch of texts or ids.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 # Work arrays are many times the size of their texts, so a batch is worked off in slices.
 SLICE_BYTES = 1 << 19
 ROW_BYTES = 128
@@ -35,8 +35,10 @@ def per_text(compute: Callable[..., pa.Array], result_type: str, text: ColumnOrN
     prefer_settings(SparkSession.active(), SMALL_BATCHES)
 
     def over_batch(*columns: pa.Array) -> pa.Array:
-        parts = slices(pc.binary_length(columns[0]))
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+        results = [compute(*(column[part] for column in columns)) for part in slices(pc.binary_length(columns[0]))]
+        # Workers outlive their tasks, and would otherwise keep the memory of their work arrays.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     # Marked so, the call is not copied into a filter on its result.
     return F.arrow_udf(over_batch, result_type).asNondeterministic()(plain_text(text), *others)

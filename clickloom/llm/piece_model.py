@@ -26,7 +26,7 @@ SPACE = "▁"
 # Appended to a model, this protocol buffer clears its normaliser's character map, dummy prefix and space folding.
 NO_NORMALISATION = bytes.fromhex("1a06 1200 1800 2000")
 # A task keeps the ids of the first words that it meets, up to this much of their text.
-MAX_CACHED_BYTES = 3_000_000
+MAX_CACHED_BYTES = 1_000_000
 
 # The start and end of a piece in a text.
 Span = tuple[int, int]
