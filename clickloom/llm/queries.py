@@ -7,7 +7,6 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm.batches import plain_text
 from clickloom.llm.embedding_dedup import embedding_components
 from clickloom.llm.exact_dedup import ExactDedup
 from clickloom.llm.language_id import LanguageModel, train_language_id
@@ -108,15 +107,8 @@ def mix(docs: DataFrame) -> DataFrame:
 
 def encode_and_check(docs: DataFrame) -> DataFrame:
     """``doc_id, source, n_pieces, ids, round_trip`` for each row; the last says if the ids decode to the text."""
-    pieces = SentencePieces.load()
-    digest = F.md5(plain_text("text")).alias("digest")
-    return pieces.encode(docs.select("doc_id", "source", "text", digest)).select(
-        "doc_id",
-        "source",
-        F.array_size("ids").alias("n_pieces"),
-        "ids",
-        (F.md5(pieces.decode("ids")) == F.col("digest")).alias("round_trip"),
-    )
+    encoded = SentencePieces.load().encode(docs.select("doc_id", "source", "text"), check="round_trip")
+    return encoded.select("doc_id", "source", F.array_size("ids").alias("n_pieces"), "ids", "round_trip")
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -51,29 +51,43 @@ class SentencePieces:
         if self.chunk_chars <= 4 * self.model.longest_piece:
             raise ValueError("a chunk must be more than four times as long as the longest piece")
 
-    def encode(self, docs: DataFrame, text: str = "text", doc_id: str = "doc_id", name: str = "ids") -> DataFrame:
+    def encode(
+        self, docs: DataFrame, text: str = "text", doc_id: str = "doc_id", name: str = "ids", check: str | None = None
+    ) -> DataFrame:
         """The rows with their piece ids in the column ``name``, which replaces one of that name.
 
         The ids are those that SentencePiece gives for the whole text, without start and end marks; only between
         equally good segmentations of a unigram model may another be chosen. A null or empty text has no ids. Every
         row comes back once. ``doc_id`` only spreads copies of a long text, so it may be null or repeated.
+
+        ``check`` names a further column, which says whether the ids decode to the text again; null counts as empty.
+        That is cheaper than a later :meth:`decode`, as most ids are then decoded by the worker that made them.
         """
         model = self.model
 
-        def encode_whole(texts: pa.Array) -> pa.Array:
-            return model.encode([model.processor.normalize(each) for each in texts.to_pylist()])
+        def encode_whole(texts: pa.Array) -> pa.StructArray:
+            ids = model.encode([model.processor.normalize(each) for each in texts.to_pylist()])
+            restored = pc.equal(model.decode(ids), texts) if check else pa.nulls(len(texts), pa.bool_())
+            return pa.StructArray.from_arrays([ids, restored], ["ids", "restored"])
 
         rows, row = docs.select(F.struct("*").alias("row")), F.col("row")
         # Bytes are known at once, while characters have to be counted.
         is_long = (F.octet_length(row[text]) > self.chunk_chars) & (F.length(row[text]) > self.chunk_chars)
         is_long = F.coalesce(is_long, F.lit(False))
-        short = rows.where(~is_long).select(row, per_text(encode_whole, "array<int>", row[text]).alias("ids"))
+        found = per_text(encode_whole, "ids array<int>, restored boolean", row[text])
+        short = rows.where(~is_long).select(row, found.alias("found")).select(row, "found.*")
 
-        document = F.concat(F.hex(F.xxhash64(row[doc_id])), F.sha2(row[text], 256))
+        # The key ends in the text's digest, so the text itself need not be shuffled to be checked.
+        document = F.concat(F.hex(F.xxhash64(row[doc_id])), F.sha2(plain_text(row[text]), 256))
+        restored = F.endswith("document", F.sha2(self.decode("ids"), 256))
         long = rows.where(is_long).withColumn("document", document)
         scanned = self._scan(long.select("document", plain_text(row[text]).alias("text")))
-        encoded = short.union(long.join(scanned.hint("merge"), "document").select(row, "ids"))
-        return encoded.select(row.withField(name, F.col("ids")).alias("row")).select("row.*")
+        encoded = short.union(long.join(scanned.hint("merge"), "document").select(row, "ids", restored))
+
+        result = row.withField(name, F.col("ids"))
+        if check:
+            result = result.withField(check, F.col("restored"))
+        return encoded.select(result.alias("row")).select("row.*")
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The text of a list of ids; null if the list is null or holds a null or an id that the model lacks.

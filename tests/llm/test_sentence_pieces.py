@@ -102,3 +102,13 @@ def test_odd_ids_and_an_empty_table(table, texts, model):
     ids = table("n int, ids array<int>", enumerate([None, [], [264, None], [32000], [-1], [1, 264, 200, 2]]))
     assert_rows(ids.select("n", pieces.decode("ids")), enumerate([None, "", None, None, None, "a\ufffd"]))
     assert pieces.encode(texts([])).isEmpty()
+
+
+def test_the_check_tells_which_short_and_long_texts_are_restored(texts):
+    pieces = SentencePieces(SentencePieces.load().model, chunk_chars=200)
+    # U+2581 is the model's own sign for a space, and comes back as one.
+    strings = [None, "", "short ü 😀", prose(0, 200), "short\u2581one", prose(1, 200) + "\u2581one"]
+    docs = texts(enumerate(strings)).withColumns({"same": F.lit("replaced"), "restored": F.lit("kept")})
+    checked = pieces.encode(docs, check="same")
+    assert checked.columns == [*docs.columns, "ids"]
+    assert_rows(checked.select("doc_id", "same", "restored"), [(i, i < 4, "kept") for i in range(len(strings))])
