@@ -4,5 +4,6 @@
 - Remove copies: ``exact_dedup``, ``ngram_join`` and ``embedding_dedup``
 - Tokenize and mix: ``token_counts``, ``sentence_pieces`` and ``mixing``
 
-``queries`` applies each to stored tables. Nothing else in the library depends on this package.
+``queries`` applies each to stored tables, and ``saved_models`` keeps trained classifiers. Nothing else in the library
+depends on this package.
 """
