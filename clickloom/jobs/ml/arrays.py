@@ -1,8 +1,9 @@
-"""Moving between Arrow columns of equally long lists and NumPy matrices, inside tasks."""
+"""Moving between Arrow columns, NumPy matrices and packed bytes, inside tasks."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -11,3 +12,20 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
+def to_cell(values: pa.Array) -> pa.ListArray:
+    """A column of one row that lists all the values."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def pack(numbers: np.ndarray | pa.Array | pa.ChunkedArray) -> bytes:
+    """Compress numbers without loss. Their first bytes are put together, then their second ones, and so on."""
+    sink = pa.BufferOutputStream()
+    options = {"use_dictionary": False, "use_byte_stream_split": True, "write_statistics": False, "store_schema": False}
+    pq.write_table(pa.table({"numbers": numbers}), sink, compression="zstd", **options)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(packed: pa.BinaryScalar) -> pa.ChunkedArray:
+    return pq.ParquetFile(pa.BufferReader(packed.as_buffer())).read(use_threads=False)["numbers"]

@@ -5,22 +5,24 @@ the corpus. Here it stays spread over the cluster. Documents are split into bloc
 iteration is two shuffles: each block attributes its words to topics, then each shard sums its words' counts and
 sends them back to the blocks that use them. The updates are expectation-maximisation on smoothed counts (Asuncion
 et al., "On Smoothing and Inference for Topic Models", 2009).
+
+Only the matrix is kept from one iteration to the next, so the disk needed does not depend on their number.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import unit_hash
-from clickloom.jobs.ml.arrays import to_lists, to_matrix
+from clickloom.jobs.ml.arrays import pack, to_cell, to_lists, to_matrix, unpack
 from clickloom.jobs.ml.samples import SEED
-from clickloom.plans.scratch import materialize
+from clickloom.plans.scratch import WorkingTables, dropping_shuffles, store
 
 ENTRIES_PER_BLOCK = 4_000_000
 WORDS_PER_SHARD = 50_000
@@ -28,8 +30,12 @@ ITERATIONS_PER_CHECKPOINT = 5
 # Documents of similar length are padded to one array of about this many entries, which fits a processor's cache.
 ENTRIES_PER_STACK = 4_096
 
-# What a block and a shard tell each other about the words they share: the words' indexes as packed int64, and how
-# many of their occurrences each topic accounts for as packed float32.
+# A block's titles, and the packed arrays of a ``_Block``.
+_BLOCK_SCHEMA = "block int, titles array<string>, own_words binary, words binary, occurrences binary, lengths binary"
+# A shard's packed part of the words-by-topics matrix, the blocks that use it, and the packed words of each of those.
+_SHARD_SCHEMA = "sums binary, blocks array<int>, words array<binary>"
+# What a block and a shard tell each other about the words they share: the steps between the words' indexes, and
+# how many of their occurrences each topic accounts for as float32, both packed.
 _MESSAGE_SCHEMA = "block int, shard int, words binary, counts binary"
 # The topics' totals travel with the words, under an index that sorts before all of theirs.
 _ALL_WORDS = -1
@@ -52,56 +58,80 @@ class TopicSettings:
 
 def fit_mixtures(vectors: DataFrame, vocabulary_size: int, settings: TopicSettings = TopicSettings()) -> DataFrame:
     """``title, topic, weight`` for every stored term vector; a document's weights sum to 1."""
+    spark = vectors.sparkSession
     entries = vectors.agg(F.sum(F.size("entries.n"))).first()[0] or 0
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     parts = max(cores, math.ceil(entries / ENTRIES_PER_BLOCK))
     shards = max(cores, math.ceil(vocabulary_size / WORDS_PER_SHARD))
+    shape = (vocabulary_size // shards + 2, settings.topics)
     block_of = partial(_Block, settings=settings, vocabulary_size=vocabulary_size, shards=shards)
 
     def by_block(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(parts, "block").groupBy("block")
 
     def summed(counts: DataFrame) -> DataFrame:
-        add_up = partial(_sum_over_blocks, shape=(vocabulary_size // shards + 2, settings.topics), shards=shards)
-        return counts.repartitionById(shards, "shard").mapInArrow(add_up, _MESSAGE_SCHEMA)
+        add_up = partial(_sum_over_blocks, shape=shape, shards=shards)
+        return counts.repartitionById(shards, "shard").mapInArrow(add_up, _SHARD_SCHEMA)
+
+    def applied(step: Callable, blocks: DataFrame, model: DataFrame, schema: str) -> DataFrame:
+        answers = model.mapInArrow(partial(_answer_blocks, shape=shape, shards=shards), _MESSAGE_SCHEMA)
+        paired = by_block(blocks).cogroup(by_block(answers))
+        return paired.applyInArrow(lambda rows, known: step(block_of(rows), known), schema)
+
+    def draws(title: Column) -> Column:
+        # Exponential draws, once scaled to sum to 1, are uniform over all mixtures.
+        topics = F.sequence(F.lit(0), F.lit(settings.topics - 1))
+        return F.transform(topics, lambda topic: -F.log1p(-unit_hash([title, topic], settings.seed)))
 
-    # Exponential draws, once scaled to sum to 1, are uniform over all mixtures.
-    draws = (-F.log1p(-unit_hash(["title", F.lit(topic)], settings.seed)) for topic in range(settings.topics))
     documents = vectors.selectExpr(
         "title", f"pmod(hash(title), {parts}) AS block", "entries.word_index AS words", "entries.n AS occurrences"
     )
-    blocks, drawn = by_block(documents), by_block(documents.withColumn("draws", F.array(*draws)))
-    model = summed(drawn.applyInArrow(lambda rows: block_of(rows).guess(), _MESSAGE_SCHEMA))
-    for iteration in range(1, settings.iterations):
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            model = materialize(model)
-        paired = blocks.cogroup(by_block(model))
-        model = summed(paired.applyInArrow(lambda rows, known: block_of(rows).recount(known), _MESSAGE_SCHEMA))
-    mixtures = blocks.cogroup(by_block(model)).applyInArrow(
-        lambda rows, known: block_of(rows).mixtures(known), "title string, weights array<double>"
+    with WorkingTables(spark) as tables:
+        blocks = tables.store(by_block(documents).applyInArrow(_pack_block, _BLOCK_SCHEMA), "topic-blocks")
+        drawn = by_block(blocks.withColumn("draws", F.transform("titles", draws)))
+        guessed = drawn.applyInArrow(lambda rows: block_of(rows).guess(), _MESSAGE_SCHEMA)
+        model = tables.store(summed(guessed), "topic-words")
+        for _ in range(1, settings.iterations):
+            model = tables.store(summed(applied(_Block.recount, blocks, model, _MESSAGE_SCHEMA)), "topic-words")
+        with dropping_shuffles(spark):
+            mixtures = store(applied(_Block.mixtures, blocks, model, "title string, weights array<double>"), "mixtures")
+    return mixtures.select("title", F.posexplode("weights").alias("topic", "weight"))
+
+
+def _pack_block(rows: pa.Table) -> pa.Table:
+    """The documents of a block as one row, from which every iteration makes a :class:`_Block`."""
+    words = rows["words"].combine_chunks()
+    coded = pa.array(np.append(_ALL_WORDS, words.flatten().to_numpy())).dictionary_encode()
+    own_words, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    return pa.table(
+        {
+            "block": rows["block"][:1],
+            "titles": to_cell(rows["title"].combine_chunks()),
+            "own_words": [pack(own_words)],
+            "words": [pack(ranks.astype(np.int32)[coded.indices.to_numpy()[1:]])],
+            "occurrences": [pack(rows["occurrences"].combine_chunks().flatten().to_numpy().astype(np.float32))],
+            "lengths": [pack(words.value_lengths())],
+        }
     )
-    return materialize(mixtures).select("title", F.posexplode("weights").alias("topic", "weight"))
 
 
 class _Block:
     """The documents of one block, with their words renumbered to positions in ``own_words``."""
 
-    def __init__(self, rows: pa.Table, settings: TopicSettings, vocabulary_size: int, shards: int):
-        self.rows = rows
+    def __init__(self, row: pa.Table, settings: TopicSettings, vocabulary_size: int, shards: int):
+        self.row = row
         self.settings = settings
         self.vocabulary_size = vocabulary_size
         self.shards = shards
-        words = rows["words"].combine_chunks()
-        coded = pa.array(np.append(_ALL_WORDS, words.flatten().to_numpy())).dictionary_encode()
-        self.own_words, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+        self.own_words = unpack(row["own_words"][0]).to_numpy()
         # An entry is one word of one document.
-        self.words = ranks[coded.indices.to_numpy()[1:]]
-        self.occurrences = rows["occurrences"].combine_chunks().flatten().to_numpy().astype(np.float32)
-        self.lengths = words.value_lengths().to_numpy()
+        self.words = unpack(row["words"][0]).to_numpy().astype(np.intp)
+        self.occurrences = unpack(row["occurrences"][0]).to_numpy()
+        self.lengths = unpack(row["lengths"][0]).to_numpy()
 
     def guess(self) -> pa.Table:
         """Starting counts, from a random mixture for each document."""
-        draws = to_matrix(self.rows["draws"])
+        draws = to_matrix(self.row["draws"][0].values)
         return self._to_shards(self._sum_by_word(self.occurrences, draws / draws.sum(1, keepdims=True)))
 
     def recount(self, model: pa.Table) -> pa.Table:
@@ -111,7 +141,8 @@ class _Block:
 
     def mixtures(self, model: pa.Table) -> pa.Table:
         mixtures = self._refine(self._word_chances(model))[1]
-        return pa.table({"title": self.rows["title"], "weights": to_lists(mixtures / mixtures.sum(1, keepdims=True))})
+        weights = to_lists(mixtures / mixtures.sum(1, keepdims=True))
+        return pa.table({"title": self.row["titles"][0].values, "weights": weights})
 
     def _word_chances(self, model: pa.Table) -> np.ndarray:
         """The probability of each of the block's words under each topic."""
@@ -123,7 +154,7 @@ class _Block:
     def _refine(self, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each entry's occurrences over their likelihood, and each document's smoothed word count per topic."""
         ratios, mixtures = np.empty(len(self.words)), np.empty((len(self.lengths), self.settings.topics))
-        for documents, entries, real in self._stacks():
+        for documents, entries, real in _stacks(self.lengths):
             own = chances.take(self.words[entries], axis=0)
             occurrences = (self.occurrences[entries] * real)[:, :, None]
             mixture = np.ones((len(documents), self.settings.topics, 1), np.float32)
@@ -134,52 +165,70 @@ class _Block:
             mixtures[documents] = mixture[:, :, 0]
         return ratios, mixtures
 
-    def _stacks(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Documents of similar length, a row of entries for each, and which of those are not padding."""
-        starts, waiting = np.cumsum(self.lengths) - self.lengths, np.argsort(-self.lengths)
-        while len(waiting):
-            places = np.arange(self.lengths[waiting[0]])
-            documents, waiting = np.split(waiting, [ENTRIES_PER_STACK // (len(places) + 1) + 1])
-            real = places < self.lengths[documents, None]
-            yield documents, (starts[documents, None] + places) * real, real
-
     def _sum_by_word(self, weights: np.ndarray, mixtures: np.ndarray) -> np.ndarray:
         """For each word and topic, the sum over the word's entries of their weight times their document's mixture."""
-        by_topic = (np.bincount(self.words, weights * np.repeat(shares, self.lengths)) for shares in mixtures.T)
-        return np.column_stack([sums.astype(np.float32) for sums in by_topic])
+        # Sorting plain numbers is several times faster than an argsort.
+        by_word = np.sort(self.words << 32 | np.arange(len(self.words))).astype(np.uint32)
+        documents = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)[by_word]
+        weights, sums = weights[by_word], np.empty((len(self.own_words), self.settings.topics), np.float32)
+        for words, entries, real in _stacks(np.bincount(self.words)):
+            sums[words] = ((weights[entries] * real)[:, None] @ mixtures.take(documents[entries], axis=0))[:, 0]
+        return sums
 
     def _to_shards(self, counts: np.ndarray) -> pa.Table:
         counts[0] = counts.sum(0, np.float64)
         homes = self.own_words % self.shards
         by_shard = np.argsort(homes, kind="stable")
         shards, starts = np.unique(homes[by_shard], return_index=True)
-        block = self.rows["block"][0].as_py()
+        block = self.row["block"][0].as_py()
         pieces = zip(shards, np.split(by_shard, starts[1:]))
         return _pack((block, shard, self.own_words[piece], counts[piece]) for shard, piece in pieces)
 
 
+def _stacks(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of entries of similar length, a row of entries for each, and which of those are not padding."""
+    starts, waiting = np.cumsum(lengths) - lengths, np.argsort(-lengths)
+    while len(waiting):
+        places = np.arange(lengths[waiting[0]])
+        runs, waiting = np.split(waiting, [ENTRIES_PER_STACK // (len(places) + 1) + 1])
+        real = places < lengths[runs, None]
+        yield runs, (starts[runs, None] + places) * real, real
+
+
 def _sum_over_blocks(
     batches: Iterable[pa.RecordBatch], shape: tuple[int, int], shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """Answer each block with the sum, over all blocks, of the counts of its words. Counts are added as they arrive."""
-    sums, asked = np.zeros(shape), []
+    """A shard's row: the sum, over all blocks, of the counts of its words. Counts are added as they arrive."""
+    sums, blocks, asked = np.zeros(shape), [], []
     for batch in batches:
         for block, words, counts in _unpack(batch):
             sums[words // shards] += counts
-            asked.append((block, words.copy()))
-    sums = sums.astype(np.float32)
-    for block, words in asked:
-        yield from _pack([(block, words[0] % shards, words, sums[words // shards])]).to_batches()
+            blocks.append(block)
+        asked += batch["words"].to_pylist()
+    if blocks:
+        cells = {"blocks": to_cell(pa.array(blocks, pa.int32())), "words": [asked]}
+        yield pa.record_batch({"sums": [pack(sums.astype(np.float32).ravel())], **cells})
+
+
+def _answer_blocks(batches: Iterable[pa.RecordBatch], shape: tuple[int, int], shards: int) -> Iterator[pa.RecordBatch]:
+    """Tell each block the summed counts of its words."""
+    for batch in batches:
+        for packed, blocks, asked in zip(*batch.columns):
+            sums = unpack(packed).to_numpy().reshape(shape)
+            for block, packed_words in zip(blocks.as_py(), asked.values):
+                words = unpack(packed_words).to_numpy().cumsum()
+                yield from _pack([(block, words[0] % shards, words, sums[words // shards])]).to_batches()
 
 
 def _pack(messages: Iterable[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.Table:
-    blocks, shards, words, counts = zip(*messages)
+    packed = ((*route, pack(np.diff(words, prepend=0)), pack(counts.ravel())) for *route, words, counts in messages)
+    blocks, shards, words, counts = zip(*packed)
     return pa.table(
         {
             "block": pa.array(blocks, pa.int32()),
             "shard": pa.array(shards, pa.int32()),
-            "words": [array.tobytes() for array in words],
-            "counts": [array.tobytes() for array in counts],
+            "words": pa.array(words),
+            "counts": pa.array(counts),
         }
     )
 
@@ -187,5 +236,5 @@ def _pack(messages: Iterable[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.Tab
 def _unpack(messages: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each message's block, words and words-by-topics counts."""
     for block, words, counts in zip(messages["block"], messages["words"], messages["counts"]):
-        indexes = np.frombuffer(words.as_buffer(), np.int64)
-        yield block.as_py(), indexes, np.frombuffer(counts.as_buffer(), np.float32).reshape(len(indexes), -1)
+        indexes = unpack(words).to_numpy().cumsum()
+        yield block.as_py(), indexes, unpack(counts).to_numpy().reshape(len(indexes), -1)

@@ -4,12 +4,20 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.session import session_settings
+from clickloom.sources.storage import StoragePath
+
+# Parquet would otherwise gather a hundred rows before it looks at their size, and read them back all at once.
+_LARGE_ROWS = {
+    "parquet.block.size": str(8 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,6 +54,42 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+class WorkingTables:
+    """Named tables for the steps of one job, which take up disk only until they are replaced or the block ends.
+
+    Rows may be megabytes long. Store the job's result elsewhere before leaving the ``with`` block.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folders: dict[str, StoragePath] = {}
+
+    def __enter__(self) -> "WorkingTables":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.drop(*self._folders)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Compute ``df``, which may read the earlier table of this name, and then drop that one."""
+        folder = scratch_folder(self.spark, name)
+        with dropping_shuffles(self.spark):
+            df.write.options(**_LARGE_ROWS).parquet(folder)
+        if name in self._folders:
+            self.drop(name)
+        self._folders[name] = StoragePath(self.spark, folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            self._folders.pop(name).remove()
+
+
+def dropping_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, an action's shuffle files go when it ends, not when the driver next collects its garbage."""
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 @contextmanager
 def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the actions inside the block, then release it."""

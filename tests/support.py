@@ -2,8 +2,11 @@
 
 import math
 import os
+import random
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
+from itertools import product
 from pathlib import Path
 
 import duckdb
@@ -71,6 +74,28 @@ def stored_rows(folder: Path) -> dict[Path, int]:
     return {file: pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet")}
 
 
+def shuffle_bytes_left(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The size of the shuffle files that a job writes and that are still there when it returns."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).rglob("shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    job()
+    return sum(size for file, size in sizes().items() if file not in before)
+
+
+def random_texts(texts: int, words: int, seed: int) -> list[str]:
+    """Texts that are made up for the tests, from 400 words of two letters."""
+    rng, vocabulary = random.Random(seed), ["".join(pair) for pair in product("abcdefghijklmnopqrst", repeat=2)]
+    return [" ".join(rng.choices(vocabulary, k=words)) for _ in range(texts)]
+
+
 def _arrow_table(schema: str, rows: Rows) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
     records = [row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=True)) for row in rows]
