@@ -1,24 +1,48 @@
 """Documents as sparse vectors of word counts, over a vocabulary without any cut-off."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions.columns import compute_once
 from clickloom.functions.text import letter_runs
-from clickloom.operators.joins import join_lookup
+from clickloom.jobs.ml.arrays import unpack
+from clickloom.jobs.ml.word_blocks import map_blocks, to_blocks
+from clickloom.operators.joins import broadcast_if_small, join_lookup
 from clickloom.operators.ranking import with_index
 from clickloom.plans.layout import use_all_cores
-from clickloom.plans.scratch import materialize
+from clickloom.plans.scratch import WorkingTables, dropping_shuffles
 from clickloom.sources.files import split_fields
 
 VOCABULARY_SCHEMA = "word string, word_index bigint"
 VECTOR_SCHEMA = "title string, entries array<struct<word_index bigint, word string, n bigint>>"
+VECTORS_PER_BATCH = 1_000
 
 
 def count_terms(documents: DataFrame) -> DataFrame:
     """``title, word, n`` over the whole ``text`` of each document, whose ``doc_id`` is its title."""
-    titled = use_all_cores(documents.selectExpr("string(doc_id) AS title", "text"), "title")
-    occurrences = titled.select("title", F.explode(letter_runs("text")).alias("word"))
-    return occurrences.groupBy("title", "word").agg(F.count("*").alias("n"))
+    return count_terms_by_title(documents).select("title", F.inline("terms"))
+
+
+def count_terms_by_title(documents: DataFrame) -> DataFrame:
+    """:func:`count_terms` as one row per title that has a word, with a list of ``word, n`` in ``terms``.
+
+    A document is counted where it is read. Only the words of documents that share a title are shuffled.
+    """
+    titled = documents.selectExpr("string(doc_id) AS title", "text")
+    alone, shared = _split_off_repeated(use_all_cores(titled, "title"), titled.select("title"))
+
+    # Equal words lie side by side once sorted, and the distance between the ends of their runs is their count.
+    ordered = compute_once(alone, "words", F.sort_array(letter_runs("text"))).where(F.array_size("words") > 0)
+    run_ends = F.expr("filter(sequence(1, size(words)), i -> NOT words[i - 1] <=> get(words, i))")
+    runs = "transform(ends, (e, i) -> struct(words[e - 1] AS word, bigint(e - coalesce(get(ends, i - 1), 0)) AS n))"
+    counted = compute_once(ordered, "ends", run_ends).selectExpr("title", f"{runs} AS terms")
+
+    occurrences = shared.select("title", F.explode(letter_runs("text")).alias("word"))
+    summed = occurrences.groupBy("title", "word").agg(F.count("*").alias("n"))
+    return counted.union(summed.groupBy("title").agg(F.collect_list(F.struct("word", "n"))))
 
 
 def parse_term_counts(lines: DataFrame) -> DataFrame:
@@ -31,13 +55,37 @@ def parse_term_counts(lines: DataFrame) -> DataFrame:
 
 def store_term_vectors(counts: DataFrame, folder: str) -> None:
     """Number the words from 0 in alphabetical order, and store that index and one vector per title."""
-    words = materialize(counts.select("word").distinct())
-    with_index(words, ["word"], "word_index").write.parquet(f"{folder}/vocabulary")
+    spark = counts.sparkSession
+    with WorkingTables(spark) as tables:
+        blocks = tables.store(to_blocks(counts.select("title", "word", "n")), "term-blocks")
+        words = tables.store(blocks.select(F.explode("words").alias("word")).distinct(), "words")
+        with dropping_shuffles(spark):
+            with_index(words, ["word"], "word_index").write.parquet(f"{folder}/vocabulary")
+
+        vectors = map_blocks(blocks, read_vocabulary(spark, folder), _to_vectors, VECTOR_SCHEMA)
+        whole, pieces = _split_off_repeated(vectors, blocks.select(F.explode("titles").alias("title")))
+        # Lists do not shrink by partial aggregation, so plain rows are shuffled instead.
+        merged = pieces.repartition("title").groupBy("title").agg(F.sort_array(F.flatten(F.collect_list("entries"))))
+        with dropping_shuffles(spark):
+            whole.union(merged).write.parquet(f"{folder}/vectors", compression="zstd")
+
+
+def _split_off_repeated(rows: DataFrame, titles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose title is in ``titles`` once, and those whose title is there several times."""
+    repeated = broadcast_if_small(titles.groupBy("title").count().where("count > 1").select("title"))
+    return join_lookup(rows, repeated, ["title"], "left_anti"), join_lookup(rows, repeated, ["title"], "left_semi")
+
 
-    indexed = join_lookup(counts, read_vocabulary(counts.sparkSession, folder), ["word"])
-    # Lists do not shrink by partial aggregation, so plain rows are shuffled instead.
-    entries = F.sort_array(F.collect_list(F.struct("word_index", "word", "n")))
-    indexed.repartition("title").groupBy("title").agg(entries.alias("entries")).write.parquet(f"{folder}/vectors")
+def _to_vectors(block: dict, vocabulary: pa.Table) -> pa.Table:
+    """One row per title of a block, with its entries in ascending order."""
+    titles, words, n = (unpack(block[name]) for name in ("title", "word", "n"))
+    keys = pa.table({"title": titles, "word_index": vocabulary["word_index"].take(words), "n": n}).combine_chunks()
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names], null_placement="at_start")
+    entries = vocabulary.select(["word_index", "word"]).take(words.take(order)).append_column("n", n.take(order))
+    offsets = np.append(0, np.bincount(titles.to_numpy()).cumsum())
+    lists = pa.ListArray.from_arrays(offsets, entries.to_struct_array().combine_chunks())
+    vectors = pa.table({"title": block["titles"].values, "entries": lists})
+    return pa.Table.from_batches(vectors.to_batches(VECTORS_PER_BATCH))
 
 
 def read_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
