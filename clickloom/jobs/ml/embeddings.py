@@ -3,24 +3,63 @@
 The embeddings are a low-rank factorisation of the words' positive pointwise mutual information, which skip-gram
 training factorises implicitly (Levy and Goldberg, "Neural Word Embedding as Implicit Matrix Factorization", 2014).
 Counts and vectors stay tables throughout, so the vocabulary may have any size.
+
+The words are dealt into strips, and the counts of the pairs between two strips are packed into one row, a cell. The
+cells between two bands of strips form a tile, which one task multiplies by the vectors of those two bands.
 """
 
-from functools import reduce
+import math
+from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import product
 from operator import add
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.columns import as_rows, compute_once, unit_hash
+from clickloom.functions.columns import unit_hash
 from clickloom.functions.text import letter_runs
 from clickloom.functions.vectors import dot
+from clickloom.jobs.ml.arrays import pack, unpack
 from clickloom.jobs.ml.samples import SEED
-from clickloom.operators.joins import join_lookup
-from clickloom.operators.ranking import top_k
+from clickloom.jobs.ml.word_blocks import map_blocks, to_blocks
+from clickloom.operators.ranking import top_k, with_index
 from clickloom.plans.layout import use_all_cores
-from clickloom.plans.scratch import store
+from clickloom.plans.scratch import WorkingTables, store
+
+# A meeting is one occurrence of a pair of words, so these also bound the distinct pairs.
+MEETINGS_PER_CELL = 4_000_000
+MEETINGS_PER_TILE = 200_000_000
+
+# ``steps`` are the packed distances between the ascending places of a cell's pairs, and ``counts`` their meetings.
+_CELL_SCHEMA = "strip bigint, other_strip bigint, steps binary, counts binary"
+
+
+@dataclass(frozen=True)
+class _Grid:
+    """How the symmetric words-by-words matrix is cut. Only the half above its diagonal is kept.
+
+    A word's ``id`` is its strip times ``width``, plus its place in the strip.
+    """
+
+    bands: int
+    strips: int
+    width: int
+
+    @classmethod
+    def sized(cls, words: int, meetings: int, cores: int) -> "_Grid":
+        bands = math.isqrt(2 * max(cores, math.ceil(meetings / MEETINGS_PER_TILE)))
+        strips = bands * max(1, math.ceil(math.sqrt(2 * meetings / MEETINGS_PER_CELL) / bands))
+        return cls(bands, strips, words // strips + 1)
+
+    def id_of(self, rank: Column) -> Column:
+        """Dealing the words out by their rank in frequency gives all strips about the same number of pairs."""
+        return rank % self.strips * self.width + F.floor(rank / self.strips)
+
+    def tile_of(self, strip: Column, other_strip: Column) -> Column:
+        return _pair_number(strip % self.bands, other_strip % self.bands)
 
 
 def train_word_vectors(
@@ -30,36 +69,116 @@ def train_word_vectors(
 
     A word's context is the ``window`` words on either side. One that is tied to no other gets zeros.
     """
-    texts = store(use_all_cores(documents.select("text")).select(letter_runs("text").alias("words")), "words")
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    vocabulary = store(counts.where(F.col("count") >= min_count).withColumn("id", F.xxhash64("word")), "vocabulary")
-    matrix = store(_mutual_information(texts, vocabulary, window), "word-pairs")
-
-    # Subspace iteration: multiplying by the matrix again and again turns random axes into its leading ones.
-    axes = [f"x{axis}" for axis in range(size)]
-    vectors = vocabulary.select("id", *((unit_hash(["id", F.lit(axis)], seed) - 0.5).alias(axis) for axis in axes))
-    for _ in range(iterations):
-        terms = join_lookup(matrix, _orthonormal(vectors, axes).withColumnRenamed("id", "context"), ["context"])
-        sums = (F.sum(F.col("weight") * F.col(axis)).alias(axis) for axis in axes)
-        vectors = store(terms.groupBy("id").agg(*sums), "word-axes")
-    return vocabulary.join(vectors, "id", "left").fillna(0.0, axes).select("word", F.array(axes).alias("embedding"))
-
-
-def _mutual_information(texts: DataFrame, vocabulary: DataFrame, window: int) -> DataFrame:
-    """``id, context, weight``, both ways round, for the words that meet more often than chance would have it."""
-    ids = compute_once(texts, "ids", F.transform("words", lambda word: F.xxhash64(word)))
-    placed = ids.select("ids", F.posexplode("ids").alias("at", "id"))
-    later = [F.get("ids", F.col("at") + gap) for gap in range(1, window + 1)]
-    met = placed.select("id", F.stack(F.lit(window), *later).alias("context")).where(F.isnotnull("context"))
-    pairs = met.groupBy(F.least("id", "context").alias("one"), F.greatest("id", "context").alias("other")).count()
-    for end in ("one", "other"):
-        pairs = join_lookup(pairs, vocabulary.selectExpr(f"id AS {end}", f"double(count) AS {end}_count"), [end])
-
-    words = texts.agg(F.sum(F.array_size("words"))).first()[0] or 1
-    weight = F.log(F.col("count") / (F.col("one_count") * F.col("other_count") * (2 * window / words)))
-    tied = pairs.withColumn("weight", weight.cast("float")).where("weight > 0 AND one <> other")
-    one, other = F.col("one"), F.col("other")
-    return tied.select(as_rows(["id", "context"], [(one, other), (other, one)]), "weight")
+    spark = documents.sparkSession
+    texts = use_all_cores(documents.select("text")).withColumn("title", F.monotonically_increasing_id())
+    with WorkingTables(spark) as tables:
+        blocks = tables.store(to_blocks(texts.select("title", F.explode(letter_runs("text")).alias("word"))), "texts")
+        uses = blocks.select(F.inline(F.arrays_zip("words", "uses")).alias("word", "uses"))
+        counts = tables.store(uses.groupBy("word").agg(F.sum("uses").alias("count")), "word-counts")
+        words = counts.agg(F.sum("count")).first()[0] or 1
+        frequent = counts.where(F.col("count") >= min_count)
+        grid = _Grid.sized(frequent.count(), words * window, spark.sparkContext.defaultParallelism)
+        ranked = with_index(frequent, [-F.col("count"), "word"], "rank")
+        vocabulary = tables.store(ranked.select("word", "count", grid.id_of(F.col("rank")).alias("id")), "vocabulary")
+        cells = tables.store(_count_pairs(blocks, vocabulary, grid, window), "word-pairs")
+        tables.drop("texts", "word-counts")
+
+        # Subspace iteration: multiplying by the matrix again and again turns random axes into its leading ones.
+        axes = [f"x{axis}" for axis in range(size)]
+        drawn = ((unit_hash([F.xxhash64("word"), F.lit(axis)], seed) - 0.5).alias(axis) for axis in axes)
+        vectors = vocabulary.select("id", "count", *drawn)
+        for _ in range(iterations):
+            multiplied = _multiply(cells, _orthonormal(vectors, axes), axes, grid, 2 * window / words)
+            vectors = tables.store(multiplied, "word-axes")
+        embedded = vocabulary.join(vectors.drop("count"), "id", "left").fillna(0.0, axes)
+        return store(embedded.select("word", F.array(axes).alias("embedding")), "embeddings")
+
+
+def _pair_number(one: Column, other: Column) -> Column:
+    """Number the unordered pairs of 0, 1, 2, ... from 0 without gaps, a number with itself included."""
+    high = F.greatest(one, other)
+    return (F.shiftright(high * (high + 1), 1) + F.least(one, other)).cast("int")
+
+
+def _count_pairs(blocks: DataFrame, vocabulary: DataFrame, grid: _Grid, window: int) -> DataFrame:
+    """One row per cell, with how often each of its pairs of different words meets in all blocks."""
+    count = partial(_count_in_block, grid=grid, window=window)
+    pieces = map_blocks(blocks, vocabulary.select("word", "id"), count, _CELL_SCHEMA)
+    numbered = pieces.withColumn("cell", _pair_number(F.col("strip"), F.col("other_strip")))
+    by_cell = numbered.repartitionById(math.comb(grid.strips + 1, 2), "cell").groupBy("cell")
+    return by_cell.applyInArrow(_sum_cell, _CELL_SCHEMA)
+
+
+def _count_in_block(block: dict, vocabulary: pa.Table, grid: _Grid, window: int) -> pa.Table:
+    texts, words = (unpack(block[name]).to_numpy() for name in ("title", "word"))
+    # Words outside the vocabulary meet nothing, but keep their neighbours apart.
+    ids = np.full(words.max() + 1, -1)
+    ids[vocabulary["position"].to_numpy()] = vocabulary["id"].to_numpy()
+    # A pair's key is the number of its cell times the area of a cell, plus its place in there.
+    area = grid.width**2
+    strips, places = np.divmod(ids, grid.width)
+    as_row, as_column = strips * grid.strips * area + places * grid.width, strips * area + places
+
+    def keys_at(gap: int) -> np.ndarray:
+        first, second = words[:-gap], words[gap:]
+        one, other = np.where(ids[first] < ids[second], (first, second), (second, first))
+        met = (ids[one] >= 0) & (one != other) & (texts[:-gap] == texts[gap:])
+        return as_row[one[met]] + as_column[other[met]]
+
+    keys, counts = np.unique(np.concatenate([keys_at(gap) for gap in range(1, window + 1)]), return_counts=True)
+    cells, starts = np.unique(keys // area, return_index=True)
+    pieces = [slice(start, end) for start, end in zip(starts, [*starts[1:], None])]
+    return pa.table(
+        {
+            "strip": cells // grid.strips,
+            "other_strip": cells % grid.strips,
+            "steps": pa.array([pack(np.diff(keys[piece] % area, prepend=0)) for piece in pieces], pa.binary()),
+            "counts": pa.array([pack(counts[piece]) for piece in pieces], pa.binary()),
+        }
+    )
+
+
+def _sum_cell(pieces: pa.Table) -> pa.Table:
+    places = np.concatenate([unpack(steps).to_numpy().cumsum() for steps in pieces["steps"]])
+    counts = np.concatenate([unpack(counts).to_numpy() for counts in pieces["counts"]])
+    order = np.argsort(places, kind="stable")
+    places, starts = np.unique(places[order], return_index=True)
+    packed = {"steps": [pack(np.diff(places, prepend=0))], "counts": [pack(np.add.reduceat(counts[order], starts))]}
+    return pa.table({"strip": pieces["strip"][:1], "other_strip": pieces["other_strip"][:1], **packed})
+
+
+def _multiply(cells: DataFrame, vectors: DataFrame, axes: list[str], grid: _Grid, chance: float) -> DataFrame:
+    """The matrix of positive mutual information times ``vectors``, which have ``id, count`` and the ``axes``.
+
+    By chance alone, two words meet ``chance`` times the product of their counts.
+    """
+    own_strip = F.floor(F.col("id") / grid.width)
+    own_tiles = F.array(*(grid.tile_of(own_strip, F.lit(band)) for band in range(grid.bands)))
+    tiled = cells.withColumn("tile", grid.tile_of(F.col("strip"), F.col("other_strip")))
+    tiles, factors = (
+        rows.repartitionById(math.comb(grid.bands + 1, 2), "tile").groupBy("tile")
+        for rows in (tiled, vectors.withColumn("tile", F.explode(own_tiles)))
+    )
+    schema = ", ".join(["id bigint, count bigint", *(f"{axis} double" for axis in axes)])
+    terms = tiles.cogroup(factors).applyInArrow(
+        lambda tile, words: _multiply_tile(tile, words.sort_by("id"), axes, grid.width, chance), schema
+    )
+    return terms.groupBy("id", "count").agg(*(F.sum(axis).alias(axis) for axis in axes))
+
+
+def _multiply_tile(cells: pa.Table, words: pa.Table, axes: list[str], width: int, chance: float) -> pa.Table:
+    """A tile's share of the product, for all ``words`` of its bands, which are ordered by id."""
+    ids, uses = words["id"].to_numpy(), words["count"].to_numpy().astype(float)
+    factors, sums = [words[axis].to_numpy() for axis in axes], np.zeros((len(axes), len(words)))
+    for *strips, steps, counts in zip(cells["strip"], cells["other_strip"], cells["steps"], cells["counts"]):
+        places = np.divmod(unpack(steps).to_numpy().cumsum(), width)
+        one, other = (np.searchsorted(ids, strip.as_py() * width) + place for strip, place in zip(strips, places))
+        information = np.log(unpack(counts).to_numpy() / (uses[one] * uses[other] * chance))
+        weights = information.clip(min=0).astype(np.float32)
+        for factor, total in zip(factors, sums):
+            np.add.at(total, one, weights * factor[other])
+            np.add.at(total, other, weights * factor[one])
+    return pa.table({"id": ids, "count": words["count"], **dict(zip(axes, sums))})
 
 
 def _orthonormal(vectors: DataFrame, axes: list[str]) -> DataFrame:
@@ -68,7 +187,7 @@ def _orthonormal(vectors: DataFrame, axes: list[str]) -> DataFrame:
     squares, rotation = np.linalg.eigh(np.reshape(products, (len(axes), len(axes))))
     mixes = rotation / np.sqrt(np.where(squares > 1e-12 * squares.max(), squares, np.inf))
     mixed = (reduce(add, (F.col(axis) * float(share) for axis, share in zip(axes, mix))) for mix in mixes.T)
-    return vectors.select("id", *(column.alias(axis) for column, axis in zip(mixed, axes)))
+    return vectors.select("id", "count", *(column.alias(axis) for column, axis in zip(mixed, axes)))
 
 
 def nearest_words(word_vectors: DataFrame, word: str, places: int = 30) -> DataFrame:
