sensor_rising_alerts_stream: hold waiting readings by the second

Symptom: Every added reading cost a lookup, a write and a delete in the state store, so CPU climbed steeply with traffic.
Evidence: On 401,954 readings the three state stages took 11 of 20 JVM CPU seconds and received 398,461 rows, one per usable reading.
Fix: Readings of one second that arrive together now wait in one state row, never larger than an Arrow batch. The state's layout changes, so a running job needs a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 362 -> 350 s, shuffle 0.40 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.18 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 1245 -> 828 s, shuffle 2.44 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 7.09 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 469 -> 274 s, shuffle 0.38 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.13 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.times import HOUR, floor_div
 from clickloom.jobs.sensors.readings import SENSOR, TIME_ORDER, usable
+from clickloom.operators.bundles import bundled, unbundled
 from clickloom.operators.folds import Fold, fold_in_order
 from clickloom.operators.ordered import with_previous
 from clickloom.operators.ranking import last_per_key
@@ -50,11 +51,13 @@ def rising_alerts(readings: DataFrame, duration: int = RISE_SECONDS) -> DataFram
 def start_rising_alerts(job: StreamJob, readings: DataFrame, duration: int = RISE_SECONDS) -> StreamingQuery:
     """:func:`rising_alerts` on a stream. An alert goes to ``alerts`` when event time reaches it.
 
-    It remembers each sensor's last reading and when its timer is due.
+    It remembers each sensor's last reading and when its timer is due. Readings of the same second are released
+    together, so they wait in bundles.
     """
     sensors, alert_ts = job.keyed_table("sensors", SENSOR), F.col("alert_ts")
 
-    def step(batch: MicroBatch, new_readings: DataFrame) -> None:
+    def step(batch: MicroBatch, bundles: DataFrame) -> None:
+        new_readings = unbundled(bundles)
         is_due = (alert_ts > batch.since) & (alert_ts <= batch.until)
         untimed = new_readings.withColumn("alert_ts", F.lit(None).cast("bigint"))
         known = batch.cached(batch.with_remembered(sensors, untimed, is_due))
@@ -65,7 +68,7 @@ def start_rising_alerts(job: StreamJob, readings: DataFrame, duration: int = RIS
         running = alerts.where(alert_ts > batch.until)
         batch.remember(sensors, last_per_key(new_readings, SENSOR, TIME_ORDER).join(running, SENSOR, "left"))
 
-    return start_in_order(job, step, usable(readings))
+    return start_in_order(job, step, bundled(usable(readings), ["ts"]))
 
 
 def _with_rises(readings: DataFrame) -> DataFrame:

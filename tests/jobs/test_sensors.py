@@ -2,7 +2,7 @@
 
 import json
 import random
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -75,6 +75,25 @@ def test_long_climbs_alert_like_a_timer_run_by_hand(table, live):
         assert run.delivered("alerts") == [alert for alert in expected if alert[1] <= max(row[2] for row in delivery)]
 
 
+def test_readings_of_one_second_wait_in_one_state_row(live):
+    sensors = [f"s{number}" for number in range(200)]
+    rows = [(seq, sensor, ts, float(ts)) for seq, (ts, sensor) in enumerate(product([1000, 1001, 1011], sensors))]
+    run = live(alerts.start_rising_alerts, "sensor_readings")
+    query = run.push(rows)
+    assert run.delivered("alerts") == sorted((sensor, 1011) for sensor in sensors)
+    assert sum(progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress) == 3
+
+
+def test_a_resent_reading_cancels_a_timer_and_an_unusable_one_does_not(live):
+    run = live(alerts.start_rising_alerts, "sensor_readings")
+    run.push([])
+    unusable = [(5, None, 1002, 0.0), (6, "", None, 0.0), (7, "", 1002, None), (8, "", 1002, float("nan"))]
+    resent = [(3, "resent", 1000, 1.0), (4, "resent", 1001, 2.0), (4, "resent", 1001, 2.0)]
+    run.push([(1, "", 1000, 1.0), (2, "", 1001, 2.0), *resent, *unusable])
+    run.close()
+    assert run.delivered("alerts") == [("", 1011)]
+
+
 def test_a_climb_of_many_hours_is_worked_off_in_parts(table):
     rng = random.Random(6)
     rows = series(*((ts, ts if ts % 9000 else 0) for ts in sorted(rng.sample(range(1, 40_000), 25_000))))
