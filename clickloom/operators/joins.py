payment_receipt_join_stream: hold each event in state about once

Symptom: The join spent most of its CPU on state store reads, writes and deletes, as it kept four copies of each payment and three or four of each receipt.
Evidence: On 421,404 order events and 191,118 receipts, 1,421,759 rows entered the join, whose stages took 58 of 63 JVM CPU seconds.
Fix: A payment is now held under one span of time and a receipt under one or two. Rows of the same id and second enter as a bundle, so crowds that just miss each other are still not compared row by row. The state's layout changes, so a running job needs a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 723 -> 398 s, shuffle 0.70 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4778 -> 1640 s, shuffle 4.23 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 201 -> 58 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 728 -> 383 s, shuffle 0.72 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.columns import all_of, as_rows, filled
 from clickloom.functions.times import floor_div
+from clickloom.operators.bundles import bundled, unbundled
 from clickloom.plans.scratch import materialize
 
 MAX_BROADCAST_KEYS = 100_000
+_WATERMARK = "spark.watermarkDelayMs"
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -56,24 +58,28 @@ def stream_interval_join(
 ) -> DataFrame:
     """The inner :func:`interval_join` as a single join, which works on streams. ``condition`` further tests each pair.
 
-    The seconds around a right row are covered exactly by a few aligned spans whose lengths are powers of two, and a
-    left row enters the one span of each length that holds it. So two rows meet once if they match, and else never.
+    Time is cut into spans. The left side is held in state once, under its own span, and the right side under the one or
+    two spans that it reaches. Rows of equal key and time enter in bundles, so crowds that narrowly miss each other are
+    not compared row by row.
     """
     left_time, right_time = map(F.col, times)
-    levels = range((2 * tolerance + 1).bit_length())
-    holding, covering = [(level, F.shiftright(left_time, level)) for level in levels], []
-    for level in levels:
-        first = F.shiftright(right_time + (2**level - 1 - tolerance), level)
-        end = F.shiftright(right_time + (tolerance + 1), level)
-        # The spans in between pair up into longer ones.
-        for edge, span in ((first, first), (end, end - 1)):
-            covering.append((level, F.when((first < end) & (edge % 2 != 0), span)))
-    place = ["_level", "_span"]
-    entered = left.select("*", as_rows(place, holding))
-    covered = right.select("*", as_rows(place, covering)).where(F.isnotnull("_span"))
-    renamed = {name: f"_right{name}" for name in (key, *place)}
+    level = (4 * tolerance).bit_length()
+    first, last = F.shiftright(right_time - tolerance, level), F.shiftright(right_time + tolerance, level)
+    reached = as_rows(["_span"], [(first,), (F.when(first < last, last),)])
+    entered = _by_moment(left, key, times[0], "_left_rows").withColumn("_span", F.shiftright(left_time, level))
+    covered = _by_moment(right, key, times[1], "_right_rows").select("*", reached).where(F.isnotnull("_span"))
+    renamed = {name: f"_right{name}" for name in (key, "_span")}
     same_place = all_of(F.col(name) == F.col(other) for name, other in renamed.items())
-    return entered.join(covered.withColumnsRenamed(renamed), same_place & condition).drop(*place, *renamed.values())
+    near = entered.join(covered.withColumnsRenamed(renamed), same_place & (F.abs(right_time - left_time) <= tolerance))
+    # Spark moves a condition on event times back into the join, which needs it to forget old rows.
+    pairs = unbundled(unbundled(near, "_left_rows"), "_right_rows").where(condition)
+    return pairs.select(*left.columns, *right.drop(key).columns)
+
+
+def _by_moment(rows: DataFrame, key: str, time: str, name: str) -> DataFrame:
+    """Bundles of equal key and time. A column with a watermark stays outside them, where the join can see it."""
+    watermarked = [field.name for field in rows.drop(key, time).schema if _WATERMARK in field.metadata]
+    return bundled(rows, [key, time, *watermarked], name)
 
 
 def _sliced_join(

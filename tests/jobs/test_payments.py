@@ -91,6 +91,24 @@ def test_the_join_delivers_pairs_at_once_and_forgets_old_rows(live):
     assert sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress) == held > 0
 
 
+def test_the_join_holds_an_event_about_once(live):
+    run, orders_paid = live(receipts.start_receipt_join, "order_events", "receipts"), range(320)
+    query = run.push([pay(n, 1000 + n) for n in orders_paid], [receipt(n, 1003 + n) for n in orders_paid])
+    assert run.delivered("matched", "order_id") == [(n,) for n in orders_paid]
+    assert sum(progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress) < 3 * len(orders_paid)
+
+
+def test_the_join_pairs_odd_and_resent_rows_across_batches_and_drops_late_ones(live):
+    run = live(receipts.start_receipt_join, "order_events", "receipts", delay=10)
+    keys = [("a", 1023), (None, 1023), ("", 1023), ("a", None), ("A", 1023), ("a", -(2**63))]
+    pays = [(seq, None, "pay", tx_id, ts) for seq, (tx_id, ts) in enumerate(keys)]
+    run.push([*pays, pays[0]], [(1, None, None, 1023), (2, "", None, 1023), (3, "a", None, None), (4, "b", None, 1023)])
+    run.push([], [])
+    late = (9, 9, "pay", "c", 1012)
+    run.push([late], [(5, "a", None, 1028), (5, "a", None, 1028), (6, "a", None, 1029), (7, "c", None, 1015)])
+    assert run.delivered("matched") == [(0, 5, "a", None, None, 1023, 1028)] * 4
+
+
 def test_reconciliation_waits_for_the_slower_stream(live):
     run = live(receipts.start_reconciliation, "order_events", "receipts")
     run.push([pay(1, 100), pay(2, 100), pay(4, 500)], [receipt(3, 105)])
